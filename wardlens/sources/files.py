@@ -1,0 +1,48 @@
+"""The few file operations that the DataFrame API lacks, on any Hadoop-compatible file system."""
+
+from urllib.parse import quote
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def child(folder: str, name: str) -> str:
+    """The location of ``name`` directly inside ``folder``.
+
+    Names can come from data, so they are escaped and can never point outside the folder.
+    """
+    escaped = quote(name, safe="=")
+    if not escaped.strip("."):
+        escaped = "%00" + escaped
+    return f"{str(folder).rstrip('/')}/{escaped}"
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether a file or folder is there."""
+    system, path = locate(spark, location)
+    return system.exists(path)
+
+
+def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names in a folder that match a glob pattern; none if the folder is absent."""
+    system, path = locate(spark, folder)
+    if not system.exists(path):
+        return []
+    matching = spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+    return sorted(status.getPath().getName() for status in system.listStatus(path, matching))
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create or overwrite one small UTF-8 file."""
+    system, path = locate(spark, location)
+    stream = system.create(path, True)
+    try:
+        stream.write(text.encode("utf-8"))
+    finally:
+        stream.close()
+
+
+def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path of a location."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

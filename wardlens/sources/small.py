@@ -1,0 +1,31 @@
+"""Tables of a known small size: settings, audit records and check results."""
+
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from wardlens.errors import ConfigurationError
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
+    """A DataFrame of a few Python rows. Going through Arrow spares it a Python worker."""
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A DataFrame that the optimizer knows to have no rows."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(1).select(*nulls).limit(0)
+
+
+def collect_small(table: DataFrame, max_rows: int, what: str) -> list[Row]:
+    """All rows of a table that must be small; an error, never a part of them, if it is not."""
+    rows = table.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ConfigurationError(f"Expected at most {max_rows:,} {what}")
+    return rows

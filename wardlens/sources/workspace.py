@@ -1,0 +1,56 @@
+"""Intermediate results, kept where they outlive any executor."""
+
+import tempfile
+import threading
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wardlens.errors import ConfigurationError
+from wardlens.sources.files import child, locate
+
+SHARED_DIR_SETTING = "spark.checkpoint.dir"
+
+_setup = threading.Lock()
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The folder that the cluster names for checkpoints.
+
+    Only a local session may go without one, and then gets a temporary folder.
+    """
+    configured = spark.conf.get(SHARED_DIR_SETTING, None)
+    context = spark.sparkContext
+    with _setup:
+        if context.getCheckpointDir() is None:
+            if not configured and not context.master.startswith("local"):
+                raise ConfigurationError(
+                    f"Set {SHARED_DIR_SETTING} to a folder that every executor can reach"
+                )
+            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="wardlens-"))
+    return configured or context.getCheckpointDir()
+
+
+def fresh_dir(spark: SparkSession, label: str) -> str:
+    """An unused location in the shared folder."""
+    return child(shared_dir(spark), f"{label}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def staging_dir(spark: SparkSession) -> Iterator[str]:
+    """A new folder for the length of a ``with`` block, after which it is removed again."""
+    folder = fresh_dir(spark, "staging")
+    system, path = locate(spark, folder)
+    system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        system.delete(path, True)
+
+
+def materialize(table: DataFrame) -> DataFrame:
+    """Compute a table once into the shared folder and cut its lineage."""
+    shared_dir(table.sparkSession)
+    return table.checkpoint()
