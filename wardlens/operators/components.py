@@ -8,16 +8,17 @@ Each step is an aggregate and a salted join, so no task holds a component or a n
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.functions.aggregates import varies
 from wardlens.operators.joins import salted_join
 from wardlens.sources.workspace import materialize
 
 
 def link_by_shared_keys(memberships: DataFrame, node: str, key: str) -> DataFrame:
     """Edges that connect the nodes that share a key: one from each to the smallest of them."""
-    members = materialize(memberships.select(F.col(node).alias("high"), key).distinct())
-    hubs = members.groupBy(key).agg(F.min("high").alias("low"), F.count("*").alias("row_count"))
-    shared = hubs.where(F.col("row_count") > 1).select(key, "low")
-    return _edges(salted_join(members, shared, on=[key], how="inner", sizes=hubs), "high", "low")
+    members = materialize(memberships.select(F.col(node).alias("high"), key))
+    hubs = members.groupBy(key).agg(F.min("high").alias("low"), varies("high").alias("is_shared"))
+    shared = hubs.where("is_shared").drop("is_shared")
+    return salted_join(members, shared, on=[key], how="inner").select("high", "low")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

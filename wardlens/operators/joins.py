@@ -1,62 +1,84 @@
 """Joins of many rows to one row per key, where a single key may hold a large share of the rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.aggregates import group_any
 from wardlens.operators.rows import all_present, filter_not_null, top_k
 from wardlens.sources.workspace import materialize
 
-ROWS_PER_SLICE = 100_000
-MAX_SALTED_KEYS = 10_000
-MAX_BROADCAST_ROWS = 100_000
+ROWS_PER_SLICE = 50_000
+MAX_SLICES = 65_536
+MAX_HOT_KEYS = 10_000
+MAX_BROADCAST_ROWS = 500_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 
+# Keys are counted on a sample that has about this many rows of a key that fills one slice.
+_SAMPLED_PER_SLICE = 500
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys of a table that are too large for one task, and into how many slices each is cut."""
+
+    on: list[str]
+    slices: DataFrame | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, on: Sequence[str]) -> "HotKeys":
+        """Find them now, in one scan of the key columns.
+
+        The sample and the length of the list decide only how evenly the work is spread. Every row
+        is joined, whether or not its key is on the list.
+        """
+        fraction = min(1.0, _SAMPLED_PER_SLICE / ROWS_PER_SLICE)
+        needed = F.least(F.ceil(F.count("*") / (fraction * ROWS_PER_SLICE)), F.lit(MAX_SLICES))
+        sample = rows.select(*on).sample(fraction, seed=0)
+        keys = sample.groupBy(*on).agg(needed.cast("int").alias("_slices"))
+        found = top_k(keys.where(F.col("_slices") > 1), MAX_HOT_KEYS, "-_slices").toArrow()
+        if not found.num_rows:
+            return cls(list(on), None)
+        return cls(list(on), F.broadcast(rows.sparkSession.createDataFrame(found, keys.schema)))
+
+    def join(self, rows: DataFrame, *lookups: DataFrame, how: str = "left") -> DataFrame:
+        """Left- or inner-join lookups to that table, or to one that was made from it.
+
+        The rows of a hot key are dealt out over its slices and its lookup row is repeated for
+        each. Null keys match nothing and are dealt out as well. Without hot keys this is a plain
+        join, which reuses the partitioning that the lookups have.
+        """
+        if how not in ("left", "inner"):
+            raise ValueError(f"A salted join is 'left' or 'inner', not {how!r}")
+        added = [name for lookup in lookups for name in lookup.columns if name not in self.on]
+        joined, on = rows, self.on
+        if self.slices is not None:
+            count = F.coalesce("_slices", F.lit(1))
+            # The partition number tells identical rows apart, and is the same in a retried task.
+            origin = F.spark_partition_id()
+            own = F.when(all_present(*on), F.pmod(origin, count)).otherwise(origin)
+            every = F.explode(F.sequence(F.lit(0), count - 1))
+            lookups = [self._sliced(lookup, every) for lookup in lookups]
+            joined, on = self._sliced(rows, own), [*on, "_slice"]
+        for lookup in lookups:
+            joined = joined.join(lookup, on, how)
+        return joined.select(*rows.columns, *added)
+
+    def _sliced(self, table: DataFrame, number: Column) -> DataFrame:
+        return table.join(self.slices, self.on, "left").withColumn("_slice", number).drop("_slices")
+
 
 def salted_join(
-    rows: DataFrame,
-    *lookups: DataFrame,
-    on: Sequence[str],
-    how: str = "left",
-    sizes: DataFrame | None = None,
-    rows_per_slice: int = ROWS_PER_SLICE,
+    rows: DataFrame, *lookups: DataFrame, on: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Left- or inner-join lookups to ``rows``, spreading each hot key over many tasks.
+    """Join lookups to ``rows``, spreading each of its :class:`HotKeys` over many tasks.
 
-    A key is cut into one slice per ``rows_per_slice`` rows, and its lookup row is repeated once
-    per slice; other keys cost nothing extra. Null keys match nothing and are spread as well.
     Adaptive execution cannot do this alone: it does not split a join that is fed directly by an
     aggregate, as most lookups are.
-
-    Only the list of the largest keys is broadcast, and a key that misses the list is still joined
-    in full. ``sizes`` (the keys and a ``row_count``) saves counting them when they are known.
     """
-    if how not in ("left", "inner"):
-        raise ValueError(f"A salted join is 'left' or 'inner', not {how!r}")
-    on = list(on)
-    if sizes is None:
-        sizes = rows.groupBy(*on).agg(F.count("*").alias("row_count"))
-    large = sizes.where(F.col("row_count") > rows_per_slice)
-    hot = F.broadcast(
-        top_k(large, MAX_SALTED_KEYS, "-row_count", *on).select(
-            *on, F.ceil(F.col("row_count") / rows_per_slice).cast("int").alias("_slices")
-        )
-    )
-    slices = F.coalesce("_slices", F.lit(1))
-
-    # The partition number tells identical rows apart, and is the same when a task is retried.
-    origin = F.spark_partition_id()
-    own_slice = F.when(all_present(*on), F.pmod(origin, slices)).otherwise(origin)
-    every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
-
-    joined = rows.join(hot, on, "left").withColumn("_slice", own_slice).drop("_slices")
-    for lookup in lookups:
-        repeated = lookup.join(hot, on, "left").withColumn("_slice", every_slice).drop("_slices")
-        joined = joined.join(repeated, [*on, "_slice"], how)
-    added = [name for lookup in lookups for name in lookup.columns if name not in on]
-    return joined.select(*rows.columns, *added)
+    return HotKeys.of(rows, on).join(rows, *lookups, how=how)
 
 
 def join_group_figures(

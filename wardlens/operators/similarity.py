@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.operators.columns import union_all
-from wardlens.operators.joins import salted_join
+from wardlens.operators.joins import HotKeys, salted_join
 from wardlens.sources.workspace import materialize
 
 SMALL_SIDE = 32
@@ -46,7 +46,7 @@ def similar_rows(
     repeated = entries.where(F.col("row_count") > 1).select("block", "entry", "entry", F.lit(0))
     matches = _similar_texts(entries.drop("row_count"), max_distance, small_side).union(repeated)
 
-    placed = salted_join(members, tiled, on=["block", "text"], sizes=texts).select(
+    placed = salted_join(members, tiled, on=["block", "text"]).select(
         "block", "text", F.pmod(F.xxhash64(F.col("row")[identity]), "tiles").alias("tile"), "row"
     )
     for side in ("short", "long"):
@@ -79,14 +79,14 @@ def _similar_texts(entries: DataFrame, k: int, small_side: int) -> DataFrame:
     while True:
         cut = materialize(_cut(pending, k))
         buckets = materialize(_shared_buckets(cut, k, small_side))
-        verdicts = buckets.select("bucket", "is_crowded")
-        sparse = verdicts.where(~F.col("is_crowded"))
-        shorts = salted_join(cut.where(is_short), sparse, on=["bucket"], how="inner", sizes=buckets)
-        found.append(_compare(shorts, cut.where(~is_short), buckets, k))
-        crowded = verdicts.where("is_crowded")
+        hot = HotKeys.of(cut, ["bucket"])
+        sparse = buckets.where(~F.col("is_crowded")).select("bucket")
+        shorts = hot.join(cut.where(is_short), sparse, how="inner")
+        found.append(_compare(shorts, cut.where(~is_short), hot, k))
+        crowded = buckets.where("is_crowded").select("bucket")
         if crowded.isEmpty():
             return union_all(found).distinct()
-        pending = salted_join(cut, crowded, on=["bucket"], how="inner", sizes=buckets).distinct()
+        pending = hot.join(cut, crowded, how="inner").distinct()
 
 
 def _cut(pending: DataFrame, k: int) -> DataFrame:
@@ -122,18 +122,16 @@ def _shared_buckets(cut: DataFrame, k: int, small_side: int) -> DataFrame:
     # A text always meets itself, once on each side.
     is_shared = (shorts > 0) & (longs > 1)
     is_crowded = (shorts > small_side) & (F.min(F.length("rest")) > k)
-    buckets = cut.groupBy("bucket").agg(
-        F.count("*").alias("row_count"), is_shared.alias("shared"), is_crowded.alias("is_crowded")
-    )
+    buckets = cut.groupBy("bucket").agg(is_shared.alias("shared"), is_crowded.alias("is_crowded"))
     return buckets.where("shared").drop("shared")
 
 
-def _compare(shorts: DataFrame, longs: DataFrame, sizes: DataFrame, k: int) -> DataFrame:
+def _compare(shorts: DataFrame, longs: DataFrame, hot: HotKeys, k: int) -> DataFrame:
     left = longs.select("bucket", "block", F.col("entry").alias("long"))
     right = shorts.select("bucket", F.col("block").alias("other"), F.col("entry").alias("short"))
     distance = F.levenshtein("short.text", "long.text", k)
     return (
-        salted_join(left, right, on=["bucket"], how="inner", sizes=sizes)
+        hot.join(left, right, how="inner")
         .where((F.col("block") == F.col("other")) & (F.col("short") < F.col("long")))
         .select("block", "short", "long", distance.alias("distance"))
         .where(F.col("distance") >= 0)

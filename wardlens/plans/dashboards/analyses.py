@@ -7,7 +7,7 @@ from wardlens.functions.aggregates import exact_mean
 from wardlens.functions.labels import case_labels, case_rules
 from wardlens.functions.numeric import round_half_away, safe_percent
 from wardlens.operators.distribution import describe_groups, share_of_partition
-from wardlens.operators.joins import salted_join
+from wardlens.operators.joins import HotKeys
 from wardlens.operators.rows import filter_not_null, global_ntile, having_all, sort_rows, top_k
 
 MEAN_RATIO = "avg_excess_readmission_ratio"
@@ -148,7 +148,8 @@ def chronic_readmitters(
     entries = hospitals.groupBy(*identity).agg(F.count("*").alias("copies"))
     conditions = F.col("copies") * F.col("row_count")
     chronic = (
-        salted_join(entries, always_excess, on=["facility_id"], how="inner")
+        HotKeys.of(hospitals, ["facility_id"])
+        .join(entries, always_excess, how="inner")
         .where(conditions >= min_conditions)
         .select(
             *identity,

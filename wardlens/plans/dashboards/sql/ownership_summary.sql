@@ -10,3 +10,4 @@ SELECT
 FROM hospital_master
 GROUP BY ownership_category
 HAVING ownership_category IS NOT NULL
+ORDER BY avg_stars DESC, ownership_category

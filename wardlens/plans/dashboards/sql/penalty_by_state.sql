@@ -9,3 +9,4 @@ SELECT
 FROM clean_hospitals
 JOIN readmission_rollup USING (facility_id)
 GROUP BY state
+ORDER BY penalty_rate_pct DESC, state

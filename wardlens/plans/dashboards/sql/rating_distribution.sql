@@ -7,3 +7,4 @@ SELECT DISTINCT
         AS pct_of_ownership_type
 FROM clean_hospitals
 WHERE COLUMNS(['ownership_category', 'star_rating']) IS NOT NULL
+ORDER BY 1, 2

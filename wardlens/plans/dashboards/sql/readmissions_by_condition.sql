@@ -12,3 +12,4 @@ SELECT
 FROM (SELECT *, excess_readmission_ratio AS ratio FROM clean_readmissions)
 WHERE ratio IS NOT NULL
 GROUP BY measure_name
+ORDER BY avg_err DESC, measure_name

@@ -10,3 +10,4 @@ SELECT
 FROM hospital_master
 GROUP BY state
 HAVING hospitals > 0
+ORDER BY avg_mspb DESC, state

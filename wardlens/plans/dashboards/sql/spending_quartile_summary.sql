@@ -15,3 +15,4 @@ FROM (
     QUALIFY star_rating IS NOT NULL
 )
 GROUP BY spending_quartile
+ORDER BY 1

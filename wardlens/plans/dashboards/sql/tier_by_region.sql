@@ -8,3 +8,4 @@ SELECT
 FROM hospital_master
 GROUP BY ALL
 HAVING hhs_region IS NOT NULL
+ORDER BY 1, 2

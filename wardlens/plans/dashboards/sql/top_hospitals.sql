@@ -1,16 +1,8 @@
--- uses: master_rows
+-- uses: performance_quadrants
 SELECT
     facility_id, hospital_name, city, state, hospital_type, ownership_category,
-    star_rating, avg_excess_readmission_ratio, readmission_rate, mspb_score,
-    coalesce(quadrant, 'Mixed Performance') AS performance_quadrant
-FROM master_rows
--- The named quadrants, by rating band and by whether the mean ratio is 1 or more.
-LEFT JOIN (VALUES
-    (4, 'inf'::DOUBLE, false, 'High Quality / Low Readmissions'),
-    (4, 'inf'::DOUBLE, true, 'High Quality / High Readmissions'),
-    ('-inf'::DOUBLE, 3, true, 'Low Quality / High Readmissions')
-) AS quadrants(from_stars, below_stars, readmits_often, quadrant)
-    ON star_rating >= from_stars AND star_rating < below_stars
-    AND readmits_often = (avg_excess_readmission_ratio >= 1)
+    star_rating, avg_excess_readmission_ratio, readmission_rate, mspb_score, performance_quadrant
+FROM performance_quadrants
 WHERE star_rating IS NOT NULL
-QUALIFY row_number() OVER (ORDER BY -star_rating, avg_excess_readmission_ratio, facility_id, row_seq) <= 20
+ORDER BY star_rating DESC, avg_excess_readmission_ratio, facility_id, row_seq
+LIMIT 20

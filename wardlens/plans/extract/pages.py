@@ -20,14 +20,12 @@ from wardlens.operators.joins import salted_join
 from wardlens.operators.rows import filter_not_null, keep_first, top_k_per_group
 from wardlens.schemas import BIGINT, TEXT, columns
 from wardlens.sources import files
+from wardlens.sources.http import MAX_ATTEMPTS, PAGE_SIZE
 from wardlens.sources.stored import BatchLog, StoredTable
 from wardlens.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-PAGE_SIZE = 500
-MAX_ATTEMPTS = 3
-
 PAGE = ["resource_id", "page_offset"]
 PLACE = columns(resource_id=TEXT, page_offset=BIGINT, row_in_page=BIGINT)
 MEMBERS = columns(facility_id=TEXT, measure_id=TEXT, score=TEXT, sample_size=TEXT)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardlens.functions.aggregates import varies
 from wardlens.functions.text import loose_form
 from wardlens.operators.columns import stack
-from wardlens.operators.joins import salted_join
+from wardlens.operators.joins import HotKeys
 from wardlens.operators.rows import filter_not_null
 from wardlens.plans.transform.cleaning import pad_ids
 from wardlens.sources import files
@@ -58,7 +58,8 @@ def source_conflicts(measures: Mapping[str, DataFrame], listed: DataFrame) -> Da
     ]
     source, directory = F.col("source_value"), F.col("directory_value")
     return (
-        salted_join(spellings, entries, on=["facility_id"], how="inner")
+        HotKeys.of(filed, ["facility_id"])
+        .join(spellings, entries, how="inner")
         .select("dataset", "facility_id", "count", F.inline(F.array(*comparisons)))
         .where((source != directory) & (loose_form(source) != loose_form(directory)))
         .groupBy("dataset", "facility_id", "column_name", source, directory)

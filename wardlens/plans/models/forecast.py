@@ -4,14 +4,14 @@ import logging
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.aggregates import exact_mean, true_share
 from wardlens.functions.numeric import clamp
 from wardlens.plans.history.records import hospital_years
-from wardlens.plans.models import STABLE_PLACES, Evaluated
+from wardlens.plans.models import STABLE_PLACES, Evaluated, linear_score
 from wardlens.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -71,7 +71,8 @@ def _score(training: DataFrame, targets: DataFrame) -> DataFrame:
         # Without both outcomes there is nothing to fit, so all get the smoothed base rate.
         return targets.withColumn("chance", F.lit((penalized + 1) / (rows + 2)))
     model = LogisticRegression(regParam=PRIOR_ROWS / rows, maxIter=30).fit(training)
-    return model.transform(targets).withColumn("chance", vector_to_array(F.col("probability"))[1])
+    log_odds = linear_score(F.lit([model.intercept, *map(float, model.coefficients)]), "history")
+    return targets.withColumn("chance", 1 / (1 + F.exp(-log_odds)))
 
 
 def _measure(forecasts: DataFrame) -> dict[str, float | None]:

@@ -11,7 +11,7 @@ from wardlens.functions.aggregates import indicator
 from wardlens.functions.numeric import clamp
 from wardlens.lookups import CATEGORY_OWNERS
 from wardlens.operators.rows import filter_not_null
-from wardlens.plans.models import STABLE_PLACES, Evaluated
+from wardlens.plans.models import STABLE_PLACES, Evaluated, linear_score
 from wardlens.plans.models.features import Profiles
 from wardlens.session import run_each
 from wardlens.sources.workspace import materialize
@@ -59,9 +59,8 @@ def estimate_ratings(listed: DataFrame, profiles: Profiles, folds: int = 5) -> E
 
     estimate = F.lit(None).cast("double")
     if total >= MIN_RATED:
-        weights = F.lit(run_each(listed.sparkSession, weights_without, range(folds)))[F.col("fold")]
-        terms = F.zip_with(weights, F.array_prepend("inputs", 1.0), lambda w, x: w * x)
-        fitted = F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
+        weights = F.lit(run_each(listed.sparkSession, weights_without, range(folds)))
+        fitted = linear_score(weights[F.col("fold")], "inputs")
         estimate = clamp(F.round(fitted, STABLE_PLACES), LOWEST, HIGHEST)
 
     estimates = hospitals.select("facility_id", "star_rating", estimate.alias("estimated_rating"))

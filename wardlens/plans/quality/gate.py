@@ -47,7 +47,7 @@ def run_gate(
     """
     zone = ProcessedZone(spark, processed_dir)
     present = {name: zone.has(name) for name in suites}
-    findings = {name: [existence_finding(f"{name}.csv", found)] for name, found in present.items()}
+    findings = {name: [_existence(f"{name}.csv", found)] for name, found in present.items()}
     if not all(present.values()):
         return _verdict(spark, findings)
 
@@ -57,14 +57,13 @@ def run_gate(
         results = run_checks(tables[name], suites[name], tables)
         findings[name] += results.select("check_name", "status", "observed", "detail").collect()
 
-    run_each(spark, check, suites)
+    run_each(spark, check, [name for name, rules in suites.items() if rules])
     verdict = _verdict(spark, findings)
     write_report(verdict.checks, report_path(processed_dir), list(suites))
     return verdict
 
 
-def existence_finding(file_name: str, found: bool) -> Finding:
-    """The ``file_exists`` check, which comes first for every table."""
+def _existence(file_name: str, found: bool) -> Finding:
     if found:
         return "file_exists", PASS, None, f"File found: {file_name}"
     return "file_exists", FAIL, None, f"File MISSING: {file_name}"

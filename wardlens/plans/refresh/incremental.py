@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.operators.columns import select_available
-from wardlens.operators.joins import salted_join
+from wardlens.operators.joins import HotKeys, salted_join
 from wardlens.plans.history.records import standing_results
-from wardlens.plans.transform.master import readmission_rate, rollup_readmissions
+from wardlens.plans.transform.master import rollup_readmissions, with_readmission_rate
 from wardlens.plans.transform.publish import DETAIL, MASTER, STATES, ProcessedZone
 from wardlens.plans.transform.summaries import summarise_states
 from wardlens.session import run_each
@@ -34,25 +34,26 @@ def apply_results(zone: ProcessedZone, results: DataFrame) -> DataFrame:
     kept = salted_join(detail, replaced, on=RESULT_KEY).where(F.isnull("is_result"))
     merged = kept.unionByName(results.withColumn("is_result", F.lit(True)), True)
 
+    in_detail, in_master = (HotKeys.of(table, ["facility_id"]) for table in (detail, master))
     touched = results.select("facility_id").distinct()
-    of_touched = salted_join(merged, touched, on=["facility_id"], how="inner")
-    figures = materialize(rollup_readmissions(of_touched))
+    figures = materialize(rollup_readmissions(in_detail.join(merged, touched, how="inner")))
+    flags = figures.select("facility_id", "is_penalized")
     updated = {
-        DETAIL: _overwrite(merged.drop("is_result"), figures.select("facility_id", "is_penalized")),
-        MASTER: _overwrite(master, figures.withColumn("readmission_rate", readmission_rate())),
+        DETAIL: _overwrite(merged.drop("is_result"), flags, in_detail),
+        MASTER: _overwrite(master, with_readmission_rate(figures), in_master),
     }
     _, stored = run_each(zone.spark, lambda table: zone.write(*table), updated.items())
     if zone.has(STATES):
         zone.write(STATES, summarise_states(stored))
 
-    flags = touched.withColumn("refreshed", F.lit(True))
-    return salted_join(stored, flags, on=["facility_id"]).fillna({"refreshed": False})
+    refreshed = touched.withColumn("refreshed", F.lit(True))
+    return in_master.join(stored, refreshed).fillna({"refreshed": False})
 
 
-def _overwrite(rows: DataFrame, figures: DataFrame) -> DataFrame:
+def _overwrite(rows: DataFrame, figures: DataFrame, hot: HotKeys) -> DataFrame:
     """Put each hospital's new figures, nulls included, in place of those in its rows."""
     names = [name for name in figures.columns if name != "facility_id"]
     packed = figures.select("facility_id", F.struct(*names).alias("new"))
     new = F.col("new")
     values = {name: F.when(new.isNull(), F.col(name)).otherwise(new[name]) for name in names}
-    return salted_join(rows, packed, on=["facility_id"]).withColumns(values).drop("new")
+    return hot.join(rows, packed).withColumns(values).drop("new")

@@ -13,7 +13,7 @@ from wardlens.operators.distribution import (
     rank_values,
     value_counts,
 )
-from wardlens.operators.joins import join_group_figures, salted_join
+from wardlens.operators.joins import HotKeys, join_group_figures
 from wardlens.operators.rows import filter_not_null
 from wardlens.sources.workspace import materialize
 
@@ -132,6 +132,5 @@ def ed_wait_by_volume(care: DataFrame, listed: DataFrame) -> DataFrame:
 def _with_state(care: DataFrame, listed: DataFrame, how: str) -> DataFrame:
     """The scored rows, with the directory's state in place of their own."""
     scored = filter_not_null(care, "measure_id", SCORE).drop("state")
-    sizes = care.groupBy("facility_id").agg(F.count("*").alias("row_count"))
     states = listed.select("facility_id", "state")
-    return salted_join(scored, states, on=["facility_id"], how=how, sizes=sizes)
+    return HotKeys.of(care, ["facility_id"]).join(scored, states, how=how)

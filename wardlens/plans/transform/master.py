@@ -4,7 +4,7 @@ Both measure tables are reduced to one row per hospital before they are joined,
 files a large share of the rows costs no more than any other.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.aggregates import exact_mean, group_any, sum_or_zero
@@ -43,9 +43,10 @@ def first_spending(spending: DataFrame) -> DataFrame:
     return first.select("facility_id", "mspb_score", "above_national_median")
 
 
-def readmission_rate() -> Column:
-    """A hospital's readmissions per discharge, from the totals of its rollup."""
-    return rounded_ratio("total_readmissions", "total_discharges")
+def with_readmission_rate(rollup: DataFrame) -> DataFrame:
+    """Add a hospital's readmissions per discharge, from the totals of its rollup."""
+    rate = rounded_ratio("total_readmissions", "total_discharges")
+    return rollup.withColumn("readmission_rate", rate)
 
 
 def build_master(
@@ -78,7 +79,7 @@ def _figures(readmissions: DataFrame | None, spending: DataFrame | None) -> list
 
 def _finish(joined: DataFrame) -> DataFrame:
     if "total_discharges" in joined.columns:
-        joined = joined.withColumn("readmission_rate", readmission_rate())
+        joined = with_readmission_rate(joined)
     if "star_rating" in joined.columns:
         joined = joined.withColumn("quality_tier", quality_tier("star_rating"))
     return select_available(joined, [*HOSPITAL_MASTER.names, "row_seq"])

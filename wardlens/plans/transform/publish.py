@@ -4,7 +4,7 @@ import logging
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens import schemas
@@ -83,10 +83,8 @@ class ProcessedZone:
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and its export, and return the rows as stored."""
         stored = self._table(name).replace(rows)
-        exported = Observation()
-        counted = stored.drop("row_seq").observe(exported, F.count("*").alias("rows"))
-        write_csv(counted, self.export_path(name))
-        log.info("Published %s: %d rows", name, exported.get["rows"])
+        write_csv(stored.drop("row_seq"), self.export_path(name))
+        log.info("Published %s: %d rows", name, stored.count())
         return stored
 
     def export_path(self, name: str) -> str:

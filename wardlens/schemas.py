@@ -106,8 +106,22 @@ RAW_COLUMNS = {
     ),
 }
 
+DATASET_REGISTRY = columns(dataset=TEXT, dataset_id=TEXT, description=TEXT, output_file=TEXT)
+
+CATALOG_DOCUMENTS = columns(dataset_id=TEXT, metadata_json=TEXT)
+
 CSV_DOWNLOADS = columns(file_id=BIGINT, download_url=TEXT, fetched_at=TIMESTAMP, csv_text=TEXT)
 
+API_PAGES = columns(
+    request_id=BIGINT,
+    resource_id=TEXT,
+    page_offset=BIGINT,
+    requested_at=TIMESTAMP,
+    http_status=INT,
+    elapsed_ms=INT,
+    response_body=TEXT,
+)
+
 HOSPITAL_RELEASES = columns(
     record_id=BIGINT,
     facility_id=TEXT,

@@ -20,7 +20,9 @@ _UNQUOTED = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _FIELD = rf'(?:{_OPEN_QUOTE}"?+)?+{_UNQUOTED}'
 _CLOSED_FIELD = rf'(?:{_OPEN_QUOTE}"|(?!")){_UNQUOTED}'
 _RECORD = rf"\G(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
-_CLOSED_RECORD = rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
+
+# A record in which every quoted field is closed. Java and Python both understand this pattern.
+CLOSED_RECORD = rf"{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+"
 
 
 def parse_files(downloads: DataFrame) -> DataFrame:
@@ -33,7 +35,7 @@ def parse_files(downloads: DataFrame) -> DataFrame:
     lines = F.regexp_extract_all("csv_text", F.lit(_RECORD), 1)
     cut = downloads.select(*kept, _computed_once(lines).alias("lines")).select(
         *kept,
-        F.try_element_at("lines", F.lit(-1)).rlike(_CLOSED_RECORD).alias("is_closed"),
+        F.try_element_at("lines", F.lit(-1)).rlike(rf"\A{CLOSED_RECORD}\z").alias("is_closed"),
         _computed_once(F.transform("lines", _fields)).alias("rows"),
     )
     header = F.get("rows", 0)

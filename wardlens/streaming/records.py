@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardlens.functions.dates import utc_date
 from wardlens.functions.text import parse_number
 from wardlens.operators.checks import warn_if
-from wardlens.operators.joins import salted_join
+from wardlens.operators.joins import HotKeys
 from wardlens.plans.quality.suites import MAX_NULL_FRACTION, RATIO_BOUNDS
 from wardlens.plans.transform.cleaning import parse_readmissions
 from wardlens.schemas import BIGINT, DATE, FLAG, INT, NUMBER, READMISSION_RELEASES, TEXT, columns
@@ -55,8 +55,7 @@ class CleanReadmissions(FeedJob):
         arrived = parse_readmissions(batch).select(*own)
         seen = ids_seen_before(cleaned, CLEANED, batch, batch_id)
         new = arrived.distinct().join(seen, "record_id", "left_anti")
-        sizes = arrived.groupBy("facility_id").agg(F.count("*").alias("row_count"))
-        cleaned.write(salted_join(new, self.directory, on=["facility_id"], sizes=sizes), batch_id)
+        cleaned.write(HotKeys.of(arrived, ["facility_id"]).join(new, self.directory), batch_id)
 
     def result(self) -> DataFrame:
         """One row per record. A correction does not replace the record that it corrects."""
