@@ -8,7 +8,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wardlens.crosscheck import sql_for
+from wardlens.crosscheck import sql_files, sql_for
 
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
@@ -40,11 +40,12 @@ def run_sql(name: str, data_dir: str) -> pa.Table:
 
 
 def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
-    """Require the columns, types and rows that the named SQL gives."""
+    """Require the columns, types and rows that the named SQL gives, in its order if it has one."""
     got, wanted = result.toArrow(), run_sql(name, data_dir)
     assert got.column_names == wanted.column_names
     assert got.schema.types == wanted.schema.types
-    assert_rows(rows_of(got), rows_of(wanted))
+    ordered = "\nORDER BY" in sql_files()[name].read_text()
+    assert_rows(rows_of(got), rows_of(wanted), ordered)
 
 
 def _same(one, other) -> bool:

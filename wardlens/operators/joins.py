@@ -82,19 +82,15 @@ def salted_join(
 
 
 def join_group_figures(
-    rows: DataFrame,
-    figures: DataFrame,
-    on: Sequence[str],
-    how: str = "left",
-    max_rows: int = MAX_BROADCAST_ROWS,
+    rows: DataFrame, figures: DataFrame, on: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Join figures per state, measure or the like, which are usually few, to ``rows``.
 
     The figures are computed now and measured. If they are small they are broadcast and the rows
     never move; if not, the join is a salted one. Either way their lineage is cut.
     """
-    head = figures.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
+    head = figures.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
         return salted_join(rows, materialize(figures), on=on, how=how)
     measured = F.broadcast(rows.sparkSession.createDataFrame(head, figures.schema))
     added = [name for name in figures.columns if name not in on]

@@ -16,6 +16,7 @@ from wardlens.sources.csv_files import null_if_missing
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 # A quote opens a field only at its start, and a carriage return ends a record only before LF.
 _OPEN_QUOTE = r'"(?:[^"]++|"")*+'
+_QUOTED_PARTS = r'(?s)\A"((?:[^"]++|"")*+)"?+(.*)'
 _UNQUOTED = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _FIELD = rf'(?:{_OPEN_QUOTE}"?+)?+{_UNQUOTED}'
 _CLOSED_FIELD = rf'(?:{_OPEN_QUOTE}"|(?!")){_UNQUOTED}'
@@ -99,8 +100,10 @@ def _fields(line: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(field, r'\A"|"("?)', "$1")
-    return F.when(field.startswith('"'), inner).otherwise(field)
+    """What the quotes hold. Anything after the closing quote is kept as it stands."""
+    inside, after = (F.regexp_extract(field, _QUOTED_PARTS, group) for group in (1, 2))
+    unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+    return F.when(field.startswith('"'), unquoted).otherwise(field)
 
 
 def _position(name: str, renames: Mapping[str, str]) -> Column:
