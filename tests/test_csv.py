@@ -1,7 +1,7 @@
 """CSV text against Python's own reader, and exact round trips through CSV files."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -13,7 +13,7 @@ from wardlens.plans.inputs import Inputs
 from wardlens.plans.transform.queries import hospital_master, scan_processed_csv
 from wardlens.schemas import DIRECTORY, RAW_COLUMNS
 from wardlens.sources.csv_files import MISSING_TOKENS, read_raw_csv, read_typed_csv, write_csv
-from wardlens.sources.csv_text import parse_files, read_records
+from wardlens.sources.csv_text import parse_files, read_record_maps, read_records
 
 all_folders = pytest.mark.parametrize("folder", ["sample_dir", "messy_dir", "empty_dir"])
 
@@ -29,11 +29,19 @@ def test_random_text_is_parsed_like_python_parses_it(raw):
     starts = ["", "\N{BOM}", "a,b,c,d\n", 'x,"y",z\r\n']
     texts = [rng.choice(starts) + "".join(rng.choices(pieces, k=i % 14)) for i in range(4000)]
     files = raw("csv_downloads", *[{"csv_text": text} for text in texts])
-    parsed = rows_of(parse_files(files).select("file_id", "problem", "header", "names", "records"))
+    records = defaultdict(dict)
+    for file_id, record_no, fields in rows_of(read_record_maps(parse_files(files), "file_id")):
+        records[file_id][record_no] = tuple(value for _, value in fields)
+    parsed = parse_files(files).collect()
     assert len(parsed) == len(texts)
-    for file_id, problem, *parts in parsed:
-        text = texts[file_id - 1]
-        assert (None if problem else brute_force.CsvFile(*parts)) == brute_force.parse_csv(text), text
+    for row in parsed:
+        file = brute_force.parse_csv(row.csv_text)
+        assert (row.problem is None) == (file is not None), row.csv_text
+        if file:
+            assert (row.header, row.names) == (file.header, file.names), row.csv_text
+            assert row.widths == [len(record) for record in file.records], row.csv_text
+        expected = file.rows(*file.names) if file else []
+        assert records[row.file_id] == dict(enumerate(expected, start=1)), row.csv_text
 
 
 def test_huge_fields_and_long_files_are_read_whole(raw):

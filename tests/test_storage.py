@@ -50,13 +50,12 @@ def test_no_name_leads_out_of_its_folder(tmp_path, name):
     assert Path(files.child(str(tmp_path), name)).resolve().parent == tmp_path.resolve()
 
 
-def test_staging_is_in_the_shared_folder_and_removes_only_itself(spark):
+def test_intermediate_results_go_to_the_configured_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
-    before = set(shared.iterdir())
-    with workspace.staging_dir(spark) as staging:
-        assert Path(staging).parent == shared
-        files.write_text(spark, files.child(staging, "note"), "é")
-    assert set(shared.iterdir()) == before
+    assert Path(workspace.fresh_dir(spark, "job")).parent == shared
+    before = set(shared.glob("*/rdd-*"))
+    kept = workspace.materialize(spark.range(3))
+    assert set(shared.glob("*/rdd-*")) - before and kept.count() == 3
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

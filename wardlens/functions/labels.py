@@ -1,5 +1,6 @@
 """Lookups, flags and bins. Flags are never null: missing input gives false."""
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
@@ -23,24 +24,23 @@ def all_rules(rules: Mapping[str, Column]) -> Column:
     return F.concat_ws(",", *[F.when(holds, name) for name, holds in rules.items()])
 
 
-def case_labels(code: ColumnOrName, labels: Mapping[str, str] | Mapping[int, str]) -> Column:
-    """The label of a code, or null for a code that is not listed."""
-    return case_rules((column(code) == key, label) for key, label in labels.items())
+def case_labels(code: ColumnOrName, labels: dict[str, str] | dict[int, str]) -> Column:
+    """The label of a code, or null for a code that is not listed.
 
-
-def group_labels(code: ColumnOrName, groups: Mapping[str, Sequence[str]]) -> Column:
-    """The name of the group that lists the code, or null if none does."""
-    return case_rules((column(code).isin(*codes), name) for name, codes in groups.items())
+    The labels travel as one literal, which Spark folds into a constant map.
+    """
+    constant = F.from_json(F.lit(json.dumps(labels)), "map<string, string>")
+    return F.try_element_at(constant, column(code).cast("string"))
 
 
 def map_region(state: ColumnOrName) -> Column:
     """The federal health region of a state code."""
-    return group_labels(state, lookups.REGION_STATES)
+    return case_labels(state, lookups.STATE_REGION)
 
 
 def map_ownership(ownership: ColumnOrName) -> Column:
     """The category of an ownership description."""
-    return group_labels(ownership, lookups.CATEGORY_OWNERS)
+    return case_labels(ownership, lookups.OWNER_CATEGORY)
 
 
 def describe_measure(measure_id: ColumnOrName) -> Column:

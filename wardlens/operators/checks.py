@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.functions.aggregates import sum_or_zero
+from wardlens.functions.aggregates import sum_or_zero, true_share
 from wardlens.functions.labels import case_rules
 from wardlens.functions.numeric import percent
 from wardlens.operators.columns import union_all
@@ -23,7 +23,7 @@ Parents = Mapping[str, DataFrame]
 
 
 def finding(
-    name: str,
+    name: Column | str,
     status: Column | str,
     detail: Column | str,
     observed: Column | None = None,
@@ -53,8 +53,8 @@ class Rule(ABC):
         return table
 
     @abstractmethod
-    def findings(self, table: DataFrame, parents: Parents) -> list[Column]:
-        """Aggregate expressions that each give a :func:`finding`, or null for none."""
+    def findings(self, table: DataFrame, parents: Parents) -> Column:
+        """An aggregate expression that gives an array of :func:`finding`."""
 
 
 @dataclass(frozen=True)
@@ -63,11 +63,11 @@ class MinRows(Rule):
 
     minimum: int
 
-    def findings(self, table: DataFrame, parents: Parents) -> list[Column]:
+    def findings(self, table: DataFrame, parents: Parents) -> Column:
         rows = F.count("*")
         status = case_rules([(rows < self.minimum, FAIL)], default=PASS)
         detail = F.format_string(f"Expected >= {self.minimum:,}, got %,d", rows)
-        return [finding("row_count", status, detail, rows)]
+        return F.array(finding("row_count", status, detail, rows))
 
 
 @dataclass(frozen=True)
@@ -76,24 +76,24 @@ class NullRates(Rule):
 
     threshold: float
 
-    def findings(self, table: DataFrame, parents: Parents) -> list[Column]:
+    def findings(self, table: DataFrame, parents: Parents) -> Column:
         limit = f"{self.threshold:.0%}"
-        rates = {name: self._rate(name, kind) for name, kind in table.dtypes}
-        warnings = []
-        for name, rate in rates.items():
-            detail = F.format_string(
-                "Column '%s' is %.1f%% null (threshold: %s)", F.lit(name), rate * 100, F.lit(limit)
-            )
-            warning = finding(f"null_rate_{name}", WARN, detail, rate)
-            warnings.append(F.when(rate > self.threshold, warning))
-        worst = F.greatest(F.lit(0.0), *rates.values())
+        wording = f"Column '%s' is %.1f%% null (threshold: {limit}%)"
+
+        def warning(name: Column, rate: Column) -> Column:
+            detail = F.format_string(wording, name, rate * 100)
+            found = finding(F.concat(F.lit("null_rate_"), name), WARN, detail, rate)
+            return F.when(rate > self.threshold, found)
+
+        rates = F.array(*[self._rate(name, kind) for name, kind in table.dtypes])
+        warnings = F.array_compact(F.zip_with(F.lit(table.columns), rates, warning))
         all_clear = finding("null_rates", PASS, f"All columns below {limit} null threshold")
-        return [*warnings, F.when(worst <= self.threshold, all_clear)]
+        return F.when(F.size(warnings) > 0, warnings).otherwise(F.array(all_clear))
 
     @staticmethod
     def _rate(name: str, kind: str) -> Column:
         missing = F.isnull(name) | F.isnan(name) if kind in ("float", "double") else F.isnull(name)
-        return F.try_divide(F.count_if(missing), F.count("*"))
+        return true_share(missing)
 
 
 @dataclass(frozen=True)
@@ -104,17 +104,17 @@ class InRange(Rule):
     low: float
     high: float
 
-    def findings(self, table: DataFrame, parents: Parents) -> list[Column]:
+    def findings(self, table: DataFrame, parents: Parents) -> Column:
         name = f"range_{self.column}"
         if self.column not in table.columns:
-            return [finding(name, WARN, f"Column '{self.column}' not found")]
+            return F.array(finding(name, WARN, f"Column '{self.column}' not found"))
         value = F.nanvl(F.col(self.column).cast("double"), F.lit(None))
         outside = F.count_if(~value.between(self.low, self.high))
         extremes = F.min(value), F.max(value)
         shown = [F.when(e.isNull(), "nan").otherwise(F.format_string("%.2f", e)) for e in extremes]
         wording = f"%,d values outside [{self.low}, {self.high}] (actual range: [%s, %s])"
         detail = F.format_string(wording, outside, *shown)
-        return [finding(name, warn_if(outside > 0), detail, outside, extremes)]
+        return F.array(finding(name, warn_if(outside > 0), detail, outside, extremes))
 
 
 @dataclass(frozen=True)
@@ -130,13 +130,13 @@ class UniqueKey(Rule):
         key = self._key(table)
         return table.groupBy(*key).agg(F.count("*").alias("_copies")) if key else table
 
-    def findings(self, table: DataFrame, parents: Parents) -> list[Column]:
+    def findings(self, table: DataFrame, parents: Parents) -> Column:
         key = self._key(table)
         if not key:
-            return [finding("duplicates", WARN, f"Key columns not found: {list(self.columns)}")]
+            return F.array(finding("duplicates", WARN, f"Key columns not found: {list(self.columns)}"))
         repeated = sum_or_zero(F.when(F.col("_copies") > 1, F.col("_copies")))
         detail = F.format_string("%,d duplicate rows on key %s", repeated, F.lit(str(key)))
-        return [finding("duplicates", warn_if(repeated > 0), detail, repeated)]
+        return F.array(finding("duplicates", warn_if(repeated > 0), detail, repeated))
 
     def _key(self, table: DataFrame) -> list[str]:
         return [name for name in self.columns if name in table.columns]
@@ -158,15 +158,15 @@ class KnownKeys(Rule):
         known = parents[self.parent].select(F.col(self.parent_column).alias("key")).distinct()
         return keys.distinct().join(known.withColumn("is_known", F.lit(True)), "key", "left")
 
-    def findings(self, table: DataFrame, parents: Parents) -> list[Column]:
+    def findings(self, table: DataFrame, parents: Parents) -> Column:
         name = f"ref_integrity_{self.parent}"
         if not self._applies(table, parents):
-            return [finding(name, WARN, "Columns not found for integrity check")]
+            return F.array(finding(name, WARN, "Columns not found for integrity check"))
         orphans = F.count_if(F.isnull("is_known"))
         share = F.coalesce(percent(orphans, F.count("*")), F.lit(0.0))
         wording = "%,d orphan keys (%.1f%%) not found in %s"
         detail = F.format_string(wording, orphans, share, F.lit(self.parent))
-        return [finding(name, warn_if(share >= self.limit_pct), detail, share)]
+        return F.array(finding(name, warn_if(share >= self.limit_pct), detail, share))
 
     def _applies(self, table: DataFrame, parents: Parents) -> bool:
         return self.column in table.columns and self.parent_column in parents[self.parent].columns
@@ -176,18 +176,18 @@ def run_checks(table: DataFrame, rules: Sequence[Rule], parents: Parents | None
     """One row per finding, in rule order. ``parents`` holds the tables that rules name."""
     parents = parents or {}
     passes: dict[DataFrame, list[Column]] = {}
-    position = 0
-    for rule in rules:
-        numbered = passes.setdefault(rule.measured_on(table, parents), [])
-        for result in rule.findings(table, parents):
-            position += 1
-            numbered.append(F.struct(F.lit(position).alias("position"), result.alias("finding")))
-    results = union_all(
-        rows.agg(F.array(*numbered).alias("results")) for rows, numbered in passes.items()
+    for rule_no, rule in enumerate(rules):
+        found = F.struct(F.lit(rule_no).alias("rule_no"), rule.findings(table, parents).alias("all"))
+        passes.setdefault(rule.measured_on(table, parents), []).append(found)
+    results = union_all(rows.agg(F.array(*found).alias("rules")) for rows, found in passes.items())
+    return (
+        results.select(F.inline("rules"))
+        .select("rule_no", F.posexplode("all").alias("finding_no", "finding"))
+        # There are a few findings per rule and column, however large the table is.
+        .coalesce(1)
+        .orderBy("rule_no", "finding_no")
+        .select("finding.*")
     )
-    found = filter_not_null(results.select(F.inline("results")), "finding")
-    # There are no more rows than positions. Saying so turns the sort into a single top-k step.
-    return found.orderBy("position").limit(position).select("finding.*")
 
 
 def with_statuses(checks: DataFrame) -> DataFrame:

@@ -16,7 +16,8 @@ from wardlens.operators.columns import union_all
 from wardlens.operators.joins import HotKeys, salted_join
 from wardlens.sources.workspace import materialize
 
-SMALL_SIDE = 32
+# Up to this many comparisons per text are cheaper than cutting its bucket again.
+SMALL_SIDE = 128
 ROWS_PER_TILE = 500
 
 

@@ -22,10 +22,8 @@ def is_file_of(dataset: str) -> Column:
 
 def broken_files(downloads: DataFrame) -> DataFrame:
     """The files that cannot be read, whole, each with the ``problem`` that it has."""
-    parsed = parse_files(downloads.withColumn("text", F.col("csv_text")))
-    return filter_not_null(parsed, "problem").select(
-        "file_id", "download_url", "problem", F.col("text").alias("csv_text")
-    )
+    broken = filter_not_null(parse_files(downloads), "problem")
+    return broken.select("file_id", "download_url", "problem", "csv_text")
 
 
 def scan_files(
@@ -63,11 +61,11 @@ def check_schemas(
     expected = F.coalesce(
         *[F.when(F.col("dataset") == n, F.lit(list(c))) for n, c in expected_columns.items()]
     )
-    short = F.filter("records", lambda record: F.size(record) < F.size("header"))
+    short = F.filter("widths", lambda width: width < F.size("header"))
     findings = {
         "missing_columns": _listed(F.array_except(expected, "names")),
         "unexpected_columns": _listed(F.array_except("names", expected)),
-        "record_count": F.size("records").cast("long"),
+        "record_count": F.size("widths").cast("long"),
         "short_records": F.size(short).cast("long"),
     }
     readable = F.isnull("problem")

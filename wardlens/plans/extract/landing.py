@@ -5,6 +5,7 @@ A dataset lands whole or not at all. One broken file fails it, and its earlier l
 
 import logging
 import time
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 from datetime import datetime, timezone
@@ -15,15 +16,16 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.errors import ConfigurationError, ExtractionError, WardlensError
+from wardlens.functions.aggregates import sum_or_zero
+from wardlens.operators.rows import top_k_per_group
 from wardlens.plans.extract.catalog import Dataset, registered_datasets
 from wardlens.schemas import BIGINT, NUMBER, TEXT, TIMESTAMP, columns
 from wardlens.session import run_each
 from wardlens.sources import files
 from wardlens.sources.csv_text import parse_files, read_records
-from wardlens.sources.small import collect_small, small_table
+from wardlens.sources.small import small_table
 from wardlens.sources.stored import StoredTable
 from wardlens.sources.tables import read_tables
-from wardlens.sources.workspace import staging_dir
 
 log = logging.getLogger(__name__)
 
@@ -109,71 +111,66 @@ def _audit_path(raw_dir: str) -> str:
 def _land(datasets: Sequence[Dataset], downloads: DataFrame, raw_dir: str) -> list[Load]:
     spark = downloads.sparkSession
     started = time.monotonic()
-    urls = sorted({dataset.download_url for dataset in datasets} - {None})
-
-    with staging_dir(spark) as staging:
-        staged = _stage(downloads, urls, files.child(staging, "files"))
-        inspected = {row.download_url: row for row in _inspect(staged).collect()}
-
-        def attempt(dataset: Dataset) -> Load:
-            load = Load(dataset.name, dataset.dataset_id, dataset.download_url)
-            try:
-                found = inspected.get(dataset.download_url)
-                load.row_count, load.column_count = _store(dataset, found, staged, raw_dir)
-                load.status, load.output_file = "success", dataset.output_file
-                log.info("Landed %s: %d rows", dataset.name, load.row_count)
-            except (WardlensError, PySparkException, Py4JJavaError) as error:
-                load.error = str(error) or type(error).__name__
-                log.error("Could not land %s: %s", dataset.name, load.error)
-            load.elapsed_seconds = round(time.monotonic() - started, 2)
-            load.loaded_at = datetime.now(timezone.utc)
-            return load
-
-        loads = run_each(spark, attempt, datasets)
-
+    headers = _inspect(downloads.where(F.col("download_url").isin([d.download_url for d in datasets])))
+
+    def attempt(dataset: Dataset) -> Load:
+        load = Load(dataset.name, dataset.dataset_id, dataset.download_url)
+        try:
+            found = headers.get(dataset.download_url, [])
+            _require_readable(dataset, found)
+            own = parse_files(downloads.where(F.col("download_url") == dataset.download_url))
+            records = read_records(own, [header.name for header in found])
+            StoredTable(spark, files.child(raw_dir, dataset.name)).replace(records)
+            load.status, load.output_file = "success", dataset.output_file
+            load.row_count, load.column_count = sum(header.records for header in found), len(found)
+            log.info("Landed %s: %d rows", dataset.name, load.row_count)
+        except (WardlensError, PySparkException, Py4JJavaError) as error:
+            load.error = str(error) or type(error).__name__
+            log.error("Could not land %s: %s", dataset.name, load.error)
+        load.elapsed_seconds = round(time.monotonic() - started, 2)
+        load.loaded_at = datetime.now(timezone.utc)
+        return load
+
+    loads = run_each(spark, attempt, datasets)
     audit_table(spark, loads).write.mode("append").parquet(_audit_path(raw_dir))
     return loads
 
 
-def _stage(downloads: DataFrame, urls: list[str], location: str) -> DataFrame:
-    """Parse the files of all datasets in one scan, into a partition per URL."""
-    url_list = F.lit(urls).cast("array<string>")
-    parsed = parse_files(downloads.where(F.col("download_url").isin(urls))).select(
-        "download_url",
-        "file_id",
-        "names",
-        "records",
-        "problem",
-        F.size("records").alias("record_count"),
-        F.array_position(url_list, F.col("download_url")).alias("url_no"),
-    )
-    parsed.write.parquet(location, partitionBy="url_no")
-    return downloads.sparkSession.read.schema(parsed.schema).parquet(location)
-
-
-def _inspect(staged: DataFrame) -> DataFrame:
-    broken = F.when(F.isnotnull("problem"), F.struct("file_id", "problem"))
-    return staged.groupBy("download_url", "url_no").agg(
-        F.sum("record_count").alias("records"),
-        F.count("problem").alias("broken_files"),
-        F.min(broken).alias("first_broken"),
+def _inspect(downloads: DataFrame) -> dict[str, list[Row]]:
+    """Each URL's column names in their usual order, from one scan of all files.
+
+    A file adds its ``records`` to its first column. A broken file stands under a null name.
+    """
+    readable = F.isnull("problem")
+    places = F.posexplode_outer(F.when(readable, F.col("names"))).alias("place", "name")
+    headers = (
+        parse_files(downloads)
+        .withColumn("records", F.size("widths"))
+        .select("download_url", "file_id", "problem", "records", places)
+        .groupBy("download_url", "name")
+        .agg(
+            F.min("place").alias("place"),
+            sum_or_zero(F.when(F.col("place") == 0, F.col("records"))).alias("records"),
+            F.count("problem").alias("broken_files"),
+            F.min(F.when(~readable, F.struct("file_id", "problem"))).alias("first_broken"),
+        )
     )
+    # One name more than is allowed is enough to fail a dataset.
+    ordered = top_k_per_group(headers, ["download_url"], MAX_COLUMNS + 1, ["place", "name"], "no")
+    by_url = defaultdict(list)
+    for header in sorted(ordered.collect(), key=lambda header: header.no):
+        by_url[header.download_url].append(header)
+    return by_url
 
 
-def _store(dataset: Dataset, found: Row | None, staged: DataFrame, raw_dir: str) -> tuple[int, int]:
-    """Replace the dataset's landing, and return its numbers of rows and columns."""
+def _require_readable(dataset: Dataset, headers: list[Row]) -> None:
     if dataset.download_url is None:
         raise ExtractionError(f"the catalog has no download URL for {dataset.dataset_id}")
-    if found is None:
+    if not headers:
         raise ExtractionError(f"no file was downloaded from {dataset.download_url}")
-    if found.broken_files:
-        file_id, problem = found.first_broken
-        raise ExtractionError(f"{found.broken_files} broken file(s); file {file_id}: {problem}")
-
-    own = staged.where(F.col("url_no") == found.url_no)
-    places = own.select(F.posexplode("names").alias("place", "name")).groupBy("name").min("place")
-    headers = collect_small(places, MAX_COLUMNS, "different columns")
-    names = [name for name, _ in sorted(headers, key=lambda header: header[::-1])]
-    landing = StoredTable(staged.sparkSession, files.child(raw_dir, dataset.name))
-    landing.replace(read_records(own, names))
-    return found.records, len(names)
+    for header in headers:
+        if header.broken_files:
+            file_id, problem = header.first_broken
+            raise ExtractionError(f"{header.broken_files} broken file(s); file {file_id}: {problem}")
+    if len(headers) > MAX_COLUMNS:
+        raise ExtractionError(f"the files have more than {MAX_COLUMNS:,} different columns")

@@ -10,13 +10,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from wardlens.functions.dates import utc_date
 from wardlens.functions.documents import parse_json
 from wardlens.functions.labels import case_rules
 from wardlens.operators.distribution import describe_groups
-from wardlens.operators.joins import salted_join
+from wardlens.operators.joins import HotKeys, salted_join
 from wardlens.operators.rows import filter_not_null, keep_first, top_k_per_group
 from wardlens.schemas import BIGINT, TEXT, columns
 from wardlens.sources import files
@@ -94,8 +94,9 @@ class ResumableExtraction:
         before = materialize(self._progress_of(requests))
         waiting = filter_not_null(before, "next_offset").select("resource_id", "next_offset")
 
-        answers = materialize(keep_first(filter_not_null(attempts, "elements"), PAGE, "request_id"))
-        wanted = salted_join(answers, waiting, on=["resource_id"], how="inner")
+        first_good = keep_first(attempts, PAGE, F.when(F.isnotnull("elements"), F.col("request_id")))
+        answers = filter_not_null(first_good, "elements")
+        wanted = HotKeys.of(requests, ["resource_id"]).join(answers, waiting, how="inner")
         pages = materialize(_due(wanted, F.col("next_offset"), self.page_size))
         starts = waiting.withColumnRenamed("next_offset", "page_offset")
         stops = materialize(_stops(pages, starts, self.page_size))
@@ -204,11 +205,12 @@ def _pages_read(pages: DataFrame, stops: DataFrame) -> DataFrame:
 
 def _rows(requests: DataFrame, pages: DataFrame, members: StructType) -> DataFrame:
     chosen = requests.where(_succeeded()).join(pages, "request_id", "left_semi")
-    return chosen.select(*PAGE, F.posexplode(_body()).alias("index", "element")).select(
-        *PAGE,
-        F.col("index").cast("long").alias("row_in_page"),
-        F.inline(F.array(F.from_json("element", members))),
-    )
+    # The declared schema fits the whole page unless an element is not an object.
+    at_once = parse_json("response_body", ArrayType(members).simpleString())
+    one_by_one = F.transform(_body(), lambda element: F.from_json(element, members))
+    elements = F.posexplode(F.coalesce(at_once, one_by_one)).alias("index", "element")
+    row_in_page = F.col("index").cast("long").alias("row_in_page")
+    return chosen.select(*PAGE, elements).select(*PAGE, row_in_page, "element.*")
 
 
 def _advance(before: DataFrame, stops: DataFrame, read: DataFrame) -> DataFrame:

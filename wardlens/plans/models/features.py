@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.aggregates import exact_mean
 from wardlens.functions.numeric import clamp
 from wardlens.operators.columns import union_all
 from wardlens.operators.distribution import percentile, rank_values, value_counts
@@ -14,10 +13,10 @@ from wardlens.schemas import INT, NUMBER, TEXT, columns
 from wardlens.sources.small import small_table
 from wardlens.sources.workspace import materialize
 
-# A profile has a place for this many measures: those that the most hospitals report.
+# A profile has a place for this many measures: those with the most reports.
 PROFILE_WIDTH = 64
 
-# A measure with less than this share of the commonest one's hospitals is mostly a misspelling.
+# A measure with less than this share of the commonest one's reports is mostly a misspelling.
 MIN_COVERAGE = 0.05
 
 # Standard scores stop here, so that a filler such as 999 counts as high and no more.
@@ -49,40 +48,41 @@ def plausible() -> Column:
 def reported_values(
     readmissions: DataFrame, care: DataFrame, spending: DataFrame, outcomes: DataFrame
 ) -> DataFrame:
-    """Each hospital's mean ``value`` for each ``measure`` in the four cleaned measure tables."""
+    """The rows of the four cleaned measure tables as ``facility_id``, ``measure`` and ``value``."""
     sources = [
         (readmissions, "readmissions/", F.col("measure_name"), "excess_readmission_ratio"),
         (care, "care/", F.col("measure_id"), "score_numeric"),
         (spending, "spending/", F.lit("ratio"), "mspb_score"),
         (outcomes, "outcomes/", F.col("measure_id"), "score_numeric"),
     ]
-    reports = union_all(
+    return union_all(
         rows.select("facility_id", F.concat(F.lit(prefix), name), value).toDF(
             "facility_id", "measure", "value"
         )
         for rows, prefix, name, value in sources
     )
-    means = reports.groupBy("facility_id", "measure").agg(exact_mean("value").alias("value"))
-    return filter_not_null(means, *means.columns)
 
 
 def build_profiles(values: DataFrame, width: int = PROFILE_WIDTH) -> Profiles:
-    """Standardise :func:`reported_values` by median and decile range, which outliers leave alone."""
-    values = materialize(values)
+    """Standardise :func:`reported_values` by median and decile range, which resist outliers.
+
+    The values are read twice and shuffled once, as a row per hospital. Repeated reports average.
+    """
+    values = filter_not_null(values, "facility_id", "measure")
     ranked = rank_values(value_counts(values, ["measure"], "value"), ["measure"], "value")
     spread = (percentile("value", 0.9) - percentile("value", 0.1)) / _DECILE_SPAN
     measures = ranked.groupBy("measure").agg(
-        F.sum("ties").alias("hospitals"),
+        F.sum("ties").alias("reports"),
         percentile("value", 0.5).alias("centre"),
         spread.alias("spread"),
     )
-    common = top_k(measures.where(F.col("spread") > 0), width, "-hospitals", "measure").collect()
-    chosen = sorted(row for row in common if row.hospitals >= MIN_COVERAGE * common[0].hospitals)
+    common = top_k(measures.where(F.col("spread") > 0), width, "-reports", "measure").collect()
+    chosen = sorted(row for row in common if row.reports >= MIN_COVERAGE * common[0].reports)
 
     rows = [(row.measure, place, row.centre, row.spread) for place, row in enumerate(chosen)]
     scales = F.broadcast(small_table(values.sparkSession, rows, _SCALES))
     score = clamp((F.col("value") - F.col("centre")) / F.col("spread"), -SCORE_LIMIT, SCORE_LIMIT)
-    in_place = [F.max(F.when(F.col("place") == i, F.col("score"))) for i in range(len(chosen))]
+    in_place = [F.avg(F.when(F.col("place") == i, F.col("score"))) for i in range(len(chosen))]
     hospitals = (
         values.join(scales, "measure")
         .withColumn("score", score)

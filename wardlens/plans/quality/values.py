@@ -84,9 +84,11 @@ def unmapped_codes(directory: DataFrame) -> DataFrame:
 
 def _value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """How often each value occurs in each column of each table, in one scan and one shuffle."""
-    cells = {
-        name: rows.unpivot([], rows.columns, "column_name", "raw_value")
-        for name, rows in tables.items()
-    }
-    grouped = stack(cells).groupBy("dataset", "column_name", "raw_value")
-    return grouped.agg(F.count("*").alias("row_count"))
+
+    def count(rows: DataFrame) -> DataFrame:
+        cells = rows.select(F.posexplode(F.array(*rows.columns)).alias("place", "raw_value"))
+        counts = cells.groupBy("place", "raw_value").agg(F.count("*").alias("row_count"))
+        name = F.lit(rows.columns)[F.col("place")]
+        return counts.select(name.alias("column_name"), "raw_value", "row_count")
+
+    return stack({name: count(rows) for name, rows in tables.items()})

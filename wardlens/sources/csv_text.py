@@ -15,44 +15,50 @@ from wardlens.sources.csv_files import null_if_missing
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 # A quote opens a field only at its start, and a carriage return ends a record only before LF.
-_OPEN_QUOTE = r'"(?:[^"]++|"")*+'
-_QUOTED_PARTS = r'(?s)\A"((?:[^"]++|"")*+)"?+(.*)'
-_UNQUOTED = r"(?:[^,\r\n]++|\r(?!\n))*+"
-_FIELD = rf'(?:{_OPEN_QUOTE}"?+)?+{_UNQUOTED}'
-_CLOSED_FIELD = rf'(?:{_OPEN_QUOTE}"|(?!")){_UNQUOTED}'
-_RECORD = rf"\G(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
+_IN_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+_QUOTED = rf'"(?<![^,\n]"){_IN_QUOTES}"?+'
+_RECORD = rf'(?:[^"\r\n]++|{_QUOTED}|"|\r(?!\n))++'
+_FIELD_AFTER_COMMA = rf',((?:"{_IN_QUOTES}"?+)?+[^,]*+)'
+_QUOTED_PARTS = rf'(?s)\A"({_IN_QUOTES})"?+(.*)'
+_CLOSED_FIELD = rf'(?:"{_IN_QUOTES}"|(?!"))[^,]*+'
 
 # A record in which every quoted field is closed. Java and Python both understand this pattern.
 CLOSED_RECORD = rf"{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+"
 
 
 def parse_files(downloads: DataFrame) -> DataFrame:
-    """Replace ``csv_text`` by the parts of the file; the other columns stay.
+    """Add the parts of each file's ``csv_text``.
 
     ``header`` holds the header fields as written and ``names`` their standard names. ``records``
-    holds the fields of each data record. ``problem`` says why a file is broken, or is null.
+    holds the text of each data record and ``widths`` its number of fields. ``problem`` says why a
+    file is broken, or is null. Records are cut into fields only when they are read.
     """
-    kept = [name for name in downloads.columns if name != "csv_text"]
-    lines = F.regexp_extract_all("csv_text", F.lit(_RECORD), 1)
-    cut = downloads.select(*kept, _computed_once(lines).alias("lines")).select(
-        *kept,
-        F.try_element_at("lines", F.lit(-1)).rlike(rf"\A{CLOSED_RECORD}\z").alias("is_closed"),
-        _computed_once(F.transform("lines", _fields)).alias("rows"),
-    )
-    header = F.get("rows", 0)
-    names = F.transform(header, normalize_header)
+    text = F.col("csv_text")
+    unmarked = F.when(text.startswith("\N{BOM}"), F.substr(text, F.lit(2))).otherwise(text)
+    bare = F.transform("_lines", _without_quoted_text)
+    cut = downloads.withColumn(
+        "_lines", _computed_once(F.regexp_extract_all(unmarked, F.lit(_RECORD), 0))
+    ).withColumn("_widths", _computed_once(F.transform(bare, _width)))
+
+    header = F.transform(_written_fields(F.get("_lines", 0)), _unquote)
+    is_closed = F.try_element_at("_lines", F.lit(-1)).rlike(rf"\A{CLOSED_RECORD}\z")
     problems = [
-        (header.isNull(), "no header"),
-        (~F.col("is_closed"), "unclosed quote"),
-        (F.exists("rows", lambda row: F.size(row) > F.size(header)), "record longer than header"),
-        (F.size(F.array_distinct(names)) < F.size(header), "two headers with the same name"),
+        (F.isnull("header"), "no header"),
+        (~is_closed, "unclosed quote"),
+        (F.array_max("_widths") > F.get("_widths", 0), "record longer than header"),
+        (F.array_distinct("names") != F.col("names"), "two headers with the same name"),
     ]
-    return cut.select(
-        *kept,
-        header.alias("header"),
-        names.alias("names"),
-        F.slice("rows", 2, F.size("rows")).alias("records"),
-        case_rules(problems).alias("problem"),
+    return (
+        cut.withColumn("header", _computed_once(header))
+        .withColumn("names", _computed_once(F.transform("header", normalize_header)))
+        .select(
+            *downloads.columns,
+            "header",
+            "names",
+            F.slice("_lines", 2, F.size("_lines")).alias("records"),
+            F.slice("_widths", 2, F.size("_widths")).alias("widths"),
+            case_rules(problems).alias("problem"),
+        )
     )
 
 
@@ -66,37 +72,41 @@ def read_records(
     ``_file_id`` and ``_record_no`` say where a row came from; no standard name looks like them.
     """
     positions = {f"_at_{i}": _position(name, renames or {}) for i, name in enumerate(names)}
-    records = (
-        parsed.where(F.col("problem").isNull())
-        .withColumns(positions)
-        .select("file_id", *positions, F.posexplode("records").alias("index", "record"))
-    )
+    records = _records(parsed.withColumns(positions), "file_id", *positions)
     return records.select(
         F.col("file_id").alias("_file_id"),
-        (F.col("index") + 1).cast("long").alias("_record_no"),
-        *[
-            null_if_missing(F.get("record", F.col(position))).alias(name or "_unnamed")
-            for name, position in zip(names, positions)
-        ],
+        F.col("record_no").alias("_record_no"),
+        *[F.get("values", F.col(at)).alias(name or "_unnamed") for name, at in zip(names, positions)],
     )
 
 
 def read_record_maps(parsed: DataFrame, *kept: str) -> DataFrame:
     """Like :func:`read_records` for unknown columns: ``fields`` maps standard name to value."""
-    records = parsed.where(F.col("problem").isNull()).select(
-        *kept, "names", F.posexplode("records").alias("index", "record")
-    )
-    values = F.transform("names", lambda _, index: null_if_missing(F.get("record", index)))
-    return records.select(
-        *kept,
-        (F.col("index") + 1).cast("long").alias("record_no"),
-        F.map_from_arrays("names", values).alias("fields"),
+    filler = F.array_repeat(F.lit(None), F.size("names") - F.size("values"))
+    fields = F.map_from_arrays("names", F.concat("values", filler))
+    return _records(parsed, *kept, "names").select(*kept, "record_no", fields.alias("fields"))
+
+
+def _records(parsed: DataFrame, *kept: str) -> DataFrame:
+    """Each data record of the unbroken files, with its number and its ``values``."""
+    readable = parsed.where(F.isnull("problem"))
+    values = F.transform(_written_fields(F.col("record")), lambda f: null_if_missing(_unquote(f)))
+    return readable.select(*kept, F.posexplode("records").alias("index", "record")).select(
+        *kept, (F.col("index") + 1).cast("long").alias("record_no"), values.alias("values")
     )
 
 
-def _fields(line: Column) -> Column:
-    written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
-    return F.when(line.contains('"'), F.transform(written, _unquote)).otherwise(F.split(line, ","))
+def _without_quoted_text(record: Column) -> Column:
+    return F.when(record.contains('"'), F.regexp_replace(record, _QUOTED, "")).otherwise(record)
+
+
+def _width(bare_record: Column) -> Column:
+    return F.octet_length(bare_record) - F.octet_length(F.replace(bare_record, F.lit(","))) + 1
+
+
+def _written_fields(record: Column) -> Column:
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA), 1)
+    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
 
 
 def _unquote(field: Column) -> Column:

@@ -19,13 +19,13 @@ def child(folder: str, name: str) -> str:
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there."""
-    system, path = locate(spark, location)
+    system, path = _locate(spark, location)
     return system.exists(path)
 
 
 def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The sorted names in a folder that match a glob pattern; none if the folder is absent."""
-    system, path = locate(spark, folder)
+    system, path = _locate(spark, folder)
     if not system.exists(path):
         return []
     matching = spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
@@ -34,7 +34,7 @@ def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Create or overwrite one small UTF-8 file."""
-    system, path = locate(spark, location)
+    system, path = _locate(spark, location)
     stream = system.create(path, True)
     try:
         stream.write(text.encode("utf-8"))
@@ -42,7 +42,7 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
         stream.close()
 
 
-def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path of a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

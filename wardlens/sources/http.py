@@ -163,7 +163,7 @@ def fetch_pages(
 
 def split_csv(lines: Iterable[str], part_size: int) -> Iterator[str]:
     """Cut CSV text between records into parts of about ``part_size``, each under the header."""
-    is_closed = re.compile(CLOSED_RECORD + r"(?:\r?\n)?").fullmatch
+    is_closed = re.compile(CLOSED_RECORD).fullmatch
     header, pending, size, in_quotes, is_first = "", [], 0, False, True
     for line in lines:
         pending.append(line)

@@ -3,13 +3,11 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.errors import ConfigurationError
-from wardlens.sources.files import child, locate
+from wardlens.sources.files import child
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
 
@@ -38,18 +36,6 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return child(shared_dir(spark), f"{label}-{uuid.uuid4().hex}")
 
 
-@contextmanager
-def staging_dir(spark: SparkSession) -> Iterator[str]:
-    """A new folder for the length of a ``with`` block, after which it is removed again."""
-    folder = fresh_dir(spark, "staging")
-    system, path = locate(spark, folder)
-    system.mkdirs(path)
-    try:
-        yield folder
-    finally:
-        system.delete(path, True)
-
-
 def materialize(table: DataFrame) -> DataFrame:
     """Compute a table once into the shared folder and cut its lineage."""
     shared_dir(table.sparkSession)

@@ -3,34 +3,30 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.aggregates import sum_or_zero
 from wardlens.schemas import BIGINT, CSV_DOWNLOADS, TEXT, TEXT_MAP, columns
 from wardlens.session import run_each
 from wardlens.sources.csv_text import parse_files, read_record_maps
-from wardlens.sources.workspace import materialize
 from wardlens.streaming.job import FeedJob
 
 RECORDS = columns(file_id=BIGINT, download_url=TEXT, record_no=BIGINT, fields=TEXT_MAP)
-LANDED_FILES = columns(file_id=BIGINT, download_url=TEXT)
-QUARANTINE = columns(file_id=BIGINT, download_url=TEXT, problem=TEXT, csv_text=TEXT)
+FILES = columns(file_id=BIGINT, download_url=TEXT, problem=TEXT, csv_text=TEXT)
 
 
 class LandDownloads(FeedJob):
-    """Appends the records of readable files to the raw zone, and quarantines broken files whole."""
+    """Appends the records of readable files to the raw zone, and sets broken files aside.
+
+    Every file gets a row in the table ``files``. That of a broken one keeps its problem and text.
+    """
 
     schema = CSV_DOWNLOADS
     arrived_at = "fetched_at"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        is_broken = F.isnotnull("problem")
-        with_text = parse_files(batch.withColumn("text", F.col("csv_text")))
-        parsed = materialize(
-            with_text.withColumn("csv_text", F.when(is_broken, F.col("text"))).drop("text")
-        )
+        broken_text = F.when(F.isnotnull("problem"), F.col("csv_text"))
+        parsed = parse_files(batch)
         outputs = {
             "records": read_record_maps(parsed, "file_id", "download_url"),
-            "landed_files": parsed.where(~is_broken).select(*LANDED_FILES.names),
-            "quarantine": parsed.where(is_broken).select(*QUARANTINE.names),
+            "files": parsed.withColumn("csv_text", broken_text).select(*FILES.names),
         }
         run_each(self.spark, lambda name: self.log(name).write(outputs[name], batch_id), outputs)
 
@@ -40,17 +36,18 @@ class LandDownloads(FeedJob):
 
     def quarantined(self) -> DataFrame:
         """The broken files, each with its problem and its text."""
-        return self.log("quarantine").read(QUARANTINE)
+        return self.log("files").read(FILES).where(F.isnotnull("problem"))
 
     def result(self) -> DataFrame:
         """Files and rows per download URL, counted on what was written."""
-        one = F.lit(1)
-        without_id = F.col("fields")["facility_id"].isNull().cast("int")
-        tallies = [
-            self.log("landed_files").read(LANDED_FILES).withColumn("files_landed", one),
-            self.quarantined().withColumn("files_quarantined", one),
-            self.records().withColumns({"rows_landed": one, "rows_without_id": without_id}),
-        ]
-        counters = ["files_landed", "files_quarantined", "rows_landed", "rows_without_id"]
-        everything = tallies[0].unionByName(tallies[1], True).unionByName(tallies[2], True)
-        return everything.groupBy("download_url").agg(*[sum_or_zero(c).alias(c) for c in counters])
+        files = self.log("files").read(FILES).groupBy("download_url")
+        file_counts = files.agg(
+            F.count_if(F.isnull("problem")).alias("files_landed"),
+            F.count("problem").alias("files_quarantined"),
+        )
+        records = self.records().groupBy("download_url")
+        row_counts = records.agg(
+            F.count("*").alias("rows_landed"),
+            F.count_if(F.col("fields")["facility_id"].isNull()).alias("rows_without_id"),
+        )
+        return file_counts.join(row_counts, "download_url", "left").fillna(0)
