@@ -8,8 +8,8 @@ from pyspark.sql.types import StructType
 
 from tests import made_up
 from wardlens.operators import joins
-from wardlens.session import build_session
-from wardlens.sources.small import small_table
+from wardlens.runtime.session import build_session
+from wardlens.runtime.small import small_table
 
 
 @pytest.fixture(scope="session")

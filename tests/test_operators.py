@@ -86,6 +86,16 @@ def test_copies_of_one_row_are_spread_over_the_tasks_of_a_join(spark, as_if_larg
     assert largest_partition(joins.salted_join(facts, counts, on=["k"])) < 1_200
 
 
+def test_a_lookup_is_broadcast_only_if_both_its_rows_and_its_bytes_are_few(table, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 2)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100)
+    schema = "k int, v struct<notes: array<string>>"
+    assert joins.join_for(table(schema)) is not joins.salted_join
+    assert joins.join_for(table(schema, (1, None), (2, {"notes": ["x"]}))) is not joins.salted_join
+    assert joins.join_for(table(schema, *[(1, None)] * 3)) is joins.salted_join
+    assert joins.join_for(table(schema, (1, {"notes": ["x" * 100]}))) is joins.salted_join
+
+
 def test_hot_keys_beyond_the_list_are_still_joined(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(joins, "MAX_HOT_KEYS", 2)
     facts = spark.range(200, numPartitions=4).select((F.col("id") % 5).alias("k"))

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from wardlens.errors import ConfigurationError, MissingInputError
-from wardlens.sources import files, workspace
-from wardlens.sources.small import collect_small
-from wardlens.sources.stored import BatchLog, StoredTable
+from wardlens.runtime import files, workspace
+from wardlens.runtime.session import default_settings
+from wardlens.runtime.small import collect_small
+from wardlens.sources.stored import BatchLog, KeyedTable, StoredTable
 
 
 def test_a_table_can_be_replaced_by_a_function_of_itself(spark, tmp_path):
@@ -36,6 +37,50 @@ def test_a_failed_write_leaves_the_last_version(spark, tmp_path):
     assert_rows(stored.replace(spark.range(7, 8)), [(7,)])
 
 
+def test_a_batch_that_is_applied_again_starts_from_the_same_table(spark, tmp_path):
+    stored, one = StoredTable(spark, str(tmp_path)), spark.range(1)
+    for batch_id in (0, 0, 1, 2, 2):
+        stored.apply_batch(batch_id, one.schema, one.union)
+    assert stored.read().count() == 3
+
+
+def test_a_keyed_table_writes_changes_and_stays_within_its_folders(spark, table, tmp_path):
+    schema = "k string, v int"
+    keyed = KeyedTable(spark, str(tmp_path), table(schema).schema, ["k"], compact_every=2)
+    assert keyed.read().isEmpty()
+    expected, written = {}, []
+    for batch_id, key in enumerate(["a", None, "b", "a", "c", None]):
+        keyed.upsert(table(schema, ("first try", 0)), batch_id)
+        written.append(keyed.upsert(table(schema, (key, batch_id % 3 or None)), batch_id).count())
+        expected[key] = batch_id % 3 or None
+        assert_rows(keyed.read(), expected.items())
+    assert written == [1, 1, 3, 1, 4, 1]
+    assert len(list(tmp_path.iterdir())) == 4
+
+
+def test_a_failed_compaction_leaves_the_keyed_table_readable(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path), spark.range(0).schema, ["id"], compact_every=1)
+    keyed.upsert(spark.range(2), 0)
+    with pytest.raises(PySparkException, match="lost"):
+        keyed.upsert(spark.range(1).select(F.raise_error("lost").cast("long").alias("id")), 1)
+    assert_rows(keyed.read(), [(0,), (1,)])
+
+
+def test_a_temporary_folder_takes_nothing_else_with_it(spark, tmp_path):
+    (tmp_path / "kept").touch()
+    with pytest.raises(KeyError), files.temporary_folder(spark, str(tmp_path), "kept") as folder:
+        files.write_text(spark, files.child(folder, "note"), "x")
+        raise KeyError
+    assert [path.name for path in tmp_path.iterdir()] == ["kept"]
+
+
+def test_default_settings_yield_to_the_session_and_leave_no_trace(spark):
+    own, unset = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
+    with default_settings(spark, {own: "77", unset: "5"}):
+        assert (spark.conf.get(own), spark.conf.get(unset)) == ("8", "5")
+    assert spark.conf.get(unset, None) is None
+
+
 def test_a_batch_that_is_written_again_counts_once(spark, tmp_path):
     log, schema = BatchLog(spark, str(tmp_path / "log")), spark.range(0).schema
     assert log.read(schema).isEmpty()

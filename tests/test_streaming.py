@@ -1,23 +1,27 @@
 """Streaming jobs under corrections, late records and failures between write and commit."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests import brute_force
+from tests import brute_force, made_up
 from tests.compare import assert_matches_sql, assert_rows
 from wardlens.plans.inputs import Inputs
-from wardlens.streaming import queries
+from wardlens.sources.stored import KeyedTable
+from wardlens.streaming import directory, penalties, queries
 from wardlens.streaming.directory import CurrentRatings
 from wardlens.streaming.downloads import LandDownloads
 from wardlens.streaming.penalties import ChronicAlerts, PenaltyRates
 from wardlens.streaming.records import CleanReadmissions, DailyChecks
 
 RESULTS = "readmission_releases"
+RATIO = "excess_readmission_ratio"
 
 
 def run_with_a_crash(make_job, feed, inbox):
-    """Deliver the feed out of order, and fail after the second batch's writes but before its commit."""
+    """Deliver the feed out of order, and fail between the second batch's writes and its commit."""
     half = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(2))
     feed.where(half == 0).write.mode("append").parquet(inbox)
     make_job().catch_up(inbox)
@@ -61,6 +65,30 @@ def test_a_repeated_batch_loses_and_doubles_nothing(spark, messy_dir, tmp_path,
     assert_matches_sql(job.result(), sql, messy_dir)
 
 
+@pytest.mark.parametrize(
+    "module, query",
+    [
+        (directory, queries.stream_hospital_directory),
+        (penalties, queries.stream_penalty_by_state),
+        (penalties, queries.stream_chronic_alerts),
+    ],
+)
+def test_compaction_changes_no_result(spark, messy_dir, monkeypatch, module, query):
+    monkeypatch.setattr(module, "KeyedTable", partial(KeyedTable, compact_every=1))
+    assert_matches_sql(query(spark, messy_dir), query.__name__, messy_dir)
+
+
+def test_a_record_counts_once_across_the_batches_of_one_run(spark, raw, tmp_path):
+    job, inbox = DailyChecks(spark, str(tmp_path / "job")), str(tmp_path / "inbox")
+    record = raw(RESULTS, {"fiscal_year": 2025, "excess_readmission_ratio": "9"})
+    for _ in range(3):
+        record.union(record).coalesce(1).write.mode("append").parquet(inbox)
+    query = job.start(job.feed(inbox, max_bytes_per_batch=1))
+    query.awaitTermination()
+    assert query.lastProgress.batchId == 2
+    assert_rows(job.result(), [(made_up.EPOCH.date(), 6, 1, 0, 0, 1, "WARN")])
+
+
 def test_each_file_is_landed_or_quarantined_once(spark, messy_dir, tmp_path):
     feed = Inputs(spark, messy_dir).raw("csv_downloads")
     folder, inbox = str(tmp_path / "job"), str(tmp_path / "inbox")
@@ -89,7 +117,7 @@ def test_alerts_open_change_and_are_withdrawn(spark, raw, tmp_path):
         [(4, "HF", "1.4")],
     ]
     for delivery in deliveries:
-        names = ["facility_id", "fiscal_year", "record_id", "measure_name", "excess_readmission_ratio"]
+        names = ["facility_id", "fiscal_year", "record_id", "measure_name", RATIO]
         records = [dict(zip(names, ("7", 2025, *record))) for record in delivery]
         raw(RESULTS, *records).write.mode("append").parquet(inbox)
         job.catch_up(inbox)

@@ -16,9 +16,9 @@ from wardlens.plans.quality.gate import run_gate
 from wardlens.plans.refresh.full import Refresh
 from wardlens.plans.refresh.incremental import apply_results, newest_results
 from wardlens.plans.transform.publish import ProcessedZone, publish
+from wardlens.runtime.session import build_session
+from wardlens.runtime.small import small_table
 from wardlens.schemas import TEXT, columns
-from wardlens.session import build_session
-from wardlens.sources.small import small_table
 from wardlens.sources.tables import read_table
 
 log = logging.getLogger("wardlens")

@@ -6,9 +6,15 @@ from pyspark.sql import functions as F
 from wardlens.functions import ColumnOrName
 
 _SECONDS_PER_DAY = 86_400
+_MICROS_PER_HOUR = 3_600_000_000
 
 
 def utc_date(timestamp: ColumnOrName) -> Column:
     """The calendar date of an instant in UTC."""
     days = F.floor(F.unix_seconds(timestamp) / _SECONDS_PER_DAY)
     return F.date_from_unix_date(days.cast("int"))
+
+
+def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """The time from one instant to another, in hours and their fractions."""
+    return (F.unix_micros(end) - F.unix_micros(start)) / _MICROS_PER_HOUR

@@ -10,9 +10,7 @@ from wardlens.functions import ColumnOrName, column
 FACILITY_ID_WIDTH = 6
 ZIP_CODE_WIDTH = 5
 
-# A short decimal without an exponent is always finite, so it needs no second look.
-_SHORT_DECIMAL = r"\A *+[+-]?+(?:[0-9]{1,30}+(?:\.[0-9]*+)?+|\.[0-9]++) *+\z"
-_ANY_DECIMAL = r"\A *+[+-]?+(?:[0-9]++(?:\.[0-9]*+)?+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
+_DECIMAL = r"\A *+[+-]?+(?:[0-9]++(?:\.[0-9]*+)?+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 
 
 def pad_key(key: ColumnOrName, width: int = FACILITY_ID_WIDTH) -> Column:
@@ -24,12 +22,11 @@ def parse_number(text: ColumnOrName) -> Column:
     """The finite decimal that the text spells, else null.
 
     A bare cast would also accept ``NaN``, ``inf`` and ``1d``, and would pay for an exception on
-    every suppressed figure.
+    every suppressed figure. Words are ruled out by a comparison, before the pattern is tried.
     """
     text = column(text)
     number = text.try_cast("double")
-    finite = text.rlike(_ANY_DECIMAL) & (F.abs(number) < float("inf"))
-    return F.when(text.rlike(_SHORT_DECIMAL) | finite, number)
+    return F.when((text < "A") & text.rlike(_DECIMAL) & (F.abs(number) < float("inf")), number)
 
 
 def normalize_header(header: ColumnOrName) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.aggregates import varies
 from wardlens.operators.joins import salted_join
-from wardlens.sources.workspace import materialize
+from wardlens.runtime.workspace import materialize
 
 
 def link_by_shared_keys(memberships: DataFrame, node: str, key: str) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardlens.functions.aggregates import exact_mean
-from wardlens.operators.joins import join_group_figures
-from wardlens.sources.workspace import materialize
+from wardlens.operators.joins import join_for
+from wardlens.runtime.workspace import materialize
 
 # Bands are equally wide on a logarithmic scale, so a fixed number of them covers all doubles.
 _BANDS_PER_LOG_UNIT = 4096
@@ -60,11 +60,12 @@ def attach_ranks(rows: DataFrame, keys: Sequence[str], ranks: Mapping[str, str])
     groups = [*keys, "_column"]
     ranked = materialize(rank_values(value_counts(values, groups, "_value"), groups, "_value"))
     standing = (F.col("below") + F.col("ties") / 2) / F.col("total")
+    join = join_for(ranked)
     for value, name in ranks.items():
         lookup = ranked.where(F.col("_column") == value).select(
             *keys, F.col("_value").alias(value), standing.alias(name)
         )
-        rows = join_group_figures(rows, lookup, [*keys, value])
+        rows = join(rows, lookup, on=[*keys, value])
     return rows
 
 
@@ -118,7 +119,7 @@ def share_of_partition(rows: DataFrame, partition: Sequence[str], keys: Sequence
     groups = materialize(rows.groupBy(*partition, *keys).agg(F.count("*").alias("row_count")))
     groups = groups.withColumn("_partition", F.struct(*partition))
     totals = groups.groupBy("_partition").agg(F.sum("row_count").alias("partition_count"))
-    return join_group_figures(groups, totals, ["_partition"]).drop("_partition")
+    return join_for(groups)(groups, totals, on=["_partition"]).drop("_partition")
 
 
 def _cells(

@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
-from wardlens.functions.aggregates import group_any
+from wardlens.functions.aggregates import group_any, sum_or_zero
 from wardlens.operators.rows import all_present, filter_not_null, top_k
-from wardlens.sources.workspace import materialize
+from wardlens.runtime.workspace import materialize
 
 ROWS_PER_SLICE = 50_000
 MAX_SLICES = 65_536
@@ -20,6 +22,14 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 _SAMPLED_PER_SLICE = 500
 
 
+class Join(Protocol):
+    """A left or inner join that adds the lookup's other columns after those of the rows."""
+
+    def __call__(
+        self, rows: DataFrame, lookup: DataFrame, /, *, on: Sequence[str], how: str = "left"
+    ) -> DataFrame: ...
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The keys of a table that are too large for one task, and into how many slices each is cut."""
@@ -81,20 +91,29 @@ def salted_join(
     return HotKeys.of(rows, on).join(rows, *lookups, how=how)
 
 
+def join_for(stored: DataFrame) -> Join:
+    """Measure a stored lookup, and give the join that suits it and any lookup that is no larger.
+
+    A small lookup is broadcast, so that the rows never move. Any other gets :func:`salted_join`.
+    """
+    fixed = (NumericType, BooleanType)
+    varying = [field.name for field in stored.schema if not isinstance(field.dataType, fixed)]
+    widths = [F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in varying]
+    row_bytes = sum(widths, F.lit(8 * len(stored.columns)))
+    rows, size = stored.agg(F.count("*"), sum_or_zero(row_bytes)).first()
+    is_small = rows <= MAX_BROADCAST_ROWS and size <= MAX_BROADCAST_BYTES
+    return _broadcast_join if is_small else salted_join
+
+
 def join_group_figures(
     rows: DataFrame, figures: DataFrame, on: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Join figures per state, measure or the like, which are usually few, to ``rows``.
 
-    The figures are computed now and measured. If they are small they are broadcast and the rows
-    never move; if not, the join is a salted one. Either way their lineage is cut.
+    The figures are computed now, so that :func:`join_for` can go by their real size.
     """
-    head = figures.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
-        return salted_join(rows, materialize(figures), on=on, how=how)
-    measured = F.broadcast(rows.sparkSession.createDataFrame(head, figures.schema))
-    added = [name for name in figures.columns if name not in on]
-    return rows.join(measured, list(on), how).select(*rows.columns, *added)
+    stored = materialize(figures)
+    return join_for(stored)(rows, stored, on=on, how=how)
 
 
 def attach_group_flag(table: DataFrame, key: str, flag: str, name: str) -> DataFrame:
@@ -111,3 +130,10 @@ def orphan_keys(child: DataFrame, parent: DataFrame, key: str, *groups: str) ->
     counted = filter_not_null(child, key).groupBy(*groups, key).agg(F.count("*").alias("row_count"))
     orphans = counted.join(parent.select(key).distinct(), key, "left_anti")
     return orphans.select(*groups, key, "row_count")
+
+
+def _broadcast_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left"
+) -> DataFrame:
+    added = [name for name in lookup.columns if name not in on]
+    return rows.join(F.broadcast(lookup), list(on), how).select(*rows.columns, *added)

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions import ColumnOrName
+from wardlens.runtime.small import small_table
+from wardlens.runtime.workspace import materialize
 from wardlens.schemas import BIGINT, INT, columns
-from wardlens.sources.small import small_table
-from wardlens.sources.workspace import materialize
 
 
 def all_present(*names: str) -> Column:

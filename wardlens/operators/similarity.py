@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wardlens.operators.columns import union_all
 from wardlens.operators.joins import HotKeys, salted_join
-from wardlens.sources.workspace import materialize
+from wardlens.runtime.workspace import materialize
 
 # Up to this many comparisons per text are cheaper than cutting its bucket again.
 SMALL_SIDE = 128

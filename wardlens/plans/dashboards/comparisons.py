@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from wardlens.functions.aggregates import exact_mean, pearson, true_share, varies
 from wardlens.functions.labels import case_rules
 from wardlens.operators.distribution import attach_ranks, group_percentiles
-from wardlens.operators.joins import join_group_figures
+from wardlens.operators.joins import join_for
 from wardlens.operators.rows import filter_not_null, sort_rows, top_k_per_group
 from wardlens.plans.dashboards.analyses import MEAN_RATIO
-from wardlens.sources.workspace import materialize
+from wardlens.runtime.workspace import materialize
 
 FILTERS = ("hhs_region", "ownership_category", "quality_tier")
 
@@ -110,9 +110,10 @@ def _with_medians(
     )
     by_metric = [F.max(F.when(F.col("metric") == m, F.col("median"))).alias(m) for m in metrics]
     by_peers = materialize(medians.groupBy("peers").agg(F.struct(*by_metric).alias("medians")))
+    join = join_for(by_peers)
     for level, key in peers.items():
         figures = by_peers.where(F.col("peers")[0] == level)
-        joined = join_group_figures(hospitals.withColumn("peers", key), figures, ["peers"])
+        joined = join(hospitals.withColumn("peers", key), figures, on=["peers"])
         hospitals = joined.withColumnRenamed("medians", f"{level}_medians").drop("peers")
     return hospitals
 

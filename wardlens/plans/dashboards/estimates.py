@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardlens.functions.labels import map_region
 from wardlens.operators.rows import filter_not_null
 from wardlens.plans.dashboards.analyses import QUARTILE_FRACTIONS, RATIO
-from wardlens.sources.workspace import materialize
+from wardlens.runtime.workspace import materialize
 
 # Quantile sketches are off by at most this fraction of the rows.
 RANK_ERROR = 0.001

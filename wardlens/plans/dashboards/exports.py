@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from wardlens.operators.columns import stack
 from wardlens.plans.dashboards import analyses
 from wardlens.plans.transform.publish import DETAIL, MASTER, ProcessedZone
-from wardlens.session import run_each
-from wardlens.sources import files
+from wardlens.runtime import files
+from wardlens.runtime.session import run_each
 from wardlens.sources.csv_files import read_text_csv, write_csv
 
 log = logging.getLogger(__name__)

@@ -7,7 +7,7 @@ from wardlens.plans.dashboards.exports import describe_extracts, export_extracts
 from wardlens.plans.inputs import Inputs
 from wardlens.plans.transform.master import build_listed_master, build_master
 from wardlens.plans.transform.publish import DETAIL, MASTER, publish
-from wardlens.sources.workspace import fresh_dir
+from wardlens.runtime.workspace import fresh_dir
 
 
 def top_hospitals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,12 +9,13 @@ from wardlens.plans.extract.pages import ResumableExtraction
 from wardlens.plans.inputs import Inputs
 from wardlens.plans.quality.gate import run_gate
 from wardlens.plans.transform.publish import publish
+from wardlens.runtime import files
+from wardlens.runtime.small import empty_table
+from wardlens.runtime.workspace import fresh_dir
 from wardlens.schemas import BIGINT, TEXT, columns
-from wardlens.sources import csv_files, files
-from wardlens.sources.small import empty_table
+from wardlens.sources import csv_files
 from wardlens.sources.stored import StoredTable
 from wardlens.sources.tables import read_table
-from wardlens.sources.workspace import fresh_dir
 
 
 def scan_paged_json(spark: SparkSession, data_dir: str) -> DataFrame:

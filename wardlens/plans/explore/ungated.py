@@ -15,8 +15,8 @@ from wardlens.operators.checks import (
 from wardlens.operators.columns import stack
 from wardlens.plans.inputs import Inputs
 from wardlens.plans.quality.suites import MAX_NULL_FRACTION, MIN_RAW_ROWS, ORPHAN_LIMIT_PCT
+from wardlens.runtime.workspace import materialize
 from wardlens.schemas import DIRECTORY, OUTCOMES, TIMELY_CARE
-from wardlens.sources.workspace import materialize
 
 # Care scores are percentages or waits of up to a day in minutes; outcome scores are percentages.
 HIGHEST_SCORE = {TIMELY_CARE: 1440, OUTCOMES: 100}

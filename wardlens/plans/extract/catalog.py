@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.documents import parse_json, string_at
-from wardlens.sources.small import collect_small
+from wardlens.runtime.small import collect_small
 
 MAX_REGISTERED_DATASETS = 10_000
 

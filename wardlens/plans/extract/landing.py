@@ -1,13 +1,14 @@
 """The extract job: land the downloaded files of registered datasets, and audit every load.
 
-A dataset lands whole or not at all. One broken file fails it, and its earlier landing stays.
+A dataset lands whole or not at all. One broken file fails it, and its earlier landing stays. The
+downloads are scanned and cut into records once, however many datasets there are.
 """
 
 import logging
 import time
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 from datetime import datetime, timezone
 
 from py4j.protocol import Py4JJavaError
@@ -17,13 +18,15 @@ from pyspark.sql import functions as F
 
 from wardlens.errors import ConfigurationError, ExtractionError, WardlensError
 from wardlens.functions.aggregates import sum_or_zero
+from wardlens.functions.labels import case_labels
 from wardlens.operators.rows import top_k_per_group
 from wardlens.plans.extract.catalog import Dataset, registered_datasets
+from wardlens.runtime import files
+from wardlens.runtime.session import run_each
+from wardlens.runtime.small import small_table
+from wardlens.runtime.workspace import shared_dir
 from wardlens.schemas import BIGINT, NUMBER, TEXT, TIMESTAMP, columns
-from wardlens.session import run_each
-from wardlens.sources import files
 from wardlens.sources.csv_text import parse_files, read_records
-from wardlens.sources.small import small_table
 from wardlens.sources.stored import StoredTable
 from wardlens.sources.tables import read_tables
 
@@ -45,14 +48,14 @@ AUDIT = columns(
 )
 
 
-@dataclass
+@dataclass(frozen=True)
 class Load:
     """The audit record of one attempt to land a dataset."""
 
     dataset: str
     dataset_id: str
     download_url: str | None
-    status: str = "failed"
+    status: str
     row_count: int | None = None
     column_count: int | None = None
     output_file: str | None = None
@@ -109,68 +112,88 @@ def _audit_path(raw_dir: str) -> str:
 
 
 def _land(datasets: Sequence[Dataset], downloads: DataFrame, raw_dir: str) -> list[Load]:
-    spark = downloads.sparkSession
-    started = time.monotonic()
-    headers = _inspect(downloads.where(F.col("download_url").isin([d.download_url for d in datasets])))
-
-    def attempt(dataset: Dataset) -> Load:
-        load = Load(dataset.name, dataset.dataset_id, dataset.download_url)
-        try:
-            found = headers.get(dataset.download_url, [])
-            _require_readable(dataset, found)
-            own = parse_files(downloads.where(F.col("download_url") == dataset.download_url))
-            records = read_records(own, [header.name for header in found])
-            StoredTable(spark, files.child(raw_dir, dataset.name)).replace(records)
-            load.status, load.output_file = "success", dataset.output_file
-            load.row_count, load.column_count = sum(header.records for header in found), len(found)
-            log.info("Landed %s: %d rows", dataset.name, load.row_count)
-        except (WardlensError, PySparkException, Py4JJavaError) as error:
-            load.error = str(error) or type(error).__name__
-            log.error("Could not land %s: %s", dataset.name, load.error)
-        load.elapsed_seconds = round(time.monotonic() - started, 2)
-        load.loaded_at = datetime.now(timezone.utc)
-        return load
-
-    loads = run_each(spark, attempt, datasets)
+    spark, started = downloads.sparkSession, time.monotonic()
+    urls = sorted({dataset.download_url for dataset in datasets} - {None})
+    url_numbers = {url: str(number) for number, url in enumerate(urls)}
+
+    with files.temporary_folder(spark, shared_dir(spark), "parsed") as scratch:
+        staged = _stage(downloads, url_numbers, files.child(scratch, "files"))
+        headers = _inspect(staged)
+
+        def attempt(dataset: Dataset) -> Load:
+            number = url_numbers.get(dataset.download_url)
+            own = staged.where(F.col("url_no") == number)
+            load = _try_to_land(dataset, own, headers.get(number, []), raw_dir)
+            elapsed = round(time.monotonic() - started, 2)
+            return replace(load, elapsed_seconds=elapsed, loaded_at=datetime.now(timezone.utc))
+
+        loads = run_each(spark, attempt, datasets)
     audit_table(spark, loads).write.mode("append").parquet(_audit_path(raw_dir))
     return loads
 
 
-def _inspect(downloads: DataFrame) -> dict[str, list[Row]]:
-    """Each URL's column names in their usual order, from one scan of all files.
+def _stage(downloads: DataFrame, url_numbers: dict[str, str], folder: str) -> DataFrame:
+    """Parse the files of the wanted URLs into one partition per URL, and return them as stored."""
+    wanted = downloads.where(F.col("download_url").isin(list(url_numbers)))
+    parsed = parse_files(wanted).select(
+        "file_id",
+        "problem",
+        "names",
+        "records",
+        F.size("records").alias("record_count"),
+        case_labels("download_url", url_numbers).alias("url_no"),
+    )
+    parsed.write.parquet(folder, partitionBy="url_no")
+    return downloads.sparkSession.read.schema(parsed.schema).parquet(folder)
+
+
+def _inspect(staged: DataFrame) -> dict[str, list[Row]]:
+    """Each URL's column names in their usual order, without reading any record.
 
     A file adds its ``records`` to its first column. A broken file stands under a null name.
     """
     readable = F.isnull("problem")
     places = F.posexplode_outer(F.when(readable, F.col("names"))).alias("place", "name")
     headers = (
-        parse_files(downloads)
-        .withColumn("records", F.size("widths"))
-        .select("download_url", "file_id", "problem", "records", places)
-        .groupBy("download_url", "name")
+        staged.select("url_no", "file_id", "problem", "record_count", places)
+        .groupBy("url_no", "name")
         .agg(
             F.min("place").alias("place"),
-            sum_or_zero(F.when(F.col("place") == 0, F.col("records"))).alias("records"),
+            sum_or_zero(F.when(F.col("place") == 0, F.col("record_count"))).alias("records"),
             F.count("problem").alias("broken_files"),
             F.min(F.when(~readable, F.struct("file_id", "problem"))).alias("first_broken"),
         )
     )
     # One name more than is allowed is enough to fail a dataset.
-    ordered = top_k_per_group(headers, ["download_url"], MAX_COLUMNS + 1, ["place", "name"], "no")
+    ordered = top_k_per_group(headers, ["url_no"], MAX_COLUMNS + 1, ["place", "name"], "no")
     by_url = defaultdict(list)
     for header in sorted(ordered.collect(), key=lambda header: header.no):
-        by_url[header.download_url].append(header)
+        by_url[header.url_no].append(header)
     return by_url
 
 
+def _try_to_land(dataset: Dataset, parsed: DataFrame, headers: list[Row], raw_dir: str) -> Load:
+    identity = dataset.name, dataset.dataset_id, dataset.download_url
+    try:
+        _require_readable(dataset, headers)
+        records = read_records(parsed, [header.name for header in headers])
+        StoredTable(parsed.sparkSession, files.child(raw_dir, dataset.name)).replace(records)
+    except (WardlensError, PySparkException, Py4JJavaError) as error:
+        log.error("Could not land %s: %s", dataset.name, error)
+        return Load(*identity, status="failed", error=str(error) or type(error).__name__)
+    rows = sum(header.records for header in headers)
+    log.info("Landed %s: %d rows", dataset.name, rows)
+    return Load(*identity, "success", rows, len(headers), dataset.output_file)
+
+
 def _require_readable(dataset: Dataset, headers: list[Row]) -> None:
     if dataset.download_url is None:
         raise ExtractionError(f"the catalog has no download URL for {dataset.dataset_id}")
     if not headers:
         raise ExtractionError(f"no file was downloaded from {dataset.download_url}")
     for header in headers:
-        if header.broken_files:
+        if count := header.broken_files:
             file_id, problem = header.first_broken
-            raise ExtractionError(f"{header.broken_files} broken file(s); file {file_id}: {problem}")
+            raise ExtractionError(f"{count} broken file(s); file {file_id}: {problem}")
     if len(headers) > MAX_COLUMNS:
         raise ExtractionError(f"the files have more than {MAX_COLUMNS:,} different columns")

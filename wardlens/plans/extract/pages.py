@@ -16,13 +16,13 @@ from wardlens.functions.dates import utc_date
 from wardlens.functions.documents import parse_json
 from wardlens.functions.labels import case_rules
 from wardlens.operators.distribution import describe_groups
-from wardlens.operators.joins import HotKeys, salted_join
+from wardlens.operators.joins import Join, join_for
 from wardlens.operators.rows import filter_not_null, keep_first, top_k_per_group
+from wardlens.runtime import files
+from wardlens.runtime.workspace import materialize
 from wardlens.schemas import BIGINT, TEXT, columns
-from wardlens.sources import files
 from wardlens.sources.http import MAX_ATTEMPTS, PAGE_SIZE
 from wardlens.sources.stored import BatchLog, StoredTable
-from wardlens.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -53,9 +53,10 @@ def land_resources(
     starts = requests.select("resource_id", F.lit(0).alias("page_offset")).distinct()
     stops = materialize(_stops(pages, starts, page_size))
 
-    read = _pages_read(pages, stops.where("is_complete"))
+    join = join_for(pages)
+    read = _pages_read(pages, stops.where("is_complete"), join)
     landing = StoredTable(spark, files.child(raw_dir, "paged_rows"))
-    rows = landing.replace(_rows(requests, read, members))
+    rows = landing.replace(_rows(requests, read, join, members))
 
     reason = case_rules([(F.col("is_answered"), "not a JSON array")], default="no answer")
     failed = stops.where(~F.col("is_complete")).select(
@@ -93,16 +94,18 @@ class ResumableExtraction:
             attempts = top_k_per_group(attempts, by_resource, request_budget, ["request_id"], "n")
         before = materialize(self._progress_of(requests))
         waiting = filter_not_null(before, "next_offset").select("resource_id", "next_offset")
+        per_resource = join_for(before)
 
-        first_good = keep_first(attempts, PAGE, F.when(F.isnotnull("elements"), F.col("request_id")))
-        answers = filter_not_null(first_good, "elements")
-        wanted = HotKeys.of(requests, ["resource_id"]).join(answers, waiting, how="inner")
+        good_request = F.when(F.isnotnull("elements"), F.col("request_id"))
+        answers = filter_not_null(keep_first(attempts, PAGE, good_request), "elements")
+        wanted = per_resource(answers, waiting, on=["resource_id"], how="inner")
         pages = materialize(_due(wanted, F.col("next_offset"), self.page_size))
         starts = waiting.withColumnRenamed("next_offset", "page_offset")
         stops = materialize(_stops(pages, starts, self.page_size))
-        read = _pages_read(pages, stops)
+        read = _pages_read(pages, stops, per_resource)
 
-        self._landed.write(_rows(requests, read, self.members), self._progress.version())
+        rows = _rows(requests, read, join_for(pages), self.members)
+        self._landed.write(rows, self._progress.version())
         return self._progress.replace(_advance(before, stops, read))
 
     def progress(self) -> DataFrame:
@@ -197,14 +200,15 @@ def _stops(pages: DataFrame, starts: DataFrame, page_size: int) -> DataFrame:
     )
 
 
-def _pages_read(pages: DataFrame, stops: DataFrame) -> DataFrame:
+def _pages_read(pages: DataFrame, stops: DataFrame, join: Join) -> DataFrame:
     limits = stops.select("resource_id", "stop_offset")
-    limited = salted_join(pages, limits, on=["resource_id"], how="inner")
+    limited = join(pages, limits, on=["resource_id"], how="inner")
     return limited.where(F.col("page_offset") <= F.col("stop_offset"))
 
 
-def _rows(requests: DataFrame, pages: DataFrame, members: StructType) -> DataFrame:
-    chosen = requests.where(_succeeded()).join(pages, "request_id", "left_semi")
+def _rows(requests: DataFrame, pages: DataFrame, join: Join, members: StructType) -> DataFrame:
+    answered = requests.where(_succeeded())
+    chosen = join(answered, pages.select("request_id"), on=["request_id"], how="inner")
     # The declared schema fits the whole page unless an element is not an object.
     at_once = parse_json("response_body", ArrayType(members).simpleString())
     one_by_one = F.transform(_body(), lambda element: F.from_json(element, members))

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlens import schemas
 from wardlens.plans.extract.catalog import resolve_urls
 from wardlens.plans.extract.landing import Delivery
-from wardlens.sources import files
+from wardlens.runtime import files
+from wardlens.runtime.small import small_table
 from wardlens.sources.http import Client, fetch_catalog, fetch_files, fetch_pages
-from wardlens.sources.small import small_table
 from wardlens.sources.stored import StoredTable
 
 # The public catalog's ids of the five datasets, and its endpoints for documents and for pages.

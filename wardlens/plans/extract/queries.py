@@ -6,9 +6,9 @@ from wardlens.operators.columns import conform
 from wardlens.plans.extract import downloads, pages
 from wardlens.plans.extract.catalog import resolve_urls
 from wardlens.plans.extract.landing import Delivery, audit_table, land_all, land_one
+from wardlens.runtime.workspace import fresh_dir
 from wardlens.schemas import DIRECTORY, RAW_COLUMNS, READMISSIONS
 from wardlens.sources.tables import read_table
-from wardlens.sources.workspace import fresh_dir
 
 
 def extract_all_datasets(spark: SparkSession, data_dir: str) -> DataFrame:

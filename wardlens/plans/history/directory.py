@@ -7,9 +7,9 @@ from wardlens.functions.aggregates import exact_mean, sum_or_zero
 from wardlens.functions.labels import all_rules
 from wardlens.operators.rows import filter_not_null, sort_rows
 from wardlens.plans.history.records import ATTRIBUTES, standing_listings
+from wardlens.runtime.small import collect_small, small_table
+from wardlens.runtime.workspace import materialize
 from wardlens.schemas import DATE, columns
-from wardlens.sources.small import collect_small, small_table
-from wardlens.sources.workspace import materialize
 
 # More than a thousand years of daily releases.
 MAX_RELEASES = 400_000

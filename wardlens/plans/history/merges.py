@@ -14,10 +14,10 @@ from wardlens.operators.columns import union_all
 from wardlens.operators.rows import filter_not_null
 from wardlens.plans.history.records import ATTRIBUTES, RESULT_KEY, standing
 from wardlens.plans.transform.cleaning import parse_hospitals, parse_readmissions
+from wardlens.runtime import files
+from wardlens.runtime.session import run_each
+from wardlens.runtime.small import collect_small, empty_table
 from wardlens.schemas import BIGINT, INT, NUMBER, READMISSION_RELEASES, TEXT, columns, extended
-from wardlens.session import run_each
-from wardlens.sources import files
-from wardlens.sources.small import collect_small, empty_table
 from wardlens.sources.stored import BatchLog, StoredTable
 
 MAX_FISCAL_YEARS = 10_000

@@ -7,9 +7,9 @@ from wardlens.plans.history import directory, penalties
 from wardlens.plans.history.merges import CurrentDirectory, ReadmissionHistory
 from wardlens.plans.history.records import standing_listings, standing_results
 from wardlens.plans.inputs import Inputs
+from wardlens.runtime.workspace import fresh_dir
 from wardlens.sources.stored import StoredTable
 from wardlens.sources.tables import read_table
-from wardlens.sources.workspace import fresh_dir
 
 LISTINGS = "hospital_releases"
 RESULTS = "readmission_releases"

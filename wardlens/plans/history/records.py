@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.aggregates import group_any
+from wardlens.functions.dates import hours_between
 from wardlens.operators.rows import filter_not_null, keep_last
 from wardlens.plans.transform.cleaning import parse_hospitals, parse_readmissions
 
@@ -20,6 +21,18 @@ ATTRIBUTES = (
     "star_rating",
 )
 
+LATE_AFTER_HOURS = 24
+
+
+def delay_hours() -> Column:
+    """How long after its issue a record was received."""
+    return hours_between("issued_at", "received_at")
+
+
+def is_late() -> Column:
+    """Whether a record took longer to arrive than a feed should need."""
+    return delay_hours() > LATE_AFTER_HOURS
+
 
 def standing(records: DataFrame, key: list[str]) -> DataFrame:
     """The latest correction for each key. A record with a null in its key never stands."""

@@ -11,7 +11,7 @@ from wardlens.operators.columns import stack
 from wardlens.operators.joins import HotKeys
 from wardlens.operators.rows import filter_not_null
 from wardlens.plans.transform.cleaning import pad_ids
-from wardlens.sources import files
+from wardlens.runtime import files
 from wardlens.sources.stored import StoredTable
 
 COMPARED_IN_DIRECTORY = ("hospital_name", "state", "hospital_ownership", "hospital_overall_rating")

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.plans.identity import duplicates, matching
 from wardlens.plans.inputs import Inputs
+from wardlens.runtime.workspace import fresh_dir
 from wardlens.schemas import DIRECTORY, MEASURE_DATASETS
 from wardlens.sources.tables import read_table, read_tables
-from wardlens.sources.workspace import fresh_dir
 
 
 def deduplicate_hospitals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,8 +18,8 @@ from wardlens.plans.models import STABLE_PLACES
 from wardlens.plans.models.features import build_profiles
 from wardlens.plans.quality.suites import SUITES
 from wardlens.plans.transform.publish import DETAIL, MASTER
+from wardlens.runtime.workspace import materialize
 from wardlens.schemas import INT, NUMBER, extended
-from wardlens.sources.workspace import materialize
 
 # It takes this many measures to speak of a combination.
 MIN_MEASURES = 3

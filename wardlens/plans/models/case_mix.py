@@ -7,9 +7,9 @@ fitted in turns, each given the other.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.operators.joins import join_group_figures
+from wardlens.operators.joins import join_for
 from wardlens.operators.rows import filter_not_null
-from wardlens.sources.workspace import materialize
+from wardlens.runtime.workspace import cached, materialize
 
 
 def adjusted_rates(readmissions: DataFrame, iterations: int = 10) -> DataFrame:
@@ -20,23 +20,16 @@ def adjusted_rates(readmissions: DataFrame, iterations: int = 10) -> DataFrame:
     """
     if iterations < 1:
         raise ValueError("At least one iteration is needed")
-    readmitted, discharged = F.col("number_of_readmissions"), F.col("number_of_discharges")
-    cells = (
-        filter_not_null(readmissions, "facility_id", "measure_name")
-        .where((readmitted > 0) & (readmitted <= discharged))
-        .groupBy("facility_id", "measure_name")
-        .agg(F.sum(readmitted).alias("readmitted"), F.sum(discharged).alias("discharged"))
-        .repartition("facility_id")
-        .sortWithinPartitions("facility_id")
-        .persist()
-    )
-    try:
-        weighted = cells.withColumn("hospital_factor", F.lit(1.0))
-        for _ in range(iterations):
-            rates = _fit(weighted, "measure_name", "rate", given="hospital_factor")
-            rated = join_group_figures(cells, rates, ["measure_name"])
+    with cached(_cells(readmissions)) as cells:
+        unadjusted = cells.withColumn("hospital_factor", F.lit(1.0))
+        rates = materialize(_fit(unadjusted, "measure_name", "rate", given="hospital_factor"))
+        join = join_for(rates)
+        rated = join(cells, rates, on=["measure_name"])
+        for _ in range(iterations - 1):
             factors = _fit(rated, "facility_id", "hospital_factor", given="rate")
             weighted = cells.join(factors.hint("merge"), "facility_id")
+            rates = materialize(_fit(weighted, "measure_name", "rate", given="hospital_factor"))
+            rated = join(cells, rates, on=["measure_name"])
 
         expected = F.sum(F.col("rate") * F.col("discharged"))
         national_rate = rated.agg(expected / F.sum("discharged")).scalar()
@@ -46,8 +39,18 @@ def adjusted_rates(readmissions: DataFrame, iterations: int = 10) -> DataFrame:
         )
         adjusted = F.col("hospital_factor") * national_rate
         return materialize(hospitals.withColumn("adjusted_rate", adjusted))
-    finally:
-        cells.unpersist()
+
+
+def _cells(readmissions: DataFrame) -> DataFrame:
+    readmitted, discharged = F.col("number_of_readmissions"), F.col("number_of_discharges")
+    return (
+        filter_not_null(readmissions, "facility_id", "measure_name")
+        .where((readmitted > 0) & (readmitted <= discharged))
+        .groupBy("facility_id", "measure_name")
+        .agg(F.sum(readmitted).alias("readmitted"), F.sum(discharged).alias("discharged"))
+        .repartition("facility_id")
+        .sortWithinPartitions("facility_id")
+    )
 
 
 def _fit(cells: DataFrame, key: str, effect: str, given: str) -> DataFrame:

@@ -9,9 +9,8 @@ from wardlens.functions.numeric import clamp
 from wardlens.operators.columns import union_all
 from wardlens.operators.distribution import percentile, rank_values, value_counts
 from wardlens.operators.rows import filter_not_null, top_k
+from wardlens.runtime.small import small_table
 from wardlens.schemas import INT, NUMBER, TEXT, columns
-from wardlens.sources.small import small_table
-from wardlens.sources.workspace import materialize
 
 # A profile has a place for this many measures: those with the most reports.
 PROFILE_WIDTH = 64

@@ -12,7 +12,7 @@ from wardlens.functions.aggregates import exact_mean, true_share
 from wardlens.functions.numeric import clamp
 from wardlens.plans.history.records import hospital_years
 from wardlens.plans.models import STABLE_PLACES, Evaluated, linear_score
-from wardlens.sources.workspace import materialize
+from wardlens.runtime.workspace import materialize
 
 log = logging.getLogger(__name__)
 

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from wardlens.functions.aggregates import varies
 from wardlens.operators.joins import join_group_figures
 from wardlens.plans.models.features import plausible
+from wardlens.runtime.small import empty_table
+from wardlens.runtime.workspace import materialize
 from wardlens.schemas import BIGINT, NUMBER, TEXT, columns
-from wardlens.sources.small import empty_table
-from wardlens.sources.workspace import materialize
 
 AXES = ("star_rating", "avg_excess_readmission_ratio", "mspb_score", "log_discharges")
 PEERS = columns(facility_id=TEXT, peer_group=BIGINT, distance=NUMBER)

@@ -13,8 +13,8 @@ from wardlens.lookups import CATEGORY_OWNERS
 from wardlens.operators.rows import filter_not_null
 from wardlens.plans.models import STABLE_PLACES, Evaluated, linear_score
 from wardlens.plans.models.features import Profiles
-from wardlens.session import run_each
-from wardlens.sources.workspace import materialize
+from wardlens.runtime.session import run_each
+from wardlens.runtime.workspace import materialize
 
 log = logging.getLogger(__name__)
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.aggregates import indicator, varies
 from wardlens.plans.models.features import plausible
+from wardlens.runtime.small import small_table
 from wardlens.schemas import BIGINT, NUMBER, TEXT, columns
-from wardlens.sources.small import small_table
 
 FIT = columns(term=TEXT, coefficient=NUMBER, training_rows=BIGINT, r_squared=NUMBER)
 

@@ -11,9 +11,9 @@ from wardlens.operators.checks import FAIL, PASS, Rule, run_checks, with_statuse
 from wardlens.plans.quality.report import report_path, write_report
 from wardlens.plans.quality.suites import SUITES
 from wardlens.plans.transform.publish import ProcessedZone
+from wardlens.runtime.session import run_each
+from wardlens.runtime.small import small_table
 from wardlens.schemas import BIGINT, NUMBER, TEXT, columns
-from wardlens.session import run_each
-from wardlens.sources.small import small_table
 
 log = logging.getLogger(__name__)
 

@@ -15,8 +15,8 @@ from wardlens.operators.columns import stack
 from wardlens.operators.rows import filter_not_null
 from wardlens.plans.quality.suites import MAX_DUPLICATE_FRACTION, MIN_RAW_ROWS, ORPHAN_LIMIT_PCT
 from wardlens.plans.transform.cleaning import pad_ids
-from wardlens.session import run_each
-from wardlens.sources.small import small_table
+from wardlens.runtime.session import run_each
+from wardlens.runtime.small import small_table
 
 # The column that, beside the hospital, identifies a row. Other datasets have one row per hospital.
 MEASURE_KEYS = {

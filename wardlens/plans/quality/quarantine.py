@@ -7,8 +7,8 @@ from wardlens.functions.aggregates import group_any
 from wardlens.functions.labels import all_rules
 from wardlens.operators.joins import salted_join
 from wardlens.plans.quality.suites import RATE_BOUNDS, RATIO_BOUNDS
-from wardlens.sources import files
-from wardlens.sources.small import empty_table
+from wardlens.runtime import files
+from wardlens.runtime.small import empty_table
 
 # The ratio is published to four places, so it may differ this much from its own two rates.
 RATIO_TOLERANCE = 0.001

@@ -11,9 +11,9 @@ from wardlens.plans.quality.report import read_report, report_path
 from wardlens.plans.quality.suites import SUITES
 from wardlens.plans.transform import queries as tables
 from wardlens.plans.transform.publish import DETAIL, MASTER, STATES, publish
+from wardlens.runtime.workspace import fresh_dir
 from wardlens.schemas import DIRECTORY, MEASURE_DATASETS, RAW_COLUMNS
 from wardlens.sources.tables import read_table, read_tables
-from wardlens.sources.workspace import fresh_dir
 
 
 def validate_master(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.operators.checks import PASS
-from wardlens.sources import files
+from wardlens.runtime import files
 
 REPORT_SCHEMA = """
     run_timestamp string,

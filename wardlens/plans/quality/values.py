@@ -14,7 +14,7 @@ from wardlens.operators.columns import stack
 from wardlens.operators.rows import filter_not_null
 from wardlens.plans.quality.suites import MAX_NULL_FRACTION
 from wardlens.plans.transform.cleaning import READMISSION_FIGURES
-from wardlens.sources.small import small_table
+from wardlens.runtime.small import small_table
 
 NUMERIC_FIELDS = {
     schemas.DIRECTORY: ("hospital_overall_rating",),

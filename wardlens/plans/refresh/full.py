@@ -14,7 +14,7 @@ from wardlens.plans.extract.landing import Delivery, land_all
 from wardlens.plans.quality.gate import Verdict, run_gate
 from wardlens.plans.quality.suites import SUITES
 from wardlens.plans.transform.publish import REQUIRED_COLUMNS, publish
-from wardlens.sources import files
+from wardlens.runtime import files
 
 log = logging.getLogger(__name__)
 

@@ -9,8 +9,8 @@ from wardlens.plans.history.records import standing_results
 from wardlens.plans.transform.master import rollup_readmissions, with_readmission_rate
 from wardlens.plans.transform.publish import DETAIL, MASTER, STATES, ProcessedZone
 from wardlens.plans.transform.summaries import summarise_states
-from wardlens.session import run_each
-from wardlens.sources.workspace import materialize
+from wardlens.runtime.session import run_each
+from wardlens.runtime.workspace import materialize
 
 RESULT_KEY = ["facility_id", "measure_name"]
 

@@ -7,8 +7,8 @@ from wardlens.plans.extract.landing import Delivery
 from wardlens.plans.refresh.full import Refresh
 from wardlens.plans.refresh.incremental import apply_results, newest_results
 from wardlens.plans.transform.publish import DETAIL, MASTER, STATES, ProcessedZone, publish
+from wardlens.runtime.workspace import fresh_dir
 from wardlens.sources.tables import read_table
-from wardlens.sources.workspace import fresh_dir
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,9 +13,9 @@ from wardlens.operators.distribution import (
     rank_values,
     value_counts,
 )
-from wardlens.operators.joins import HotKeys, join_group_figures
+from wardlens.operators.joins import HotKeys, join_for, join_group_figures
 from wardlens.operators.rows import filter_not_null
-from wardlens.sources.workspace import materialize
+from wardlens.runtime.workspace import materialize
 
 SCORE = "score_numeric"
 
@@ -68,7 +68,7 @@ def benchmarks(care: DataFrame, listed: DataFrame) -> DataFrame:
     nation = states.groupBy("measure_id").agg(
         F.try_divide(F.sum("weighted"), F.sum("weight")).alias("national_weighted_score")
     )
-    return join_group_figures(states, nation, ["measure_id"]).select(
+    return join_for(states)(states, nation, on=["measure_id"]).select(
         "state",
         "measure_id",
         F.col("row_count").alias("reports"),

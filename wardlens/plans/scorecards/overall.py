@@ -8,7 +8,7 @@ from wardlens.operators.distribution import attach_ranks
 from wardlens.operators.rows import filter_not_null
 from wardlens.plans.scorecards.care import key_measure_figures, key_measure_scorecard
 from wardlens.plans.scorecards.safety import safety_scorecard
-from wardlens.sources.workspace import materialize
+from wardlens.runtime.workspace import materialize
 
 # The parts of the composite score: 1 where higher is better, -1 where lower is.
 COMPONENTS = {

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlens.plans.inputs import Inputs
 from wardlens.plans.scorecards import care, overall, safety
 from wardlens.plans.transform.master import build_listed_master
+from wardlens.runtime.workspace import fresh_dir
 from wardlens.sources.stored import StoredTable
-from wardlens.sources.workspace import fresh_dir
 
 
 def key_measure_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

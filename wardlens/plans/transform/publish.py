@@ -13,8 +13,8 @@ from wardlens.operators.columns import require_columns, stack
 from wardlens.plans.transform import cleaning
 from wardlens.plans.transform.master import build_master
 from wardlens.plans.transform.summaries import summarise_states
-from wardlens.session import run_each
-from wardlens.sources import files
+from wardlens.runtime import files
+from wardlens.runtime.session import run_each
 from wardlens.sources.csv_files import write_csv
 from wardlens.sources.stored import StoredTable
 from wardlens.sources.tables import read_tables

@@ -8,9 +8,9 @@ from wardlens.plans.transform import cleaning
 from wardlens.plans.transform.master import rollup_readmissions
 from wardlens.plans.transform.publish import describe_published, publish
 from wardlens.plans.transform.summaries import summarise_regions, summarise_states
+from wardlens.runtime.workspace import fresh_dir
 from wardlens.sources.csv_files import read_typed_csv, write_csv
 from wardlens.sources.tables import read_table
-from wardlens.sources.workspace import fresh_dir
 
 
 def clean_hospitals(spark: SparkSession, data_dir: str) -> DataFrame:

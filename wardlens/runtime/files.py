@@ -1,5 +1,8 @@
 """The few file operations that the DataFrame API lacks, on any Hadoop-compatible file system."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
@@ -17,6 +20,11 @@ def child(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{escaped}"
 
 
+def unique_child(folder: str, label: str) -> str:
+    """A location inside ``folder`` that nothing else uses."""
+    return child(folder, f"{label}-{uuid.uuid4().hex}")
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there."""
     system, path = _locate(spark, location)
@@ -42,6 +50,18 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
         stream.close()
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """Make a new folder inside ``parent`` for the length of the block, and then remove it."""
+    folder = unique_child(parent, label)
+    system, path = _locate(spark, folder)
+    system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        system.delete(path, True)
+
+
 def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path of a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(str(location))

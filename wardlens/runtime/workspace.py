@@ -2,12 +2,13 @@
 
 import tempfile
 import threading
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.errors import ConfigurationError
-from wardlens.sources.files import child
+from wardlens.runtime.files import unique_child
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
 
@@ -33,10 +34,19 @@ def shared_dir(spark: SparkSession) -> str:
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """An unused location in the shared folder."""
-    return child(shared_dir(spark), f"{label}-{uuid.uuid4().hex}")
+    return unique_child(shared_dir(spark), label)
 
 
 def materialize(table: DataFrame) -> DataFrame:
     """Compute a table once into the shared folder and cut its lineage."""
     shared_dir(table.sparkSession)
     return table.checkpoint()
+
+
+@contextmanager
+def cached(table: DataFrame) -> Iterator[DataFrame]:
+    """Cache a table within the block. Its lineage stays, so a lost part is computed again."""
+    try:
+        yield table.persist()
+    finally:
+        table.unpersist()

@@ -40,7 +40,7 @@ def parse_files(downloads: DataFrame) -> DataFrame:
         "_lines", _computed_once(F.regexp_extract_all(unmarked, F.lit(_RECORD), 0))
     ).withColumn("_widths", _computed_once(F.transform(bare, _width)))
 
-    header = F.transform(_written_fields(F.get("_lines", 0)), _unquote)
+    header = _fields(F.get("_lines", 0))
     is_closed = F.try_element_at("_lines", F.lit(-1)).rlike(rf"\A{CLOSED_RECORD}\z")
     problems = [
         (F.isnull("header"), "no header"),
@@ -72,25 +72,25 @@ def read_records(
     ``_file_id`` and ``_record_no`` say where a row came from; no standard name looks like them.
     """
     positions = {f"_at_{i}": _position(name, renames or {}) for i, name in enumerate(names)}
-    records = _records(parsed.withColumns(positions), "file_id", *positions)
-    return records.select(
+    values = [null_if_missing(F.get("values", F.col(at))) for at in positions]
+    return _records(parsed.withColumns(positions), "file_id", *positions).select(
         F.col("file_id").alias("_file_id"),
         F.col("record_no").alias("_record_no"),
-        *[F.get("values", F.col(at)).alias(name or "_unnamed") for name, at in zip(names, positions)],
+        *[value.alias(name or "_unnamed") for name, value in zip(names, values)],
     )
 
 
 def read_record_maps(parsed: DataFrame, *kept: str) -> DataFrame:
     """Like :func:`read_records` for unknown columns: ``fields`` maps standard name to value."""
     filler = F.array_repeat(F.lit(None), F.size("names") - F.size("values"))
-    fields = F.map_from_arrays("names", F.concat("values", filler))
+    fields = F.map_from_arrays("names", F.concat(F.transform("values", null_if_missing), filler))
     return _records(parsed, *kept, "names").select(*kept, "record_no", fields.alias("fields"))
 
 
 def _records(parsed: DataFrame, *kept: str) -> DataFrame:
     """Each data record of the unbroken files, with its number and its ``values``."""
     readable = parsed.where(F.isnull("problem"))
-    values = F.transform(_written_fields(F.col("record")), lambda f: null_if_missing(_unquote(f)))
+    values = _fields(F.col("record"))
     return readable.select(*kept, F.posexplode("records").alias("index", "record")).select(
         *kept, (F.col("index") + 1).cast("long").alias("record_no"), values.alias("values")
     )
@@ -104,16 +104,21 @@ def _width(bare_record: Column) -> Column:
     return F.octet_length(bare_record) - F.octet_length(F.replace(bare_record, F.lit(","))) + 1
 
 
-def _written_fields(record: Column) -> Column:
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA), 1)
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
+def _fields(record: Column) -> Column:
+    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA), 1)
+    unquoted = F.transform(written, _unquote)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 
 
 def _unquote(field: Column) -> Column:
     """What the quotes hold. Anything after the closing quote is kept as it stands."""
     inside, after = (F.regexp_extract(field, _QUOTED_PARTS, group) for group in (1, 2))
-    unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
-    return F.when(field.startswith('"'), unquoted).otherwise(field)
+    only_outer_quotes = F.locate('"', field, 2) == F.length(field)
+    return (
+        F.when(~field.startswith('"'), field)
+        .when(only_outer_quotes, F.btrim(field, F.lit('"')))
+        .otherwise(F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after))
+    )
 
 
 def _position(name: str, renames: Mapping[str, str]) -> Column:

@@ -1,5 +1,10 @@
-"""Parquet folders that stay consistent when a job stops halfway or runs again."""
+"""Parquet folders that stay consistent when a job stops halfway or runs again.
 
+Each takes one writer at a time. None of them relies on renaming a folder, which object stores
+cannot do in one step.
+"""
+
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,21 +12,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlens.errors import MissingInputError
+from wardlens.operators.rows import keep_last
+from wardlens.runtime import files
+from wardlens.runtime.small import empty_table
 from wardlens.schemas import BIGINT, extended
-from wardlens.sources import files
-from wardlens.sources.small import empty_table
 
-_SLOTS = ("even", "odd")
 _MARKER = "_VERSION_"
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table that is replaced as a whole by one writer at a time.
+    """A table that is replaced as a whole.
 
-    Versions take turns in two folders. A new one overwrites the folder that readers are not
-    using, and counts only once its marker file is there. So a job can read the table that it
-    replaces, a failed write leaves the last version readable, and at most two are ever kept.
+    A new version goes to the folder that readers are not using. So a job can read the table that
+    it replaces, a failed write leaves the last version readable, and at most two are ever kept.
     """
 
     spark: SparkSession
@@ -29,39 +33,78 @@ class StoredTable:
 
     def version(self) -> int:
         """The number of the current version; 0 before the first one is complete."""
-        markers = [
-            marker
-            for slot in _SLOTS
-            for marker in files.names_in(self.spark, files.child(self.path, slot), f"{_MARKER}*")
-        ]
-        return max((int(marker.removeprefix(_MARKER)) for marker in markers), default=0)
+        return self._versions.latest()
 
     def exists(self) -> bool:
         """Whether a complete version is there."""
         return self.version() > 0
 
-    def read(self, schema: StructType | None = None) -> DataFrame:
-        """The current version, with its own schema unless one is declared."""
+    def read(self) -> DataFrame:
+        """The current version."""
         version = self.version()
         if not version:
             raise MissingInputError(f"No table has been stored at {self.path}")
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(self._folder(version))
+        return self.spark.read.parquet(self._versions.folder(version))
 
     def read_or_empty(self, schema: StructType) -> DataFrame:
         """The current version, or no rows before the first."""
-        return self.read(schema) if self.exists() else empty_table(self.spark, schema)
+        return self._read(self.version(), schema)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the next version and return them as read back."""
-        version = self.version() + 1
-        folder = self._folder(version)
-        rows.write.mode("overwrite").parquet(folder)
-        files.write_text(self.spark, files.child(folder, f"{_MARKER}{version}"), "")
-        return self.spark.read.schema(rows.schema).parquet(folder)
+        return self._versions.write(rows, self.version() + 1)
+
+    def apply_batch(
+        self, batch_id: int, schema: StructType, update: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Replace the table by ``update`` of what the batch before left, also on a second try."""
+        self._versions.write(update(self._read(batch_id, schema)), batch_id + 1)
+
+    def _read(self, version: int, schema: StructType) -> DataFrame:
+        return self._versions.read([version] if version else [], schema)
 
-    def _folder(self, version: int) -> str:
-        return files.child(self.path, _SLOTS[version % 2])
+    @property
+    def _versions(self) -> "_Versions":
+        return _Versions(self.spark, self.path, slots=2)
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table with one row per key, to which a micro-batch writes only the rows that it changes.
+
+    Of the rows written for a key, the one with the highest ``order`` counts. Every
+    ``compact_every``-th batch writes the whole table, and readers go back no further than that.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    key: Sequence[str]
+    order: str = "batch_id"
+    compact_every: int = 16
+
+    def upsert(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch's rows, one per key, and return what was written. A retry replaces it."""
+        rows = changes.select(*self.schema.names, F.lit(batch_id).cast("long").alias("batch_id"))
+        if batch_id and batch_id % self.compact_every == 0:
+            whole = keep_last(self.written_before(batch_id).union(rows), self.key, self.order)
+            rows = whole.sortWithinPartitions(*self.key)
+        return self._versions.write(rows, batch_id + 1)
+
+    def written_before(self, batch_id: int) -> DataFrame:
+        """The rows that earlier batches left, with their ``batch_id`` and some superseded."""
+        last_whole = max(batch_id - 1, 0) // self.compact_every * self.compact_every
+        versions = [batch + 1 for batch in range(last_whole, batch_id)]
+        return self._versions.read(versions, extended(self.schema, batch_id=BIGINT))
+
+    def read(self) -> DataFrame:
+        """The table as the last complete batch left it."""
+        written = self.written_before(self._versions.latest())
+        return keep_last(written, self.key, self.order).drop("batch_id")
+
+    @property
+    def _versions(self) -> "_Versions":
+        return _Versions(self.spark, self.path, slots=2 * self.compact_every)
 
 
 @dataclass(frozen=True)
@@ -71,11 +114,9 @@ class BatchLog:
     spark: SparkSession
     path: str
 
-    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store ``rows`` as this batch and return them as read back."""
-        folder = files.child(self.path, f"batch_id={batch_id}")
-        rows.write.mode("overwrite").parquet(folder)
-        return self.spark.read.schema(rows.schema).parquet(folder)
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store ``rows`` as this batch."""
+        rows.write.mode("overwrite").parquet(files.child(self.path, f"batch_id={batch_id}"))
 
     def read(self, schema: StructType, before: int | None = None) -> DataFrame:
         """The rows with their ``batch_id``: all of them, or those of the batches before one."""
@@ -84,3 +125,34 @@ class BatchLog:
             return empty_table(self.spark, schema)
         rows = self.spark.read.schema(schema).parquet(self.path)
         return rows if before is None else rows.where(F.col("batch_id") < before)
+
+
+@dataclass(frozen=True)
+class _Versions:
+    """Writes numbered from 1 that take turns in a few folders. A marker file completes each."""
+
+    spark: SparkSession
+    path: str
+    slots: int
+
+    def latest(self) -> int:
+        markers = [
+            marker
+            for slot in files.names_in(self.spark, self.path, "slot-*")
+            for marker in files.names_in(self.spark, files.child(self.path, slot), f"{_MARKER}*")
+        ]
+        return max((int(marker.removeprefix(_MARKER)) for marker in markers), default=0)
+
+    def write(self, rows: DataFrame, version: int) -> DataFrame:
+        folder = self.folder(version)
+        rows.write.mode("overwrite").parquet(folder)
+        files.write_text(self.spark, files.child(folder, f"{_MARKER}{version}"), "")
+        return self.read([version], rows.schema)
+
+    def read(self, versions: Sequence[int], schema: StructType) -> DataFrame:
+        if not versions:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*map(self.folder, versions))
+
+    def folder(self, version: int) -> str:
+        return files.child(self.path, f"slot-{version % self.slots}")

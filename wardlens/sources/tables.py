@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from wardlens.errors import MissingInputError
 from wardlens.operators.columns import conform
+from wardlens.runtime import files
 from wardlens.schemas import DIRECTORY, RAW_COLUMNS, SPENDING
-from wardlens.sources import files
 from wardlens.sources.csv_files import read_raw_csv
 from wardlens.sources.stored import StoredTable
 

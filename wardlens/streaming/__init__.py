@@ -1,7 +1,8 @@
 """Structured Streaming jobs over the download and release feeds.
 
-Records can be months late and none may be dropped, so no watermark could ever trim a state store.
-The jobs therefore keep their state in Parquet tables, where a micro-batch reads only the part that
-it needs, and they reduce each micro-batch per key before it meets that state. Every write is tied
-to its batch id, so a batch that Spark repeats after a failure takes effect exactly once.
+Records can be months late and none may be dropped, so there are no watermarks. Which records have
+been seen is kept in Spark's state store, on disk. What hangs on a hospital is kept in Parquet
+tables, because there a micro-batch can be reduced per key before it meets the state, whereas a
+stateful function would take all rows of a hot hospital in one task. Every write is tied to its
+batch id, so a batch that Spark repeats after a failure takes effect exactly once.
 """

@@ -1,12 +1,13 @@
 """Each hospital's current and previous rating, kept up to date from the release feed."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlens.plans.history.records import LISTING_KEY, standing
 from wardlens.plans.transform.cleaning import parse_hospitals
 from wardlens.schemas import BIGINT, DATE, HOSPITAL_RELEASES, NUMBER, TEXT, columns, extended
-from wardlens.streaming.job import FeedJob, update_once
+from wardlens.sources.stored import KeyedTable
+from wardlens.streaming.job import FeedJob
 
 LISTING = columns(
     facility_id=TEXT,
@@ -20,33 +21,39 @@ CURRENT = extended(LISTING, previous=LISTING)
 
 
 class CurrentRatings(FeedJob):
-    """Stores each hospital's two latest releases, which is all that a late record can displace."""
+    """Stores each hospital's two latest releases, which is all that a late record can displace.
+
+    A micro-batch writes new rows for the hospitals in it, and for no others.
+    """
 
     schema = HOSPITAL_RELEASES
 
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._current = KeyedTable(spark, self.location("current"), CURRENT, ["facility_id"])
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        update_once(self.table("current"), batch_id, lambda: self._updated(batch))
+        arrived = parse_hospitals(batch).select(*LISTING.names)
+        hospitals = arrived.select("facility_id").distinct()
+        stored = self._current.written_before(batch_id).join(hospitals, "facility_id", "left_semi")
+        known = stored.select(F.inline(F.array(F.struct(*LISTING.names), "previous")))
+        self._current.upsert(_two_latest(known.union(arrived)), batch_id)
 
     def result(self) -> DataFrame:
         """One row per hospital. The previous figures are null if it has only one release."""
-        return self._stored().select(
+        return self._current.read().select(
             *LISTING.names,
             F.col("previous.release_date").alias("previous_release_date"),
             F.col("previous.star_rating").alias("previous_star_rating"),
         )
 
-    def _stored(self) -> DataFrame:
-        return self.table("current").read_or_empty(CURRENT)
-
-    def _updated(self, batch: DataFrame) -> DataFrame:
-        listing = F.struct(*LISTING.names)
-        kept = self._stored().select(F.inline(F.array(listing, "previous")))
-        candidates = kept.union(parse_hospitals(batch).select(*LISTING.names))
-        newest_first = Window.partitionBy("facility_id").orderBy(F.desc("release_date"))
-        return (
-            standing(candidates, LISTING_KEY)
-            .withColumn("previous", F.lead(listing).over(newest_first))
-            .withColumn("age", F.row_number().over(newest_first))
-            .where(F.col("age") == 1)
-            .drop("age")
-        )
+
+def _two_latest(listings: DataFrame) -> DataFrame:
+    newest_first = Window.partitionBy("facility_id").orderBy(F.desc("release_date"))
+    return (
+        standing(listings, LISTING_KEY)
+        .withColumn("previous", F.lead(F.struct(*LISTING.names)).over(newest_first))
+        .withColumn("age", F.row_number().over(newest_first))
+        .where(F.col("age") == 1)
+        .drop("age")
+    )

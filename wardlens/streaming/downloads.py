@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.runtime.session import run_each
 from wardlens.schemas import BIGINT, CSV_DOWNLOADS, TEXT, TEXT_MAP, columns
-from wardlens.session import run_each
 from wardlens.sources.csv_text import parse_files, read_record_maps
 from wardlens.streaming.job import FeedJob
 

@@ -1,19 +1,27 @@
 """What the streaming jobs share: a folder, a checkpoint, and a way to feed them."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from wardlens.operators.rows import arrival_batches
-from wardlens.sources import files
-from wardlens.sources.stored import BatchLog, StoredTable
+from wardlens.runtime import files
+from wardlens.runtime.session import default_settings
+from wardlens.sources.stored import BatchLog
 
 MAX_BYTES_PER_BATCH = 256 * 2**30
 
+# State outgrows the heap, so it goes to RocksDB, and a batch checkpoints only what it changed.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class FeedJob(ABC):
     """A job that follows one feed, keeping its tables and its checkpoint in one folder."""
@@ -25,62 +33,59 @@ class FeedJob(ABC):
         self.spark = spark
         self.path = path
 
+    def plan(self, feed: DataFrame) -> DataFrame:
+        """The streaming operators between the feed and :meth:`process`, run in update mode."""
+        return feed
+
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one micro-batch. Applying the last one again must change nothing."""
+        """Store what one micro-batch brings. Applying the last one again must change nothing."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """What the job has worked out so far."""
 
-    def writer(self, feed: DataFrame) -> DataStreamWriter:
-        """A writer for any streaming source of the feed; choose a trigger and start it."""
-        checkpoint = files.child(self.path, "checkpoint")
-        return feed.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
-
-    def catch_up(self, inbox: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> None:
-        """Resume from the checkpoint, process the new Parquet files in a folder, and stop."""
+    def feed(self, inbox: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> DataFrame:
+        """The stream of the Parquet files that arrive in a folder."""
         source = self.spark.readStream.schema(self.schema)
-        feed = source.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(inbox)
-        self.writer(feed).trigger(availableNow=True).start().awaitTermination()
+        return source.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(inbox)
+
+    def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Resume from the checkpoint, on any streaming source with the job's schema.
+
+        The job looks for new rows at an interval such as ``"10 minutes"``. Without one it stops
+        once it has caught up.
+        """
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = (
+            self.plan(feed)
+            .writeStream.outputMode("update")
+            .foreachBatch(self.process)
+            .option("checkpointLocation", self.location("checkpoint"))
+            .trigger(**trigger)
+        )
+        with default_settings(self.spark, STATE_STORE):
+            return writer.start()
+
+    def catch_up(self, inbox: str) -> None:
+        """Process the files in a folder that the job has not seen yet, and stop."""
+        self.start(self.feed(inbox)).awaitTermination()
 
     def backfill(self, recorded: DataFrame, deliveries: int = 3) -> DataFrame:
         """Bring a new job up to date from a recorded feed, and return its result.
 
         The rows reach the job's inbox in order of arrival, and it catches up after each delivery.
         """
-        inbox = files.child(self.path, "inbox")
+        inbox = self.location("inbox")
         for delivery in arrival_batches(recorded, self.arrived_at, deliveries):
             delivery.write.mode("append").parquet(inbox)
             self.catch_up(inbox)
         return self.result()
 
+    def location(self, name: str) -> str:
+        """Where one of the job's tables is."""
+        return files.child(self.path, name)
+
     def log(self, name: str) -> BatchLog:
         """One of the job's append-only tables."""
-        return BatchLog(self.spark, files.child(self.path, name))
-
-    def table(self, name: str) -> StoredTable:
-        """One of the job's current tables."""
-        return StoredTable(self.spark, files.child(self.path, name))
-
-
-def update_once(table: StoredTable, batch_id: int, update: Callable[[], DataFrame]) -> None:
-    """Replace a table that gets one version per batch, unless this batch already has its own."""
-    if table.version() <= batch_id:
-        table.replace(update())
-
-
-def add_counts(totals: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the counters in ``changes`` to those of the same keys in ``totals``."""
-    counters = [F.sum(name).alias(name) for name in changes.columns if name not in keys]
-    return totals.select(*changes.columns).union(changes).groupBy(*keys).agg(*counters)
-
-
-def ids_seen_before(log: BatchLog, schema: StructType, batch: DataFrame, batch_id: int) -> DataFrame:
-    """The rows that earlier batches logged within this batch's span of serial numbers.
-
-    The span reaches back only as far as the batch's latest stragglers, and Parquet's statistics
-    skip the history outside it. That saves what a watermark would, without dropping anything.
-    """
-    lowest, highest = batch.agg(F.min("record_id"), F.max("record_id")).first()
-    return log.read(schema, before=batch_id).where(F.col("record_id").between(lowest, highest))
+        return BatchLog(self.spark, self.location(name))

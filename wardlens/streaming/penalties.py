@@ -1,7 +1,7 @@
 """Penalty rates and chronic-readmission alerts that follow results and their corrections.
 
-Both jobs log each batch's standing records. They then work out, for just the hospital years that
-the batch touches, the figures before and after it, and act on the difference.
+Both jobs keep the standing results in a table. For just the hospital years that a micro-batch
+touches they work out the figures before and after it, and act on the difference.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,15 +12,23 @@ from wardlens.functions.labels import case_rules, flag_above
 from wardlens.functions.numeric import percent
 from wardlens.operators.rows import filter_not_null, keep_last
 from wardlens.plans.dashboards.analyses import CHRONIC_MIN_CONDITIONS, RATIO
-from wardlens.plans.history.merges import RESULTS, fiscal_years
+from wardlens.plans.history.merges import fiscal_years
 from wardlens.plans.history.records import RESULT_KEY, standing_results
+from wardlens.runtime.workspace import materialize
 from wardlens.schemas import BIGINT, INT, NUMBER, READMISSION_RELEASES, TEXT, columns
-from wardlens.sources.stored import BatchLog
-from wardlens.sources.workspace import materialize
-from wardlens.streaming.job import FeedJob, add_counts, update_once
+from wardlens.sources.stored import KeyedTable, StoredTable
+from wardlens.streaming.job import FeedJob
 
 HOSPITAL_YEAR = ["facility_id", "fiscal_year"]
 
+RATIOS = columns(
+    facility_id=TEXT,
+    fiscal_year=INT,
+    measure_name=TEXT,
+    record_id=BIGINT,
+    excess_readmission_ratio=NUMBER,
+)
+
 RATES = columns(
     fiscal_year=INT,
     state=TEXT,
@@ -46,20 +54,15 @@ class PenaltyRates(FeedJob):
 
     def __init__(self, spark: SparkSession, path: str, listed: DataFrame):
         super().__init__(spark, path)
-        self.states = materialize(listed.select("facility_id", "state"))
+        self._states = materialize(listed.select("facility_id", "state"))
+        self._results = _results_table(self)
+        self._rates = StoredTable(spark, self.location("rates"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        update_once(self.table("rates"), batch_id, lambda: self._updated(batch, batch_id))
-
-    def result(self) -> DataFrame:
-        """One row per year and state. A correction can have lifted an earlier penalty."""
-        return self.table("rates").read_or_empty(RATES)
-
-    def _updated(self, batch: DataFrame, batch_id: int) -> DataFrame:
         was, now = (flag_above(f"{time}.worst_err").cast("long") for time in ("before", "after"))
         changes = (
-            _before_and_after(self.log("results"), batch, batch_id)
-            .join(self.states, "facility_id")
+            _before_and_after(self._results, batch, batch_id)
+            .join(self._states, "facility_id")
             .select(
                 "fiscal_year",
                 "state",
@@ -67,8 +70,21 @@ class PenaltyRates(FeedJob):
                 (now - was).alias("penalized_count"),
             )
         )
-        totals = add_counts(self.result(), changes, ["fiscal_year", "state"])
-        return totals.withColumn("penalty_rate_pct", percent("penalized_count", "total_hospitals"))
+        self._rates.apply_batch(batch_id, RATES, lambda rates: self._updated(rates, changes))
+
+    def result(self) -> DataFrame:
+        """One row per year and state. A correction can have lifted an earlier penalty."""
+        return self._rates.read_or_empty(RATES)
+
+    @staticmethod
+    def _updated(rates: DataFrame, changes: DataFrame) -> DataFrame:
+        return (
+            rates.select(*changes.columns)
+            .union(changes)
+            .groupBy("fiscal_year", "state")
+            .agg(*[F.sum(name).alias(name) for name in ("total_hospitals", "penalized_count")])
+            .withColumn("penalty_rate_pct", percent("penalized_count", "total_hospitals"))
+        )
 
 
 class ChronicAlerts(FeedJob):
@@ -81,6 +97,7 @@ class ChronicAlerts(FeedJob):
     ):
         super().__init__(spark, path)
         self.min_conditions = min_conditions
+        self._results = _results_table(self)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         before, after = F.col("before"), F.col("after")
@@ -90,7 +107,7 @@ class ChronicAlerts(FeedJob):
             (was & ~now, "withdrawn"),
             (now & (before != after), "revised"),
         ]
-        events = _before_and_after(self.log("results"), batch, batch_id).select(
+        events = _before_and_after(self._results, batch, batch_id).select(
             *HOSPITAL_YEAR, case_rules(kinds).alias("event"), "after.*"
         )
         self.log("events").write(filter_not_null(events, "event").drop("best_err"), batch_id)
@@ -109,13 +126,20 @@ class ChronicAlerts(FeedJob):
         return enough & flag_above(figures["best_err"])
 
 
-def _before_and_after(log: BatchLog, batch: DataFrame, batch_id: int) -> DataFrame:
-    """Log the batch; give its hospital years their figures ``before`` and ``after`` it."""
-    arrived = log.write(standing_results(batch).select(*RESULTS.names), batch_id)
+def _results_table(job: FeedJob) -> KeyedTable:
+    # The table is sorted by its key, so a scan can skip the years that a batch does not touch.
+    key = ["fiscal_year", "facility_id", "measure_name"]
+    return KeyedTable(job.spark, job.location("results"), RATIOS, key, order="record_id")
+
+
+def _before_and_after(results: KeyedTable, batch: DataFrame, batch_id: int) -> DataFrame:
+    """Store the batch; give its hospital years their figures ``before`` and ``after`` it."""
+    arrived = results.upsert(standing_results(batch), batch_id)
     related = (
-        log.read(RESULTS, before=batch_id + 1)
+        results.written_before(batch_id)
         .where(F.col("fiscal_year").isin(fiscal_years(arrived)))
         .join(arrived.select(*HOSPITAL_YEAR), HOSPITAL_YEAR, "left_semi")
+        .unionByName(arrived)
     )
     is_earlier = F.col("batch_id") < batch_id
     groups = related.groupBy(*RESULT_KEY).agg(

@@ -6,8 +6,8 @@ Each feed is read as a stream in several batches, with a restart from the checkp
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.plans.inputs import Inputs
+from wardlens.runtime.workspace import fresh_dir
 from wardlens.sources.tables import read_table
-from wardlens.sources.workspace import fresh_dir
 from wardlens.streaming.directory import CurrentRatings
 from wardlens.streaming.downloads import LandDownloads
 from wardlens.streaming.penalties import ChronicAlerts, PenaltyRates

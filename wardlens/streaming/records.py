@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlens.functions.aggregates import sum_or_zero, varies
 from wardlens.functions.dates import utc_date
-from wardlens.functions.text import parse_number
 from wardlens.operators.checks import warn_if
-from wardlens.operators.joins import HotKeys
+from wardlens.operators.joins import join_for
+from wardlens.plans.history.records import is_late
 from wardlens.plans.quality.suites import MAX_NULL_FRACTION, RATIO_BOUNDS
 from wardlens.plans.transform.cleaning import parse_readmissions
+from wardlens.runtime.workspace import cached, materialize
 from wardlens.schemas import BIGINT, DATE, FLAG, INT, NUMBER, READMISSION_RELEASES, TEXT, columns
-from wardlens.sources.workspace import materialize
-from wardlens.streaming.job import FeedJob, add_counts, ids_seen_before, update_once
+from wardlens.sources.stored import StoredTable
+from wardlens.streaming.job import FeedJob
 
 FROM_DIRECTORY = ("state", "hhs_region", "ownership_category")
 
@@ -25,19 +27,23 @@ CLEANED = columns(
     **dict.fromkeys(FROM_DIRECTORY, TEXT),
 )
 
-SIGHTINGS = columns(record_id=BIGINT, is_new=FLAG)
+RECORD_COUNTS = ("records", "late_records", "null_ratios", "out_of_range")
 
 DAILY_CHECKS = columns(
-    issue_day=DATE,
-    deliveries=BIGINT,
-    records=BIGINT,
-    late_records=BIGINT,
-    null_ratios=BIGINT,
-    out_of_range=BIGINT,
-    status=TEXT,
+    issue_day=DATE, deliveries=BIGINT, **dict.fromkeys(RECORD_COUNTS, BIGINT), status=TEXT
 )
 
-LATE_AFTER_HOURS = 24
+
+def first_deliveries(records: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the first micro-batch that brings it. Needs update mode.
+
+    ``dropDuplicates`` would send every copy of a record to the same task. An aggregate combines
+    them before the shuffle. It keeps the span of batch times in which the record came, and the
+    record is new while that span is a single batch.
+    """
+    stamped = records.withColumn("_batch_time", F.current_timestamp())
+    seen = stamped.groupBy(*records.columns).agg(varies("_batch_time").alias("_came_before"))
+    return seen.where(~F.col("_came_before")).drop("_came_before")
 
 
 class CleanReadmissions(FeedJob):
@@ -47,15 +53,17 @@ class CleanReadmissions(FeedJob):
 
     def __init__(self, spark: SparkSession, path: str, listed: DataFrame):
         super().__init__(spark, path)
-        self.directory = materialize(listed.select("facility_id", *FROM_DIRECTORY))
+        self._directory = materialize(listed.select("facility_id", *FROM_DIRECTORY))
+        self._join = join_for(self._directory)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        cleaned = self.log("cleaned")
+    def plan(self, feed: DataFrame) -> DataFrame:
         own = [name for name in CLEANED.names if name not in FROM_DIRECTORY]
-        arrived = parse_readmissions(batch).select(*own)
-        seen = ids_seen_before(cleaned, CLEANED, batch, batch_id)
-        new = arrived.distinct().join(seen, "record_id", "left_anti")
-        cleaned.write(HotKeys.of(arrived, ["facility_id"]).join(new, self.directory), batch_id)
+        return first_deliveries(parse_readmissions(feed).select(*own))
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as records:
+            enriched = self._join(records, self._directory, on=["facility_id"])
+            self.log("cleaned").write(enriched, batch_id)
 
     def result(self) -> DataFrame:
         """One row per record. A correction does not replace the record that it corrects."""
@@ -67,41 +75,36 @@ class DailyChecks(FeedJob):
 
     schema = READMISSION_RELEASES
 
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._days = StoredTable(spark, self.location("days"))
+
+    def plan(self, feed: DataFrame) -> DataFrame:
+        """What each new record adds to its day's counts, and each day's deliveries so far."""
+        dated = parse_readmissions(feed).withColumn("issue_day", utc_date("issued_at"))
+        ratio = F.col("excess_readmission_ratio")
+        flags = [F.lit(True), is_late(), ratio.isNull(), ~ratio.between(*RATIO_BOUNDS)]
+        counts = [flag.cast("long").alias(name) for name, flag in zip(RECORD_COUNTS, flags)]
+        records = first_deliveries(dated.select("record_id", "issue_day", *counts))
+        deliveries = dated.groupBy("issue_day").agg(F.count("*").alias("deliveries"))
+        return records.unionByName(deliveries, allowMissingColumns=True)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        update_once(self.table("days"), batch_id, lambda: self._updated(batch, batch_id))
+        self._days.apply_batch(batch_id, DAILY_CHECKS, lambda days: self._updated(days, batch))
 
     def result(self) -> DataFrame:
         """One row per day. Late records count in the day on which they were issued."""
-        return self.table("days").read_or_empty(DAILY_CHECKS)
+        return self._days.read_or_empty(DAILY_CHECKS)
 
-    def _updated(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        ratio, is_new = F.col("ratio"), F.col("is_new")
-        changes = (
-            self._sightings(batch, batch_id)
+    @staticmethod
+    def _updated(days: DataFrame, changes: DataFrame) -> DataFrame:
+        totals = (
+            days.unionByName(changes, allowMissingColumns=True)
             .groupBy("issue_day")
             .agg(
-                F.sum("count").alias("deliveries"),
-                F.count_if(is_new).alias("records"),
-                F.count_if(is_new & F.col("is_late")).alias("late_records"),
-                F.count_if(is_new & ratio.isNull()).alias("null_ratios"),
-                F.count_if(is_new & ~ratio.between(*RATIO_BOUNDS)).alias("out_of_range"),
+                F.max("deliveries").alias("deliveries"),
+                *[sum_or_zero(name).alias(name) for name in RECORD_COUNTS],
             )
         )
         too_many_nulls = F.col("null_ratios") / F.col("records") > MAX_NULL_FRACTION
-        status = warn_if(too_many_nulls | (F.col("out_of_range") > 0))
-        return add_counts(self.result(), changes, ["issue_day"]).withColumn("status", status)
-
-    def _sightings(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Log and return the batch's records, with their deliveries and whether they are new."""
-        log = self.log("sightings")
-        delay_micros = F.unix_micros("received_at") - F.unix_micros("issued_at")
-        arrived = batch.groupBy(
-            "record_id",
-            utc_date("issued_at").alias("issue_day"),
-            (delay_micros > LATE_AFTER_HOURS * 3_600_000_000).alias("is_late"),
-            parse_number("excess_readmission_ratio").alias("ratio"),
-        ).count()
-        seen = ids_seen_before(log, SIGHTINGS, batch, batch_id).where("is_new")
-        repeats = seen.select("record_id", F.lit(False).alias("is_new"))
-        sightings = arrived.join(repeats, "record_id", "left").fillna({"is_new": True})
-        return log.write(sightings, batch_id)
+        return totals.withColumn("status", warn_if(too_many_nulls | (F.col("out_of_range") > 0)))
