@@ -40,6 +40,10 @@ NAMES = [None, "", "N/A", "OAK, INC", 'THE "OAK"', " oak  inc ", "OAKS\r\nINC",
 STATES = [None, "TX", "TX", "TX", "CA", "CA", "WA", "MP", "tx", " CA", "\N{KELVIN SIGN}Y"]
 OWNERS = [None, "Proprietary", "proprietary ", "Government - State", "Voluntary non-profit - Other"]
 GROUPS = [None, "AMI", "HF", "PN", "COPD", "CABG", "hf"]
+PERIOD_ENDS = [
+    *["06/30/2025", "2025-06-30", "06/30/2024", " 6/30/2024", "12/31/2023"],
+    *[None, "", "2025", "02/30/2025", "30/06/2025", "2025-06-30T00", "06/30/2025\n"],
+]
 
 CHOICES = {
     "hospital_name": NAMES,
@@ -89,7 +93,9 @@ def delivery_tables(**texts: list[str]) -> dict[str, list[dict]]:
         "catalog_documents": [
             {"dataset_id": f"id-{n}", "metadata_json": json.dumps(documents[n])} for n in texts
         ],
-        "csv_downloads": [{"download_url": url_of(n), "csv_text": t} for n in texts for t in texts[n]],
+        "csv_downloads": [
+            {"download_url": url_of(n), "csv_text": text} for n in texts for text in texts[n]
+        ],
     }
 
 
@@ -141,7 +147,9 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
             90,
             ids=36,
             address=lambda: pick([None, "--", f"{rng.randrange(60)} Main St."]),
-            phone_number=lambda: pick([None, "(000) 000-0000", f"555-555-01{rng.randrange(40):02}"]),
+            phone_number=lambda: pick(
+                [None, "(000) 000-0000", f"555-555-01{rng.randrange(40):02}"]
+            ),
         ),
         schemas.READMISSIONS: rows(
             schemas.READMISSIONS,
@@ -166,10 +174,16 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
             denominator=count,
         ),
     }
+    periods = random.Random(seed)
+    for name in schemas.MEASURE_DATASETS:
+        for row in sources[name]:
+            row["end_date"] = periods.choice(PERIOD_ENDS)
     releases = [date(2025, 1, 1), date(2025, 3, 1), date(2025, 3, 2), date(2025, 7, 1)]
     return {
         **sources,
-        "hospital_releases": feed(rows("hospital_releases", 200, release_date=lambda: pick(releases))),
+        "hospital_releases": feed(
+            rows("hospital_releases", 200, release_date=lambda: pick(releases))
+        ),
         "readmission_releases": feed(
             rows(
                 "readmission_releases",
@@ -221,10 +235,12 @@ def _messy_requests(rng: random.Random) -> list[dict]:
     requests = []
     for _ in range(260):
         offset = rng.choice([0, 0, 0, 500, 500, 1000, 1500, 250, -500])
-        body = rng.choice([page(500)] * (3 if offset < 1000 else 1) + [page(3), rng.choice(odd_bodies)])
+        full_pages = [page(500)] * (3 if offset < 1000 else 1)
+        body = rng.choice([*full_pages, page(3), rng.choice(odd_bodies)])
+        resources = ["hot", f"r{rng.randrange(10)}", f"s{rng.randrange(20)}"]
         requests.append(
             {
-                "resource_id": rng.choice(["hot", f"r{rng.randrange(10)}", f"s{rng.randrange(20)}"]),
+                "resource_id": rng.choice(resources),
                 "page_offset": offset,
                 "requested_at": EPOCH + timedelta(hours=rng.randrange(60)),
                 "http_status": rng.choice([200, 200, 200, 200, 304, 400, 500, None]),

@@ -65,7 +65,11 @@ PARENT = KnownKeys("a", "parent", "id", 5)
             [*range(20), 500],
             ("ref_integrity_parent", "PASS", "1 orphan keys (4.8%) not found in parent"),
         ),
-        (PARENT, [None], ("ref_integrity_parent", "PASS", "0 orphan keys (0.0%) not found in parent")),
+        (
+            PARENT,
+            [None],
+            ("ref_integrity_parent", "PASS", "0 orphan keys (0.0%) not found in parent"),
+        ),
         (
             KnownKeys("a", "parent", "gone", 5),
             [1],
@@ -87,7 +91,11 @@ def test_findings_keep_the_order_of_rules_and_columns(table):
 
 @pytest.mark.parametrize(
     "statuses, worst, overall",
-    [(["PASS"], "PASS", "PASS"), (["WARN", "PASS"], "WARN", "PASS"), (["FAIL", "WARN"], "FAIL", "FAIL")],
+    [
+        (["PASS"], "PASS", "PASS"),
+        (["WARN", "PASS"], "WARN", "PASS"),
+        (["FAIL", "WARN"], "FAIL", "FAIL"),
+    ],
 )
 def test_only_a_failure_reaches_the_overall_status(table, statuses, worst, overall):
     checks = table("dataset string, status string", ("ok", "PASS"), *[("t", s) for s in statuses])

@@ -64,18 +64,19 @@ def test_broken_files_are_quarantined_with_their_reason(spark, raw, tmp_path):
     files = raw("csv_downloads", *[{"csv_text": text} for text in texts])
     records = downloads.scan_files(files, ["a"], str(tmp_path / "bad"), {"old": "a"})
     assert_rows(records, [(5, 1, "2"), (6, 1, "3"), (6, 2, None)])
-    quarantine = spark.read.parquet(str(tmp_path / "bad"))
+    quarantine = spark.read.parquet(str(tmp_path / "bad" / "broken_files"))
     assert_rows(quarantine.select("csv_text", "problem"), reasons.items())
 
 
 @all_folders
 def test_directory_files_are_scanned(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
+    names = RAW_COLUMNS[DIRECTORY][:12]
     stand_ins = {"hospital_name": "facility_name", "city": "city_town"}
     expected = []
     for file_id, url, file in brute_force.downloaded_files(data_dir):
         if file and url.endswith("/hospital_general_info.csv"):
-            wanted = [n if n in file.names else stand_ins.get(n) for n in RAW_COLUMNS[DIRECTORY][:12]]
+            wanted = [n if n in file.names else stand_ins.get(n) for n in names]
             expected += [(file_id, no, *row) for no, row in enumerate(file.rows(*wanted), start=1)]
     assert_rows(queries.scan_raw_csv(spark, data_dir), expected)
 
@@ -112,7 +113,8 @@ def test_schema_drift_is_reported(spark, request, folder):
 
 
 def test_an_export_keeps_every_character_digit_and_flag(spark, table, tmp_path):
-    texts = ["a\rb", "a\r\nb", "\n", "x\r", " a ", "#x", "\\", '\\"', '""', "\0", "007", "医", "N/A", ""]
+    texts = ["a\rb", "a\r\nb", "\n", "x\r", " a ", "#x"]
+    texts += ["\\", '\\"', '""', "\0", "007", "医", "N/A", ""]
     numbers = [0.1 + 0.2, 1.2345678e7, 5e-324, -1.7e308, None]
     cells = [(t, numbers[i % 5], [True, False, None][i % 3], t) for i, t in enumerate(texts)]
     written = table("a string, n double, f boolean, z string", *cells, (None, None, None, None))

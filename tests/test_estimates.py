@@ -67,6 +67,9 @@ def test_sketches_hold_when_there_are_far_more_ids_than_they_can_keep(spark):
         *[F.lit("TX").alias(name) for name in ("state", "measure_id", "score_numeric")],
     )
     heavy = rows_of(heavy_filers({"care": care}))
-    assert sorted(heavy) == [("care", "000417", 100_000, 300_000), ("care", "000418", 3_000, 300_000)]
+    assert sorted(heavy) == [
+        ("care", "000417", 100_000, 300_000),
+        ("care", "000418", 3_000, 300_000),
+    ]
     for *_, hospitals in rows_of(estimates.hospitals_reporting(care)):
         assert hospitals == pytest.approx(197_002, rel=0.03)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.compare import rows_of
 from wardlens import lookups
 from wardlens.functions import aggregates, labels, numeric, text
-from wardlens.functions.dates import utc_date
+from wardlens.functions.dates import parse_date, utc_date
 from wardlens.functions.documents import parse_json
 
 
@@ -124,3 +124,9 @@ def test_dates_are_taken_in_utc(check):
         datetime(1969, 12, 31, 23, 59, 59, 500, tzinfo=timezone.utc): date(1969, 12, 31),
     }
     check(utc_date, "timestamp", cases)
+
+
+def test_period_dates_are_read_in_both_spellings(check):
+    spelled = dict.fromkeys(["06/30/2025", " 6/30/2025 ", "2025-06-30"], date(2025, 6, 30))
+    others = [None, "", "2025", "06/31/2025", "30/06/2025", "06/30/25", "2025-06-30 x", "today"]
+    check(parse_date, "string", {**spelled, **dict.fromkeys(others)})

@@ -86,14 +86,16 @@ def test_a_downloaded_delivery_can_be_landed(spark, tmp_path):
     delivery = publisher.download(registry, str(tmp_path), "catalog/{dataset_id}", serving(site))
     loads = land_all(delivery, str(tmp_path / "raw"))
     assert len(loads) == 5
-    assert [(load.dataset, load.row_count) for load in loads if not load.error] == [("readmissions", 2)]
+    landed = [(load.dataset, load.row_count) for load in loads if not load.error]
+    assert landed == [("readmissions", 2)]
 
 
 def test_pages_are_read_to_the_first_that_is_not_full(table, tmp_path):
     site = {f"long/{n * 500}": [None, made_up.page(500, f"p{n}-")] for n in range(6)}
     site |= {"long/3000": ["[]"], "short/0": [made_up.page(2)], "cut/0": [made_up.page(500)]}
     resources = table("resource_id string", ("long",), ("short",), ("cut",))
-    log = publisher.download_pages(resources, str(tmp_path), "{resource_id}/{offset}", serving(site))
+    page_url = "{resource_id}/{offset}"
+    log = publisher.download_pages(resources, str(tmp_path), page_url, serving(site))
     rows, failures = land_resources(log, str(tmp_path))
     counts = rows.select("resource_id", "facility_id").distinct().groupBy("resource_id").count()
     assert_rows(counts, [("long", 3000), ("short", 2)])

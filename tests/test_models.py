@@ -21,7 +21,8 @@ filled_folders = pytest.mark.parametrize("folder", ["sample_dir", "messy_dir"])
 
 
 def plausible_hospitals(data_dir):
-    rule = "1 <= star_rating <= 5 and .5 <= avg_excess_readmission_ratio <= 2 and .5 <= mspb_score <= 2"
+    rule = "1 <= star_rating <= 5 and .5 <= mspb_score <= 2"
+    rule += " and .5 <= avg_excess_readmission_ratio <= 2"
     return run_sql("listed_master", data_dir).to_pandas().query(rule).set_index("facility_id")
 
 
@@ -35,7 +36,8 @@ def test_case_mix_follows_ten_alternating_steps(spark, request, folder):
     readmitted, discharged = rows.number_of_readmissions, rows.number_of_discharges
 
     def pooled(by, weight):
-        return readmitted.groupby(by).transform("sum") / (discharged * weight).groupby(by).transform("sum")
+        exposure = (discharged * weight).groupby(by).transform("sum")
+        return readmitted.groupby(by).transform("sum") / exposure
 
     factor = 1
     for _ in range(10):
@@ -125,7 +127,7 @@ def test_no_estimate_has_seen_its_own_rating(table):
     def estimates(ratings):
         schema = "facility_id string, star_rating double, ownership_category string"
         listed = table(schema, *[(str(i), stars, None) for i, stars in enumerate(ratings)])
-        return {key: value for key, _, value in rows_of(estimate_ratings(listed, profiles).predictions)}
+        return dict(rows_of(estimate_ratings(listed, profiles).predictions.drop("star_rating")))
 
     ratings = [i % 5 + 1 for i in range(28)] + [None, 6]
     before, after = estimates(ratings), estimates([5, *ratings[1:]])
@@ -163,7 +165,8 @@ def test_equal_hospitals_share_a_peer_group(table):
 def test_a_profile_of_ordinary_values_that_do_not_fit_together_ranks_first(spark, tmp_path):
     rng = random.Random(6)
     levels = {f"{i:06d}": [rng.gauss(0, 1)] * 6 for i in range(300)}
-    levels |= {"MIXED1": [1.2, 1.2, 1.2, 1.2, -1.4, 1.2], "STRONG": [2.4] * 6, "RANGE1": [2, -2] * 3}
+    levels |= {"MIXED1": [1.2, 1.2, 1.2, 1.2, -1.4, 1.2]}
+    levels |= {"STRONG": [2.4] * 6, "RANGE1": [2, -2] * 3}
     care = [
         {"facility_id": key, "measure_id": f"M{m}", "score": str(50 + 10 * level + rng.gauss(0, 2))}
         for key, own in levels.items()

@@ -82,7 +82,8 @@ def test_copies_of_one_row_are_spread_over_the_tasks_of_a_join(spark, as_if_larg
     key = F.when(F.col("id") % 3 == 0, F.lit(hot_key)).otherwise(F.col("id"))
     facts = spark.range(9_000, numPartitions=32).select(key.alias("k"))
     counts = facts.groupBy("k").count()
-    assert largest_partition(facts.join(counts, "k", "left").where("count IS NULL OR count > 0")) > 3_000
+    plain = facts.join(counts, "k", "left").where("count IS NULL OR count > 0")
+    assert largest_partition(plain) > 3_000
     assert largest_partition(joins.salted_join(facts, counts, on=["k"])) < 1_200
 
 

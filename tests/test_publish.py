@@ -14,13 +14,15 @@ from wardlens.operators.checks import MinRows
 from wardlens.plans.dashboards.exports import EXTRACTS
 from wardlens.plans.dashboards.queries import dashboard_extracts
 from wardlens.plans.explore.storage import check_source_exists
+from wardlens.plans.quality import exports
 from wardlens.plans.quality.gate import run_gate
-from wardlens.plans.quality.queries import write_quality_report
+from wardlens.plans.quality.queries import reconcile_exports, write_quality_report
 from wardlens.plans.quality.report import report_path
 from wardlens.plans.quality.suites import SUITES
 from wardlens.plans.transform import cleaning
 from wardlens.plans.transform.publish import DETAIL, MASTER, STATES, ProcessedZone, publish
 from wardlens.plans.transform.queries import publish_tables
+from wardlens.sources.csv_files import MISSING_TOKENS, write_csv
 
 # Four made-up hospitals as plain CSV files, without several of the optional columns.
 EXAMPLE = {
@@ -50,6 +52,13 @@ EXAMPLE = {
     ],
 }
 
+PUBLISHED_SQL = {
+    MASTER: "hospital_master",
+    STATES: "state_summary",
+    DETAIL: "clean_readmissions",
+    "timely_effective_care": "clean_timely_care",
+}
+
 
 def write_example(folder: Path, **changes) -> str:
     for name, lines in {**EXAMPLE, **changes}.items():
@@ -162,6 +171,42 @@ def test_a_missing_table_fails_the_gate_without_a_report(spark, zone, tmp_path):
         verdict.raise_on_failure()
 
 
+def test_a_table_whose_export_is_out_of_date_fails_the_gate(spark, zone, tmp_path, monkeypatch):
+    own, suites = ProcessedZone(spark, str(tmp_path)), {DETAIL: [MinRows(1)]}
+    own.write(DETAIL, zone.read(DETAIL))
+    assert run_gate(spark, own.path, suites).status == "PASS"
+    monkeypatch.setattr("wardlens.plans.transform.publish.write_csv", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        own.write(DETAIL, zone.read(DETAIL).limit(2))
+    assert run_gate(spark, own.path, suites).status == "FAIL"
+
+
+def test_fresh_exports_reconcile_and_ambiguous_text_is_counted(spark, messy_dir):
+    expected = []
+    for name, sql in PUBLISHED_SQL.items():
+        rows = rows_of(run_sql(sql, messy_dir))
+        ambiguous = sum(cell != "" and cell in MISSING_TOKENS for row in rows for cell in row)
+        expected.append((name, len(rows), len(rows), ambiguous, "WARN" if ambiguous else "PASS"))
+    assert_rows(reconcile_exports(spark, messy_dir), expected)
+
+
+@pytest.mark.parametrize(
+    "exported",
+    [
+        [("x", None)],
+        [("x", None), (None, "x")],
+        [("x", None), ("x ", None)],
+        [("y", None), ("y", None)],
+        [("x", None)] * 4,
+    ],
+)
+def test_an_export_that_differs_from_its_table_fails(spark, table, tmp_path, exported):
+    own, schema = ProcessedZone(spark, str(tmp_path)), "a string, b string"
+    own.write("t", table(schema, ("x", None), ("x", None)))
+    write_csv(table(schema, *exported), own.export_path("t"))
+    assert_rows(exports.reconcile_exports(own, ["t"]), [("t", 2, len(exported), 0, "FAIL")])
+
+
 def test_extracts_are_headed_ordered_and_queryable(spark, zone, tmp_path):
     assert main(["export", zone.path, str(tmp_path)]) == 0
     penalties = exported_lines(tmp_path / "penalty_by_state.csv")

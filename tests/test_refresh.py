@@ -37,7 +37,9 @@ def test_a_full_refresh_goes_from_files_to_the_state_table(spark, messy_dir, par
     assert_matches_sql(states, "state_summary", parsed_dir)
 
 
-def test_a_restarted_run_skips_its_finished_stages(spark, messy_dir, empty_dir, parsed_dir, tmp_path):
+def test_a_restarted_run_skips_its_finished_stages(
+    spark, messy_dir, empty_dir, parsed_dir, tmp_path
+):
     run = Refresh(spark, str(tmp_path), "march")
     run.extract(Delivery.read(spark, messy_dir))
     loads = read_audit_log(spark, run.raw_dir).count()
@@ -53,7 +55,9 @@ def test_a_restarted_run_skips_its_finished_stages(spark, messy_dir, empty_dir,
 
 def test_nothing_is_published_if_a_required_dataset_fails(spark, tmp_path):
     fine = ["Facility ID\n1"]
-    tables = made_up.delivery_tables(hospital_general_info=fine, readmissions=[""], medicare_spending=fine)
+    tables = made_up.delivery_tables(
+        hospital_general_info=fine, readmissions=[""], medicare_spending=fine
+    )
     delivery = Delivery.read(spark, made_up.write_tables(tmp_path / "in", **tables))
     run = Refresh(spark, str(tmp_path), "march")
     with pytest.raises(ExtractionError, match=r"readmissions \(.*\), timely_effective_care \("):
@@ -63,7 +67,8 @@ def test_nothing_is_published_if_a_required_dataset_fails(spark, tmp_path):
 
 def test_an_update_renews_flags_and_summary_and_can_be_repeated(spark, messy_dir, tmp_path):
     zone, names = ProcessedZone(spark, str(tmp_path)), [MASTER, DETAIL, STATES]
-    columns = {name: rows.columns for name, rows in publish(spark, messy_dir, zone.path, names).items()}
+    published = publish(spark, messy_dir, zone.path, names)
+    columns = {name: rows.columns for name, rows in published.items()}
     assert main(["update", messy_dir, zone.path]) == 0
     once = {name: rows_of(zone.read(name)) for name in names}
     assert_rows(flag_penalties(zone.read(DETAIL).drop("is_penalized")), once[DETAIL])

@@ -9,6 +9,7 @@ import pytest
 from tests.compare import assert_rows, rows_of, run_sql
 from wardlens.plans.explore import ungated
 from wardlens.plans.history.merges import CurrentDirectory, ReadmissionHistory
+from wardlens.plans.history.records import RESULT_KEY
 from wardlens.plans.identity.duplicates import deduplicate
 from wardlens.plans.inputs import Inputs
 from wardlens.plans.quality.quarantine import split_readmissions
@@ -49,7 +50,7 @@ def test_an_older_listing_never_overwrites_a_newer_one(spark, raw, tmp_path):
 
 def test_a_merge_leaves_other_years_alone_and_can_be_replayed(spark, raw, tmp_path):
     def batch(*records):
-        names = ["record_id", "facility_id", "fiscal_year", "measure_name", "excess_readmission_ratio"]
+        names = ["record_id", *RESULT_KEY, "excess_readmission_ratio"]
         return raw("readmission_releases", *[dict(zip(names, record)) for record in records])
 
     history = ReadmissionHistory(spark, str(tmp_path))

@@ -1,33 +1,16 @@
 """Every query that SQL can state gives the same columns, types and rows as that SQL."""
 
-import inspect
-
 import pytest
 
 from tests.compare import assert_matches_sql
 from wardlens.crosscheck import sql_files
-from wardlens.plans.dashboards import queries as dashboards
-from wardlens.plans.explore import fields, groups, storage
-from wardlens.plans.extract import queries as extract
-from wardlens.plans.history import queries as history
-from wardlens.plans.identity import queries as identity
-from wardlens.plans.quality import queries as quality
-from wardlens.plans.refresh import queries as refresh
-from wardlens.plans.scorecards import queries as scorecards
-from wardlens.plans.transform import queries as transform
-from wardlens.streaming import queries as streaming
+from wardlens.reports import ANALYSES, EXPLORATIONS, STAGES, reports_in
 
-JOBS = (extract, transform, quality, refresh, dashboards, scorecards, identity, history, streaming)
-REPORTS = (fields, groups, storage)
+JOBS = (*STAGES, *ANALYSES)
 
 
 def with_sql(*modules):
-    queries = [
-        query
-        for module in modules
-        for name, query in inspect.getmembers(module, inspect.isfunction)
-        if query.__module__ == module.__name__ and name in sql_files()
-    ]
+    queries = [query for name, query in reports_in(*modules).items() if name in sql_files()]
     return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
 
 
@@ -36,7 +19,7 @@ def test_on_realistic_tables(spark, sample_dir, query):
     assert_matches_sql(query(spark, sample_dir), query.__name__, sample_dir)
 
 
-@with_sql(*JOBS, *REPORTS)
+@with_sql(*JOBS, *EXPLORATIONS)
 def test_on_messy_tables_with_the_plans_of_large_ones(spark, messy_dir, as_if_large, query):
     assert_matches_sql(query(spark, messy_dir), query.__name__, messy_dir)
 

@@ -5,30 +5,52 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.errors import WardlensError
-from wardlens.plans.dashboards.exports import export_extracts
+from wardlens.errors import ConfigurationError, WardlensError
+from wardlens.plans.dashboards.exports import export_extracts, register_views
 from wardlens.plans.extract import publisher
 from wardlens.plans.extract.landing import Delivery, land_all, land_one
 from wardlens.plans.extract.pages import ResumableExtraction
+from wardlens.plans.history.merges import CurrentDirectory, ReadmissionHistory
+from wardlens.plans.identity.duplicates import deduplicate
+from wardlens.plans.inputs import Inputs
 from wardlens.plans.quality.gate import run_gate
+from wardlens.plans.quality.quarantine import split_readmissions
 from wardlens.plans.refresh.full import Refresh
 from wardlens.plans.refresh.incremental import apply_results, newest_results
 from wardlens.plans.transform.publish import ProcessedZone, publish
+from wardlens.reports import all_reports
+from wardlens.runtime import files
 from wardlens.runtime.session import build_session
 from wardlens.runtime.small import small_table
-from wardlens.schemas import TEXT, columns
+from wardlens.schemas import DIRECTORY, LISTING_FEED, REQUEST_LOG, RESULT_FEED, TEXT, columns
+from wardlens.sources.csv_files import write_csv
 from wardlens.sources.tables import read_table
+from wardlens.streaming.directory import CurrentRatings
+from wardlens.streaming.downloads import LandDownloads
+from wardlens.streaming.penalties import ChronicAlerts, PenaltyRates
+from wardlens.streaming.records import CleanReadmissions, DailyChecks
 
 log = logging.getLogger("wardlens")
 
 Job = Callable[[SparkSession, argparse.Namespace], None]
 
+STREAMS = {
+    "land-downloads": LandDownloads,
+    "current-ratings": CurrentRatings,
+    "chronic-alerts": ChronicAlerts,
+    "daily-checks": DailyChecks,
+}
+STREAMS_WITH_DIRECTORY = {"clean-readmissions": CleanReadmissions, "penalty-rates": PenaltyRates}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run the job that the arguments name, and return the exit status."""
     args = _parser().parse_args(arguments)
+    if args.command == "reports":
+        print("\n".join(f"{name}: {report.__doc__}" for name, report in all_reports().items()))
+        return 0
     logging.basicConfig(format="%(asctime)s %(levelname)-7s %(message)s")
     log.setLevel(args.log_level)
     try:
@@ -59,7 +81,8 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _extract_pages(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land the pages in a delivery's request log that earlier runs have not landed."""
-    ResumableExtraction(spark, args.raw_dir).run(read_table(spark, args.delivery_dir, "api_pages"))
+    extraction = ResumableExtraction(spark, files.child(args.raw_dir, "paged"))
+    extraction.run(read_table(spark, args.delivery_dir, REQUEST_LOG))
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -87,20 +110,79 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _update(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply the newest year of the readmission feed to the published tables."""
-    results = newest_results(read_table(spark, args.feed_dir, "readmission_releases"))
+    results = newest_results(read_table(spark, args.feed_dir, RESULT_FEED))
     apply_results(ProcessedZone(spark, args.processed_dir), results)
 
 
+def _screen(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Set repeated directory rows and implausible readmission rows apart from the others."""
+    data = Inputs(spark, args.raw_dir)
+    _, dropped = deduplicate(data.raw(DIRECTORY), files.child(args.target_dir, "directory"))
+    _, rejected = split_readmissions(data.readmissions, data.hospitals, args.target_dir)
+    log.info("Set apart %d directory and %d readmission rows", dropped.count(), rejected.count())
+
+
+def _merge_directory(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge release records into the current directory, which starts from the raw one."""
+    current = CurrentDirectory(spark, args.table_dir)
+    if not current.exists():
+        current.start(Inputs(spark, args.raw_dir).listed)
+    current.merge(read_table(spark, args.feed_dir, LISTING_FEED))
+
+
+def _merge_results(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge one batch of the readmission feed into the table of all years."""
+    batch = read_table(spark, args.feed_dir, RESULT_FEED)
+    ReadmissionHistory(spark, args.table_dir).merge(batch, args.batch_id)
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a streaming job on the Parquet files that arrive in a folder."""
+    if args.name in STREAMS:
+        job = STREAMS[args.name](spark, args.job_dir)
+    elif args.raw_dir:
+        listed = Inputs(spark, args.raw_dir).listed
+        job = STREAMS_WITH_DIRECTORY[args.name](spark, args.job_dir, listed)
+    else:
+        raise ConfigurationError(f"{args.name} needs the directory: give --raw-dir")
+    job.start(job.feed(args.inbox_dir), args.every).awaitTermination()
+
+
+def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a report on a folder of input tables, and save it under its name."""
+    _save(all_reports()[args.name](spark, args.data_dir), args)
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a statement over hospital_master and readmissions_detail, and save it under a name."""
+    register_views(spark, args.processed_dir)
+    _save(spark.sql(args.statement), args)
+
+
+def _save(result: DataFrame, args: argparse.Namespace) -> None:
+    location = files.child(args.output_dir, f"{args.name}.{args.format}")
+    if args.format == "csv":
+        write_csv(result, location)
+    else:
+        result.write.mode("overwrite").parquet(location)
+    log.info("Saved %s", location)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wardlens", description=__doc__)
-    parser.add_argument("--log-level", default="INFO")
-    commands = parser.add_subparsers(required=True)
+    levels = ["DEBUG", "INFO", "WARNING", "ERROR"]
+    parser.add_argument("--log-level", default="INFO", choices=levels, type=str.upper)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
-    def command(name: str, job: Job, *folders: str) -> argparse.ArgumentParser:
+    def command(name: str, job: Job, *arguments: str, names: Sequence[str] = ()):
         own = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         own.set_defaults(job=job)
-        for folder in folders:
-            own.add_argument(folder)
+        if names:
+            own.add_argument("name", choices=names, metavar="name", help="one of: %(choices)s")
+        for argument in arguments:
+            own.add_argument(argument)
+        if "output_dir" in arguments:
+            own.add_argument("--format", choices=["parquet", "csv"], default="parquet")
         return own
 
     download = command("download", _download, "delivery_dir")
@@ -109,9 +191,22 @@ def _parser() -> argparse.ArgumentParser:
     download.add_argument("--page-url", default=publisher.PAGE_URL)
     command("extract", _extract, "delivery_dir", "raw_dir").add_argument("--dataset")
     command("extract-pages", _extract_pages, "delivery_dir", "raw_dir")
+    command("screen", _screen, "raw_dir", "target_dir")
     command("publish", _publish, "raw_dir", "processed_dir")
     command("validate", _validate, "processed_dir")
     command("export", _export, "processed_dir", "extracts_dir")
     command("refresh", _refresh, "delivery_dir", "warehouse_dir").add_argument("--run-id")
+
     command("update", _update, "feed_dir", "processed_dir")
+    command("merge-directory", _merge_directory, "raw_dir", "feed_dir", "table_dir")
+    merge = command("merge-results", _merge_results, "feed_dir", "table_dir")
+    merge.add_argument("batch_id", type=int, help="give the same number when repeating a batch")
+    streams = [*STREAMS, *STREAMS_WITH_DIRECTORY]
+    stream = command("stream", _stream, "inbox_dir", "job_dir", names=streams)
+    stream.add_argument("--raw-dir", help="where the directory is, for the jobs that need it")
+    stream.add_argument("--every", help="such as '10 minutes'; without it, catch up and stop")
+
+    commands.add_parser("reports", help="List the reports and what each is for.")
+    command("report", _report, "data_dir", "output_dir", names=list(all_reports()))
+    command("sql", _sql, "name", "statement", "processed_dir", "output_dir")
     return parser

@@ -8,6 +8,16 @@ from wardlens.functions import ColumnOrName
 _SECONDS_PER_DAY = 86_400
 _MICROS_PER_HOUR = 3_600_000_000
 
+_US_DATE = r"\A([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
+_ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+
+
+def parse_date(text: ColumnOrName) -> Column:
+    """The date that the text spells as ``MM/DD/YYYY`` or ``YYYY-MM-DD``, else null."""
+    trimmed = F.trim(text)
+    iso = F.when(trimmed.rlike(_US_DATE), F.regexp_replace(trimmed, _US_DATE, "$3-$1-$2"))
+    return iso.when(trimmed.rlike(_ISO_DATE), trimmed).try_cast("date")
+
 
 def utc_date(timestamp: ColumnOrName) -> Column:
     """The calendar date of an instant in UTC."""

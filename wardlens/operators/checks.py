@@ -133,7 +133,8 @@ class UniqueKey(Rule):
     def findings(self, table: DataFrame, parents: Parents) -> Column:
         key = self._key(table)
         if not key:
-            return F.array(finding("duplicates", WARN, f"Key columns not found: {list(self.columns)}"))
+            detail = f"Key columns not found: {list(self.columns)}"
+            return F.array(finding("duplicates", WARN, detail))
         repeated = sum_or_zero(F.when(F.col("_copies") > 1, F.col("_copies")))
         detail = F.format_string("%,d duplicate rows on key %s", repeated, F.lit(str(key)))
         return F.array(finding("duplicates", warn_if(repeated > 0), detail, repeated))
@@ -172,12 +173,15 @@ class KnownKeys(Rule):
         return self.column in table.columns and self.parent_column in parents[self.parent].columns
 
 
-def run_checks(table: DataFrame, rules: Sequence[Rule], parents: Parents | None = None) -> DataFrame:
+def run_checks(
+    table: DataFrame, rules: Sequence[Rule], parents: Parents | None = None
+) -> DataFrame:
     """One row per finding, in rule order. ``parents`` holds the tables that rules name."""
     parents = parents or {}
     passes: dict[DataFrame, list[Column]] = {}
     for rule_no, rule in enumerate(rules):
-        found = F.struct(F.lit(rule_no).alias("rule_no"), rule.findings(table, parents).alias("all"))
+        findings = rule.findings(table, parents)
+        found = F.struct(F.lit(rule_no).alias("rule_no"), findings.alias("all"))
         passes.setdefault(rule.measured_on(table, parents), []).append(found)
     results = union_all(rows.agg(F.array(*found).alias("rules")) for rows, found in passes.items())
     return (

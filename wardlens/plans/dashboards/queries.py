@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.plans.dashboards import analyses, comparisons, estimates
+from wardlens.plans.dashboards import analyses, comparisons, estimates, excess
 from wardlens.plans.dashboards.exports import describe_extracts, export_extracts
 from wardlens.plans.inputs import Inputs
 from wardlens.plans.transform.master import build_listed_master, build_master
@@ -99,6 +99,17 @@ def impute_master_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparisons.impute_metrics(Inputs(spark, data_dir).listed_master)
 
 
+def readmission_burden(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readmissions beyond expectation in each state and diagnosis group."""
+    data = Inputs(spark, data_dir)
+    return excess.readmission_burden(data.readmissions, data.listed)
+
+
+def readmission_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which hospitals readmit more or fewer patients than chance and their size explain."""
+    return excess.readmission_funnel(Inputs(spark, data_dir).readmissions)
+
+
 def approx_condition_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched quartiles of excess readmissions per diagnosis group."""
     return estimates.condition_quartiles(Inputs(spark, data_dir).readmissions)

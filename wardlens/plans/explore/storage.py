@@ -12,7 +12,7 @@ from wardlens.plans.transform.publish import publish
 from wardlens.runtime import files
 from wardlens.runtime.small import empty_table
 from wardlens.runtime.workspace import fresh_dir
-from wardlens.schemas import BIGINT, TEXT, columns
+from wardlens.schemas import BIGINT, REQUEST_LOG, TEXT, columns
 from wardlens.sources import csv_files
 from wardlens.sources.stored import StoredTable
 from wardlens.sources.tables import read_table
@@ -21,7 +21,7 @@ from wardlens.sources.tables import read_table
 def scan_paged_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """All paged rows that can be landed so far, also those of unfinished resources."""
     extraction = ResumableExtraction(spark, fresh_dir(spark, "raw"))
-    extraction.run(read_table(spark, data_dir, "api_pages"))
+    extraction.run(read_table(spark, data_dir, REQUEST_LOG))
     return extraction.rows()
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardlens.functions.labels import case_rules
 from wardlens.operators.checks import FAIL, PASS, WARN
 from wardlens.operators.rows import filter_not_null
+from wardlens.runtime import files
 from wardlens.schemas import RAW_COLUMNS
 from wardlens.sources.csv_text import parse_files, read_records
 
@@ -32,8 +33,9 @@ def scan_files(
     quarantine_dir: str,
     renames: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """The records of all readable files as text. Broken files overwrite the quarantine."""
-    broken_files(downloads).write.mode("overwrite").parquet(quarantine_dir)
+    """The records of all readable files as text. The others overwrite ``broken_files``."""
+    quarantine = files.child(quarantine_dir, "broken_files")
+    broken_files(downloads).write.mode("overwrite").parquet(quarantine)
     records = read_records(parse_files(downloads), names, renames)
     return records.withColumnsRenamed({"_file_id": "file_id", "_record_no": "record_no"})
 

@@ -25,7 +25,7 @@ from wardlens.runtime import files
 from wardlens.runtime.session import run_each
 from wardlens.runtime.small import small_table
 from wardlens.runtime.workspace import shared_dir
-from wardlens.schemas import BIGINT, NUMBER, TEXT, TIMESTAMP, columns
+from wardlens.schemas import BIGINT, CATALOG, DOWNLOADS, NUMBER, REGISTRY, TEXT, TIMESTAMP, columns
 from wardlens.sources.csv_text import parse_files, read_records
 from wardlens.sources.stored import StoredTable
 from wardlens.sources.tables import read_tables
@@ -75,7 +75,7 @@ class Delivery:
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "Delivery":
         """The three tables under their usual names in a folder."""
-        names = ["dataset_registry", "catalog_documents", "csv_downloads"]
+        names = [REGISTRY, CATALOG, DOWNLOADS]
         return cls(*read_tables(spark, folder, names).values())
 
 

@@ -7,6 +7,7 @@ from wardlens.plans.extract.catalog import resolve_urls
 from wardlens.plans.extract.landing import Delivery
 from wardlens.runtime import files
 from wardlens.runtime.small import small_table
+from wardlens.schemas import CATALOG, DOWNLOADS, REGISTRY, REQUEST_LOG
 from wardlens.sources.http import Client, fetch_catalog, fetch_files, fetch_pages
 from wardlens.sources.stored import StoredTable
 
@@ -20,7 +21,9 @@ DATASET_IDS = {
 }
 _API = "https://data.cms.gov/provider-data/api/1"
 CATALOG_URL = _API + "/metastore/schemas/dataset/items/{dataset_id}?show-reference-ids=false"
-PAGE_URL = _API + "/datastore/sql?query=[SELECT * FROM {resource_id}][LIMIT {limit} OFFSET {offset}]"
+PAGE_URL = (
+    _API + "/datastore/sql?query=[SELECT * FROM {resource_id}][LIMIT {limit} OFFSET {offset}]"
+)
 
 
 def default_registry(spark: SparkSession) -> DataFrame:
@@ -33,9 +36,9 @@ def download(
     registry: DataFrame, folder: str, catalog_url: str = CATALOG_URL, client: Client = Client()
 ) -> Delivery:
     """Fetch the registered datasets' documents and files, and store them as a delivery."""
-    stored = _store(registry, folder, "dataset_registry")
-    catalog = _store(fetch_catalog(stored, catalog_url, client), folder, "catalog_documents")
-    downloads = _store(fetch_files(resolve_urls(catalog), client), folder, "csv_downloads")
+    stored = _store(registry, folder, REGISTRY)
+    catalog = _store(fetch_catalog(stored, catalog_url, client), folder, CATALOG)
+    downloads = _store(fetch_files(resolve_urls(catalog), client), folder, DOWNLOADS)
     return Delivery(stored, catalog, downloads)
 
 
@@ -43,7 +46,7 @@ def download_pages(
     resources: DataFrame, folder: str, page_url: str = PAGE_URL, client: Client = Client()
 ) -> DataFrame:
     """Fetch resources page by page, for those too large to download, and store the request log."""
-    return _store(fetch_pages(resources, page_url, client), folder, "api_pages")
+    return _store(fetch_pages(resources, page_url, client), folder, REQUEST_LOG)
 
 
 def _store(table: DataFrame, folder: str, name: str) -> DataFrame:

@@ -7,7 +7,7 @@ from wardlens.plans.extract import downloads, pages
 from wardlens.plans.extract.catalog import resolve_urls
 from wardlens.plans.extract.landing import Delivery, audit_table, land_all, land_one
 from wardlens.runtime.workspace import fresh_dir
-from wardlens.schemas import DIRECTORY, RAW_COLUMNS, READMISSIONS
+from wardlens.schemas import CATALOG, DIRECTORY, DOWNLOADS, RAW_COLUMNS, READMISSIONS, REQUEST_LOG
 from wardlens.sources.tables import read_table
 
 
@@ -25,14 +25,14 @@ def extract_one_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_paged_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land and return the rows of every paged resource that could be read to its end."""
-    requests = read_table(spark, data_dir, "api_pages")
+    requests = read_table(spark, data_dir, REQUEST_LOG)
     rows, _ = pages.land_resources(requests, fresh_dir(spark, "raw"))
     return rows
 
 
 def paged_extract_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each resource's progress after a first run of two requests and a run that resumes it."""
-    requests = read_table(spark, data_dir, "api_pages")
+    requests = read_table(spark, data_dir, REQUEST_LOG)
     extraction = pages.ResumableExtraction(spark, fresh_dir(spark, "raw"))
     extraction.run(requests, request_budget=2)
     return extraction.run(requests)
@@ -40,17 +40,17 @@ def paged_extract_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def api_response_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, retries, rows and latency of the paged service per day and response code."""
-    return pages.response_metrics(read_table(spark, data_dir, "api_pages"))
+    return pages.response_metrics(read_table(spark, data_dir, REQUEST_LOG))
 
 
 def resolve_download_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV download URL of every dataset in the catalog."""
-    return resolve_urls(read_table(spark, data_dir, "catalog_documents"))
+    return resolve_urls(read_table(spark, data_dir, CATALOG))
 
 
 def scan_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the directory files of all deliveries, with broken files set aside."""
-    own = read_table(spark, data_dir, "csv_downloads").where(downloads.is_file_of(DIRECTORY))
+    own = read_table(spark, data_dir, DOWNLOADS).where(downloads.is_file_of(DIRECTORY))
     names = [name for name in RAW_COLUMNS[DIRECTORY] if name != "rating_footnote"]
     quarantine_dir = fresh_dir(spark, "quarantine")
     return downloads.scan_files(own, names, quarantine_dir, downloads.DIRECTORY_RENAMES)
@@ -58,9 +58,9 @@ def scan_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every header spelling in the downloads, with the standard column name that it gets."""
-    return downloads.header_spellings(read_table(spark, data_dir, "csv_downloads"))
+    return downloads.header_spellings(read_table(spark, data_dir, DOWNLOADS))
 
 
 def check_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each downloaded file's missing and unexpected columns and its short records."""
-    return downloads.check_schemas(read_table(spark, data_dir, "csv_downloads"))
+    return downloads.check_schemas(read_table(spark, data_dir, DOWNLOADS))

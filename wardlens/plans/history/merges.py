@@ -46,6 +46,10 @@ class CurrentDirectory:
     spark: SparkSession
     path: str
 
+    def exists(self) -> bool:
+        """Whether the table has been started."""
+        return self._table.exists()
+
     def start(self, listed: DataFrame) -> None:
         """Store the listed hospitals as the starting point."""
         undated = listed.withColumns(

@@ -33,6 +33,32 @@ def penalty_persistence(results: DataFrame, listed: DataFrame, min_years: int =
     return names.join(hospitals, "facility_id", "right")
 
 
+def penalty_transitions(results: DataFrame) -> DataFrame:
+    """Per fiscal year, how the hospitals that also reported the year before moved in and out.
+
+    ``repeat_share`` is the penalised share of those penalised then, and ``entry_share`` that of
+    the others. The closer the two, the more a penalty is a matter of chance.
+    """
+    by_year = Window.partitionBy("facility_id").orderBy(F.col("fiscal_year").cast("long"))
+    year_before = F.max("is_penalized").over(by_year.rangeBetween(-1, -1))
+    was, now = F.col("was_penalized"), F.col("is_penalized")
+    return (
+        hospital_years(results)
+        .withColumn("was_penalized", year_before)
+        .where(was.isNotNull())
+        .groupBy("fiscal_year")
+        .agg(
+            F.count("*").alias("hospitals"),
+            F.count_if(was & now).alias("still_penalized"),
+            F.count_if(was & ~now).alias("cleared"),
+            F.count_if(~was & now).alias("newly_penalized"),
+            F.count_if(~was & ~now).alias("still_clear"),
+            true_share(F.when(was, now)).alias("repeat_share"),
+            true_share(F.when(~was, now)).alias("entry_share"),
+        )
+    )
+
+
 def yearly_trend(results: DataFrame) -> DataFrame:
     """Each diagnosis group's national readmission rate per year, and its change on the last."""
     ratio = F.col("excess_readmission_ratio")

@@ -3,16 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.operators.rows import arrival_batches
-from wardlens.plans.history import directory, penalties
+from wardlens.plans.history import arrivals, directory, penalties
 from wardlens.plans.history.merges import CurrentDirectory, ReadmissionHistory
 from wardlens.plans.history.records import standing_listings, standing_results
 from wardlens.plans.inputs import Inputs
 from wardlens.runtime.workspace import fresh_dir
+from wardlens.schemas import LISTING_FEED, RESULT_FEED
 from wardlens.sources.stored import StoredTable
-from wardlens.sources.tables import read_table
-
-LISTINGS = "hospital_releases"
-RESULTS = "readmission_releases"
+from wardlens.sources.tables import read_table, read_tables
 
 
 def hospital_directory_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +18,7 @@ def hospital_directory_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     current = CurrentDirectory(spark, fresh_dir(spark, "directory"))
     current.start(data.listed)
-    for batch in arrival_batches(data.raw(LISTINGS), "received_at", 2):
+    for batch in arrival_batches(data.raw(LISTING_FEED), "received_at", 2):
         current.merge(batch)
     return current.read()
 
@@ -28,7 +26,7 @@ def hospital_directory_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def readmission_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored results of all years after the feed has been merged in, batch by batch."""
     history = ReadmissionHistory(spark, fresh_dir(spark, "readmission_history"))
-    batches = arrival_batches(read_table(spark, data_dir, RESULTS), "received_at", 3)
+    batches = arrival_batches(read_table(spark, data_dir, RESULT_FEED), "received_at", 3)
     for batch_id, batch in enumerate(batches):
         history.merge(batch, batch_id)
     return history.read()
@@ -37,32 +35,47 @@ def readmission_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def hospital_history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return one dated version for each change in a hospital's attributes."""
     table = StoredTable(spark, fresh_dir(spark, "hospital_history"))
-    return table.replace(directory.versions(read_table(spark, data_dir, LISTINGS)))
+    return table.replace(directory.versions(read_table(spark, data_dir, LISTING_FEED)))
 
 
 def release_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hospitals that each release of the directory adds, removes or changes."""
-    return directory.release_changes(read_table(spark, data_dir, LISTINGS))
+    return directory.release_changes(read_table(spark, data_dir, LISTING_FEED))
 
 
 def release_rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the star ratings move between releases."""
-    return directory.rating_drift(read_table(spark, data_dir, LISTINGS))
+    return directory.rating_drift(read_table(spark, data_dir, LISTING_FEED))
 
 
 def penalty_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hospitals that were penalised for readmissions in more than one year."""
     data = Inputs(spark, data_dir)
-    return penalties.penalty_persistence(standing_results(data.raw(RESULTS)), data.listed)
+    return penalties.penalty_persistence(standing_results(data.raw(RESULT_FEED)), data.listed)
 
 
 def readmission_yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The national readmission rate of each diagnosis group from year to year."""
-    return penalties.yearly_trend(standing_results(read_table(spark, data_dir, RESULTS)))
+    return penalties.yearly_trend(standing_results(read_table(spark, data_dir, RESULT_FEED)))
 
 
 def penalty_by_ownership_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly penalty rates by the owner that each hospital had at the time."""
-    results = standing_results(read_table(spark, data_dir, RESULTS))
-    listings = standing_listings(read_table(spark, data_dir, LISTINGS))
+    results = standing_results(read_table(spark, data_dir, RESULT_FEED))
+    listings = standing_listings(read_table(spark, data_dir, LISTING_FEED))
     return penalties.penalties_by_owner(results, listings)
+
+
+def penalty_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many hospitals enter, leave and stay in penalty from one year to the next."""
+    return penalties.penalty_transitions(standing_results(read_table(spark, data_dir, RESULT_FEED)))
+
+
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many results of each year were corrected, and how many penalties that reversed."""
+    return arrivals.correction_impact(read_table(spark, data_dir, RESULT_FEED))
+
+
+def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each month's records of the two feeds took to arrive."""
+    return arrivals.feed_lateness(read_tables(spark, data_dir, [LISTING_FEED, RESULT_FEED]))

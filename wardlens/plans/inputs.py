@@ -51,6 +51,12 @@ class Inputs:
         """Cleaned death and complication rates."""
         return cleaning.clean_outcomes(self.raw(schemas.OUTCOMES))
 
+    @cached_property
+    def filings(self) -> DataFrame:
+        """The main figure of every row of the four measure tables."""
+        tables = self.readmissions, self.timely_care, self.spending, self.outcomes
+        return cleaning.stack_filings(*tables)
+
     @cached_property
     def master(self) -> DataFrame:
         """Every directory row with its readmission and spending figures, and its ``row_seq``."""

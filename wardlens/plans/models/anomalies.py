@@ -96,7 +96,8 @@ def _correlations(hospitals: DataFrame, width: int) -> np.ndarray:
         cells = np.arange(width * width)
         yield pa.record_batch({"cell": cells, "product": products.ravel(), "n": counts.ravel()})
 
-    sums = hospitals.select("scores").mapInArrow(partial_sums, "cell long, product double, n double")
+    schema = "cell long, product double, n double"
+    sums = hospitals.select("scores").mapInArrow(partial_sums, schema)
     cells = sums.groupBy("cell").agg(F.sum("product") / (F.sum("n") + PRIOR_HOSPITALS)).collect()
     matrix = np.zeros(width * width)
     for cell, correlation in cells:

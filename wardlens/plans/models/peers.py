@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.aggregates import varies
-from wardlens.operators.joins import join_group_figures
 from wardlens.plans.models.features import plausible
 from wardlens.runtime.small import empty_table
 from wardlens.runtime.workspace import materialize
@@ -48,9 +47,11 @@ def peer_groups(
     arranged = standard.repartition(partitions, "facility_id").sortWithinPartitions("facility_id")
     model = KMeans(k=groups, maxIter=max_iterations, tol=1e-2, seed=seed).fit(arranged)
 
-    grouped = model.transform(standard).withColumn("peer_group", F.col("prediction").cast("long") + 1)
+    number = F.col("prediction").cast("long") + 1
+    grouped = model.transform(standard).withColumn("peer_group", number)
     means = grouped.groupBy("peer_group").agg(*[F.avg(axis).alias(f"mean_{axis}") for axis in AXES])
     distance = F.sqrt(sum((F.col(axis) - F.col(f"mean_{axis}")) ** 2 for axis in AXES))
-    return join_group_figures(grouped, means, ["peer_group"]).select(
+    # There are at most as many means as the caller asked for groups.
+    return grouped.join(F.broadcast(means), "peer_group").select(
         "facility_id", "peer_group", distance.alias("distance")
     )

@@ -11,6 +11,7 @@ from wardlens.plans.models.forecast import forecast_penalties
 from wardlens.plans.models.peers import peer_groups
 from wardlens.plans.models.ratings import estimate_ratings
 from wardlens.plans.models.spending import fit_spending
+from wardlens.schemas import RESULT_FEED
 from wardlens.sources.tables import read_table
 
 
@@ -26,7 +27,7 @@ def spending_driver_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def penalty_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hospital's chance of a penalty in the newest year. The quality reached is logged."""
-    results = standing_results(read_table(spark, data_dir, "readmission_releases"))
+    results = standing_results(read_table(spark, data_dir, RESULT_FEED))
     return forecast_penalties(results).predictions
 
 

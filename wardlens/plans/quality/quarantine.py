@@ -47,16 +47,18 @@ def split_readmissions(
 ) -> tuple[DataFrame, DataFrame]:
     """Overwrite the accepted and the quarantine table, and return the two as stored.
 
-    They are the partitions ``outcome=accepted`` and ``outcome=rejected`` of one write, so the
-    rules run once and the two tables always add up to the same input.
+    They are the partitions ``outcome=accepted`` and ``outcome=rejected`` of one write to
+    ``checked_readmissions``, so the rules run once and the two always add up to the same input.
     """
     spark = readmissions.sparkSession
     checked = with_reasons(readmissions, hospitals)
     outcome = F.when(F.col("reasons") == "", "accepted").otherwise("rejected")
-    checked.withColumn("outcome", outcome).write.parquet(target_dir, "overwrite", "outcome")
+    location = files.child(target_dir, "checked_readmissions")
+    writer = checked.withColumn("outcome", outcome).write.partitionBy("outcome")
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(location)
 
     def stored(name: str) -> DataFrame:
-        folder = files.child(target_dir, f"outcome={name}")
+        folder = files.child(location, f"outcome={name}")
         if not files.exists(spark, folder):
             return empty_table(spark, checked.schema)
         return spark.read.schema(checked.schema).parquet(folder)

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.operators.checks import run_checks
 from wardlens.plans.inputs import Inputs
-from wardlens.plans.quality import keys, values
+from wardlens.plans.quality import exports, filings, keys, values
 from wardlens.plans.quality.gate import run_gate
 from wardlens.plans.quality.quarantine import split_readmissions
 from wardlens.plans.quality.report import read_report, report_path
 from wardlens.plans.quality.suites import SUITES
 from wardlens.plans.transform import queries as tables
-from wardlens.plans.transform.publish import DETAIL, MASTER, STATES, publish
+from wardlens.plans.transform.publish import DETAIL, MASTER, STATES, ProcessedZone, publish
 from wardlens.runtime.workspace import fresh_dir
 from wardlens.schemas import DIRECTORY, MEASURE_DATASETS, RAW_COLUMNS
 from wardlens.sources.tables import read_table, read_tables
@@ -93,6 +93,28 @@ def quarantine_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stale_filings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hospitals whose figures in a dataset are from an earlier period than everyone else's."""
+    return filings.stale_filings(Inputs(spark, data_dir).filings)
+
+
+def conflicting_filings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The measures that a hospital filed more than once for a period, with different numbers."""
+    return filings.conflicting_filings(Inputs(spark, data_dir).filings)
+
+
+def measure_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each type of hospital that has a number for each measure."""
+    data = Inputs(spark, data_dir)
+    return filings.measure_coverage(data.filings, data.listed)
+
+
+def reconcile_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish into the shared folder, and check each CSV export against its typed table."""
+    zone = ProcessedZone(spark, fresh_dir(spark, "processed"))
+    return exports.reconcile_exports(zone, publish(spark, data_dir, zone.path))
+
+
 def _published(spark: SparkSession, data_dir: str) -> str:
     processed_dir = fresh_dir(spark, "processed")
     publish(spark, data_dir, processed_dir, list(SUITES))

@@ -8,6 +8,7 @@ from wardlens.plans.refresh.full import Refresh
 from wardlens.plans.refresh.incremental import apply_results, newest_results
 from wardlens.plans.transform.publish import DETAIL, MASTER, STATES, ProcessedZone, publish
 from wardlens.runtime.workspace import fresh_dir
+from wardlens.schemas import RESULT_FEED
 from wardlens.sources.tables import read_table
 
 
@@ -23,7 +24,7 @@ def master_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish, apply the newest year's results, and return each hospital's stored figures."""
     zone = ProcessedZone(spark, fresh_dir(spark, "processed"))
     publish(spark, data_dir, zone.path, [MASTER, DETAIL])
-    results = newest_results(read_table(spark, data_dir, "readmission_releases"))
+    results = newest_results(read_table(spark, data_dir, RESULT_FEED))
     return apply_results(zone, results).select(
         "facility_id",
         "avg_excess_readmission_ratio",

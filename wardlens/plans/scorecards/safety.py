@@ -18,7 +18,11 @@ def safety_scorecard(outcomes: DataFrame) -> DataFrame:
     """
     score, cases, measure = F.col("score_numeric"), F.col("cases"), F.col("measure_id")
     verdict = F.lower(F.trim("compared_to_national"))
-    flags = {"reported": score.isNotNull(), "better": verdict == "better", "worse": verdict == "worse"}
+    flags = {
+        "reported": score.isNotNull(),
+        "better": verdict == "better",
+        "worse": verdict == "worse",
+    }
     measures = (
         filter_not_null(outcomes, "facility_id")
         .groupBy("facility_id", measure)

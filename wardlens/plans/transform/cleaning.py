@@ -7,11 +7,12 @@ No row is dropped, and out-of-range figures stay for the quality checks to find.
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from wardlens import lookups, schemas
 from wardlens.functions import labels
 from wardlens.functions.text import pad_key, parse_number
-from wardlens.operators.columns import require_columns, select_available
+from wardlens.operators.columns import require_columns, select_available, stack
 from wardlens.operators.joins import attach_group_flag
 
 _MASTER_COLUMNS = schemas.HOSPITAL_MASTER.names
@@ -90,6 +91,27 @@ def clean_outcomes(raw: DataFrame) -> DataFrame:
     )
 
 
+def stack_filings(
+    readmissions: DataFrame, care: DataFrame, spending: DataFrame, outcomes: DataFrame
+) -> DataFrame:
+    """The cleaned measure tables as ``dataset, facility_id, measure, value, end_date``."""
+
+    def filings(rows: DataFrame, measure: Column, value: str) -> DataFrame:
+        end_date = F.col("end_date") if "end_date" in rows.columns else F.lit(None).cast("string")
+        chosen = rows.select("facility_id", measure, value, end_date)
+        return chosen.toDF("facility_id", "measure", "value", "end_date")
+
+    ratio = "excess_readmission_ratio"
+    return stack(
+        {
+            schemas.READMISSIONS: filings(readmissions, F.col("measure_name"), ratio),
+            schemas.TIMELY_CARE: filings(care, F.col("measure_id"), "score_numeric"),
+            schemas.SPENDING: filings(spending, F.lit("MSPB"), "mspb_score"),
+            schemas.OUTCOMES: filings(outcomes, F.col("measure_id"), "score_numeric"),
+        }
+    )
+
+
 def _is_key_measure(measure_id: str) -> Column:
     return labels.flag_membership(measure_id, lookups.KEY_MEASURES)
 

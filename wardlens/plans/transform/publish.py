@@ -70,8 +70,8 @@ class ProcessedZone:
     path: str
 
     def has(self, name: str) -> bool:
-        """Whether both the typed table and its export are there."""
-        return self._table(name).exists() and files.exists(self.spark, self.export_path(name))
+        """Whether the typed table is there, with a complete export of its current version."""
+        return files.exists(self.spark, self._export_marker(name))
 
     def read(self, name: str) -> DataFrame:
         """A published table, with the declared type for each declared column that it has."""
@@ -84,6 +84,7 @@ class ProcessedZone:
         """Replace a table and its export, and return the rows as stored."""
         stored = self._table(name).replace(rows)
         write_csv(stored.drop("row_seq"), self.export_path(name))
+        files.write_text(self.spark, self._export_marker(name), "")
         log.info("Published %s: %d rows", name, stored.count())
         return stored
 
@@ -94,6 +95,9 @@ class ProcessedZone:
     def _table(self, name: str) -> StoredTable:
         return StoredTable(self.spark, files.child(self.path, name))
 
+    def _export_marker(self, name: str) -> str:
+        return files.child(self.export_path(name), f"_OF_VERSION_{self._table(name).version()}")
+
 
 def publish(
     spark: SparkSession,

@@ -29,6 +29,7 @@ def extended(schema: StructType, **types: DataType) -> StructType:
     return StructType([*schema, *columns(**types)])
 
 
+# The names of the input tables: the five datasets, the two feeds, and what the extraction reads.
 DIRECTORY = "hospital_general_info"
 READMISSIONS = "readmissions"
 TIMELY_CARE = "timely_effective_care"
@@ -36,6 +37,14 @@ SPENDING = "medicare_spending"
 OUTCOMES = "complications_deaths"
 MEASURE_DATASETS = (READMISSIONS, TIMELY_CARE, SPENDING, OUTCOMES)
 
+LISTING_FEED = "hospital_releases"
+RESULT_FEED = "readmission_releases"
+
+REGISTRY = "dataset_registry"
+CATALOG = "catalog_documents"
+DOWNLOADS = "csv_downloads"
+REQUEST_LOG = "api_pages"
+
 # The text columns that each raw dataset is expected to have.
 RAW_COLUMNS = {
     DIRECTORY: (

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.plans.inputs import Inputs
 from wardlens.runtime.workspace import fresh_dir
+from wardlens.schemas import DOWNLOADS, LISTING_FEED, RESULT_FEED
 from wardlens.sources.tables import read_table
 from wardlens.streaming.directory import CurrentRatings
 from wardlens.streaming.downloads import LandDownloads
@@ -17,36 +18,36 @@ from wardlens.streaming.records import CleanReadmissions, DailyChecks
 def stream_land_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files landed, files quarantined and rows landed per download URL."""
     job = LandDownloads(spark, fresh_dir(spark, "land_downloads"))
-    return job.backfill(read_table(spark, data_dir, "csv_downloads"))
+    return job.backfill(read_table(spark, data_dir, DOWNLOADS))
 
 
 def stream_clean_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each readmission record once, parsed and enriched from the directory."""
     data = Inputs(spark, data_dir)
     job = CleanReadmissions(spark, fresh_dir(spark, "clean_readmissions"), data.listed)
-    return job.backfill(data.raw("readmission_releases"))
+    return job.backfill(data.raw(RESULT_FEED))
 
 
 def stream_hospital_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hospital's latest listing, with the rating that it had before."""
     job = CurrentRatings(spark, fresh_dir(spark, "current_ratings"))
-    return job.backfill(read_table(spark, data_dir, "hospital_releases"))
+    return job.backfill(read_table(spark, data_dir, LISTING_FEED))
 
 
 def stream_penalty_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Penalty rates per fiscal year and state, with all corrections applied."""
     data = Inputs(spark, data_dir)
     job = PenaltyRates(spark, fresh_dir(spark, "penalty_rates"), data.listed)
-    return job.backfill(data.raw("readmission_releases"))
+    return job.backfill(data.raw(RESULT_FEED))
 
 
 def stream_chronic_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hospital years that are still in alert for excess readmissions in every group."""
     job = ChronicAlerts(spark, fresh_dir(spark, "chronic_alerts"))
-    return job.backfill(read_table(spark, data_dir, "readmission_releases"))
+    return job.backfill(read_table(spark, data_dir, RESULT_FEED))
 
 
 def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null, range, redelivery and lateness checks on each day of the readmission feed."""
     job = DailyChecks(spark, fresh_dir(spark, "daily_checks"))
-    return job.backfill(read_table(spark, data_dir, "readmission_releases"))
+    return job.backfill(read_table(spark, data_dir, RESULT_FEED))
