@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from tests import made_up
-from wardlens.operators import joins
+from wardlens.operators import distribution, joins
 from wardlens.runtime.session import build_session
 from wardlens.runtime.small import small_table
 
@@ -61,6 +61,7 @@ def as_if_large(spark, monkeypatch):
     """Plan small tables like large ones: salted, never broadcast unasked, in many partitions."""
     monkeypatch.setattr(joins, "ROWS_PER_SLICE", 5)
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 3)
+    monkeypatch.setattr(distribution, "MAX_VALUES_PER_TASK", 3)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

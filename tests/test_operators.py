@@ -119,6 +119,14 @@ def test_percentiles_are_exact_across_signs_magnitudes_and_ties(table, as_if_lar
     assert_rows(distribution.group_percentiles(values, ["k"], "v", fractions), expected)
 
 
+def test_values_that_differ_only_in_their_last_digits_are_ranked_in_many_tasks(spark, as_if_large):
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    dense = spark.range(8_000).withColumns({"k": F.lit("k"), "v": 7 + F.col("id") / 1e12})
+    ranked = distribution.rank_values(dense.withColumn("ties", F.lit(2)), ["k"], "v")
+    assert_rows(ranked.select("id", "below", "total"), [(i, 2 * i, 16_000) for i in range(8_000)])
+    assert largest_partition(ranked.where("below >= 0")) < 2_500
+
+
 def test_groups_are_described_even_without_values(table):
     some = table("k string, v double, who string", ("a", 1, "x"), ("a", 4, "x"), (None, None, "y"))
     described = distribution.describe_groups(

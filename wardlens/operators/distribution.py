@@ -1,21 +1,21 @@
-"""Exact ranks and percentiles that never gather a group in one task.
+"""Exact ranks and percentiles that never gather a large group in one task.
 
 Spark's ``percentile`` and ``percent_rank`` both do gather it. Here rows are first reduced to one
-count per distinct value, which removes ties. The distinct values are then counted up in two
-levels: within narrow bands of the number line, and across the totals of those bands.
+count per distinct value, which removes ties and usually leaves little. If much is left, it is
+counted up in two levels: within range partitions, and across the totals of those.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.aggregates import exact_mean
 from wardlens.operators.joins import join_for
 from wardlens.runtime.workspace import materialize
 
-# Bands are equally wide on a logarithmic scale, so a fixed number of them covers all doubles.
-_BANDS_PER_LOG_UNIT = 4096
+# Up to this many distinct values, over all groups together, are ranked by a plain window.
+MAX_VALUES_PER_TASK = 250_000
 
 
 def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -27,27 +27,12 @@ def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 def rank_values(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Add to :func:`value_counts` the group's rows with a lower value (``below``) and ``total``.
 
-    A null key is a group like any other.
+    A null key is a group like any other. The counts are computed now, and only once.
     """
-    scaled = F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT
-    banded = counts.withColumns(
-        {"_group": F.struct(*keys), "_band": F.coalesce(F.floor(scaled), F.lit(0))}
-    )
-    group = Window.partitionBy("_group")
-    bands = (
-        banded.groupBy("_group", "_band")
-        .agg(F.sum("ties").alias("ties"))
-        .select(
-            "_group",
-            "_band",
-            _ties_before(group.orderBy("_band")).alias("_below_band"),
-            F.sum("ties").over(group).alias("total"),
-        )
-    )
-    within_band = _ties_before(Window.partitionBy("_group", "_band").orderBy(value))
-    return banded.join(bands, ["_group", "_band"], "left").select(
-        *counts.columns, (F.col("_below_band") + within_band).alias("below"), "total"
-    )
+    stored = materialize(counts)
+    if stored.count() > MAX_VALUES_PER_TASK:
+        return _rank_in_ranges(stored, keys, value)
+    return _count_up(stored, keys, value)
 
 
 def attach_ranks(rows: DataFrame, keys: Sequence[str], ranks: Mapping[str, str]) -> DataFrame:
@@ -103,7 +88,7 @@ def describe_groups(
     means = means or {}
     counters = {f"_{name}_count": term.isNotNull().cast("int") for name, term in means.items()}
     addends = {"row_count": F.lit(1), **(sums or {}), **means, **counters}
-    cells = materialize(_cells(rows, keys, value, addends, distinct))
+    cells = _cells(rows, keys, value, addends, distinct)
     totals = [F.sum(name).alias(name) for name in cells.columns if name not in (*keys, value)]
     return (
         rank_values(cells, keys, value)
@@ -147,6 +132,22 @@ def _percentiles(value: str, fractions: Mapping[str, float]) -> list[Column]:
     return [percentile(value, fraction).alias(name) for name, fraction in fractions.items()]
 
 
-def _ties_before(window: WindowSpec) -> Column:
-    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum("ties").over(earlier), F.lit(0))
+def _count_up(counts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    group = Window.partitionBy(*keys)
+    so_far = group.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    below = F.sum("ties").over(so_far) - F.col("ties")
+    return counts.withColumns({"below": below, "total": F.sum("ties").over(group)})
+
+
+def _rank_in_ranges(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    # The checkpoint pins the sampled range bounds, so that both levels see the same ranges.
+    places = {"_group": F.struct(*keys), "_range": F.spark_partition_id()}
+    placed = materialize(counts.repartitionByRange(*keys, value).withColumns(places))
+    sizes = placed.groupBy(*places).agg(F.sum("ties").alias("ties"))
+    ranges = _count_up(sizes, ["_group"], "_range").select(
+        *places, F.col("below").alias("_below_range"), "total"
+    )
+    within = _count_up(placed, list(places), value).drop("total")
+    return within.join(ranges, list(places), "left").select(
+        *counts.columns, (F.col("_below_range") + F.col("below")).alias("below"), "total"
+    )

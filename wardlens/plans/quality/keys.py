@@ -36,20 +36,23 @@ def check_sources(
     directory = raw[schemas.DIRECTORY]
     keys = {name: pad_ids(rows).select("facility_id", _measure(name)) for name, rows in raw.items()}
     copies = F.col("count")
-    hospitals = (
-        stack(keys)
-        .groupBy("dataset", "facility_id", "measure")
-        .count()
-        .groupBy("dataset", "facility_id")
-        .agg(F.sum(copies).alias("rows"), sum_or_zero(F.when(copies > 1, copies)).alias("repeats"))
-        .join(_ids(directory).distinct().withColumn("known", F.lit(1)), "facility_id", "left")
+    repeats = sum_or_zero(F.when(copies > 1, copies))
+    sizes = (
+        stack({name: rows.groupBy(*rows.columns).count() for name, rows in keys.items()})
+        .groupBy("dataset")
+        .agg(
+            F.sum(copies).alias("row_count"),
+            repeats.alias("duplicate_rows"),
+            (repeats / F.sum(copies)).alias("duplicate_fraction"),
+        )
     )
-    ids = F.count("facility_id")
-    measured = hospitals.groupBy("dataset").agg(
-        F.sum("rows").alias("row_count"),
-        F.sum("repeats").alias("duplicate_rows"),
-        (F.sum("repeats") / F.sum("rows")).alias("duplicate_fraction"),
-        percent(ids - F.count("known"), ids).alias("orphan_pct"),
+    known = _ids(directory).distinct().withColumn("is_known", F.lit(True))
+    orphans = (
+        stack({name: _ids(rows) for name, rows in raw.items()})
+        .distinct()
+        .join(known, "facility_id", "left")
+        .groupBy("dataset")
+        .agg(percent(F.count_if(F.isnull("is_known")), F.count("*")).alias("orphan_pct"))
     )
     expected = small_table(
         directory.sparkSession,
@@ -63,7 +66,8 @@ def check_sources(
     ]
     figures = ["row_count", "min_rows", "duplicate_rows", "duplicate_fraction", "orphan_pct"]
     return (
-        expected.join(measured, "dataset", "left")
+        expected.join(sizes, "dataset", "left")
+        .join(orphans, "dataset", "left")
         .fillna(0)
         .select("dataset", *figures, case_rules(statuses, default=PASS).alias("status"))
     )

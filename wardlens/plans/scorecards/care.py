@@ -85,17 +85,17 @@ def percentile_ranks(care: DataFrame, listed: DataFrame) -> DataFrame:
     Ranks are worked out on the distinct scores, and joined back to the rows in a single join.
     """
     reports = _with_state(care, listed, "left").select("facility_id", "state", "measure_id", SCORE)
-    counts = materialize(value_counts(reports, ["measure_id", "state"], SCORE))
+    keys = ["measure_id", "state"]
+    by_state = rank_values(value_counts(reports, keys, SCORE), keys, SCORE)
     rank = F.col("below") / F.greatest(F.col("total") - 1, F.lit(1))
 
-    national_counts = counts.groupBy("measure_id", SCORE).agg(F.sum("ties").alias("ties"))
+    national_counts = by_state.groupBy("measure_id", SCORE).agg(F.sum("ties").alias("ties"))
     national = rank_values(national_counts, ["measure_id"], SCORE).select(
         "measure_id", SCORE, rank.alias("national_pct_rank")
     )
     cell = F.struct("measure_id", "state", SCORE).alias("cell")
     ranks = (
-        rank_values(counts, ["measure_id", "state"], SCORE)
-        .withColumn("state_pct_rank", F.when(F.isnotnull("state"), rank))
+        by_state.withColumn("state_pct_rank", F.when(F.isnotnull("state"), rank))
         .join(national, ["measure_id", SCORE])
         .select(cell, "national_pct_rank", "state_pct_rank")
     )
