@@ -11,9 +11,17 @@ from wardlens.plans.explore import storage
 from wardlens.plans.extract import downloads, queries
 from wardlens.plans.inputs import Inputs
 from wardlens.plans.transform.queries import hospital_master, scan_processed_csv
-from wardlens.schemas import DIRECTORY, RAW_COLUMNS
-from wardlens.sources.csv_files import MISSING_TOKENS, read_raw_csv, read_typed_csv, write_csv
+from wardlens.runtime.session import default_settings
+from wardlens.schemas import DIRECTORY, RAW_COLUMNS, SPENDING
+from wardlens.sources.csv_files import (
+    MISSING_TOKENS,
+    MULTI_LINE_SETTING,
+    read_raw_csv,
+    read_typed_csv,
+    write_csv,
+)
 from wardlens.sources.csv_text import parse_files, read_record_maps, read_records
+from wardlens.sources.tables import read_table
 
 all_folders = pytest.mark.parametrize("folder", ["sample_dir", "messy_dir", "empty_dir"])
 
@@ -143,3 +151,19 @@ def test_a_raw_file_is_read_as_text_under_standard_names(spark, tmp_path):
     read = read_raw_csv(spark, str(path))
     assert read.columns == ["facility_id", "score"]
     assert_rows(read, [("010001", 'A "B", C'), ("2", None)])
+
+
+def test_raw_files_with_different_headers_are_refused(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "two.csv").write_text("b,a\n2,1\n")
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        read_raw_csv(spark, str(tmp_path)).collect()
+
+
+def test_a_split_raw_file_keeps_its_order(spark, as_if_large, tmp_path):
+    scores = [str(number) for number in range(5_000)]
+    (tmp_path / f"{SPENDING}.csv").write_text("\n".join(["Score", *scores]))
+    with default_settings(spark, {MULTI_LINE_SETTING: "false"}):
+        spending = read_table(spark, str(tmp_path), SPENDING)
+    assert spending.rdd.getNumPartitions() > 1
+    assert_rows(spending.orderBy("row_seq").select("score"), zip(scores), ordered=True)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests import made_up
 from tests.compare import assert_rows, rows_of, run_sql
-from wardlens.plans.history.records import standing_results
+from wardlens.plans.history.records import RESULT_KEY, standing_results
 from wardlens.plans.inputs import Inputs
 from wardlens.plans.models import queries
 from wardlens.plans.models.features import Profiles
@@ -90,6 +90,25 @@ def test_the_forecast_is_sharp_and_calibrated_on_the_newest_year(spark, sample_d
     assert abs(chances.mean() - forecast.is_penalized.mean()) <= 0.07
 
 
+def test_the_forecast_learns_planted_levels_despite_odd_records(raw):
+    rng = random.Random(9)
+    levels = {f"{i:06d}": rng.gauss(1, 0.05) for i in range(200)}
+    filed = [
+        (key, year, "HF", f"{level + rng.gauss(0, 0.01):.4f}")
+        for key, level in levels.items()
+        for year in range(2022, 2026)
+    ]
+    filed += [(None, 2025, "HF", "1.1"), ("000001", 2026, "HF", "Not Available")]
+    filed += [("NEWONE", 2025, "HF", "1.1"), ("000002", 2023, "PN", "999")]
+    names = [*RESULT_KEY, "excess_readmission_ratio"]
+    releases = raw("readmission_releases", *[dict(zip(names, record)) for record in filed])
+    forecast = forecast_penalties(standing_results(releases))
+    rows = rows_of(forecast.predictions)
+    assert sorted((key, year) for key, year, *_ in rows) == [(key, 2025) for key in levels]
+    assert np.mean([(chance > 0.5) == penalized for *_, penalized, chance in rows]) > 0.85
+    assert forecast.quality["area_under_roc"] > 0.95
+
+
 def test_the_forecast_does_not_see_the_newest_year(spark, messy_dir):
     results = standing_results(Inputs(spark, messy_dir).raw("readmission_releases"))
     ratio, year = F.col("excess_readmission_ratio") - 0.15, F.col("fiscal_year")
@@ -120,6 +139,28 @@ def test_rating_estimates_beat_the_mean_on_held_out_hospitals(spark, sample_dir)
     assert error <= 0.85 * rated.star_rating.std(ddof=0)
 
 
+def test_withheld_ratings_are_recovered_from_planted_measures(spark, tmp_path):
+    rng = random.Random(10)
+    stars = {f"{i:06d}": rng.randint(1, 5) for i in range(400)}
+    withheld = list(stars)[::4]
+    ratings = {**stars, **dict.fromkeys(withheld, "Not Available"), None: 5, "SILENT": 6}
+    care = [
+        {"facility_id": key, "measure_id": measure, "score": str(sign * level + rng.gauss(0, 0.4))}
+        for key, level in stars.items()
+        for measure, sign in [("UP", 1), ("DOWN", -1), ("NOISE", 0), (None, 9)]
+    ]
+    data_dir = made_up.write_tables(
+        tmp_path,
+        hospital_general_info=[
+            {"facility_id": key, "hospital_overall_rating": str(r)} for key, r in ratings.items()
+        ],
+        timely_effective_care=[*care, {**care[0], "score": "999"}, {**care[1], "score": "NaN"}],
+    )
+    estimates = dict(rows_of(queries.star_rating_estimate(spark, data_dir).drop("star_rating")))
+    assert estimates.keys() == {*stars, "SILENT"}
+    assert np.sqrt(np.mean([(estimates[key] - stars[key]) ** 2 for key in withheld])) < 0.5
+
+
 def test_no_estimate_has_seen_its_own_rating(table):
     scores = [(str(i), [i % 5 - 2.0, None]) for i in range(25)]
     profiles = Profiles(["a", "b"], table("facility_id string, scores array<double>", *scores))
@@ -155,6 +196,23 @@ def test_peer_groups_are_tight_and_do_not_depend_on_partitioning(spark, sample_d
     assert_rows(peer_groups(reshuffled), rows_of(result))
 
 
+def test_planted_groups_are_found_and_implausible_hospitals_left_out(table):
+    rng = random.Random(8)
+    centres = [(1, 0.7, 0.7, 9), (1, 1.4, 1.4, 9), (5, 0.7, 1.4, 9), (5, 1.4, 0.7, 9)]
+    centres.append((3, 1, 1, 900))
+    cells = [
+        (f"{kind}-{i}", stars, *[figure * rng.uniform(0.99, 1.01) for figure in figures])
+        for kind, (stars, *figures) in enumerate(centres)
+        for i in range(20)
+    ]
+    odd = [("a", None, 1, 1, 9), ("b", 6, 1, 1, 9), ("c", 3, 2.1, 1, 9), ("d", 3, 1, 1, -1)]
+    figures = "star_rating double, avg_excess_readmission_ratio double, mspb_score double"
+    hospitals = table(f"facility_id string, {figures}, total_discharges double", *cells, *odd)
+    found = {(key[0], group) for key, group, _ in rows_of(peer_groups(hospitals))}
+    assert sorted(kind for kind, _ in found) == list("01234")
+    assert sorted(group for _, group in found) == [1, 2, 3, 4, 5]
+
+
 def test_equal_hospitals_share_a_peer_group(table):
     figures = "star_rating double, avg_excess_readmission_ratio double, mspb_score double"
     cells = [(str(i), 3, 1.1, 1.1, 50) for i in range(7)] + [("odd", 3, 1.1, 1.1, 0)]

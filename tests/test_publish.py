@@ -129,6 +129,27 @@ def test_nothing_is_written_unless_all_inputs_are_usable(spark, tmp_path):
     assert not target.exists()
 
 
+def test_a_renamed_column_stands_in_where_the_usual_one_is_empty(spark, tmp_path):
+    spending = ["Facility ID,Score,MSPB Ratio", "10001,,0.7", "10002,0.8,0.9"]
+    header, *lines = EXAMPLE["hospital_general_info"]
+    directory = [header.replace("Hospital Name", "Facility Name"), *lines[:2]]
+    raw_dir = write_example(tmp_path, hospital_general_info=directory, medicare_spending=spending)
+    renames = ["--rename", "facility_name", "hospital_name", "--rename", "mspb_ratio", "score"]
+    assert main(["publish", raw_dir, str(tmp_path / "out"), *renames]) == 0
+    master = ProcessedZone(spark, str(tmp_path / "out")).read(MASTER)
+    assert_rows(master.select("hospital_name", "mspb_score"), [("A", 0.7), ("B", 0.8)])
+
+
+def test_plain_csv_files_are_validated_like_the_typed_tables(spark, zone, tmp_path):
+    for name in SUITES:
+        with open(tmp_path / f"{name}.csv", "w", newline="") as file:
+            csv.writer(file).writerows(exported_lines(Path(zone.export_path(name))))
+    expected = rows_of(run_gate(spark, zone.path).checks)
+    assert_rows(run_gate(spark, str(tmp_path)).checks, expected)
+    plain = ProcessedZone(spark, str(tmp_path))
+    assert plain.read(MASTER).dtypes == zone.read(MASTER).drop("row_seq").dtypes
+
+
 def test_a_derived_column_is_skipped_without_its_input(table):
     cleaned = cleaning.clean_hospitals(table("state string, x int, facility_id string"))
     assert cleaned.columns == ["facility_id", "state", "hhs_region"]

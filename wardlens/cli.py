@@ -87,7 +87,7 @@ def _extract_pages(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean the raw datasets and publish the four analysis-ready tables."""
-    publish(spark, args.raw_dir, args.processed_dir, keep_order=True)
+    publish(spark, args.raw_dir, args.processed_dir, keep_order=True, renames=dict(args.rename))
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -105,7 +105,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     run_id = args.run_id or datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%SZ")
     log.info("Run id: %s", run_id)
     delivery = Delivery.read(spark, args.delivery_dir)
-    Refresh(spark, args.warehouse_dir, run_id).run(delivery).raise_on_failure()
+    Refresh(spark, args.warehouse_dir, run_id, dict(args.rename)).run(delivery).raise_on_failure()
 
 
 def _update(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -181,8 +181,6 @@ def _parser() -> argparse.ArgumentParser:
             own.add_argument("name", choices=names, metavar="name", help="one of: %(choices)s")
         for argument in arguments:
             own.add_argument(argument)
-        if "output_dir" in arguments:
-            own.add_argument("--format", choices=["parquet", "csv"], default="parquet")
         return own
 
     download = command("download", _download, "delivery_dir")
@@ -192,10 +190,12 @@ def _parser() -> argparse.ArgumentParser:
     command("extract", _extract, "delivery_dir", "raw_dir").add_argument("--dataset")
     command("extract-pages", _extract_pages, "delivery_dir", "raw_dir")
     command("screen", _screen, "raw_dir", "target_dir")
-    command("publish", _publish, "raw_dir", "processed_dir")
+    _add_renames(command("publish", _publish, "raw_dir", "processed_dir"))
     command("validate", _validate, "processed_dir")
     command("export", _export, "processed_dir", "extracts_dir")
-    command("refresh", _refresh, "delivery_dir", "warehouse_dir").add_argument("--run-id")
+    refresh = command("refresh", _refresh, "delivery_dir", "warehouse_dir")
+    refresh.add_argument("--run-id")
+    _add_renames(refresh)
 
     command("update", _update, "feed_dir", "processed_dir")
     command("merge-directory", _merge_directory, "raw_dir", "feed_dir", "table_dir")
@@ -207,6 +207,21 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="such as '10 minutes'; without it, catch up and stop")
 
     commands.add_parser("reports", help="List the reports and what each is for.")
-    command("report", _report, "data_dir", "output_dir", names=list(all_reports()))
-    command("sql", _sql, "name", "statement", "processed_dir", "output_dir")
+    _add_format(command("report", _report, "data_dir", "output_dir", names=list(all_reports())))
+    _add_format(command("sql", _sql, "name", "statement", "processed_dir", "output_dir"))
     return parser
+
+
+def _add_renames(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument(
+        "--rename",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("FOUND", "EXPECTED"),
+        help="a raw column that stands for another, such as facility_name hospital_name",
+    )
+
+
+def _add_format(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--format", choices=["parquet", "csv"], default="parquet")

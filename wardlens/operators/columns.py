@@ -40,6 +40,15 @@ def conform(table: DataFrame, names: Sequence[str]) -> DataFrame:
     return table.withColumns(absent).select(*names)
 
 
+def with_stand_ins(table: DataFrame, renames: Mapping[str, str]) -> DataFrame:
+    """Move the values of each column in ``renames`` to its new name, where that has none."""
+    for old, new in renames.items():
+        if old in table.columns and old != new:
+            value = F.coalesce(new, old) if new in table.columns else F.col(old)
+            table = table.withColumn(new, value).drop(old)
+    return table
+
+
 def round_columns(table: DataFrame, places: Mapping[str, int]) -> DataFrame:
     """Round half to even. Each key of ``places`` is a name or a pattern such as ``pct_*``."""
     return table.withColumns(

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from wardlens.functions.aggregates import varies
 from wardlens.functions.text import loose_form
 from wardlens.operators.columns import stack
-from wardlens.operators.joins import HotKeys
+from wardlens.operators.joins import salted_join
 from wardlens.operators.rows import filter_not_null
 from wardlens.plans.transform.cleaning import pad_ids
 from wardlens.runtime import files
+from wardlens.runtime.workspace import materialize
 from wardlens.sources.stored import StoredTable
 
 COMPARED_IN_DIRECTORY = ("hospital_name", "state", "hospital_ownership", "hospital_overall_rating")
@@ -46,7 +47,7 @@ def source_conflicts(measures: Mapping[str, DataFrame], listed: DataFrame) -> Da
     """
     fields = COMPARED_ACROSS_DATASETS
     filed = stack({n: pad_ids(rows).select("facility_id", *fields) for n, rows in measures.items()})
-    spellings = filter_not_null(filed, "facility_id").groupBy(*filed.columns).count()
+    spellings = materialize(filter_not_null(filed, "facility_id").groupBy(*filed.columns).count())
     entries = listed.select("facility_id", F.struct(*fields).alias("listed"))
     comparisons = [
         F.struct(
@@ -58,8 +59,7 @@ def source_conflicts(measures: Mapping[str, DataFrame], listed: DataFrame) -> Da
     ]
     source, directory = F.col("source_value"), F.col("directory_value")
     return (
-        HotKeys.of(filed, ["facility_id"])
-        .join(spellings, entries, how="inner")
+        salted_join(spellings, entries, on=["facility_id"], how="inner")
         .select("dataset", "facility_id", "count", F.inline(F.array(*comparisons)))
         .where((source != directory) & (loose_form(source) != loose_form(directory)))
         .groupBy("dataset", "facility_id", "column_name", source, directory)

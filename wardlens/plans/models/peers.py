@@ -2,12 +2,13 @@
 
 import math
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.aggregates import varies
+from wardlens.plans.models import STABLE_PLACES
 from wardlens.plans.models.features import plausible
 from wardlens.runtime.small import empty_table
 from wardlens.runtime.workspace import materialize
@@ -16,7 +17,12 @@ from wardlens.schemas import BIGINT, NUMBER, TEXT, columns
 AXES = ("star_rating", "avg_excess_readmission_ratio", "mspb_score", "log_discharges")
 PEERS = columns(facility_id=TEXT, peer_group=BIGINT, distance=NUMBER)
 
-_ROWS_PER_PARTITION = 100_000
+# A group with less than this share of the hospitals is usually a start that fell on an outlier.
+SMALL_GROUP_SHARE = 0.01
+MAX_STARTS = 3
+
+_MIN_PARTITIONS = 4
+_ROWS_PER_PARTITION = 1_000_000
 
 
 def peer_groups(
@@ -26,32 +32,46 @@ def peer_groups(
 
     Hospitals without plausible figures on all four axes are left out.
     """
-    points = materialize(
-        listed_master.where(plausible() & (F.col("total_discharges") > 0))
-        .withColumn("log_discharges", F.log("total_discharges"))
-        .select("facility_id", *AXES)
-    )
-    scales = [F.struct(F.avg(axis), F.when(varies(axis), F.stddev_pop(axis))) for axis in AXES]
-    count, *scales = points.agg(F.count("*"), *scales).first()
+    points, count = _standard_points(listed_master)
     if not count:
         return empty_table(points.sparkSession, PEERS)
-    standard = points.withColumns(
-        {
-            axis: (F.col(axis) - mean) / deviation if deviation else F.lit(0.0)
-            for axis, (mean, deviation) in zip(AXES, scales)
-        }
-    ).withColumn("features", array_to_vector(F.array(*AXES)))
-
-    # Seeding draws per partition, so the layout is made to depend on the data alone.
-    partitions = math.ceil(count / _ROWS_PER_PARTITION)
-    arranged = standard.repartition(partitions, "facility_id").sortWithinPartitions("facility_id")
-    model = KMeans(k=groups, maxIter=max_iterations, tol=1e-2, seed=seed).fit(arranged)
+    model = _fit(points, count, KMeans(k=groups, maxIter=max_iterations, tol=1e-2), seed)
 
     number = F.col("prediction").cast("long") + 1
-    grouped = model.transform(standard).withColumn("peer_group", number)
+    grouped = model.transform(points).withColumn("peer_group", number)
     means = grouped.groupBy("peer_group").agg(*[F.avg(axis).alias(f"mean_{axis}") for axis in AXES])
     distance = F.sqrt(sum((F.col(axis) - F.col(f"mean_{axis}")) ** 2 for axis in AXES))
     # There are at most as many means as the caller asked for groups.
     return grouped.join(F.broadcast(means), "peer_group").select(
         "facility_id", "peer_group", distance.alias("distance")
     )
+
+
+def _standard_points(listed_master: DataFrame) -> tuple[DataFrame, int]:
+    """The hospitals with every axis in deviations from its mean, and their number."""
+    points = materialize(
+        listed_master.where(plausible() & (F.col("total_discharges") > 0))
+        .withColumn("log_discharges", F.log("total_discharges"))
+        .select("facility_id", *AXES)
+    )
+    moments = [F.struct(F.avg(axis), F.when(varies(axis), F.stddev_pop(axis))) for axis in AXES]
+    count, *scales = points.agg(F.count("*"), *moments).first()
+    standard = {
+        axis: (F.col(axis) - mean) / deviation if deviation else F.lit(0.0)
+        for axis, (mean, deviation) in zip(AXES, scales)
+    }
+    features = array_to_vector(F.array(*AXES))
+    return points.withColumns(standard).withColumn("features", features), count
+
+
+def _fit(points: DataFrame, count: int, k_means: KMeans, seed: int) -> KMeansModel:
+    """Fit, start afresh while a group is nearly empty, and keep the tightest of the fits."""
+    # Seeding draws per partition, so the layout is made to depend on the data alone.
+    partitions = max(math.ceil(count / _ROWS_PER_PARTITION), _MIN_PARTITIONS)
+    arranged = points.repartition(partitions, "facility_id").sortWithinPartitions("facility_id")
+    models = []
+    for start in range(MAX_STARTS):
+        models.append(k_means.setSeed(seed + start).fit(arranged))
+        if min(models[-1].summary.clusterSizes) >= SMALL_GROUP_SHARE * count:
+            break
+    return min(models, key=lambda model: round(model.summary.trainingCost / count, STABLE_PLACES))

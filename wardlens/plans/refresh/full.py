@@ -30,6 +30,7 @@ class Refresh:
     spark: SparkSession
     warehouse_dir: str
     run_id: str
+    renames: Mapping[str, str] | None = None
 
     @property
     def raw_dir(self) -> str:
@@ -60,9 +61,10 @@ class Refresh:
 
     def transform(self) -> None:
         """Publish the tables from the landed datasets."""
-        if not self._is_finished("transform"):
-            publish(self.spark, self.raw_dir, self.processed_dir, keep_order=True)
-            self._finish("transform")
+        if self._is_finished("transform"):
+            return
+        publish(self.spark, self.raw_dir, self.processed_dir, keep_order=True, renames=self.renames)
+        self._finish("transform")
 
     def _marker(self, stage: str) -> str:
         run_dir = files.child(files.child(self.warehouse_dir, "runs"), self.run_id)

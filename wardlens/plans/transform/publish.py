@@ -1,7 +1,7 @@
 """The transform job: clean the raw datasets and publish the analysis-ready tables."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from wardlens.plans.transform.master import build_master
 from wardlens.plans.transform.summaries import summarise_states
 from wardlens.runtime import files
 from wardlens.runtime.session import run_each
-from wardlens.sources.csv_files import write_csv
+from wardlens.sources.csv_files import read_raw_csv, write_csv
 from wardlens.sources.stored import StoredTable
 from wardlens.sources.tables import read_tables
 
@@ -64,18 +64,24 @@ HEADLINES = {
 
 @dataclass(frozen=True)
 class ProcessedZone:
-    """The folder of published tables. Each is kept typed, and exported as ``<name>.csv``."""
+    """The folder of published tables. Each is kept typed, and exported as ``<name>.csv``.
+
+    A folder in which another tool has left only the CSV files can be read as well.
+    """
 
     spark: SparkSession
     path: str
 
     def has(self, name: str) -> bool:
-        """Whether the typed table is there, with a complete export of its current version."""
-        return files.exists(self.spark, self._export_marker(name))
+        """Whether the export is there, and is a complete one of the typed table if there is one."""
+        is_typed = self._table(name).exists()
+        wanted = self._export_marker(name) if is_typed else self.export_path(name)
+        return files.exists(self.spark, wanted)
 
     def read(self, name: str) -> DataFrame:
         """A published table, with the declared type for each declared column that it has."""
-        rows = self._table(name).read()
+        typed = self._table(name)
+        rows = typed.read() if typed.exists() else read_raw_csv(self.spark, self.export_path(name))
         present = [field for field in DECLARED.get(name, ()) if field.name in rows.columns]
         retyped = [f for f in present if rows.schema[f.name].dataType != f.dataType]
         return rows.withColumns({f.name: F.col(f.name).try_cast(f.dataType) for f in retyped})
@@ -105,17 +111,19 @@ def publish(
     processed_dir: str,
     tables: Collection[str] = tuple(SOURCES),
     keep_order: bool = False,
+    renames: Mapping[str, str] | None = None,
 ) -> dict[str, DataFrame]:
     """Build and replace the published tables, and return them as stored.
 
     Nothing is written unless all inputs and their required columns are there. With ``keep_order``
     the typed hospital table also has ``row_seq``, by which rankings order repeats of a hospital.
+    ``renames`` maps raw columns that the publisher has renamed to their usual names.
     """
     unknown = sorted(set(tables) - set(SOURCES))
     if unknown:
         raise ConfigurationError(f"Not published tables: {', '.join(unknown)}")
     needed = [name for name in REQUIRED_COLUMNS if any(name in SOURCES[t] for t in tables)]
-    raw = read_tables(spark, raw_dir, needed)
+    raw = read_tables(spark, raw_dir, needed, renames)
     for name, table in raw.items():
         require_columns(table, REQUIRED_COLUMNS[name], name)
 

@@ -34,18 +34,21 @@ MISSING_TOKENS = (
 # A file with quoted line breaks is read by a single task, so exports keep their files modest.
 RECORDS_PER_FILE = 1_000_000
 
+# Set this to false when no raw field holds a line break. Spark can then split large files.
+MULTI_LINE_SETTING = "spark.wardlens.csv.multiLine"
+
 
 def null_if_missing(field: Column) -> Column:
     """The field, or null if it is one of the missing-value tokens."""
     return F.when(~field.isin(*MISSING_TOKENS), field)
 
 
-def read_raw_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Files that share one header, as text columns under their standard names.
-
-    Pass ``multi_line=False`` when no field holds a line break; Spark can then split large files.
-    """
-    text = normalize_columns(spark.read.csv(path, header=True, escape='"', multiLine=multi_line))
+def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Files as text columns under their standard names. A file with another header is an error."""
+    multi_line = spark.conf.get(MULTI_LINE_SETTING, "true")
+    text = normalize_columns(
+        spark.read.csv(path, header=True, escape='"', multiLine=multi_line, enforceSchema=False)
+    )
     return text.select(*[null_if_missing(text[name]).alias(name) for name in text.columns])
 
 

@@ -1,12 +1,12 @@
 """Finding an input table by name in a folder."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.errors import MissingInputError
-from wardlens.operators.columns import conform
+from wardlens.operators.columns import conform, with_stand_ins
 from wardlens.runtime import files
 from wardlens.schemas import DIRECTORY, RAW_COLUMNS, SPENDING
 from wardlens.sources.csv_files import read_raw_csv
@@ -21,25 +21,32 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_tables(spark, folder, [name])[name]
 
 
-def read_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    """Several tables by name. One error names all that are missing."""
-    tables = {name: _find(spark, folder, name) for name in names}
+def read_tables(
+    spark: SparkSession, folder: str, names: Iterable[str], renames: Mapping[str, str] | None = None
+) -> dict[str, DataFrame]:
+    """Several tables by name. One error names all that are missing.
+
+    ``renames`` maps a column that the publisher has renamed to the one that the jobs expect.
+    """
+    tables = {name: _find(spark, folder, name, renames or {}) for name in names}
     missing = [name for name, table in tables.items() if table is None]
     if missing:
         raise MissingInputError(f"Missing in {folder}: {', '.join(missing)}")
     return tables
 
 
-def _find(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+def _find(
+    spark: SparkSession, folder: str, name: str, renames: Mapping[str, str]
+) -> DataFrame | None:
     parquet = files.child(folder, f"{name}.parquet")
     if files.exists(spark, parquet):
-        return spark.read.parquet(parquet)
+        return with_stand_ins(spark.read.parquet(parquet), renames)
     landed = StoredTable(spark, files.child(folder, name))
     if landed.exists():
-        return _from_landing(landed.read(), name)
+        return _from_landing(with_stand_ins(landed.read(), renames), name)
     csv = files.child(folder, f"{name}.csv")
     if files.exists(spark, csv):
-        return _from_csv(read_raw_csv(spark, csv), name)
+        return _from_csv(with_stand_ins(read_raw_csv(spark, csv), renames), name)
     return None
 
 
@@ -55,5 +62,9 @@ def _from_landing(records: DataFrame, name: str) -> DataFrame:
 def _from_csv(records: DataFrame, name: str) -> DataFrame:
     if name not in ORDERED_DATASETS:
         return records
-    place = [F.input_file_name().alias("file"), F.monotonically_increasing_id().alias("record")]
-    return records.withColumn("row_seq", F.struct(*place))
+    place = F.struct(
+        F.input_file_name().alias("file"),
+        F.input_file_block_start().alias("block"),
+        F.monotonically_increasing_id().alias("record"),
+    )
+    return records.withColumn("row_seq", place)
