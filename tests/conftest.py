@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from tests import made_up
-from wardlens.operators import distribution, joins
+from tests.large_plans import planned_as_if_large
 from wardlens.runtime.session import build_session
 from wardlens.runtime.small import small_table
 
@@ -57,20 +57,7 @@ def raw(spark):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Plan small tables like large ones: salted, never broadcast unasked, in many partitions."""
-    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 5)
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 3)
-    monkeypatch.setattr(distribution, "MAX_VALUES_PER_TASK", 3)
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.files.maxPartitionBytes": "8k",
-        "spark.sql.shuffle.partitions": "3",
-    }
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in before.items():
-        spark.conf.set(name, value)
+def as_if_large(spark):
+    """Plan small tables like large ones."""
+    with planned_as_if_large(spark):
+        yield

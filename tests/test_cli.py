@@ -1,5 +1,6 @@
 """The commands, each run on real folders and read back from them."""
 
+import re
 import shutil
 from pathlib import Path
 
@@ -22,6 +23,12 @@ def test_every_report_is_listed_on_one_line_with_its_purpose(capsys):
     assert all(purpose.endswith(".") for purpose in purposes.values())
 
 
+def test_the_catalog_of_reports_is_complete():
+    catalog = (Path(__file__).parents[1] / "docs" / "reports.md").read_text(encoding="utf-8")
+    expected = [name for name, run in all_reports().items() if "explore" not in run.__module__]
+    assert sorted(re.findall(r"^\| `(\w+)`", catalog, flags=re.MULTILINE)) == sorted(expected)
+
+
 def test_a_report_is_saved_beside_what_is_already_there(spark, messy_dir, tmp_path):
     (tmp_path / "notes.txt").touch()
     assert main(["report", "orphan_keys", messy_dir, str(tmp_path)]) == 0

@@ -129,6 +129,12 @@ def test_nothing_is_written_unless_all_inputs_are_usable(spark, tmp_path):
     assert not target.exists()
 
 
+def test_the_raw_folder_is_never_published_into(spark, tmp_path):
+    raw_dir = write_example(tmp_path)
+    assert main(["publish", raw_dir, f"{tmp_path.as_uri()}/"]) == 1
+    assert sorted(path.stem for path in tmp_path.iterdir() if path.is_file()) == sorted(EXAMPLE)
+
+
 def test_a_renamed_column_stands_in_where_the_usual_one_is_empty(spark, tmp_path):
     spending = ["Facility ID,Score,MSPB Ratio", "10001,,0.7", "10002,0.8,0.9"]
     header, *lines = EXAMPLE["hospital_general_info"]

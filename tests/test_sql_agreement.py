@@ -1,29 +1,57 @@
 """Every query that SQL can state gives the same columns, types and rows as that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.compare import assert_matches_sql
+from tests.large_plans import planned_as_if_large
 from wardlens.crosscheck import sql_files
-from wardlens.reports import ANALYSES, EXPLORATIONS, STAGES, reports_in
+from wardlens.reports import all_reports
+
+WITH_SQL = {name: query for name, query in all_reports().items() if name in sql_files()}
+
+every_query = pytest.mark.parametrize("name", WITH_SQL)
+
+
+def compare_side_by_side(spark, request, data_dir):
+    """Make the comparisons of all selected tests that use a fixture; one alone idles the cores."""
+
+    def compare(name):
+        assert_matches_sql(WITH_SQL[name](spark, data_dir), name, data_dir)
+
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_realistic(spark, request, sample_dir):
+    return compare_side_by_side(spark, request, sample_dir)
+
 
-JOBS = (*STAGES, *ANALYSES)
+@pytest.fixture(scope="module")
+def on_messy(spark, request, messy_dir):
+    with planned_as_if_large(spark):
+        return compare_side_by_side(spark, request, messy_dir)
 
 
-def with_sql(*modules):
-    queries = [query for name, query in reports_in(*modules).items() if name in sql_files()]
-    return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
+@pytest.fixture(scope="module")
+def on_empty(spark, request, empty_dir):
+    return compare_side_by_side(spark, request, empty_dir)
 
 
-@with_sql(*JOBS)
-def test_on_realistic_tables(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), query.__name__, sample_dir)
+@every_query
+def test_on_realistic_tables(on_realistic, name):
+    on_realistic[name].result()
 
 
-@with_sql(*JOBS, *EXPLORATIONS)
-def test_on_messy_tables_with_the_plans_of_large_ones(spark, messy_dir, as_if_large, query):
-    assert_matches_sql(query(spark, messy_dir), query.__name__, messy_dir)
+@every_query
+def test_on_messy_tables_with_the_plans_of_large_ones(on_messy, name):
+    on_messy[name].result()
 
 
-@with_sql(*JOBS)
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), query.__name__, empty_dir)
+@every_query
+def test_on_empty_tables(on_empty, name):
+    on_empty[name].result()

@@ -5,12 +5,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.functions.labels import case_labels
 from wardlens.functions.numeric import clamp
-from wardlens.operators.columns import union_all
 from wardlens.operators.distribution import percentile, rank_values, value_counts
 from wardlens.operators.rows import filter_not_null, top_k
 from wardlens.runtime.small import small_table
-from wardlens.schemas import INT, NUMBER, TEXT, columns
+from wardlens.schemas import (
+    INT,
+    NUMBER,
+    OUTCOMES,
+    READMISSIONS,
+    SPENDING,
+    TEXT,
+    TIMELY_CARE,
+    columns,
+)
 
 # A profile has a place for this many measures: those with the most reports.
 PROFILE_WIDTH = 64
@@ -24,6 +33,13 @@ SCORE_LIMIT = 3.0
 # The 10th and 90th percentiles of a normal distribution are this many deviations apart.
 _DECILE_SPAN = 2.563
 
+_PREFIXES = {
+    READMISSIONS: "readmissions/",
+    TIMELY_CARE: "care/",
+    SPENDING: "spending/",
+    OUTCOMES: "outcomes/",
+}
+
 _SCALES = columns(measure=TEXT, place=INT, centre=NUMBER, spread=NUMBER)
 
 
@@ -44,22 +60,10 @@ def plausible() -> Column:
     )
 
 
-def reported_values(
-    readmissions: DataFrame, care: DataFrame, spending: DataFrame, outcomes: DataFrame
-) -> DataFrame:
-    """The rows of the four cleaned measure tables as ``facility_id``, ``measure`` and ``value``."""
-    sources = [
-        (readmissions, "readmissions/", F.col("measure_name"), "excess_readmission_ratio"),
-        (care, "care/", F.col("measure_id"), "score_numeric"),
-        (spending, "spending/", F.lit("ratio"), "mspb_score"),
-        (outcomes, "outcomes/", F.col("measure_id"), "score_numeric"),
-    ]
-    return union_all(
-        rows.select("facility_id", F.concat(F.lit(prefix), name), value).toDF(
-            "facility_id", "measure", "value"
-        )
-        for rows, prefix, name, value in sources
-    )
+def reported_values(filings: DataFrame) -> DataFrame:
+    """Stacked filings as ``facility_id``, ``measure`` and ``value``, each measure named in full."""
+    name = F.concat(case_labels("dataset", _PREFIXES), "measure")
+    return filings.select("facility_id", name.alias("measure"), "value")
 
 
 def build_profiles(values: DataFrame, width: int = PROFILE_WIDTH) -> Profiles:

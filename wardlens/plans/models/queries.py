@@ -34,7 +34,7 @@ def penalty_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_rating_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimated rating for every hospital, rated or not. The held-out error is logged."""
     data = Inputs(spark, data_dir)
-    return estimate_ratings(data.listed, build_profiles(_reported(data))).predictions
+    return estimate_ratings(data.listed, build_profiles(reported_values(data.filings))).predictions
 
 
 def hospital_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,8 +45,4 @@ def hospital_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def unusual_reporting_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hospitals that pass the range checks, ranked by how oddly their figures combine."""
     data = Inputs(spark, data_dir)
-    return unusual_profiles(data.listed_master, data.readmissions, _reported(data))
-
-
-def _reported(data: Inputs) -> DataFrame:
-    return reported_values(data.readmissions, data.timely_care, data.spending, data.outcomes)
+    return unusual_profiles(data.listed_master, data.readmissions, reported_values(data.filings))

@@ -122,6 +122,8 @@ def publish(
     unknown = sorted(set(tables) - set(SOURCES))
     if unknown:
         raise ConfigurationError(f"Not published tables: {', '.join(unknown)}")
+    if files.same_location(spark, raw_dir, processed_dir):
+        raise ConfigurationError("Publishing into the raw folder would overwrite a raw dataset")
     needed = [name for name in REQUIRED_COLUMNS if any(name in SOURCES[t] for t in tables)]
     raw = read_tables(spark, raw_dir, needed, renames)
     for name, table in raw.items():

@@ -2,7 +2,6 @@
 
 import inspect
 from collections.abc import Callable
-from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,23 +19,20 @@ from wardlens.streaming import queries as streaming
 
 Report = Callable[[SparkSession, str], DataFrame]
 
-STAGES = (extract, transform, quality, refresh, streaming)
-ANALYSES = (dashboards, scorecards, identity, history, models)
-EXPLORATIONS = (fields, groups, storage, ungated)
+_MODULES = (
+    *(extract, transform, quality, refresh, streaming),
+    *(dashboards, scorecards, identity, history, models),
+    *(fields, groups, storage, ungated),
+)
 
 
-def reports_in(*modules: ModuleType) -> dict[str, Report]:
-    """The public functions that the modules define."""
+def all_reports() -> dict[str, Report]:
+    """Every public function that one of the report modules defines."""
     return {
         name: member
-        for module in modules
+        for module in _MODULES
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__
         and not name.startswith("_")
     }
-
-
-def all_reports() -> dict[str, Report]:
-    """Every report of the library."""
-    return reports_in(*STAGES, *ANALYSES, *EXPLORATIONS)

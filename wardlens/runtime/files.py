@@ -31,6 +31,13 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def same_location(spark: SparkSession, one: str, other: str) -> bool:
+    """Whether two spellings, such as a relative path and a URI, name the same location."""
+    located = [_locate(spark, location) for location in (one, other)]
+    first, second = (system.makeQualified(path) for system, path in located)
+    return first.equals(second)
+
+
 def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The sorted names in a folder that match a glob pattern; none if the folder is absent."""
     system, path = _locate(spark, folder)
