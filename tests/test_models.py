@@ -224,7 +224,7 @@ def test_a_profile_of_ordinary_values_that_do_not_fit_together_ranks_first(spark
     rng = random.Random(6)
     levels = {f"{i:06d}": [rng.gauss(0, 1)] * 6 for i in range(300)}
     levels |= {"MIXED1": [1.2, 1.2, 1.2, 1.2, -1.4, 1.2]}
-    levels |= {"STRONG": [2.4] * 6, "RANGE1": [2, -2] * 3}
+    levels |= {"STRONG": [2.4] * 6, "RANGE1": [2, -2] * 3, "FILLER": [-1] * 5 + [95]}
     care = [
         {"facility_id": key, "measure_id": f"M{m}", "score": str(50 + 10 * level + rng.gauss(0, 2))}
         for key, own in levels.items()

@@ -138,6 +138,15 @@ def test_groups_are_described_even_without_values(table):
     )
 
 
+@pytest.mark.parametrize("partitions", [1, 3])
+def test_a_described_mean_does_not_depend_on_the_order_of_addition(table, partitions):
+    figures = table("v double, x double", (1, 0.1), (2, 0.2), (3, 0.3), (3, None))
+    described = distribution.describe_groups(
+        figures.repartition(partitions), [], "v", {}, means={"mean_x": F.col("x")}
+    )
+    assert rows_of(described.select("mean", "mean_x")) == [(2.25, 0.2)]
+
+
 def test_components_follow_long_chains_hubs_and_cycles(table):
     rng = random.Random(2)
     chain = rng.sample(range(200), 200)

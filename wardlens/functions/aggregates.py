@@ -12,21 +12,31 @@ _LARGEST_SCALED = 1e9
 def exact_mean(value: ColumnOrName, copies: ColumnOrName | None = None) -> Column:
     """The mean of decimal figures: 1.1 and 0.9 give exactly 1, in whatever order they are added.
 
-    Each figure is split into whole millionths, which doubles add without error up to a total of
-    nine billion, and a remainder, which is zero for figures of up to six places. Longer or huge
-    figures fall back to floating point instead of overflowing as a decimal sum would. ``copies``
-    says how often each figure occurs.
+    ``copies`` says how often each figure occurs.
+    """
+    terms = mean_terms(value)
+    if copies is not None:
+        terms = [term * column(copies) for term in terms]
+    return mean_from_terms(*terms)
+
+
+def mean_terms(value: ColumnOrName) -> list[Column]:
+    """What a figure adds to an exact mean: a count, its whole millionths and a remainder.
+
+    Doubles add whole millionths without error up to a total of nine billion, and the remainder is
+    zero for figures of up to six places. Longer or huge figures fall back to floating point instead
+    of overflowing as a decimal sum would.
     """
     value = column(value)
     units = F.when(F.abs(value) < _LARGEST_SCALED, F.rint(value * _UNITS_PER_ONE)).otherwise(0.0)
-    remainder = value - units / _UNITS_PER_ONE
-    count = F.count(value)
-    if copies is not None:
-        copies = column(copies)
-        units, remainder = units * copies, remainder * copies
-        count = F.sum(F.when(value.isNotNull(), copies))
-    whole = F.try_divide(F.sum(units), count * _UNITS_PER_ONE)
-    return whole + F.try_divide(F.sum(remainder), count)
+    return [value.isNotNull().cast("long"), units, value - units / _UNITS_PER_ONE]
+
+
+def mean_from_terms(count: ColumnOrName, units: ColumnOrName, remainder: ColumnOrName) -> Column:
+    """The mean from rows of :func:`mean_terms`, or from subtotals of them."""
+    figures = F.sum(count)
+    whole = F.try_divide(F.sum(units), figures * _UNITS_PER_ONE)
+    return whole + F.try_divide(F.sum(remainder), figures)
 
 
 def weighted_mean(value: ColumnOrName, weight: ColumnOrName) -> Column:

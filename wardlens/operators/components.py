@@ -2,14 +2,14 @@
 
 The method is that of Kiveris and others, "Connected Components in MapReduce and Beyond" (2014).
 It never adds to the number of edges, and its passes grow with the logarithm of the longest chain.
-Each step is an aggregate and a salted join, so no task holds a component or a neighbour list.
+Each step is an aggregate and a skew-proof join, so no task holds a component or a neighbour list.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.aggregates import varies
-from wardlens.operators.joins import salted_join
+from wardlens.operators.joins import Join, join_for, salted_join
 from wardlens.runtime.workspace import materialize
 
 
@@ -27,8 +27,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The root of a component is its smallest node.
     """
     edges = materialize(_edges(edges, *edges.columns))
+    join = join_for(edges)
     while not _only_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = materialize(_large_star(edges, join))
+        edges = materialize(_small_star(edges, join))
     return edges.toDF("node", "root")
 
 
@@ -41,16 +43,16 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("lowest"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, join: Join) -> DataFrame:
     """Move the low end of every edge on to that node's own lowest neighbour."""
     lowest = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    moved = salted_join(edges, lowest, on=["low"])
+    moved = join(edges, lowest, on=["low"])
     return moved.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, join: Join) -> DataFrame:
     """Attach every node, and all its lower neighbours, to the lowest of those neighbours."""
-    joined = salted_join(edges, _lowest_neighbours(edges), on=["high"])
+    joined = join(edges, _lowest_neighbours(edges), on=["high"])
     member = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return _edges(joined.withColumn("member", member), "member", "lowest")
 

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.functions.aggregates import exact_mean
+from wardlens.functions.aggregates import exact_mean, mean_from_terms, mean_terms
 from wardlens.operators.joins import join_for
 from wardlens.runtime.workspace import materialize
 
@@ -85,18 +85,18 @@ def describe_groups(
     named ``sums`` and ``means``, and the ``distinct_count`` of the column ``distinct`` if given.
     Nulls are skipped throughout.
     """
-    means = means or {}
-    counters = {f"_{name}_count": term.isNotNull().cast("int") for name, term in means.items()}
-    addends = {"row_count": F.lit(1), **(sums or {}), **means, **counters}
-    cells = _cells(rows, keys, value, addends, distinct)
-    totals = [F.sum(name).alias(name) for name in cells.columns if name not in (*keys, value)]
-    return (
-        rank_values(cells, keys, value)
-        .groupBy(*keys)
-        .agg(*totals, exact_mean(value, "ties").alias("mean"), *_percentiles(value, fractions))
-        .withColumns({name: F.try_divide(name, f"_{name}_count") for name in means})
-        .drop("ties", *counters)
-    )
+    terms, averages = {}, [exact_mean(value, "ties").alias("mean")]
+    for name, figure in (means or {}).items():
+        own = {f"_{name}_{place}": term for place, term in enumerate(mean_terms(figure))}
+        terms |= own
+        averages.append(mean_from_terms(*own).alias(name))
+
+    sums = {"row_count": F.lit(1), **(sums or {})}
+    cells = _cells(rows, keys, value, {**sums, **terms}, distinct)
+    summed = [*sums, "distinct_count"] if distinct else sums
+    totals = [F.sum(name).alias(name) for name in summed]
+    groups = rank_values(cells, keys, value).groupBy(*keys)
+    return groups.agg(*totals, *averages, *_percentiles(value, fractions))
 
 
 def share_of_partition(rows: DataFrame, partition: Sequence[str], keys: Sequence[str]) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Measures go together: a hospital with few deaths tends to have few readmissions and a high rating.
 The model is the correlation matrix of the standard scores, and a hospital is as unusual as its
-Mahalanobis distance over the measures that it reports.
+Mahalanobis distance over the measures that it reports. A value that is absurd on its own is a
+matter for the outlier report, and plays no part here.
 """
 
 from collections.abc import Iterator

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.labels import case_labels
-from wardlens.functions.numeric import clamp
 from wardlens.operators.distribution import percentile, rank_values, value_counts
 from wardlens.operators.rows import filter_not_null, top_k
 from wardlens.runtime.small import small_table
@@ -27,8 +26,9 @@ PROFILE_WIDTH = 64
 # A measure with less than this share of the commonest one's reports is mostly a misspelling.
 MIN_COVERAGE = 0.05
 
-# Standard scores stop here, so that a filler such as 999 counts as high and no more.
-SCORE_LIMIT = 3.0
+# A value this many deviations out is a filler such as 999, and says nothing about its hospital.
+# For a normal distribution it is three interquartile ranges beyond a quartile.
+SCORE_LIMIT = 4.72
 
 # The 10th and 90th percentiles of a normal distribution are this many deviations apart.
 _DECILE_SPAN = 2.563
@@ -84,11 +84,11 @@ def build_profiles(values: DataFrame, width: int = PROFILE_WIDTH) -> Profiles:
 
     rows = [(row.measure, place, row.centre, row.spread) for place, row in enumerate(chosen)]
     scales = F.broadcast(small_table(values.sparkSession, rows, _SCALES))
-    score = clamp((F.col("value") - F.col("centre")) / F.col("spread"), -SCORE_LIMIT, SCORE_LIMIT)
+    score = (F.col("value") - F.col("centre")) / F.col("spread")
     in_place = [F.avg(F.when(F.col("place") == i, F.col("score"))) for i in range(len(chosen))]
     hospitals = (
         values.join(scales, "measure")
-        .withColumn("score", score)
+        .withColumn("score", F.when(F.abs(score) <= SCORE_LIMIT, score))
         .groupBy("facility_id")
         .agg(F.array(*in_place).cast("array<double>").alias("scores"))
     )

@@ -76,4 +76,5 @@ def _verdict(spark: SparkSession, findings: Mapping[str, Sequence[Finding]]) ->
             rows.append((dataset, check_no, name, status, observed, detail))
             log.info("%s %s: %s", status, dataset, detail)
             overall = FAIL if status == FAIL else overall
+    log.info("Overall status: %s", overall)
     return Verdict(overall, with_statuses(small_table(spark, rows, CHECKS)))

@@ -30,33 +30,33 @@ def summarise_regions(master: DataFrame) -> DataFrame:
 
 
 def _summarise(master: DataFrame, area: str, counted: str | None = None) -> DataFrame:
-    # Hospitals without readmission data are outside the penalised share, whereas those without
-    # an ownership category are inside the ownership shares.
-    means = {
-        "pct_penalized": F.col("is_penalized").cast("int"),
-        "avg_readmission_rate": F.col("readmission_rate"),
-        "avg_mspb_score": F.col("mspb_score"),
+    sums = {
+        "discharges": F.col("total_discharges"),
+        "filing": F.isnotnull("is_penalized").cast("int"),
+        "penalized": F.col("is_penalized").cast("int"),
         **{name: indicator("ownership_category", c) for name, c in OWNERSHIP_SHARES.items()},
     }
+    means = {f"avg_{name}": F.col(name) for name in ("readmission_rate", "mspb_score")}
     areas = describe_groups(
         filter_not_null(master, area),
         [area],
         "star_rating",
         {"median_star_rating": 0.5},
-        sums={"discharges": F.col("total_discharges")},
+        sums=sums,
         means=means,
         distinct=counted,
     )
+    # Hospitals without readmission data are outside the penalised share, whereas those without
+    # an ownership category are inside the ownership shares.
     summary = areas.select(
         area,
         *([F.col("distinct_count").alias(f"{counted}_count")] if counted else []),
         F.col("row_count").alias("hospital_count"),
         F.col("mean").alias("avg_star_rating"),
         "median_star_rating",
-        "pct_penalized",
-        "avg_readmission_rate",
-        "avg_mspb_score",
+        F.try_divide("penalized", "filing").alias("pct_penalized"),
+        *means,
         F.coalesce("discharges", F.lit(0.0)).alias("total_discharges"),
-        *OWNERSHIP_SHARES,
+        *[(F.col(name) / F.col("row_count")).alias(name) for name in OWNERSHIP_SHARES],
     )
     return round_columns(summary, PLACES)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.errors import ConfigurationError
 from wardlens.runtime.files import unique_child
+from wardlens.runtime.session import is_local
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
 
@@ -24,7 +25,7 @@ def shared_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     with _setup:
         if context.getCheckpointDir() is None:
-            if not configured and not context.master.startswith("local"):
+            if not configured and not is_local(spark):
                 raise ConfigurationError(
                     f"Set {SHARED_DIR_SETTING} to a folder that every executor can reach"
                 )

@@ -15,7 +15,7 @@ from http.client import HTTPException, IncompleteRead
 from itertools import count, islice
 from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
-from urllib.request import urlopen
+from urllib.request import Request, urlopen
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wardlens import __version__
 from wardlens.operators.rows import global_row_number
 from wardlens.schemas import API_PAGES, CATALOG_DOCUMENTS, CSV_DOWNLOADS
 from wardlens.sources.csv_text import CLOSED_RECORD
@@ -41,7 +42,8 @@ def open_web_url(url: str, timeout: float) -> BinaryIO:
     """Open an HTTP(S) URL. URLs come from the publisher's data, so no other scheme is followed."""
     if not url.lower().startswith(("http://", "https://")):
         raise ValueError(f"Not a web URL: {url}")
-    return urlopen(url.replace(" ", "%20"), timeout=timeout)
+    request = Request(url.replace(" ", "%20"), headers={"User-Agent": f"wardlens/{__version__}"})
+    return urlopen(request, timeout=timeout)
 
 
 class Attempt(NamedTuple):

@@ -28,19 +28,23 @@ class LandDownloads(FeedJob):
             "records": read_record_maps(parsed, "file_id", "download_url"),
             "files": parsed.withColumn("csv_text", broken_text).select(*FILES.names),
         }
-        run_each(self.spark, lambda name: self.log(name).write(outputs[name], batch_id), outputs)
+
+        def write(name: str) -> None:
+            self.batch_log(name).write(outputs[name], batch_id)
+
+        run_each(self.spark, write, outputs)
 
     def records(self) -> DataFrame:
         """The landed records. ``fields`` maps standard column names to text."""
-        return self.log("records").read(RECORDS)
+        return self.batch_log("records").read(RECORDS)
 
     def quarantined(self) -> DataFrame:
         """The broken files, each with its problem and its text."""
-        return self.log("files").read(FILES).where(F.isnotnull("problem"))
+        return self.batch_log("files").read(FILES).where(F.isnotnull("problem"))
 
     def result(self) -> DataFrame:
         """Files and rows per download URL, counted on what was written."""
-        files = self.log("files").read(FILES).groupBy("download_url")
+        files = self.batch_log("files").read(FILES).groupBy("download_url")
         file_counts = files.agg(
             F.count_if(F.isnull("problem")).alias("files_landed"),
             F.count("problem").alias("files_quarantined"),

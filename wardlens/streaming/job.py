@@ -1,5 +1,7 @@
 """What the streaming jobs share: a folder, a checkpoint, and a way to feed them."""
 
+import logging
+import time
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,9 +10,11 @@ from pyspark.sql.types import StructType
 
 from wardlens.operators.rows import arrival_batches
 from wardlens.runtime import files
-from wardlens.runtime.session import default_settings
+from wardlens.runtime.session import default_settings, is_local
 from wardlens.sources.stored import BatchLog
 
+log = logging.getLogger(__name__)
+
 MAX_BYTES_PER_BATCH = 256 * 2**30
 
 # State outgrows the heap, so it goes to RocksDB, and a batch checkpoints only what it changed.
@@ -60,11 +64,11 @@ class FeedJob(ABC):
         writer = (
             self.plan(feed)
             .writeStream.outputMode("update")
-            .foreachBatch(self.process)
+            .foreachBatch(self._process_and_report)
             .option("checkpointLocation", self.location("checkpoint"))
             .trigger(**trigger)
         )
-        with default_settings(self.spark, STATE_STORE):
+        with default_settings(self.spark, self._state_settings()):
             return writer.start()
 
     def catch_up(self, inbox: str) -> None:
@@ -86,6 +90,16 @@ class FeedJob(ABC):
         """Where one of the job's tables is."""
         return files.child(self.path, name)
 
-    def log(self, name: str) -> BatchLog:
+    def batch_log(self, name: str) -> BatchLog:
         """One of the job's append-only tables."""
         return BatchLog(self.spark, self.location(name))
+
+    def _process_and_report(self, batch: DataFrame, batch_id: int) -> None:
+        started = time.monotonic()
+        self.process(batch, batch_id)
+        log.info("Batch %d of %s took %.1f s", batch_id, self.path, time.monotonic() - started)
+
+    def _state_settings(self) -> dict[str, str]:
+        """Every shuffle partition opens a store, and Spark's 200 are too many for one machine."""
+        cores = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        return {**STATE_STORE, **cores} if is_local(self.spark) else STATE_STORE

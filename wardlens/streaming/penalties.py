@@ -110,11 +110,11 @@ class ChronicAlerts(FeedJob):
         events = _before_and_after(self._results, batch, batch_id).select(
             *HOSPITAL_YEAR, case_rules(kinds).alias("event"), "after.*"
         )
-        self.log("events").write(filter_not_null(events, "event").drop("best_err"), batch_id)
+        self.batch_log("events").write(filter_not_null(events, "event").drop("best_err"), batch_id)
 
     def events(self) -> DataFrame:
         """Every alert that was ``opened``, ``revised`` or ``withdrawn``, with its batch."""
-        return self.log("events").read(ALERT_EVENTS)
+        return self.batch_log("events").read(ALERT_EVENTS)
 
     def result(self) -> DataFrame:
         """The alerts that are open now."""

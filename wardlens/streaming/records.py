@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from wardlens.functions.aggregates import sum_or_zero, varies
 from wardlens.functions.dates import utc_date
 from wardlens.operators.checks import warn_if
-from wardlens.operators.joins import join_for
+from wardlens.operators.joins import join_for, salted_join
 from wardlens.plans.history.records import is_late
 from wardlens.plans.quality.suites import MAX_NULL_FRACTION, RATIO_BOUNDS
 from wardlens.plans.transform.cleaning import parse_readmissions
-from wardlens.runtime.workspace import cached, materialize
+from wardlens.runtime.workspace import materialize
 from wardlens.schemas import BIGINT, DATE, FLAG, INT, NUMBER, READMISSION_RELEASES, TEXT, columns
 from wardlens.sources.stored import StoredTable
 from wardlens.streaming.job import FeedJob
@@ -61,13 +61,14 @@ class CleanReadmissions(FeedJob):
         return first_deliveries(parse_readmissions(feed).select(*own))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as records:
-            enriched = self._join(records, self._directory, on=["facility_id"])
-            self.log("cleaned").write(enriched, batch_id)
+        # A salted join reads its rows twice, and they should pass through the state only once.
+        records = materialize(batch) if self._join is salted_join else batch
+        enriched = self._join(records, self._directory, on=["facility_id"])
+        self.batch_log("cleaned").write(enriched, batch_id)
 
     def result(self) -> DataFrame:
         """One row per record. A correction does not replace the record that it corrects."""
-        return self.log("cleaned").read(CLEANED).drop("batch_id")
+        return self.batch_log("cleaned").read(CLEANED).drop("batch_id")
 
 
 class DailyChecks(FeedJob):
@@ -80,13 +81,13 @@ class DailyChecks(FeedJob):
         self._days = StoredTable(spark, self.location("days"))
 
     def plan(self, feed: DataFrame) -> DataFrame:
-        """What each new record adds to its day's counts, and each day's deliveries so far."""
+        """What each delivery, and each record that is new, adds to the counts of its day."""
         dated = parse_readmissions(feed).withColumn("issue_day", utc_date("issued_at"))
         ratio = F.col("excess_readmission_ratio")
         flags = [F.lit(True), is_late(), ratio.isNull(), ~ratio.between(*RATIO_BOUNDS)]
         counts = [flag.cast("long").alias(name) for name, flag in zip(RECORD_COUNTS, flags)]
         records = first_deliveries(dated.select("record_id", "issue_day", *counts))
-        deliveries = dated.groupBy("issue_day").agg(F.count("*").alias("deliveries"))
+        deliveries = dated.select("issue_day", F.lit(1).alias("deliveries"))
         return records.unionByName(deliveries, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -101,10 +102,7 @@ class DailyChecks(FeedJob):
         totals = (
             days.unionByName(changes, allowMissingColumns=True)
             .groupBy("issue_day")
-            .agg(
-                F.max("deliveries").alias("deliveries"),
-                *[sum_or_zero(name).alias(name) for name in RECORD_COUNTS],
-            )
+            .agg(*[sum_or_zero(name).alias(name) for name in ("deliveries", *RECORD_COUNTS)])
         )
         too_many_nulls = F.col("null_ratios") / F.col("records") > MAX_NULL_FRACTION
         return totals.withColumn("status", warn_if(too_many_nulls | (F.col("out_of_range") > 0)))
