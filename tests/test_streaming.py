@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 
 from tests import brute_force, made_up
 from tests.compare import assert_matches_sql, assert_rows
+from wardlens.errors import ConfigurationError
 from wardlens.plans.inputs import Inputs
+from wardlens.plans.transform.cleaning import clean_hospitals
+from wardlens.schemas import DIRECTORY
 from wardlens.sources.stored import KeyedTable
-from wardlens.streaming import directory, penalties, queries
+from wardlens.streaming import checks, directory, penalties, queries
+from wardlens.streaming.checks import DailyChecks
 from wardlens.streaming.directory import CurrentRatings
 from wardlens.streaming.downloads import LandDownloads
 from wardlens.streaming.penalties import ChronicAlerts, PenaltyRates
-from wardlens.streaming.records import CleanReadmissions, DailyChecks
+from wardlens.streaming.records import CleanReadmissions
 
 RESULTS = "readmission_releases"
 RATIO = "excess_readmission_ratio"
@@ -68,6 +72,7 @@ def test_a_repeated_batch_loses_and_doubles_nothing(spark, messy_dir, tmp_path,
 @pytest.mark.parametrize(
     "module, query",
     [
+        (checks, queries.stream_quality_windows),
         (directory, queries.stream_hospital_directory),
         (penalties, queries.stream_penalty_by_state),
         (penalties, queries.stream_chronic_alerts),
@@ -78,15 +83,23 @@ def test_compaction_changes_no_result(spark, messy_dir, monkeypatch, module, que
     assert_matches_sql(query(spark, messy_dir), query.__name__, messy_dir)
 
 
-def test_a_record_counts_once_across_the_batches_of_one_run(spark, raw, tmp_path):
-    job, inbox = DailyChecks(spark, str(tmp_path / "job")), str(tmp_path / "inbox")
-    record = raw(RESULTS, {"fiscal_year": 2025, "excess_readmission_ratio": "9"})
+@pytest.mark.parametrize("kind", [DailyChecks, CleanReadmissions])
+def test_any_serial_number_counts_once_across_the_batches_of_a_run(spark, raw, tmp_path, kind):
+    serials = [-(2**63), -65, -64, -1, 0, 31, 32, 63, 64, 2**32, 2**63 - 1]
+    records = raw(RESULTS, *[{"record_id": serial, RATIO: "9"} for serial in serials])
+    inbox = str(tmp_path / "inbox")
     for _ in range(3):
-        record.union(record).coalesce(1).write.mode("append").parquet(inbox)
+        records.union(records).coalesce(1).write.mode("append").parquet(inbox)
+
+    static = [clean_hospitals(raw(DIRECTORY))] if kind is CleanReadmissions else []
+    job = kind(spark, str(tmp_path / "job"), *static)
     query = job.start(job.feed(inbox, max_bytes_per_batch=1))
     query.awaitTermination()
     assert query.lastProgress.batchId == 2
-    assert_rows(job.result(), [(made_up.EPOCH.date(), 6, 1, 0, 0, 1, "WARN")])
+    if kind is DailyChecks:
+        assert_rows(job.result(), [(made_up.EPOCH.date(), 66, 11, 0, 0, 11, "WARN")])
+    else:
+        assert_rows(job.result().select("record_id"), zip(serials))
 
 
 def test_each_file_is_landed_or_quarantined_once(spark, messy_dir, tmp_path):
@@ -108,6 +121,13 @@ def test_a_backfill_lands_all_downloads(spark, request, folder):
     assert_rows(queries.stream_land_downloads(spark, data_dir), landing_totals(data_dir))
 
 
+def test_a_second_backfill_is_refused_because_it_would_land_everything_again(spark, raw, tmp_path):
+    job, feed = LandDownloads(spark, str(tmp_path)), raw("csv_downloads")
+    job.backfill(feed)
+    with pytest.raises(ConfigurationError, match="already"):
+        job.backfill(feed)
+
+
 def test_alerts_open_change_and_are_withdrawn(spark, raw, tmp_path):
     job, inbox = ChronicAlerts(spark, str(tmp_path / "job"), 2), str(tmp_path / "inbox")
     deliveries = [

@@ -27,10 +27,11 @@ from wardlens.runtime.small import small_table
 from wardlens.schemas import DIRECTORY, LISTING_FEED, REQUEST_LOG, RESULT_FEED, TEXT, columns
 from wardlens.sources.csv_files import write_csv
 from wardlens.sources.tables import read_table
+from wardlens.streaming.checks import DailyChecks
 from wardlens.streaming.directory import CurrentRatings
 from wardlens.streaming.downloads import LandDownloads
 from wardlens.streaming.penalties import ChronicAlerts, PenaltyRates
-from wardlens.streaming.records import CleanReadmissions, DailyChecks
+from wardlens.streaming.records import CleanReadmissions
 
 log = logging.getLogger("wardlens")
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.operators.columns import union_all
-from wardlens.operators.joins import HotKeys, salted_join
+from wardlens.operators.joins import join_group_figures, salted_join
 from wardlens.runtime.workspace import materialize
 
 # Up to this many comparisons per text are cheaper than cutting its bucket again.
@@ -75,19 +75,16 @@ def _similar_texts(entries: DataFrame, k: int, small_side: int) -> DataFrame:
     pending = entries.select("*", F.col("entry.text").alias("rest"), surplus).where(length >= 0)
     pending = pending.withColumn("bucket", F.xxhash64("block", length))
 
-    is_short = F.isnull("surplus")
     found = []
     while True:
         cut = materialize(_cut(pending, k))
-        buckets = materialize(_shared_buckets(cut, k, small_side))
-        hot = HotKeys.of(cut, ["bucket"])
-        sparse = buckets.where(~F.col("is_crowded")).select("bucket")
-        shorts = hot.join(cut.where(is_short), sparse, how="inner")
-        found.append(_compare(shorts, cut.where(~is_short), hot, k))
-        crowded = buckets.where("is_crowded").select("bucket")
+        buckets = _shared_buckets(cut, k, small_side)
+        met = materialize(join_group_figures(cut, buckets, ["bucket"], "inner"))
+        found.append(_compare(met.where(~F.col("is_crowded")), k))
+        crowded = met.where("is_crowded").drop("is_crowded")
         if crowded.isEmpty():
             return union_all(found).distinct()
-        pending = hot.join(cut, crowded, how="inner").distinct()
+        pending = crowded.distinct()
 
 
 def _cut(pending: DataFrame, k: int) -> DataFrame:
@@ -127,12 +124,14 @@ def _shared_buckets(cut: DataFrame, k: int, small_side: int) -> DataFrame:
     return buckets.where("shared").drop("shared")
 
 
-def _compare(shorts: DataFrame, longs: DataFrame, hot: HotKeys, k: int) -> DataFrame:
+def _compare(met: DataFrame, k: int) -> DataFrame:
+    """Measure each bucket's longer texts against its few shorter ones."""
+    shorts, longs = met.where(F.isnull("surplus")), met.where(F.isnotnull("surplus"))
     left = longs.select("bucket", "block", F.col("entry").alias("long"))
     right = shorts.select("bucket", F.col("block").alias("other"), F.col("entry").alias("short"))
     distance = F.levenshtein("short.text", "long.text", k)
     return (
-        hot.join(left, right, how="inner")
+        salted_join(left, right, on=["bucket"], how="inner")
         .where((F.col("block") == F.col("other")) & (F.col("short") < F.col("long")))
         .select("block", "short", "long", distance.alias("distance"))
         .where(F.col("distance") >= 0)

@@ -30,7 +30,7 @@ def similar_pairs(listed: DataFrame, max_distance: int = 2) -> DataFrame:
 
 def linked_groups(hospitals: DataFrame) -> DataFrame:
     """Group the ids that chains of shared phones and addresses connect, under their smallest id."""
-    digits = F.regexp_replace("phone_number", "[^0-9]+", "")
+    digits = F.regexp_replace("phone_number", r"\D+", "")
     phone = F.when((F.length(digits) == PHONE_DIGITS) & (digits != "0" * PHONE_DIGITS), digits)
     # Neither a match form nor a phone holds a space, so different contacts never look the same.
     address = F.concat(match_form("address"), F.lit(" "), pad_key("zip_code", ZIP_CODE_WIDTH))

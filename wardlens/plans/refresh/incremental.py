@@ -43,7 +43,7 @@ def apply_results(zone: ProcessedZone, results: DataFrame) -> DataFrame:
         MASTER: _overwrite(master, with_readmission_rate(figures), in_master),
     }
     _, stored = run_each(zone.spark, lambda table: zone.write(*table), updated.items())
-    if zone.has(STATES):
+    if zone.can_read(STATES):
         zone.write(STATES, summarise_states(stored))
 
     refreshed = touched.withColumn("refreshed", F.lit(True))

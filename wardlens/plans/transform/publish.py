@@ -78,6 +78,10 @@ class ProcessedZone:
         wanted = self._export_marker(name) if is_typed else self.export_path(name)
         return files.exists(self.spark, wanted)
 
+    def can_read(self, name: str) -> bool:
+        """Whether the table was ever published, even if its last export did not finish."""
+        return self._table(name).exists() or self.has(name)
+
     def read(self, name: str) -> DataFrame:
         """A published table, with the declared type for each declared column that it has."""
         typed = self._table(name)

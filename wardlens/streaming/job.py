@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from wardlens.errors import ConfigurationError
 from wardlens.operators.rows import arrival_batches
 from wardlens.runtime import files
 from wardlens.runtime.session import default_settings, is_local
@@ -78,9 +79,12 @@ class FeedJob(ABC):
     def backfill(self, recorded: DataFrame, deliveries: int = 3) -> DataFrame:
         """Bring a new job up to date from a recorded feed, and return its result.
 
-        The rows reach the job's inbox in order of arrival, and it catches up after each delivery.
+        The rows reach the job's inbox in order of arrival. The job is started anew after each
+        delivery, and resumes from its checkpoint.
         """
         inbox = self.location("inbox")
+        if files.exists(self.spark, inbox):
+            raise ConfigurationError(f"The job in {self.path} has already been backfilled")
         for delivery in arrival_batches(recorded, self.arrived_at, deliveries):
             delivery.write.mode("append").parquet(inbox)
             self.catch_up(inbox)

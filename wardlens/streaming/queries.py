@@ -9,10 +9,11 @@ from wardlens.plans.inputs import Inputs
 from wardlens.runtime.workspace import fresh_dir
 from wardlens.schemas import DOWNLOADS, LISTING_FEED, RESULT_FEED
 from wardlens.sources.tables import read_table
+from wardlens.streaming.checks import DailyChecks
 from wardlens.streaming.directory import CurrentRatings
 from wardlens.streaming.downloads import LandDownloads
 from wardlens.streaming.penalties import ChronicAlerts, PenaltyRates
-from wardlens.streaming.records import CleanReadmissions, DailyChecks
+from wardlens.streaming.records import CleanReadmissions
 
 
 def stream_land_downloads(spark: SparkSession, data_dir: str) -> DataFrame:

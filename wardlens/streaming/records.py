@@ -1,18 +1,13 @@
-"""Jobs that see each readmission record once, however often and however late it is delivered."""
+"""Cleaning each readmission record once, however often and however late it is delivered."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.functions.aggregates import sum_or_zero, varies
-from wardlens.functions.dates import utc_date
-from wardlens.operators.checks import warn_if
+from wardlens.functions.aggregates import varies
 from wardlens.operators.joins import join_for, salted_join
-from wardlens.plans.history.records import is_late
-from wardlens.plans.quality.suites import MAX_NULL_FRACTION, RATIO_BOUNDS
 from wardlens.plans.transform.cleaning import parse_readmissions
 from wardlens.runtime.workspace import materialize
-from wardlens.schemas import BIGINT, DATE, FLAG, INT, NUMBER, READMISSION_RELEASES, TEXT, columns
-from wardlens.sources.stored import StoredTable
+from wardlens.schemas import BIGINT, FLAG, INT, NUMBER, READMISSION_RELEASES, TEXT, columns
 from wardlens.streaming.job import FeedJob
 
 FROM_DIRECTORY = ("state", "hhs_region", "ownership_category")
@@ -27,12 +22,6 @@ CLEANED = columns(
     **dict.fromkeys(FROM_DIRECTORY, TEXT),
 )
 
-RECORD_COUNTS = ("records", "late_records", "null_ratios", "out_of_range")
-
-DAILY_CHECKS = columns(
-    issue_day=DATE, deliveries=BIGINT, **dict.fromkeys(RECORD_COUNTS, BIGINT), status=TEXT
-)
-
 
 def first_deliveries(records: DataFrame) -> DataFrame:
     """Each distinct row of a stream, in the first micro-batch that brings it. Needs update mode.
@@ -69,40 +58,3 @@ class CleanReadmissions(FeedJob):
     def result(self) -> DataFrame:
         """One row per record. A correction does not replace the record that it corrects."""
         return self.batch_log("cleaned").read(CLEANED).drop("batch_id")
-
-
-class DailyChecks(FeedJob):
-    """Keeps null, range, redelivery and lateness counts per UTC day of issue."""
-
-    schema = READMISSION_RELEASES
-
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        self._days = StoredTable(spark, self.location("days"))
-
-    def plan(self, feed: DataFrame) -> DataFrame:
-        """What each delivery, and each record that is new, adds to the counts of its day."""
-        dated = parse_readmissions(feed).withColumn("issue_day", utc_date("issued_at"))
-        ratio = F.col("excess_readmission_ratio")
-        flags = [F.lit(True), is_late(), ratio.isNull(), ~ratio.between(*RATIO_BOUNDS)]
-        counts = [flag.cast("long").alias(name) for name, flag in zip(RECORD_COUNTS, flags)]
-        records = first_deliveries(dated.select("record_id", "issue_day", *counts))
-        deliveries = dated.select("issue_day", F.lit(1).alias("deliveries"))
-        return records.unionByName(deliveries, allowMissingColumns=True)
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._days.apply_batch(batch_id, DAILY_CHECKS, lambda days: self._updated(days, batch))
-
-    def result(self) -> DataFrame:
-        """One row per day. Late records count in the day on which they were issued."""
-        return self._days.read_or_empty(DAILY_CHECKS)
-
-    @staticmethod
-    def _updated(days: DataFrame, changes: DataFrame) -> DataFrame:
-        totals = (
-            days.unionByName(changes, allowMissingColumns=True)
-            .groupBy("issue_day")
-            .agg(*[sum_or_zero(name).alias(name) for name in ("deliveries", *RECORD_COUNTS)])
-        )
-        too_many_nulls = F.col("null_ratios") / F.col("records") > MAX_NULL_FRACTION
-        return totals.withColumn("status", warn_if(too_many_nulls | (F.col("out_of_range") > 0)))
