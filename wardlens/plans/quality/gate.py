@@ -21,6 +21,7 @@ CHECKS = columns(
     dataset=TEXT, check_no=BIGINT, check_name=TEXT, status=TEXT, observed=NUMBER, detail=TEXT
 )
 
+# A check's name, status, observed figure and wording.
 Finding = tuple[str, str, float | None, str]
 
 
@@ -48,19 +49,21 @@ def run_gate(
     zone = ProcessedZone(spark, processed_dir)
     present = {name: zone.has(name) for name in suites}
     findings = {name: [_existence(f"{name}.csv", found)] for name, found in present.items()}
-    if not all(present.values()):
-        return _verdict(spark, findings)
-
-    tables = dict(zip(suites, run_each(spark, zone.read, suites)))
-
-    def check(name: str) -> None:
-        results = run_checks(tables[name], suites[name], tables)
-        findings[name] += results.select("check_name", "status", "observed", "detail").collect()
-
-    run_each(spark, check, [name for name, rules in suites.items() if rules])
-    verdict = _verdict(spark, findings)
-    write_report(verdict.checks, report_path(processed_dir), list(suites))
-    return verdict
+    is_complete = all(present.values())
+    if is_complete:
+        for name, results in _run_suites(zone, suites).items():
+            findings[name] += results
+
+    judged = with_statuses(small_table(spark, _numbered(findings), CHECKS))
+    order = list(suites)
+    checks = sorted(judged.collect(), key=lambda row: (order.index(row.dataset), row.check_no))
+    for check in checks:
+        log.info("%s %s: %s", check.status, check.dataset, check.detail)
+    status = checks[0].overall_status if checks else PASS
+    log.info("Overall status: %s", status)
+    if is_complete:
+        write_report(spark, report_path(processed_dir), checks, status)
+    return Verdict(status, small_table(spark, checks, judged.schema))
 
 
 def _existence(file_name: str, found: bool) -> Finding:
@@ -69,12 +72,22 @@ def _existence(file_name: str, found: bool) -> Finding:
     return "file_exists", FAIL, None, f"File MISSING: {file_name}"
 
 
-def _verdict(spark: SparkSession, findings: Mapping[str, Sequence[Finding]]) -> Verdict:
-    rows, overall = [], PASS
-    for dataset, results in findings.items():
-        for check_no, (name, status, observed, detail) in enumerate(results, start=1):
-            rows.append((dataset, check_no, name, status, observed, detail))
-            log.info("%s %s: %s", status, dataset, detail)
-            overall = FAIL if status == FAIL else overall
-    log.info("Overall status: %s", overall)
-    return Verdict(overall, with_statuses(small_table(spark, rows, CHECKS)))
+def _run_suites(
+    zone: ProcessedZone, suites: Mapping[str, Sequence[Rule]]
+) -> dict[str, list[Finding]]:
+    tables = dict(zip(suites, run_each(zone.spark, zone.read, suites)))
+
+    def check(name: str) -> list[Finding]:
+        results = run_checks(tables[name], suites[name], tables)
+        return results.select("check_name", "status", "observed", "detail").collect()
+
+    checked = [name for name, rules in suites.items() if rules]
+    return dict(zip(checked, run_each(zone.spark, check, checked)))
+
+
+def _numbered(findings: Mapping[str, Sequence[Finding]]) -> list[tuple]:
+    return [
+        (dataset, check_no, *finding)
+        for dataset, own in findings.items()
+        for check_no, finding in enumerate(own, start=1)
+    ]

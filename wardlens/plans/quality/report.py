@@ -4,10 +4,9 @@ import json
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.operators.checks import PASS
 from wardlens.runtime import files
 
 REPORT_SCHEMA = """
@@ -25,24 +24,19 @@ def report_path(processed_dir: str) -> str:
     return files.child(processed_dir, "data_quality_report.json")
 
 
-def write_report(checks: DataFrame, path: str, datasets: Sequence[str]) -> None:
-    """Overwrite the report with the gate's checks. Its size depends on the rules, not the data."""
-    line = F.struct(F.col("check_name").alias("check"), "status", "detail").alias("line")
-    in_order = F.array_sort(F.collect_list(F.struct("check_no", line)))["line"]
-    grouped = checks.groupBy("dataset", "dataset_status", "overall_status")
-    sections = {row.dataset: row for row in grouped.agg(in_order.alias("lines")).collect()}
+def write_report(spark: SparkSession, path: str, checks: Sequence[Row], status: str) -> None:
+    """Overwrite the report with checks in the order given. Their number depends on the rules."""
+    datasets = {}
+    for row in checks:
+        section = datasets.setdefault(row.dataset, {"checks": [], "status": row.dataset_status})
+        line = {"check": row.check_name, "status": row.status, "detail": row.detail}
+        section["checks"].append(line)
     report = {
         "run_timestamp": datetime.now(timezone.utc).isoformat(),
-        "datasets": {
-            name: {
-                "checks": [line.asDict() for line in sections[name].lines],
-                "status": sections[name].dataset_status,
-            }
-            for name in datasets
-        },
-        "overall_status": next((row.overall_status for row in sections.values()), PASS),
+        "datasets": datasets,
+        "overall_status": status,
     }
-    files.write_text(checks.sparkSession, path, json.dumps(report, indent=2) + "\n")
+    files.write_text(spark, path, json.dumps(report, indent=2) + "\n")
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
