@@ -1,5 +1,6 @@
 """Models against NumPy versions of them, and their accuracy on rows they were not trained on."""
 
+import json
 import random
 
 import numpy as np
@@ -90,7 +91,7 @@ def test_the_forecast_is_sharp_and_calibrated_on_the_newest_year(spark, sample_d
     assert abs(chances.mean() - forecast.is_penalized.mean()) <= 0.07
 
 
-def test_the_forecast_learns_planted_levels_despite_odd_records(raw):
+def test_the_forecast_learns_planted_levels_despite_odd_records(raw, tmp_path):
     rng = random.Random(9)
     levels = {f"{i:06d}": rng.gauss(1, 0.05) for i in range(200)}
     filed = [
@@ -107,6 +108,8 @@ def test_the_forecast_learns_planted_levels_despite_odd_records(raw):
     assert sorted((key, year) for key, year, *_ in rows) == [(key, 2025) for key in levels]
     assert np.mean([(chance > 0.5) == penalized for *_, penalized, chance in rows]) > 0.85
     assert forecast.quality["area_under_roc"] > 0.95
+    forecast.report(str(tmp_path))
+    assert json.loads((tmp_path / "quality.json").read_text()) == forecast.quality
 
 
 def test_the_forecast_does_not_see_the_newest_year(spark, messy_dir):

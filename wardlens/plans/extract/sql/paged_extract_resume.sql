@@ -1,6 +1,6 @@
 -- One uninterrupted walk, which a stopped and resumed extraction must equal.
 -- uses: measured_requests
-WITH RECURSIVE good AS (
+WITH RECURSIVE good AS MATERIALIZED (
     SELECT resource_id, page_offset, arg_min(elements, request_id) AS elements
     FROM measured_requests
     WHERE elements IS NOT NULL

@@ -1,23 +1 @@
 """Statistical models of hospitals. Spark trains and applies each on all rows."""
-
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-# Fitted values are rounded so that the order in which tasks finish cannot show in them.
-STABLE_PLACES = 6
-
-
-@dataclass(frozen=True)
-class Evaluated:
-    """A model's predictions, and how good they are on rows that it was not trained on."""
-
-    predictions: DataFrame
-    quality: dict[str, float | None]
-
-
-def linear_score(weights: Column, inputs: str) -> Column:
-    """Apply a fitted linear model as an expression. ``weights`` starts with the intercept."""
-    terms = F.zip_with(weights, F.array_prepend(inputs, 1.0), lambda weight, x: weight * x)
-    return F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from wardlens.operators.checks import InRange
 from wardlens.operators.rows import filter_not_null, global_row_number
-from wardlens.plans.models import STABLE_PLACES
 from wardlens.plans.models.features import build_profiles
+from wardlens.plans.models.scoring import STABLE_PLACES
 from wardlens.plans.quality.suites import SUITES
 from wardlens.plans.transform.publish import DETAIL, MASTER
 from wardlens.runtime.workspace import materialize

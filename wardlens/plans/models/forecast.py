@@ -1,7 +1,5 @@
 """Which hospitals will be penalised, foretold from their earlier years."""
 
-import logging
-
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
@@ -11,11 +9,9 @@ from pyspark.sql import functions as F
 from wardlens.functions.aggregates import exact_mean, true_share
 from wardlens.functions.numeric import clamp
 from wardlens.plans.history.records import hospital_years
-from wardlens.plans.models import STABLE_PLACES, Evaluated, linear_score
+from wardlens.plans.models.scoring import STABLE_PLACES, Evaluated, linear_score
 from wardlens.runtime.workspace import materialize
 
-log = logging.getLogger(__name__)
-
 # Real ratios stay within these bounds. One beyond them is a filing error and says no more.
 USUAL_RATIOS = (0.8, 1.2)
 
@@ -41,9 +37,7 @@ def forecast_penalties(results: DataFrame) -> Evaluated:
         "is_penalized",
         F.round("chance", STABLE_PLACES).alias("penalty_probability"),
     )
-    quality = _measure(forecasts)
-    log.info("Penalty forecast for %s: %s", newest, quality)
-    return Evaluated(forecasts, quality)
+    return Evaluated(forecasts, {"fiscal_year": newest, **_measure(forecasts)})
 
 
 def _with_history(results: DataFrame) -> DataFrame:

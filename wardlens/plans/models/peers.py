@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.aggregates import varies
-from wardlens.plans.models import STABLE_PLACES
 from wardlens.plans.models.features import plausible
+from wardlens.plans.models.scoring import STABLE_PLACES
 from wardlens.runtime.small import empty_table
 from wardlens.runtime.workspace import materialize
 from wardlens.schemas import BIGINT, NUMBER, TEXT, columns

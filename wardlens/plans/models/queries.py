@@ -11,6 +11,7 @@ from wardlens.plans.models.forecast import forecast_penalties
 from wardlens.plans.models.peers import peer_groups
 from wardlens.plans.models.ratings import estimate_ratings
 from wardlens.plans.models.spending import fit_spending
+from wardlens.runtime.workspace import fresh_dir
 from wardlens.schemas import RESULT_FEED
 from wardlens.sources.tables import read_table
 
@@ -26,15 +27,19 @@ def spending_driver_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def penalty_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each hospital's chance of a penalty in the newest year. The quality reached is logged."""
+    """Each hospital's chance of a penalty in the newest year. The quality reached is saved."""
     results = standing_results(read_table(spark, data_dir, RESULT_FEED))
-    return forecast_penalties(results).predictions
+    forecast = forecast_penalties(results)
+    forecast.report(fresh_dir(spark, "penalty_forecast"))
+    return forecast.predictions
 
 
 def star_rating_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimated rating for every hospital, rated or not. The held-out error is logged."""
+    """An estimated rating for every hospital, rated or not. The held-out error is saved."""
     data = Inputs(spark, data_dir)
-    return estimate_ratings(data.listed, build_profiles(reported_values(data.filings))).predictions
+    estimates = estimate_ratings(data.listed, build_profiles(reported_values(data.filings)))
+    estimates.report(fresh_dir(spark, "rating_estimates"))
+    return estimates.predictions
 
 
 def hospital_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,5 @@
 """Star ratings estimated from reported measures, with an honest error."""
 
-import logging
-
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -11,13 +9,11 @@ from wardlens.functions.aggregates import indicator
 from wardlens.functions.numeric import clamp
 from wardlens.lookups import CATEGORY_OWNERS
 from wardlens.operators.rows import filter_not_null
-from wardlens.plans.models import STABLE_PLACES, Evaluated, linear_score
 from wardlens.plans.models.features import Profiles
+from wardlens.plans.models.scoring import STABLE_PLACES, Evaluated, linear_score
 from wardlens.runtime.session import run_each
 from wardlens.runtime.workspace import materialize
 
-log = logging.getLogger(__name__)
-
 LOWEST, HIGHEST = 1, 5
 MIN_RATED = 10
 
@@ -31,9 +27,9 @@ def estimate_ratings(listed: DataFrame, profiles: Profiles, folds: int = 5) -> E
     Hospitals fall into folds by id, and each fold's estimates come from a model of the other
     folds. No estimate has seen its own rating, so the error over the rated ones is a held-out one.
     """
-    rating = F.when(F.col("star_rating").between(LOWEST, HIGHEST), F.col("star_rating"))
     inputs = [F.coalesce(F.get("scores", i), F.lit(0.0)) for i in range(len(profiles.measures))]
     inputs += [indicator("ownership_category", name).cast("double") for name in CATEGORY_OWNERS]
+    rating = F.when(F.col("star_rating").between(LOWEST, HIGHEST), F.col("star_rating"))
     hospitals = materialize(
         listed.join(profiles.hospitals, "facility_id", "left").select(
             "facility_id",
@@ -42,14 +38,22 @@ def estimate_ratings(listed: DataFrame, profiles: Profiles, folds: int = 5) -> E
             F.array(*inputs).alias("inputs"),
         )
     )
-    rated = filter_not_null(hospitals, "star_rating")
+    estimate = _cross_fitted(filter_not_null(hospitals, "star_rating"), folds, len(inputs))
+    estimates = hospitals.select("facility_id", "star_rating", estimate.alias("estimated_rating"))
+    return Evaluated(estimates, _measure(estimates))
+
+
+def _cross_fitted(rated: DataFrame, folds: int, width: int) -> Column:
+    """A hospital's estimate by the model of its fold; null when too few are rated to learn from."""
     sizes = dict(rated.groupBy("fold").count().collect())
     total = sum(sizes.values())
+    if total < MIN_RATED:
+        return F.lit(None).cast("double")
 
     def weights_without(fold: int) -> list[float]:
         training_rows = total - sizes.get(fold, 0)
         if not training_rows:
-            return [(LOWEST + HIGHEST) / 2, *[0.0] * len(inputs)]
+            return [(LOWEST + HIGHEST) / 2, *[0.0] * width]
         training = rated.where(F.col("fold") != fold)
         ridge = LinearRegression(
             labelCol="star_rating", solver="normal", regParam=PRIOR_HOSPITALS / training_rows
@@ -57,18 +61,16 @@ def estimate_ratings(listed: DataFrame, profiles: Profiles, folds: int = 5) -> E
         model = ridge.fit(training.withColumn("features", array_to_vector(F.col("inputs"))))
         return [model.intercept, *model.coefficients.toArray().tolist()]
 
-    estimate = F.lit(None).cast("double")
-    if total >= MIN_RATED:
-        weights = F.lit(run_each(listed.sparkSession, weights_without, range(folds)))
-        fitted = linear_score(weights[F.col("fold")], "inputs")
-        estimate = clamp(F.round(fitted, STABLE_PLACES), LOWEST, HIGHEST)
+    weights = F.lit(run_each(rated.sparkSession, weights_without, range(folds)))
+    fitted = linear_score(weights[F.col("fold")], "inputs")
+    return clamp(F.round(fitted, STABLE_PLACES), LOWEST, HIGHEST)
 
-    estimates = hospitals.select("facility_id", "star_rating", estimate.alias("estimated_rating"))
+
+def _measure(estimates: DataFrame) -> dict[str, float | None]:
     error = F.col("estimated_rating") - F.col("star_rating")
     quality = estimates.agg(
         F.count("star_rating").alias("rated_hospitals"),
         F.sqrt(F.avg(error * error)).alias("held_out_rmse"),
         F.stddev_pop("star_rating").alias("rating_stddev"),
-    ).first()
-    log.info("Rating estimates: %s", quality.asDict())
-    return Evaluated(estimates, quality.asDict())
+    )
+    return quality.first().asDict()

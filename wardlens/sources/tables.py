@@ -1,5 +1,6 @@
 """Finding an input table by name in a folder."""
 
+import logging
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from wardlens.schemas import DIRECTORY, RAW_COLUMNS, SPENDING
 from wardlens.sources.csv_files import read_raw_csv
 from wardlens.sources.stored import StoredTable
 
+log = logging.getLogger(__name__)
+
 # In these datasets a hospital's first row wins, so they carry their file order as row_seq.
 ORDERED_DATASETS = (DIRECTORY, SPENDING)
 
@@ -53,6 +56,8 @@ def _find(
 def _from_landing(records: DataFrame, name: str) -> DataFrame:
     if name not in RAW_COLUMNS:
         return records
+    if absent := [column for column in RAW_COLUMNS[name] if column not in records.columns]:
+        log.warning("No landed file of %s has %s; they are read as null", name, ", ".join(absent))
     if name not in ORDERED_DATASETS:
         return conform(records, RAW_COLUMNS[name])
     ordered = records.withColumn("row_seq", F.struct("_file_id", "_record_no"))
