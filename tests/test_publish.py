@@ -188,6 +188,13 @@ def test_too_few_rows_fail_the_job_and_are_still_reported(zone):
     assert json.loads(Path(report_path(zone.path)).read_text())["overall_status"] == "FAIL"
 
 
+def test_row_minimums_can_be_lowered_table_by_table(zone):
+    command = ["validate", zone.path, "--min-rows", f"{MASTER}=4", "--min-rows", f"{DETAIL}=4"]
+    assert main(command) == 1
+    assert main([*command, "--min-rows", "states=2"]) == 1
+    assert main([*command, "--min-rows", f"{STATES}=2"]) == 0
+
+
 def test_a_missing_table_fails_the_gate_without_a_report(spark, zone, tmp_path):
     ProcessedZone(spark, str(tmp_path)).write(DETAIL, zone.read(DETAIL))
     verdict = run_gate(spark, str(tmp_path))

@@ -17,6 +17,7 @@ from wardlens.plans.identity.duplicates import deduplicate
 from wardlens.plans.inputs import Inputs
 from wardlens.plans.quality.gate import run_gate
 from wardlens.plans.quality.quarantine import split_readmissions
+from wardlens.plans.quality.suites import with_min_rows
 from wardlens.plans.refresh.full import Refresh
 from wardlens.plans.refresh.incremental import apply_results, newest_results
 from wardlens.plans.transform.publish import ProcessedZone, publish
@@ -93,7 +94,7 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check the published tables and save the report. Warnings do not fail the job."""
-    run_gate(spark, args.processed_dir).raise_on_failure()
+    run_gate(spark, args.processed_dir, with_min_rows(dict(args.min_rows))).raise_on_failure()
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -106,7 +107,8 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     run_id = args.run_id or datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%SZ")
     log.info("Run id: %s", run_id)
     delivery = Delivery.read(spark, args.delivery_dir)
-    Refresh(spark, args.warehouse_dir, run_id, dict(args.rename)).run(delivery).raise_on_failure()
+    refresh = Refresh(spark, args.warehouse_dir, run_id, dict(args.rename))
+    refresh.run(delivery, with_min_rows(dict(args.min_rows))).raise_on_failure()
 
 
 def _update(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -192,11 +194,12 @@ def _parser() -> argparse.ArgumentParser:
     command("extract-pages", _extract_pages, "delivery_dir", "raw_dir")
     command("screen", _screen, "raw_dir", "target_dir")
     _add_renames(command("publish", _publish, "raw_dir", "processed_dir"))
-    command("validate", _validate, "processed_dir")
+    _add_min_rows(command("validate", _validate, "processed_dir"))
     command("export", _export, "processed_dir", "extracts_dir")
     refresh = command("refresh", _refresh, "delivery_dir", "warehouse_dir")
     refresh.add_argument("--run-id")
     _add_renames(refresh)
+    _add_min_rows(refresh)
 
     command("update", _update, "feed_dir", "processed_dir")
     command("merge-directory", _merge_directory, "raw_dir", "feed_dir", "table_dir")
@@ -224,5 +227,20 @@ def _add_renames(parser: argparse.ArgumentParser) -> None:
     )
 
 
+def _add_min_rows(parser: argparse.ArgumentParser) -> None:
+    def minimum(text: str) -> tuple[str, int]:
+        table, rows = text.split("=")
+        return table, int(rows)
+
+    parser.add_argument(
+        "--min-rows",
+        type=minimum,
+        action="append",
+        default=[],
+        metavar="TABLE=ROWS",
+        help="the fewest rows with which a table passes, if not those of a national delivery",
+    )
+
+
 def _add_format(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--format", choices=["parquet", "csv"], default="parquet")

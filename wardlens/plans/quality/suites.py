@@ -1,7 +1,10 @@
 """What is expected of each table. Jobs take these as defaults; pass other rules to change them."""
 
+from collections.abc import Mapping
+
 from wardlens import schemas
-from wardlens.operators.checks import InRange, KnownKeys, MinRows, NullRates, UniqueKey
+from wardlens.errors import ConfigurationError
+from wardlens.operators.checks import InRange, KnownKeys, MinRows, NullRates, Rule, UniqueKey
 from wardlens.plans.transform.publish import DETAIL, MASTER, STATES
 
 # Tolerated shares of null values, of rows with a repeated key, and (in percent) of unknown ids.
@@ -50,3 +53,15 @@ SUITES = {
         InRange("avg_mspb_score", 0.5, 2.0),
     ),
 }
+
+
+def with_min_rows(minimums: Mapping[str, int]) -> dict[str, list[Rule]]:
+    """The suites with other row minimums for some tables, as a regional delivery needs."""
+    unknown = sorted(set(minimums) - set(SUITES))
+    if unknown:
+        raise ConfigurationError(f"Not validated tables: {', '.join(unknown)}")
+
+    def adjusted(name: str, rule: Rule) -> Rule:
+        return MinRows(minimums[name]) if isinstance(rule, MinRows) and name in minimums else rule
+
+    return {name: [adjusted(name, rule) for rule in rules] for name, rules in SUITES.items()}
