@@ -9,6 +9,7 @@ import pytest
 
 from tests import brute_force, made_up
 from tests.compare import assert_rows, rows_of
+from wardlens.errors import ExtractionError
 from wardlens.plans.extract import publisher
 from wardlens.plans.extract.landing import land_all
 from wardlens.plans.extract.pages import land_resources
@@ -100,3 +101,10 @@ def test_pages_are_read_to_the_first_that_is_not_full(table, tmp_path):
     counts = rows.select("resource_id", "facility_id").distinct().groupBy("resource_id").count()
     assert_rows(counts, [("long", 3000), ("short", 2)])
     assert_rows(failures, [("cut", 500, "no answer")])
+
+
+def test_an_unreachable_publisher_is_an_error_that_names_the_datasets(spark, tmp_path, caplog):
+    registry = publisher.default_registry(spark)
+    with pytest.raises(ExtractionError, match="No dataset"):
+        publisher.download(registry, str(tmp_path), "{dataset_id}", serving({}))
+    assert all(f"Could not download {name}" in caplog.text for name in publisher.DATASET_IDS)

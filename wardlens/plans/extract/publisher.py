@@ -1,16 +1,21 @@
 """The download job: fetch a delivery from the public provider-data catalog, or from a mirror."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens import schemas
-from wardlens.plans.extract.catalog import resolve_urls
+from wardlens.errors import ExtractionError
+from wardlens.plans.extract.catalog import MAX_REGISTERED_DATASETS, resolve_urls
 from wardlens.plans.extract.landing import Delivery
 from wardlens.runtime import files
-from wardlens.runtime.small import small_table
+from wardlens.runtime.small import collect_small, small_table
 from wardlens.schemas import CATALOG, DOWNLOADS, REGISTRY, REQUEST_LOG
 from wardlens.sources.http import Client, fetch_catalog, fetch_files, fetch_pages
 from wardlens.sources.stored import StoredTable
 
+log = logging.getLogger(__name__)
+
 # The public catalog's ids of the five datasets, and its endpoints for documents and for pages.
 DATASET_IDS = {
     schemas.DIRECTORY: "xubh-q36u",
@@ -35,10 +40,20 @@ def default_registry(spark: SparkSession) -> DataFrame:
 def download(
     registry: DataFrame, folder: str, catalog_url: str = CATALOG_URL, client: Client = Client()
 ) -> Delivery:
-    """Fetch the registered datasets' documents and files, and store them as a delivery."""
+    """Fetch the registered datasets' documents and files, and store them as a delivery.
+
+    A dataset that cannot be fetched is logged and left out. If none can be, that is an error.
+    """
     stored = _store(registry, folder, REGISTRY)
     catalog = _store(fetch_catalog(stored, catalog_url, client), folder, CATALOG)
     downloads = _store(fetch_files(resolve_urls(catalog), client), folder, DOWNLOADS)
+
+    wanted = stored.join(resolve_urls(catalog), "dataset_id", "left")
+    missed = wanted.join(downloads.select("download_url").distinct(), "download_url", "left_anti")
+    for row in collect_small(missed, MAX_REGISTERED_DATASETS, "registered datasets"):
+        log.error("Could not download %s: %s", row.dataset, row.download_url or "no URL was found")
+    if downloads.isEmpty():
+        raise ExtractionError("No dataset could be downloaded")
     return Delivery(stored, catalog, downloads)
 
 
