@@ -215,6 +215,21 @@ def test_a_table_whose_export_is_out_of_date_fails_the_gate(spark, zone, tmp_pat
     assert run_gate(spark, own.path, suites).status == "FAIL"
 
 
+def test_a_publish_that_stops_between_tables_fails_the_gate(spark, tmp_path, monkeypatch):
+    raw_dir, target, names = write_example(tmp_path), str(tmp_path / "out"), [MASTER, STATES]
+
+    def statuses():
+        return run_gate(spark, target, dict.fromkeys(names, ())).checks.select("dataset", "status")
+
+    publish(spark, raw_dir, target, names)
+    with monkeypatch.context() as stop, pytest.raises(ZeroDivisionError):
+        stop.setattr("wardlens.plans.transform.publish.summarise_states", lambda _: 1 / 0)
+        publish(spark, raw_dir, target, names)
+    assert_rows(statuses(), [(MASTER, "PASS"), (STATES, "FAIL")])
+    publish(spark, raw_dir, target, names)
+    assert_rows(statuses(), [(MASTER, "PASS"), (STATES, "PASS")])
+
+
 def test_fresh_exports_reconcile_and_ambiguous_text_is_counted(spark, messy_dir):
     expected = []
     for name, sql in PUBLISHED_SQL.items():

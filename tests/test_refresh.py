@@ -76,5 +76,5 @@ def test_an_update_renews_flags_and_summary_and_can_be_repeated(spark, messy_dir
 
     assert main(["update", messy_dir, zone.path]) == 0
     for name in names:
-        assert zone.read(name).columns == columns[name]
+        assert zone.has(name) and zone.read(name).columns == columns[name]
         assert_rows(zone.read(name), once[name])

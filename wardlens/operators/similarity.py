@@ -50,6 +50,11 @@ def similar_rows(
     placed = salted_join(members, tiled, on=["block", "text"]).select(
         "block", "text", F.pmod(F.xxhash64(F.col("row")[identity]), "tiles").alias("tile"), "row"
     )
+    return _row_pairs(matches, placed, identity)
+
+
+def _row_pairs(matches: DataFrame, placed: DataFrame, identity: str) -> DataFrame:
+    """Expand each pair of matching texts into the pairs of their rows, tile by tile."""
     for side in ("short", "long"):
         every_tile = F.explode(F.sequence(F.lit(0), F.col(side)["tiles"] - 1))
         matches = matches.withColumn(f"{side}_tile", every_tile)

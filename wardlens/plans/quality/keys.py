@@ -33,29 +33,8 @@ def check_sources(
     orphan_limit_pct: float = ORPHAN_LIMIT_PCT,
 ) -> DataFrame:
     """Per raw dataset: too few rows fail; too many repeated keys or unknown hospitals warn."""
-    directory = raw[schemas.DIRECTORY]
-    keys = {name: pad_ids(rows).select("facility_id", _measure(name)) for name, rows in raw.items()}
-    copies = F.col("count")
-    repeats = sum_or_zero(F.when(copies > 1, copies))
-    sizes = (
-        stack({name: rows.groupBy(*rows.columns).count() for name, rows in keys.items()})
-        .groupBy("dataset")
-        .agg(
-            F.sum(copies).alias("row_count"),
-            repeats.alias("duplicate_rows"),
-            (repeats / F.sum(copies)).alias("duplicate_fraction"),
-        )
-    )
-    known = _ids(directory).distinct().withColumn("is_known", F.lit(True))
-    orphans = (
-        stack({name: _ids(rows) for name, rows in raw.items()})
-        .distinct()
-        .join(known, "facility_id", "left")
-        .groupBy("dataset")
-        .agg(percent(F.count_if(F.isnull("is_known")), F.count("*")).alias("orphan_pct"))
-    )
     expected = small_table(
-        directory.sparkSession,
+        raw[schemas.DIRECTORY].sparkSession,
         [(name, min_rows[name]) for name in raw],
         schemas.columns(dataset=schemas.TEXT, min_rows=schemas.BIGINT),
     )
@@ -66,8 +45,8 @@ def check_sources(
     ]
     figures = ["row_count", "min_rows", "duplicate_rows", "duplicate_fraction", "orphan_pct"]
     return (
-        expected.join(sizes, "dataset", "left")
-        .join(orphans, "dataset", "left")
+        expected.join(_repeats(raw), "dataset", "left")
+        .join(_orphan_shares(raw), "dataset", "left")
         .fillna(0)
         .select("dataset", *figures, case_rules(statuses, default=PASS).alias("status"))
     )
@@ -102,6 +81,32 @@ def heavy_filers(measures: Mapping[str, DataFrame], min_share: float = 0.01) ->
     )
 
 
+def _repeats(raw: Mapping[str, DataFrame]) -> DataFrame:
+    keys = {name: pad_ids(rows).select("facility_id", _measure(name)) for name, rows in raw.items()}
+    copies = F.col("count")
+    repeats = sum_or_zero(F.when(copies > 1, copies))
+    return (
+        stack({name: rows.groupBy(*rows.columns).count() for name, rows in keys.items()})
+        .groupBy("dataset")
+        .agg(
+            F.sum(copies).alias("row_count"),
+            repeats.alias("duplicate_rows"),
+            (repeats / F.sum(copies)).alias("duplicate_fraction"),
+        )
+    )
+
+
+def _orphan_shares(raw: Mapping[str, DataFrame]) -> DataFrame:
+    known = _ids(raw[schemas.DIRECTORY]).distinct().withColumn("is_known", F.lit(True))
+    return (
+        stack({name: _ids(rows) for name, rows in raw.items()})
+        .distinct()
+        .join(known, "facility_id", "left")
+        .groupBy("dataset")
+        .agg(percent(F.count_if(F.isnull("is_known")), F.count("*")).alias("orphan_pct"))
+    )
+
+
 def _ids(raw: DataFrame) -> DataFrame:
     return pad_ids(filter_not_null(raw, "facility_id")).select("facility_id")
 

@@ -42,6 +42,7 @@ def apply_results(zone: ProcessedZone, results: DataFrame) -> DataFrame:
         DETAIL: _overwrite(merged.drop("is_result"), flags, in_detail),
         MASTER: _overwrite(master, with_readmission_rate(figures), in_master),
     }
+    zone.mark_outdated([*updated, STATES])
     _, stored = run_each(zone.spark, lambda table: zone.write(*table), updated.items())
     if zone.can_read(STATES):
         zone.write(STATES, summarise_states(stored))

@@ -73,10 +73,11 @@ class ProcessedZone:
     path: str
 
     def has(self, name: str) -> bool:
-        """Whether the export is there, and is a complete one of the typed table if there is one."""
-        is_typed = self._table(name).exists()
-        wanted = self._export_marker(name) if is_typed else self.export_path(name)
-        return files.exists(self.spark, wanted)
+        """Whether the export is there, and is complete and current if the table is a typed one."""
+        if not self._table(name).exists():
+            return files.exists(self.spark, self.export_path(name))
+        is_outdated = files.exists(self.spark, self._outdated_marker(name))
+        return files.exists(self.spark, self._export_marker(name)) and not is_outdated
 
     def can_read(self, name: str) -> bool:
         """Whether the table was ever published, even if its last export did not finish."""
@@ -90,6 +91,15 @@ class ProcessedZone:
         retyped = [f for f in present if rows.schema[f.name].dataType != f.dataType]
         return rows.withColumns({f.name: F.col(f.name).try_cast(f.dataType) for f in retyped})
 
+    def mark_outdated(self, names: Collection[str]) -> None:
+        """Keep tables from passing the gate until they are written again.
+
+        A job calls this first, so that stopping halfway never passes a mix of old and new tables.
+        """
+        for name in names:
+            if files.exists(self.spark, self._export_marker(name)):
+                files.write_text(self.spark, self._outdated_marker(name), "")
+
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and its export, and return the rows as stored."""
         stored = self._table(name).replace(rows)
@@ -105,6 +115,9 @@ class ProcessedZone:
     def _table(self, name: str) -> StoredTable:
         return StoredTable(self.spark, files.child(self.path, name))
 
+    def _outdated_marker(self, name: str) -> str:
+        return files.child(self.export_path(name), "_OUTDATED")
+
     def _export_marker(self, name: str) -> str:
         return files.child(self.export_path(name), f"_OF_VERSION_{self._table(name).version()}")
 
@@ -134,6 +147,7 @@ def publish(
         require_columns(table, REQUIRED_COLUMNS[name], name)
 
     zone = ProcessedZone(spark, processed_dir)
+    zone.mark_outdated(tables)
     stored = {}
 
     def write(name: str) -> None:
