@@ -223,6 +223,19 @@ def test_equal_hospitals_share_a_peer_group(table):
     assert_rows(peer_groups(hospitals).drop("facility_id"), [(1, 0.0)] * 7)
 
 
+@pytest.mark.parametrize("kinds, copies", [(2, 1), (3, 1), (2, 2), (4, 2)])
+def test_fewer_different_hospitals_than_groups_each_get_their_own(table, kinds, copies):
+    figures = "star_rating double, avg_excess_readmission_ratio double, mspb_score double"
+    cells = [
+        (f"{kind}{copy}", 1 + kind, 1 + kind / 9, 1 - kind / 9, 50 + kind)
+        for kind in range(kinds)
+        for copy in "ab"[:copies]
+    ]
+    hospitals = table(f"facility_id string, {figures}, total_discharges double", *cells)
+    expected = [(group, 0.0) for group in range(1, kinds + 1)] * copies
+    assert_rows(peer_groups(hospitals).drop("facility_id"), expected)
+
+
 def test_a_profile_of_ordinary_values_that_do_not_fit_together_ranks_first(spark, tmp_path):
     rng = random.Random(6)
     levels = {f"{i:06d}": [rng.gauss(0, 1)] * 6 for i in range(300)}

@@ -35,7 +35,9 @@ def peer_groups(
     points, count = _standard_points(listed_master)
     if not count:
         return empty_table(points.sparkSession, PEERS)
-    model = _fit(points, count, KMeans(k=groups, maxIter=max_iterations, tol=1e-2), seed)
+    # Spark's block solver can fail when there are fewer different points than groups.
+    k_means = KMeans(k=groups, maxIter=max_iterations, tol=1e-2, solver="row")
+    model = _fit(points, count, k_means, seed)
 
     number = F.col("prediction").cast("long") + 1
     grouped = model.transform(points).withColumn("peer_group", number)
