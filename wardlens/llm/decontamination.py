@@ -15,8 +15,8 @@ from wardlens.llm.rows import document_key, repeat_rows
 from wardlens.operators.joins import join_for, join_group_figures
 from wardlens.runtime.workspace import materialize
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Java tests a class of listed characters with one lookup, but ranges one after the other.
+WORD = rf"[{string.ascii_letters}{string.digits}\x{{80}}-\x{{10FFFF}}]++"
 
 WINDOW = 13
 CONTAMINATED_PERCENT = 5
@@ -38,7 +38,7 @@ def find_contamination(
     Null and empty texts have no words, and match nothing. An item with a null id hits words but is
     not listed. Repeated items are listed once, and repeated documents each get the same result.
     """
-    n_words = F.coalesce(F.regexp_count("text", F.lit(WORD_IN_ANY_CASE)), F.lit(0)).cast("long")
+    n_words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     counted = docs.select(document_key().alias("key"), n_words.alias("n_words"))
     overlaps = _overlaps(docs, items, window).drop("n_words")
     measured = join_group_figures(counted, overlaps, ["key"]).select(
@@ -63,42 +63,51 @@ def drop_contaminated(
 def winnow(texts: DataFrame, reach: int) -> DataFrame:
     """The fingerprints of rows with a ``key``, a ``span``, and ``words``, at least that many.
 
-    A row of the result has the ``fingerprint``, its ``position``, and up to ``reach`` words on each
-    side: those ``ahead`` from that position on, and those ``behind`` it, nearest first. Of equal
-    hashes the rightmost is kept.
+    A row of the result has the ``fingerprint``, its ``position``, the text's ``n_words``, and a
+    ``context`` of up to ``reach`` words on each side, which no span may exceed. Of equal hashes the
+    rightmost is kept.
     """
     words, grams, start = F.col("words"), F.col("grams"), F.col("start")
-    gram_words = F.ceil(F.col("span") * 0.6).cast("int")
-    grams_per_run = F.col("span") - gram_words + 1
-    hashes = F.transform(
-        F.sequence(F.lit(1), F.size(words) - gram_words + 1),
-        lambda first: F.xxhash64(F.slice(words, first, gram_words)),
-    )
-    run = F.slice(grams, start + 1, grams_per_run)
+    last = start + F.col("span") - 1 - (F.size(words) - F.size(grams))
+    run = F.slice(grams, start + 1, last - start + 1)
     runs = (
-        texts.withColumn("grams", hashes)
-        .withColumn("start", F.explode(F.sequence(F.lit(0), F.size(grams) - grams_per_run)))
+        _with_gram_hashes(texts, reach)
+        .withColumn("start", F.explode(F.sequence(F.lit(0), F.size(words) - F.col("span"))))
         .withColumn("fingerprint", F.array_min(run))
     )
-    minimum_entered = F.get(grams, start + grams_per_run - 1) == F.col("fingerprint")
+    minimum_entered = F.get(grams, last) == F.col("fingerprint")
     minimum_left = F.get(grams, start - 1) < F.col("fingerprint")
     from_right = F.array_position(F.reverse(run), F.col("fingerprint")).cast("int")
-    kept = runs.where((start == 0) | minimum_entered | minimum_left).withColumn(
-        "position", start + grams_per_run - from_right
-    )
+    kept = runs.where((start == 0) | minimum_entered | minimum_left)
     position = F.col("position")
-    earlier = F.least(position, F.lit(reach))
-    return kept.select(
+    before = F.least(position, F.lit(reach))
+    return kept.withColumn("position", last + 1 - from_right).select(
         "key",
         "span",
         "fingerprint",
         "position",
         F.size(words).cast("long").alias("n_words"),
-        F.slice(words, position + 1, reach).alias("ahead"),
-        F.reverse(F.slice(words, position - earlier + 1, earlier)).alias("behind"),
+        F.slice(words, position - before + 1, before + reach).alias("context"),
     )
 
 
+def _with_gram_hashes(texts: DataFrame, longest_span: int) -> DataFrame:
+    """Add ``grams``, by hashing pairs of hashes while a gram stays within two thirds of the span.
+
+    Hashes ignore all case, which is much cheaper than folding only A to Z. The extension is exact.
+    """
+    grams = F.col("grams")
+    hashed = texts.withColumn("grams", F.transform("words", lambda word: F.xxhash64(F.lower(word))))
+    length = 1
+    while 3 * length <= longest_span:
+        halves = [F.slice(grams, first, F.size(grams) - length) for first in (1, length + 1)]
+        doubled = F.zip_with(*halves, lambda left, right: F.xxhash64(left, right))
+        fits = 3 * length <= F.col("span")
+        hashed = hashed.withColumn("grams", F.when(fits, doubled).otherwise(grams))
+        length *= 2
+    return hashed
+
+
 def _overlaps(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
     """One row per document key that has a hit, with its matches merged into spans."""
     in_order = Window.partitionBy("key").orderBy("start", "end", "item_id")
@@ -134,26 +143,24 @@ def _matches(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
     tests = _words(items, F.col("item_id")).withColumn("span", F.explode(longest))
     index = materialize(
         winnow(tests, window)
-        .select(
-            "span",
-            "fingerprint",
-            F.col("key").alias("item_id"),
-            F.least("n_words", F.lit(window)).alias("needed"),
-            F.col("ahead").alias("item_ahead"),
-            F.col("behind").alias("item_behind"),
-        )
         .distinct()
+        .toDF("item_id", "item_span", "fingerprint", "item_position", "item_words", "item_context")
     )
-    in_use = index.agg(F.collect_set("span")).first()[0] or [window]
+    in_use = index.agg(F.collect_set("item_span")).first()[0] or [window]
     training = _words(docs, document_key()).withColumn("span", F.explode(_spans_that_fit(in_use)))
-    hits = join_for(index)(winnow(training, window), index, on=["span", "fingerprint"], how="inner")
+    prints = winnow(training, window)
+    hits = materialize(join_for(index)(prints, index, on=["fingerprint"], how="inner"))
+
+    behind, ahead = _sides("context", "position", window)
+    item_behind, item_ahead = _sides("item_context", "item_position", window)
     extended = hits.withColumns(
         {
-            "start": F.col("position") - _agreeing("behind", "item_behind", window),
-            "end": F.col("position") + _agreeing("ahead", "item_ahead", window),
+            "start": F.col("position") - _agreeing(behind, item_behind),
+            "end": F.col("position") + _agreeing(ahead, item_ahead),
         }
     )
-    long_enough = extended.where(F.col("end") - F.col("start") >= F.col("needed"))
+    needed = F.least("item_words", F.lit(window))
+    long_enough = extended.where(F.col("end") - F.col("start") >= needed)
     return long_enough.select("key", "n_words", "item_id", "start", "end").distinct()
 
 
@@ -162,8 +169,7 @@ def _is_contaminated(percent: int) -> Column:
 
 
 def _words(texts: DataFrame, key: Column) -> DataFrame:
-    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    words = F.regexp_extract_all(lower, F.lit(WORD), 0)
+    words = F.regexp_extract_all("text", F.lit(WORD), 0)
     return texts.select(key.alias("key"), words.alias("words"))
 
 
@@ -171,7 +177,20 @@ def _spans_that_fit(spans: list[int]) -> Column:
     return F.filter(F.lit(spans), lambda span: span <= F.size("words"))
 
 
-def _agreeing(one: str, other: str, most: int) -> Column:
-    """How many words two arrays start with alike. A lambda here would end code generation."""
-    differs = [~(F.get(one, n) == F.get(other, n)).eqNullSafe(True) for n in range(most)]
-    return F.coalesce(*[F.when(differ, n) for n, differ in enumerate(differs)], F.lit(most))
+def _sides(context: str, position: str, reach: int) -> tuple[Column, Column]:
+    """The words before a fingerprint, nearest first, and those from it on."""
+    before = F.least(position, F.lit(reach))
+    return F.reverse(F.slice(context, 1, before)), F.slice(context, before + 1, reach)
+
+
+def _agreeing(ones: Column, others: Column) -> Column:
+    """How many words two arrays start with alike."""
+
+    def folded(word: Column) -> Column:
+        return F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
+
+    def alike(one: Column, other: Column) -> Column:
+        return ((one == other) | (folded(one) == folded(other))).eqNullSafe(True)
+
+    verdicts = F.array_append(F.zip_with(ones, others, alike), False)
+    return F.array_position(verdicts, False).cast("int") - 1
