@@ -78,10 +78,12 @@ class LanguageModel:
         lengths = np.zeros((len(texts), len(self.trees)))
         for owners, starts, grams in _gram_chunks(texts, self.order):
             coded = pa.array(grams).dictionary_encode()
-            distinct, codes = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
+            distinct = coded.dictionary.to_numpy()
+            ascending, bits = np.argsort(distinct), np.empty(len(distinct))
             for column, tree in enumerate(self.trees.values()):
-                bits = tree.bits(distinct, self.order)[codes]
-                np.add.at(lengths[:, column], owners, np.add.reduceat(bits, starts))
+                bits[ascending] = tree.bits(distinct[ascending], self.order)
+                per_byte = pa.array(bits).take(coded.indices).to_numpy()
+                np.add.at(lengths[:, column], owners, np.add.reduceat(per_byte, starts))
         return lengths
 
 
