@@ -56,6 +56,14 @@ def test_a_crowd_of_near_copies_takes_linear_work(documents, verified):
     assert len(verified) < 2 * len(rows)
 
 
+def test_a_crowd_stays_linear_when_its_first_pivots_link_with_nothing(documents, verified):
+    original = prose(1, 200).split()
+    rows = [(n, " ".join([*original, f"page{n}"])) for n in range(1_000)]
+    rows += [(-1, " ".join(original[:160])), (-2, " ".join(original[40:]))]
+    assert {row[2] for row in rows_of(near_duplicate_groups(documents(*rows)))} == {-2, -1, 0}
+    assert len(verified) < 4 * len(rows)
+
+
 def test_odd_rows_and_the_exact_threshold(documents, cluttered):
     letters, long = "a b c d e f g h i j k l m n o p q r s t", prose(2, 200_000, 10**9)
     rows = [

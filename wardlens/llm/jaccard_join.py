@@ -28,7 +28,7 @@ TILE_ROWS = 1_000
 SUFFIX_PROBES = 8
 PARITY_WORDS = 4
 
-# Pivots go on while this many pairs per posting are still apart, and each round removes a third.
+# Pivots go on while this many pairs per posting are still apart, and each draw removes a third.
 _PAIRS_PER_POSTING = 32
 
 
@@ -90,11 +90,11 @@ def _group_texts(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame,
 def _connect(sets: DataFrame, percent: int) -> DataFrame:
     """The ``root`` of every ``node`` that is not one itself."""
     postings = materialize(_prefix_postings(sets, percent))
-    lists = _open_lists(postings)
+    lists = _open_lists(postings, F.col("entry.position"))
     roots = postings.select("node", "root").limit(0)
     verified = roots.toDF("one", "other")
     apart, _ = _work_left(lists)
-    use_pivots = True
+    use_pivots, draws = True, 0
     while apart:
         listed = materialize(_in_open_lists(postings, lists, percent))
         candidates = _pivot_pairs(listed, percent) if use_pivots else _pairs_apart(listed, percent)
@@ -104,12 +104,13 @@ def _connect(sets: DataFrame, percent: int) -> DataFrame:
             roots = connected_components(roots.union(links))
         if not use_pivots:
             break
-        verified = verified.union(pairs)
+        verified, draws = verified.union(pairs), draws + 1
         others = listed.where("node != pivot.node").select("shingle", "node", "entry")
         postings = materialize(_with_roots(others, roots))
-        lists, apart_before = _open_lists(postings), apart
+        lists, apart_before = _open_lists(postings, F.xxhash64("node", F.lit(draws))), apart
         apart, entries = _work_left(lists)
-        use_pivots = _PAIRS_PER_POSTING * entries < apart < apart_before * 2 / 3
+        is_promising = draws == 1 or apart < apart_before * 2 / 3
+        use_pivots = is_promising and apart > _PAIRS_PER_POSTING * entries
     return roots
 
 
@@ -134,16 +135,17 @@ def _prefix_postings(sets: DataFrame, percent: int) -> DataFrame:
     return exploded.select("shingle", "node", entry.alias("entry"), F.col("node").alias("root"))
 
 
-def _open_lists(postings: DataFrame) -> DataFrame:
+def _open_lists(postings: DataFrame, preference: Column) -> DataFrame:
     """One row for each prefix shingle whose texts are not all connected yet.
 
-    The pivot comes from the smallest of its groups. Of those texts it is the one with the fewest
-    rarer shingles, which is the likeliest to be what the others are copies of.
+    The pivot comes from the smallest of its groups, by lowest ``preference``. At first that is the
+    text with the fewest rarer shingles, which is the likeliest to be what the others are copies of.
+    Later ones are drawn by lot, and so most likely from any crowd that is still apart.
     """
     groups = postings.groupBy("shingle", "root").agg(
         F.count("*").alias("entries"),
         F.min("entry.size").alias("smallest"),
-        F.min("entry").alias("pivot"),
+        F.min(F.struct(preference.alias("preference"), "entry")).alias("best"),
     )
     entries = F.col("entries")
     lists = groups.groupBy("shingle").agg(
@@ -152,9 +154,9 @@ def _open_lists(postings: DataFrame) -> DataFrame:
         ((F.pow(F.sum(entries), 2) - F.sum(F.pow(entries, 2))) / 2).alias("apart"),
         F.min("smallest").alias("smallest"),
         F.max_by("root", entries).alias("main_root"),
-        F.min(F.struct(entries, "pivot", "root")).alias("chosen"),
+        F.min(F.struct(entries, "best", "root")).alias("chosen"),
     )
-    chosen = {"pivot": F.col("chosen.pivot"), "pivot_root": F.col("chosen.root")}
+    chosen = {"pivot": F.col("chosen.best.entry"), "pivot_root": F.col("chosen.root")}
     return materialize(lists.where("outsiders > 0").withColumns(chosen).drop("chosen"))
 
 
