@@ -25,7 +25,7 @@ def by_all_pairs(rows: list[tuple]) -> list[tuple]:
     linked = (units @ units.T >= 0.93) & (labels[:, None] == labels)
     groups = components(ids.tolist(), np.argwhere(linked))
     degrees = (linked.sum(axis=1) - 1).tolist()
-    return [(n, degree, group, n == group) for n, degree, group in zip(ids.tolist(), degrees, groups)]
+    return [(n, links, group, n == group) for n, links, group in zip(ids.tolist(), degrees, groups)]
 
 
 def test_links_equal_those_of_all_pairs(table):
@@ -40,6 +40,20 @@ def test_crowded_buckets_lose_and_repeat_no_link(table, as_if_large, monkeypatch
     assert_rows(found, by_all_pairs(rows))
 
 
+def test_a_crowd_is_counted_without_comparing_its_pairs(spark, table, monkeypatch):
+    compared, compare = spark.sparkContext.accumulator(0), embedding_dedup._compare
+
+    def counting(tile, min_cosine):
+        compared.add(len(tile))
+        return compare(tile, min_cosine)
+
+    monkeypatch.setattr(embedding_dedup, "_compare", counting)
+    rows = [(n, vector, 1) for n, vector, _ in clusters([0.001], 20_000)]
+    found = near_duplicate_vectors(table(SCHEMA, *rows)).select("n_links", "component_id")
+    assert_rows(found.distinct(), [(len(rows) - 1, 0)])
+    assert compared.value < len(rows)
+
+
 @pytest.mark.parametrize("rows", [0, 10**4, 10**9])
 def test_the_miss_rate_holds_at_every_size(rows):
     hashing = SignHash.sized_for(rows, 0.93, 1e-4)

@@ -4,9 +4,14 @@ The hash is that of Charikar, "Similarity Estimation Techniques from Rounding Al
 Vectors that get the same signs in some table are compared by matrix products. A pair counts only
 in the first table where it collides, and a task returns link counts and a spanning forest, so no
 list of pairs is ever shuffled.
+
+A crowd of nearly equal vectors would still take quadratic time. So the vectors within half the
+linking angle of a crowded bucket's centre form a core. By the triangle inequality they all link
+with each other, and they are compared only with what lies outside their core.
 """
 
 import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,15 +22,26 @@ from pyspark.sql import functions as F
 
 from wardlens.operators.components import connected_components
 from wardlens.operators.joins import join_group_figures
+from wardlens.operators.rows import top_k
+from wardlens.runtime.session import default_settings
 from wardlens.runtime.workspace import materialize
 
 MIN_COSINE = 0.93
 MISS_RATE = 1e-4
 
 BUCKET_ROWS = 256
-TILE_ROWS = 1_000
+TILE_ROWS = 500
 MIN_BITS = 5
 
+# Only so many crowds get a core. Any others are compared in tiles, with the same result.
+MAX_CORES = 256
+
+# Each table needs a copy of the vectors, so only a few are shuffled at a time and then cleared.
+TABLES_PER_PASS = 3
+_CLEAR_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_BUCKET = ["space", "table", "signature"]
+
 
 @dataclass(frozen=True)
 class SignHash:
@@ -42,16 +58,11 @@ class SignHash:
         collision = (1 - math.acos(min_cosine) / math.pi) ** bits
         return cls(bits, math.ceil(math.log(miss_rate) / math.log1p(-collision)), seed)
 
-    def signatures(self, vectors: pa.Array) -> pa.Array:
-        """One long per table for each vector."""
-        lengths = pc.list_value_length(vectors).to_numpy()
-        signatures = np.zeros((len(vectors), self.tables), np.int64)
-        for length in np.unique(lengths):
-            planes = np.random.default_rng(self.seed).normal(size=(length, self.tables * self.bits))
-            signs = _unit_rows(vectors.filter(lengths == length)) @ planes >= 0
-            by_table = signs.reshape(-1, self.tables, self.bits)
-            signatures[lengths == length] = by_table @ (1 << np.arange(self.bits))
-        return pa.array(list(signatures), pa.list_(pa.int64()))
+    def signatures(self, units: np.ndarray) -> np.ndarray:
+        """One long per table for each row."""
+        shape = units.shape[1], self.tables * self.bits
+        signs = units @ np.random.default_rng(self.seed).normal(size=shape) >= 0
+        return signs.reshape(-1, self.tables, self.bits) @ (1 << np.arange(self.bits))
 
 
 def near_duplicate_vectors(
@@ -80,13 +91,7 @@ def near_duplicate_vectors(
     )
     largest_space = points.groupBy("space").count().agg(F.max("count")).first()[0] or 0
     hashing = SignHash.sized_for(largest_space, min_cosine, miss_rate, seed)
-    found = materialize(
-        _tiles(points, hashing)
-        .groupBy("space", "table", "signature", "tile")
-        .applyInArrow(lambda tile: _compare(tile, min_cosine), "node long, links long, anchor long")
-        .groupBy("node", "anchor")
-        .agg(F.sum("links").alias("links"))
-    )
+    found = _find_links(points, hashing, min_cosine)
     members = rows.select("vec_id", "identity")
     grouped = join_group_figures(members, _groups(points, found), ["identity"])
     component = F.coalesce("component_id", "vec_id").cast("long")
@@ -106,27 +111,106 @@ def _identity() -> Column:
     return F.when(F.col("label").isNotNull() & is_finite & has_direction, F.struct(*halves))
 
 
-def _tiles(points: DataFrame, hashing: SignHash) -> DataFrame:
-    """Each point once per table. A crowded bucket is cut into slices, with a tile for each two."""
-    signatures = F.arrow_udf(lambda batch: hashing.signatures(batch), "array<long>")("embedding")
-    signed = materialize(
-        points.select("node", "copies", "space", "embedding", signatures.alias("signatures"))
+def _find_links(points: DataFrame, hashing: SignHash, min_cosine: float) -> DataFrame:
+    """Rows of a ``node``, a number of its ``links``, and an ``anchor`` that it is connected to."""
+    signed = materialize(points.withColumn("signatures", _per_vector(hashing.signatures)))
+    signed = _with_cores(signed, min_cosine)
+    found = _links_in_cores(signed)
+    for first in range(0, hashing.tables, TABLES_PER_PASS):
+        tiles = _tiles(_in_tables(signed, first, TABLES_PER_PASS)).groupBy(*_BUCKET, "tile")
+        compared = tiles.applyInArrow(
+            lambda tile: _compare(tile, min_cosine), "node long, anchor long, links long"
+        )
+        merged = found.union(compared).groupBy("node", "anchor").agg(F.sum("links").alias("links"))
+        with default_settings(points.sparkSession, _CLEAR_SHUFFLES):
+            found = materialize(merged)
+    return found
+
+
+def _per_vector(describe: Callable[[np.ndarray], Sequence]) -> Column:
+    """The array of longs that a function of unit rows gives for each ``embedding``."""
+
+    @F.arrow_udf("array<long>")
+    def describe_batch(vectors: pa.Array) -> pa.Array:
+        lengths, described = pc.list_value_length(vectors).to_numpy(), {}
+        for length in np.unique(lengths):
+            alike = np.flatnonzero(lengths == length)
+            described.update(zip(alike, describe(_unit_rows(vectors.take(alike)))))
+        return pa.array([described[row] for row in range(len(vectors))], pa.list_(pa.int64()))
+
+    return describe_batch("embedding")
+
+
+def _in_tables(signed: DataFrame, first: int, count: int) -> DataFrame:
+    own = F.posexplode(F.slice("signatures", first + 1, count)).alias("table", "signature")
+    return signed.select("*", own).withColumn("table", F.col("table") + first)
+
+
+def _with_cores(signed: DataFrame, min_cosine: float) -> DataFrame:
+    """Add ``core``: the number of the first centre that a point is close to, or null."""
+    hashed = _in_tables(signed, 0, 1)
+    counts = hashed.groupBy(*_BUCKET).count().where(F.col("count") > TILE_ROWS)
+    crowded = materialize(top_k(counts, MAX_CORES, "-count", *_BUCKET))
+    if crowded.isEmpty():
+        return signed.withColumn("core", F.lit(None).cast("long"))
+    means = (
+        hashed.join(F.broadcast(crowded), _BUCKET)
+        .select(*crowded.columns, F.posexplode("embedding").alias("axis", "value"))
+        .groupBy(*crowded.columns, "axis")
+        .agg(F.avg("value").alias("value"))
+        .groupBy(*crowded.columns)
+        .agg(F.sort_array(F.collect_list(F.struct("axis", "value")))["value"].alias("centre"))
+    )
+    largest_first = top_k(means, MAX_CORES, "-count", *_BUCKET)
+    centres = [np.array(row.centre) for row in largest_first.collect()]
+    half_way = math.cos(math.acos(min_cosine) / 2) + 1e-12
+
+    def close_centres(units: np.ndarray) -> list[np.ndarray]:
+        close = np.zeros((len(units), len(centres)), bool)
+        for number, centre in enumerate(centres):
+            if len(centre) == units.shape[1]:
+                close[:, number] = units @ centre > half_way * math.hypot(*centre)
+        return list(map(np.flatnonzero, close))
+
+    return materialize(signed.withColumn("core", F.get(_per_vector(close_centres), 0)))
+
+
+def _links_in_cores(signed: DataFrame) -> DataFrame:
+    members = signed.where("core IS NOT NULL").select("space", "core", "node", "copies")
+    cores = members.groupBy("space", "core").agg(
+        F.min("node").alias("anchor"), F.sum("copies").alias("rows")
+    )
+    joined = join_group_figures(members, cores, ["space", "core"])
+    return joined.selectExpr("node", "anchor", "rows - copies AS links")
+
+
+def _tiles(hashed: DataFrame) -> DataFrame:
+    """Cut each crowded bucket into slices, with a tile for every two not both of its main core."""
+    by_core = hashed.groupBy(*_BUCKET, "core").count()
+    in_core = F.when(F.col("core").isNotNull(), F.col("count")).otherwise(0)
+    crowded = by_core.groupBy(*_BUCKET).agg(
+        F.sum("count").alias("rows"),
+        F.max_by("core", in_core).alias("main_core"),
+        F.ceil(F.max(in_core) / TILE_ROWS).cast("int").alias("inner"),
+        F.ceil((F.sum("count") - F.max(in_core)) / TILE_ROWS).cast("int").alias("outer"),
     )
-    bucket = ["space", "table", "signature"]
-    hashed = signed.select("*", F.posexplode("signatures").alias("table", "signature"))
-    slices = F.ceil(F.count("*") / TILE_ROWS).cast("int").alias("slices")
-    crowded = hashed.groupBy(*bucket).agg(slices).where("slices > 1")
-    count = F.coalesce("slices", F.lit(1))
-    sliced = join_group_figures(hashed, crowded, bucket).select(
-        "*",
-        F.pmod(F.hash("node"), count).alias("slice"),
-        F.explode(F.sequence(F.lit(0), count - 1)).alias("partner"),
+    inner, outer = F.coalesce("inner", F.lit(0)), F.coalesce("outer", F.lit(1))
+    is_inner, lot = F.col("core") == F.col("main_core"), F.hash("node")
+    own = F.when(is_inner, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
+    partners = F.when(is_inner, outer).otherwise(outer + inner)
+    sliced = (
+        join_group_figures(hashed, crowded.where(F.col("rows") > TILE_ROWS), _BUCKET)
+        .where(partners > 0)
+        .withColumn("slice", own)
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
     )
+    # Sharing a core counts like having met in a table before the first.
+    shared_core = F.coalesce("core", -1 - F.col("node"))
     return sliced.select(
-        *bucket,
+        *_BUCKET,
         F.struct(F.least("slice", "partner"), F.greatest("slice", "partner")).alias("tile"),
         F.signum(F.col("slice") - F.col("partner")).cast("byte").alias("side"),
-        F.slice("signatures", 1, F.col("table")).alias("earlier"),
+        F.array_prepend(F.slice("signatures", 1, F.col("table")), shared_core).alias("earlier"),
         *["node", "copies", "embedding"],
     )
 
@@ -146,7 +230,7 @@ def _compare(tile: pa.Table, min_cosine: float) -> pa.Table:
     ends, partners = np.concatenate([ones, others]), np.concatenate([others, ones])
     links = np.bincount(ends, copies[partners], len(nodes)).astype(np.int64)
     anchors = nodes[_smallest_connected(nodes, ends, partners)]
-    return pa.table({"node": nodes, "links": links, "anchor": anchors}).filter(links > 0)
+    return pa.table({"node": nodes, "anchor": anchors, "links": links}).filter(links > 0)
 
 
 def _smallest_connected(nodes: np.ndarray, ends: np.ndarray, partners: np.ndarray) -> np.ndarray:
