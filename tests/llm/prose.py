@@ -19,5 +19,6 @@ def edited(text: str, edits: int, rng: random.Random, vocabulary: int = 5_000) -
     changed = text.split()
     for _ in range(edits):
         place = rng.randrange(len(changed) + 1)
-        changed[place : place + rng.randrange(2)] = words(rng.random(), rng.randrange(2), vocabulary)
+        new = words(rng.random(), rng.randrange(2), vocabulary)
+        changed[place : place + rng.randrange(2)] = new
     return " ".join(changed)

@@ -15,7 +15,7 @@ MAILS = [
     "Which pump should we buy? It has to lift water ten metres.",
     "On Monday, Kim wrote:\r\n> It has to lift\r\n> WATER ten metres.\r\n\r\nTake the blue one.",
     "> Which pump should we buy?\nNone, rent one.",
-    "Sam wrote:\n> Kim wrote:\n> > It has to lift water ten metres.\n> Take the blue one.\nSold out.",
+    "Sam wrote:\n> Kim wrote:\n> > It has to lift water ten metres.\n> Take the blue one.\nGone.",
     "> Nobody here said this.\nLunch, anyone?",
 ]
 
@@ -45,7 +45,7 @@ def test_a_reply_follows_what_it_quotes(chat, as_if_large):
         [(0, 0, [0, 1, 3], [None, 0, 1], 2), (0, 1, [2], [0], 1), (4, 0, [4], [None], 0)],
     )
     first = threads.where("thread = 0 AND part = 0").first().text
-    assert first == f"user: {MAILS[0]}\nuser: Take the blue one.\nuser: Sold out."
+    assert first == f"user: {MAILS[0]}\nuser: Take the blue one.\nuser: Gone."
 
 
 def test_depth_first_order_of_bushy_and_deep_trees(table):
@@ -60,7 +60,8 @@ def test_depth_first_order_of_bushy_and_deep_trees(table):
 
     roots = [n for n, parent in enumerate(parents) if parent is None]
     expected = [(n, root, depth, at) for root in roots for at, (n, depth) in enumerate(walk(root))]
-    assert_rows(depth_first_order(table("message long, parent long", *enumerate(parents))), expected)
+    replies = table("message long, parent long", *enumerate(parents))
+    assert_rows(depth_first_order(replies), expected)
 
 
 def test_odd_rows(chat, cluttered):

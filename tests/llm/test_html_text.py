@@ -45,8 +45,8 @@ def test_the_article_and_nothing_else(layout):
 
 
 def test_references_white_space_and_inline_markup():
-    html = """<article><p> caf&eacute;&nbsp;&amp;\n\t&#x1F600; <i>un</i>done &lt;b&gt;<!-- no --></p>
-        <p><a href=x>All link</a></p><ul><li>one<li>two</ul><p hidden>no</p>tail</article>"""
+    html = """<article><p> caf&eacute;&nbsp;&amp;\n\t&#x1F600; <i>un</i>done &lt;b&gt;<!-- no -->
+        </p><p><a href=x>All link</a></p><ul><li>one<li>two</ul><p hidden>no</p>tail</article>"""
     assert main_text(html) == "café & 😀 undone <b>\nAll link\none\ntwo\ntail"
 
 
@@ -61,11 +61,11 @@ def test_deep_and_long_pages_are_read_whole():
     assert main_text("<p>line</p>" * 50_000) == "\n".join(["line"] * 50_000)
 
 
-MARKUP = "< > </ <! <![ <!-- & &# x <p> </p> <a> </a> <h1> <div> </div> <td> <article> <main>".split()
+MARKUP = "< > </ <! <![ <!-- & &# x <p> </p> <a> </a> <h1> <div> </div> <td> <article> <main>"
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.lists(st.sampled_from([*MARKUP, " "]), max_size=30))
+@given(st.lists(st.sampled_from([*MARKUP.split(), " "]), max_size=30))
 def test_broken_markup_gives_tidy_text(pieces):
     lines = main_text("".join(pieces)).splitlines()
     assert all(line and line == " ".join(line.split()) for line in lines)

@@ -57,7 +57,7 @@ def test_a_score_is_the_softmax_of_the_mean_vector(documents, model):
 
 def test_odd_rows(documents, model, cluttered):
     spoiled_late = prose(1, 20_000) + " w1$$$ w2$$$" * 400_000
-    rows = [(1, None), (2, ""), (3, " \n"), (None, example(0)), (None, example(0)), (4, spoiled_late)]
+    rows = [(1, None), (2, ""), (3, " \n"), *[(None, example(0))] * 2, (4, spoiled_late)]
     scored = rows_of(score_quality(cluttered(documents(*rows)), model))
     assert len({score for doc_id, score, _ in scored if doc_id in (1, 2, 3)}) == 1
     assert all(0 <= score <= 1 for _, score, _ in scored)

@@ -61,7 +61,8 @@ def format_conversations(
 
     def formatted(message: Column) -> Column:
         role = F.coalesce(message["role"], F.lit(UNKNOWN_ROLE))
-        return F.when(message["text"].rlike(r"\S"), F.format_string(template, role, message["text"]))
+        text = message["text"]
+        return F.when(text.rlike(r"\S"), F.format_string(template, role, text))
 
     part = F.floor(F.col("position") / messages_per_part).alias("part")
     message = F.struct("position", "turn", "reply_to", "by_quote", "depth", "role", "text")
