@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.llm.rows import look_up
 from wardlens.operators.components import connected_components
 from wardlens.operators.joins import join_group_figures
 from wardlens.operators.rows import top_k
@@ -92,8 +93,8 @@ def near_duplicate_vectors(
     largest_space = points.groupBy("space").count().agg(F.max("count")).first()[0] or 0
     hashing = SignHash.sized_for(largest_space, min_cosine, miss_rate, seed)
     found = _find_links(points, hashing, min_cosine)
-    members = rows.select("vec_id", "identity")
-    grouped = join_group_figures(members, _groups(points, found), ["identity"])
+    members = materialize(rows.select("vec_id", "identity"))
+    grouped = look_up(members, _groups(points, found), "identity")
     component = F.coalesce("component_id", "vec_id").cast("long")
     return grouped.select(
         "vec_id",
@@ -267,4 +268,4 @@ def _groups(points: DataFrame, found: DataFrame) -> DataFrame:
         .where("n_links > 0")
     )
     smallest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return join_group_figures(linked, smallest, ["root"]).drop("first_id", "root")
+    return look_up(linked, smallest, "root").drop("first_id", "root")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions import ColumnOrName
-from wardlens.operators.joins import join_for
+from wardlens.operators.joins import join_for, salted_join
 from wardlens.runtime.workspace import materialize
 
 
@@ -18,6 +18,11 @@ def document_key(*others: str) -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"), *others)
 
 
+def look_up(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join narrow, stored rows to a lookup that grows with the corpus. Hot keys are salted."""
+    return salted_join(rows, materialize(lookup), on=[key], how=how)
+
+
 def repeat_rows(table: DataFrame, key: Column, counts: DataFrame) -> DataFrame:
     """Drop or repeat rows, so that a ``key`` that has ``rows`` of them ends up with ``wanted``.
 
