@@ -43,7 +43,7 @@ def test_groups_equal_those_of_all_pairs(documents, verified, width, percent, vo
 
 
 def test_many_blocks_tiles_and_salted_joins_change_nothing(documents, as_if_large, monkeypatch):
-    monkeypatch.setattr(shingles, "BLOCK_BYTES", 20_000)
+    monkeypatch.setattr(shingles, "MAX_BLOCK_BYTES", 20_000)
     monkeypatch.setattr(jaccard_join, "TILE_ROWS", 7)
     rows = families(1, 50)
     assert_rows(near_duplicate_groups(documents(*rows)), jaccard_groups(rows, 5, 80))

@@ -9,6 +9,7 @@ affect only which shingle counts as rarer. Every block sees the same order, and
 prefix filtering needs in order to be exact.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,7 +21,10 @@ from pyspark.sql import functions as F
 
 from wardlens.llm.words import extend_hashes, remaining_in_group, split_words
 
-BLOCK_BYTES = 6 * 2**20
+# Blocks grow with the root of the corpus's size, so that a message still holds several keys.
+MIN_BLOCK_BYTES = 6 * 2**20
+MAX_BLOCK_BYTES = 64 * 2**20
+BLOCKS_PER_TASK = 4
 
 # A ranked shingle is one long: seven bits of frequency above these bits of hash.
 HASH_BITS = 56
@@ -34,22 +38,24 @@ def ranked_sets(texts: DataFrame, total_bytes: int, width: int, min_shared: int)
     percent of the set. ``total_bytes`` decides only how the work is divided.
     """
     slots = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    count = max(-(-total_bytes // BLOCK_BYTES), min(slots, 1 + total_bytes // 2**17))
+    block_bytes = min(max(math.isqrt(32 * total_bytes), MIN_BLOCK_BYTES), MAX_BLOCK_BYTES)
+    count = max(math.ceil(total_bytes / block_bytes), min(slots, 1 + total_bytes // 2**17))
+    tasks = max(min(count, slots), count // BLOCKS_PER_TASK)
     work = _Blocks(count, width, min_shared)
     blocks = (
         texts.select("digest", "text")
         .mapInArrow(_without_copies, "digest binary, text string")
         .withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(count)).cast("int"))
-        .repartitionById(count, "block")
+        .repartitionById(tasks, "block")
     )
     sent = blocks.groupBy("block").applyInArrow(
         lambda block: work.send(block), "block int, counter int, keys binary"
     )
     answered = (
-        sent.repartitionById(count, "counter")
+        sent.repartitionById(tasks, "counter")
         .groupBy("counter")
         .applyInArrow(_count, "block int, counter int, levels binary")
-        .repartitionById(count, "block")
+        .repartitionById(tasks, "block")
     )
     both = blocks.groupBy("block").cogroup(answered.groupBy("block"))
     return both.applyInArrow(
