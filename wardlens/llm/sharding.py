@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.llm.prefix_sums import running_totals
+from wardlens.runtime.workspace import materialize
 
 # What a record costs in a shard besides its text: an id and a length.
 RECORD_OVERHEAD = 16
@@ -46,7 +47,7 @@ def assign_shards(
     )
     keys = ["group", *[f"row.{name}" for name in order], "size"]
     line = running_totals(sized, keys, offset="size")
-    runs = _shard_runs(line.drop("row"), shards, keep_groups=group is not None)
+    runs = _shard_runs(materialize(line.drop("row")), shards, keep_groups=group is not None)
     placed = line.select("row", "part", "rank").join(F.broadcast(runs), "part")
     kept = [name for name in table.columns if name.lower() not in ("shard", "slot")]
     return placed.where(F.col("rank").between(F.col("first"), F.col("last"))).select(
