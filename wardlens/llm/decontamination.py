@@ -60,18 +60,18 @@ def drop_contaminated(
     return repeat_rows(docs, document_key(), counts)
 
 
-def winnow(texts: DataFrame, reach: int) -> DataFrame:
+def winnow(texts: DataFrame, window: int) -> DataFrame:
     """The fingerprints of rows with a ``key``, a ``span``, and ``words``, at least that many.
 
     A row of the result has the ``fingerprint``, its ``position``, the text's ``n_words``, and a
-    ``context`` of up to ``reach`` words on each side, which no span may exceed. Of equal hashes the
-    rightmost is kept.
+    ``context`` of the words that a match through it could need. No span may exceed the ``window``.
+    Of equal hashes the rightmost is kept.
     """
     words, grams, start = F.col("words"), F.col("grams"), F.col("start")
     last = start + F.col("span") - 1 - (F.size(words) - F.size(grams))
     run = F.slice(grams, start + 1, last - start + 1)
     runs = (
-        _with_gram_hashes(texts, reach)
+        _with_gram_hashes(texts, window)
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.size(words) - F.col("span"))))
         .withColumn("fingerprint", F.array_min(run))
     )
@@ -79,8 +79,8 @@ def winnow(texts: DataFrame, reach: int) -> DataFrame:
     minimum_left = F.get(grams, start - 1) < F.col("fingerprint")
     from_right = F.array_position(F.reverse(run), F.col("fingerprint")).cast("int")
     kept = runs.where((start == 0) | minimum_entered | minimum_left)
-    position = F.col("position")
-    before = F.least(position, F.lit(reach))
+    position, reach = F.col("position"), _reach("span", window)
+    before = F.least(position, reach)
     return kept.withColumn("position", last + 1 - from_right).select(
         "key",
         "span",
@@ -151,8 +151,8 @@ def _matches(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
     prints = winnow(training, window)
     hits = materialize(join_for(index)(prints, index, on=["fingerprint"], how="inner"))
 
-    behind, ahead = _sides("context", "position", window)
-    item_behind, item_ahead = _sides("item_context", "item_position", window)
+    behind, ahead = _sides("context", "position", _reach("span", window))
+    item_behind, item_ahead = _sides("item_context", "item_position", _reach("item_span", window))
     extended = hits.withColumns(
         {
             "start": F.col("position") - _agreeing(behind, item_behind),
@@ -177,9 +177,14 @@ def _spans_that_fit(spans: list[int]) -> Column:
     return F.filter(F.lit(spans), lambda span: span <= F.size("words"))
 
 
-def _sides(context: str, position: str, reach: int) -> tuple[Column, Column]:
+def _reach(span: str, window: int) -> Column:
+    """The most words that a match must have, for the items that are winnowed with a span."""
+    return F.least(2 * F.col(span), F.lit(window))
+
+
+def _sides(context: str, position: str, reach: Column) -> tuple[Column, Column]:
     """The words before a fingerprint, nearest first, and those from it on."""
-    before = F.least(position, F.lit(reach))
+    before = F.least(position, reach)
     return F.reverse(F.slice(context, 1, before)), F.slice(context, before + 1, reach)
 
 
