@@ -59,6 +59,7 @@ def test_density_by_hand():
 def test_deep_and_long_pages_are_read_whole():
     assert main_text("<div>" * 50_000 + "deep" + "</i>" * 50_000) == "deep"
     assert main_text("<p>line</p>" * 50_000) == "\n".join(["line"] * 50_000)
+    assert main_text("a &#" + "9" * 5_000 + "; b") == "a \N{REPLACEMENT CHARACTER} b"
 
 
 MARKUP = "< > </ <! <![ <!-- & &# x <p> </p> <a> </a> <h1> <div> </div> <td> <article> <main>"

@@ -56,7 +56,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     def main_texts(batch: pa.Array) -> pa.Array:
         return pa.array([main_text(html.as_py() or "") for html in batch], batch.type)
 
-    texts = pages.withColumn("text", main_texts("html")).drop("html")
+    texts = pages.withColumn("text", main_texts(F.make_valid_utf8("html"))).drop("html")
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -1,5 +1,6 @@
 """The element tree of a page, with the end tags that HTML lets authors leave out filled in."""
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass, field
@@ -20,6 +21,9 @@ BLOCKS = TEXT_BLOCKS | CONTAINERS | {"hr"}
 # Their end tags never close a block that was opened after them.
 _FORMATTING = frozenset("b big code em font i s small span strike strong tt u".split())
 
+# Python refuses to convert numbers of thousands of digits.
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+
 # A start tag ends the nearest of these open elements, unless one of the second group is nearer.
 _IMPLIED_ENDS = {
     "li": (("li",), ("ul", "ol", "menu")),
@@ -49,7 +53,7 @@ class Element:
 def parse_page(html: str) -> list[Element]:
     """All elements in page order, so each comes after its parent. The first is the body."""
     builder = _TreeBuilder()
-    builder.feed(html)
+    builder.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     builder.close()
     return builder.elements
 

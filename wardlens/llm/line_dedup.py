@@ -39,6 +39,7 @@ def remove_repeated_units(
     A null text stays null, and blank units are never cut. Null ranks and ids come last. Rows that
     repeat an id and a text are one document, with the lowest of their ranks, and share its result.
     """
+    text = F.make_valid_utf8("text")
     standing = F.lit(0) if rank is None else rank
     order = [standing.isNull(), standing, F.col("doc_id").isNull()]
     split = F.arrow_udf(lambda texts: _units(texts, unit), _UNITS)
@@ -46,7 +47,7 @@ def remove_repeated_units(
         docs.select(
             F.struct(*[part.alias(f"by_{n}") for n, part in enumerate(order)]).alias("rank"),
             document_key().alias("key"),
-            F.posexplode(split("text")).alias("number", "unit"),
+            F.posexplode(split(text)).alias("number", "unit"),
         ).select("rank", "key", "number", "unit.*")
     )
     cuts = _cuts(_repeats(units), min_words)
@@ -54,7 +55,7 @@ def remove_repeated_units(
     cut_out = F.arrow_udf(_without_spans, "string")
     return marked.select(
         "key.doc_id",
-        cut_out("text", "removed.start", "removed.end").alias("text"),
+        cut_out(text, "removed.start", "removed.end").alias("text"),
         F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
         F.coalesce("removed_chars", F.lit(0)).alias("removed_chars"),
         F.coalesce("removed", F.array()).alias("removed"),
