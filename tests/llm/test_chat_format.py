@@ -26,9 +26,10 @@ def chat(table):
 
 
 def test_levels_and_own_text(table):
-    texts = table("text string", ("A wrote:\n> a\n>> b\nmine > yours\n > c\nI wrote:\nthis",))
-    row = texts.select(quoted_levels(F.col("text")), own_text(F.col("text"))).first()
-    assert row[0] == [(1, "a\nc\n"), (2, "b\n")] and row[1] == "mine > yours\nI wrote:\nthis"
+    text = "A wrote:\n> a\n>> b\nmine > yours\n > c\nI wrote:\nthis"
+    mail = table("scope int, message long, text string", (1, 1, text))
+    assert_rows(quoted_levels(mail).select("level", "text"), [(1, "a\nc\n"), (2, "b\n")])
+    assert_rows(mail.select(own_text(F.col("text"))), [("mine > yours\nI wrote:\nthis",)])
 
 
 def test_each_level_links_to_its_original(table):

@@ -9,7 +9,7 @@ from wardlens.runtime.workspace import materialize
 _MARKS = r"^[ \t]*+>[> \t]*+"
 _QUOTED_LINE = r"(?md)^[ \t]*+>.*+\n?"
 # A line such as "On Monday, Kim wrote:", in English, German, French or Spanish, before a quote.
-_ATTRIBUTION = r"(?mdi)^(?=.*(?:wrote|writes|schrieb|écrit|escribió)).*:[ \t]*+\n(?=\s*+>)"
+_ATTRIBUTION = r"(?mdi)^(?=.*:[ \t]*+\n\s*+>).*(?:wrote|writes|schrieb|écrit|escribió).*\n"
 _SENTENCE_END = r"(?<=[.!?])\s+"
 _NOT_A_WORD = r"[^\p{L}\p{M}\p{N}]+"
 
@@ -20,19 +20,21 @@ def own_text(text: Column) -> Column:
     return F.btrim(unquoted, F.lit("\n"))
 
 
-def quoted_levels(text: Column) -> Column:
-    """An array with each ``level`` of quoting that a message has, and all its ``text`` there."""
+def quoted_levels(messages: DataFrame) -> DataFrame:
+    """One row for each ``level`` of quoting that a message has, with all its ``text`` there."""
 
     def parse(line: Column) -> Column:
         level = F.regexp_count(F.regexp_extract(line, _MARKS, 0), F.lit(">"))
-        return F.create_map(level, F.regexp_replace(line, _MARKS, ""))
-
-    def append(levels: Column, line: Column) -> Column:
-        return F.map_zip_with(levels, parse(line), lambda _, old, new: F.concat_ws("", old, new))
-
-    lines = F.regexp_extract_all(_without_attributions(text), F.lit(_QUOTED_LINE), 0)
-    levels = F.aggregate(lines, F.create_map().cast("map<int, string>"), append)
-    return F.map_entries(levels).cast("array<struct<level: int, text: string>>")
+        return F.struct(level.alias("level"), F.regexp_replace(line, _MARKS, "").alias("text"))
+
+    lines = F.regexp_extract_all(_without_attributions(F.col("text")), F.lit(_QUOTED_LINE), 0)
+    at_level = F.filter("lines", lambda line: line["level"] == F.col("level"))
+    return (
+        messages.where(F.col("text").contains(">"))
+        .select("scope", "message", F.transform(lines, parse).alias("lines"))
+        .withColumn("level", F.explode(F.array_distinct("lines.level")))
+        .select("scope", "message", "level", F.array_join(at_level["text"], "").alias("text"))
+    )
 
 
 def link_quotations(messages: DataFrame) -> DataFrame:
@@ -44,10 +46,7 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     own text. The source is the message with the most matching characters, where a passage that
     several wrote counts for less; of equals, the latest. A level that matches nothing has no row.
     """
-    levels = messages.where(F.col("text").contains(">")).select(
-        "scope", "message", F.inline(quoted_levels(F.col("text")))
-    )
-    quotes = materialize(_passages(levels, "level"))
+    quotes = materialize(_passages(quoted_levels(messages), "level"))
     quoted = quotes.select("scope", "passage").distinct()
     written = _passages(messages.withColumn("text", own_text(F.col("text"))))
     originals = (
