@@ -12,7 +12,8 @@ from tests.compare import assert_rows, rows_of, run_sql
 from wardlens.plans.history.records import RESULT_KEY, standing_results
 from wardlens.plans.inputs import Inputs
 from wardlens.plans.models import queries
-from wardlens.plans.models.features import Profiles
+from wardlens.plans.models.anomalies import unusual_profiles
+from wardlens.plans.models.features import reported_values, standard_scores
 from wardlens.plans.models.forecast import forecast_penalties
 from wardlens.plans.models.peers import peer_groups
 from wardlens.plans.models.ratings import estimate_ratings
@@ -165,13 +166,13 @@ def test_withheld_ratings_are_recovered_from_planted_measures(spark, tmp_path):
 
 
 def test_no_estimate_has_seen_its_own_rating(table):
-    scores = [(str(i), [i % 5 - 2.0, None]) for i in range(25)]
-    profiles = Profiles(["a", "b"], table("facility_id string, scores array<double>", *scores))
+    reports = [(str(i), "a", i % 5 - 2.0) for i in range(25)]
+    scores = table("facility_id string, measure string, score double", *reports)
 
     def estimates(ratings):
         schema = "facility_id string, star_rating double, ownership_category string"
         listed = table(schema, *[(str(i), stars, None) for i, stars in enumerate(ratings)])
-        return dict(rows_of(estimate_ratings(listed, profiles).predictions.drop("star_rating")))
+        return dict(rows_of(estimate_ratings(listed, scores).predictions.drop("star_rating")))
 
     ratings = [i % 5 + 1 for i in range(28)] + [None, 6]
     before, after = estimates(ratings), estimates([5, *ratings[1:]])
@@ -180,6 +181,41 @@ def test_no_estimate_has_seen_its_own_rating(table):
     assert set(estimates([*ratings[:9], 0]).values()) == {None}
 
 
+def test_every_measure_is_scored_and_far_values_are_clamped(table):
+    reports = [(str(i), "mostly equal", 1.0 + (i == 0)) for i in range(20)]
+    reports += [(str(i), "filled", i or 1e300) for i in range(20)] + [("0", "rare", 7.0)] * 500
+    scores = standard_scores(table("facility_id string, measure string, value double", *reports))
+    assert scores.count() == 41
+    first = scores.where("facility_id = '0'").drop("facility_id")
+    assert_rows(first, [("mostly equal", 2.5), ("filled", 2.5), ("rare", 0.0)])
+
+
+def test_a_chain_that_floods_one_measure_hides_no_other(spark, sample_dir):
+    data = Inputs(spark, sample_dir)
+    usual = reported_values(data.filings)
+    flooded = usual.union(spark.range(30_000).selectExpr("'000417'", "'care/OP_18b'", "150d"))
+    ranked = [
+        rows_of(unusual_profiles(data.listed_master, data.readmissions, values))
+        for values in (usual, flooded)
+    ]
+    assert len(ranked[0]) > 1_000
+    assert_rows([row[:4] for row in ranked[1]], [row[:4] for row in ranked[0]])
+    quality = estimate_ratings(data.listed, standard_scores(flooded)).quality
+    assert quality["held_out_rmse"] <= 0.7 * quality["rating_stddev"]
+
+
+def test_the_one_telling_measure_among_two_hundred_is_used(table):
+    rng = random.Random(3)
+    stars = {str(i): rng.randint(1, 5) for i in range(300)}
+    reports = [(key, f"m{m:03d}", rng.gauss(0, 1)) for key in stars for m in range(199)]
+    reports += [(key, "m199", rng.gauss(stars[key], 0.3)) for key in list(stars)[10:]]
+    scores = standard_scores(table("facility_id string, measure string, value double", *reports))
+    schema = "facility_id string, star_rating double, ownership_category string"
+    listed = table(schema, *[(key, rating, None) for key, rating in stars.items()])
+    quality = estimate_ratings(listed, scores).quality
+    assert quality["held_out_rmse"] <= 0.35 * quality["rating_stddev"]
+
+
 def test_peer_groups_are_tight_and_do_not_depend_on_partitioning(spark, sample_dir):
     rows = plausible_hospitals(sample_dir).query("total_discharges > 0")
     points = rows[["star_rating", "avg_excess_readmission_ratio", "mspb_score"]].copy()

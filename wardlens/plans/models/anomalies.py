@@ -1,42 +1,28 @@
 """Hospitals whose figures are each within range, yet implausible together.
 
 Measures go together: a hospital with few deaths tends to have few readmissions and a high rating.
-The model is the correlation matrix of the standard scores, and a hospital is as unusual as its
-Mahalanobis distance over the measures that it reports. A value that is absurd on its own is a
-matter for the outlier report, and plays no part here.
+A few hidden factors capture that, and a hospital is as unusual as its Mahalanobis distance under
+them. A value that is absurd on its own is a matter for the outlier report. Here it counts as far
+out, but adds no more to the distance than an ordinary value can.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.operators.checks import InRange
 from wardlens.operators.rows import filter_not_null, global_row_number
-from wardlens.plans.models.features import build_profiles
+from wardlens.plans.models.factors import explain_scores
+from wardlens.plans.models.features import SCORE_LIMIT, standard_scores
 from wardlens.plans.models.scoring import STABLE_PLACES
 from wardlens.plans.quality.suites import SUITES
 from wardlens.plans.transform.publish import DETAIL, MASTER
 from wardlens.runtime.workspace import materialize
-from wardlens.schemas import INT, NUMBER, extended
-
-# It takes this many measures to speak of a combination.
-MIN_MEASURES = 3
-
-# Correlations shrink as if this many more hospitals had shown none, and no direction of the
-# model gets less variance than the floor. Both keep thin data from raising false alarms.
-PRIOR_HOSPITALS = 20
-VARIANCE_FLOOR = 0.05
-
-_HOSPITALS_PER_SOLVE = 1024
 
 
 def unusual_profiles(
     listed_master: DataFrame, readmissions: DataFrame, values: DataFrame
 ) -> DataFrame:
-    """Rank the hospitals that pass the gate's range checks, the least plausible first.
+    """Rank the hospitals that report a figure and pass the range checks, least plausible first.
 
     ``anomaly_score`` reads like a normal deviate, whatever the number of measures. The measure that
     fits the others worst comes with its reported standard score and the one that they predict.
@@ -49,28 +35,28 @@ def unusual_profiles(
     ratings = filter_not_null(passing, "star_rating").select(
         "facility_id", F.lit("directory/rating"), "star_rating"
     )
-    profiles = build_profiles(values.union(ratings))
-    hospitals = materialize(
-        passing.drop("star_rating")
-        .join(profiles.hospitals, "facility_id")
-        .withColumn("measures_reported", F.size(F.array_compact("scores")).cast("long"))
-        .where(F.col("measures_reported") >= MIN_MEASURES)
+    explained = explain_scores(standard_scores(values.union(ratings)))
+    is_far_out = F.abs("score") >= SCORE_LIMIT
+    misfit = F.least("misfit", F.when(is_far_out, SCORE_LIMIT**2))
+    surprise = F.round("surprise", STABLE_PLACES)
+    profiles = explained.groupBy("facility_id").agg(
+        F.count("*").alias("measures_reported"),
+        F.greatest(F.sum(misfit), F.lit(0.0)).alias("squared_distance"),
+        F.max(F.struct(surprise, "measure", "score", "expected")).alias("oddest"),
     )
-    measured = _distances(hospitals, _correlations(hospitals, len(profiles.measures)))
 
     # The cube root of a chi-squared variable over its degrees of freedom is close to normal.
     variance = 2 / (9 * F.col("measures_reported"))
     root = F.cbrt(F.col("squared_distance") / F.col("measures_reported"))
-    names = F.lit(profiles.measures).cast("array<string>")
-    scored = measured.select(
+    scored = passing.join(profiles, "facility_id").select(
         "facility_id",
         "hospital_name",
         "state",
         "measures_reported",
         F.round((root - 1 + variance) / F.sqrt(variance), STABLE_PLACES).alias("anomaly_score"),
-        F.get(names, F.col("oddest")).alias("oddest_measure"),
-        F.round(F.get("scores", F.col("oddest")), STABLE_PLACES).alias("reported_score"),
-        F.round("expected", STABLE_PLACES).alias("expected_score"),
+        F.col("oddest.measure").alias("oddest_measure"),
+        F.round("oddest.score", STABLE_PLACES).alias("reported_score"),
+        F.round("oddest.expected", STABLE_PLACES).alias("expected_score"),
     )
     return global_row_number(materialize(scored), ["-anomaly_score", "facility_id"], "anomaly_rank")
 
@@ -82,57 +68,3 @@ def _breaks_a_range(table: str) -> Column:
 
 def _out_of_range(rows: DataFrame, table: str) -> DataFrame:
     return rows.where(_breaks_a_range(table)).select("facility_id").distinct()
-
-
-def _correlations(hospitals: DataFrame, width: int) -> np.ndarray:
-    """Each pair's mean product over the hospitals that report both, made positive definite."""
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        products, counts = np.zeros((2, width, width))
-        for batch in batches:
-            scores = batch["scores"].flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
-            filled, seen = np.nan_to_num(scores), np.isfinite(scores).astype(float)
-            products += filled.T @ filled
-            counts += seen.T @ seen
-        cells = np.arange(width * width)
-        yield pa.record_batch({"cell": cells, "product": products.ravel(), "n": counts.ravel()})
-
-    schema = "cell long, product double, n double"
-    sums = hospitals.select("scores").mapInArrow(partial_sums, schema)
-    cells = sums.groupBy("cell").agg(F.sum("product") / (F.sum("n") + PRIOR_HOSPITALS)).collect()
-    matrix = np.zeros(width * width)
-    for cell, correlation in cells:
-        matrix[cell] = correlation
-    matrix = matrix.reshape(width, width)
-    np.fill_diagonal(matrix, np.maximum(matrix.diagonal(), 1.0))
-    variances, directions = np.linalg.eigh(matrix)
-    return (directions * np.maximum(variances, VARIANCE_FLOOR)) @ directions.T
-
-
-def _distances(hospitals: DataFrame, correlations: np.ndarray) -> DataFrame:
-    """Add the squared distance, and the place and expected score of the worst-fitting measure."""
-    width, step = len(correlations), _HOSPITALS_PER_SOLVE
-
-    def measure(batch: pa.RecordBatch) -> pa.RecordBatch:
-        scores = batch["scores"].flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
-        filled, seen = np.nan_to_num(scores), np.isfinite(scores)
-        # An unreported measure is cut loose from the others, which leaves their fit as it is.
-        own = np.where(seen[:, :, None] & seen[:, None, :], correlations, np.eye(width))
-        precision = np.linalg.inv(own)
-        pull = np.einsum("hij,hj->hi", precision, filled)
-        stiffness = np.einsum("hii->hi", precision)
-        oddest = np.where(seen, pull**2 / stiffness, -1).argmax(axis=1)
-        expected = (filled - pull / stiffness)[np.arange(len(scores)), oddest]
-        return (
-            batch.append_column("squared_distance", pa.array((pull * filled).sum(axis=1)))
-            .append_column("oddest", pa.array(oddest, pa.int32()))
-            .append_column("expected", pa.array(expected))
-        )
-
-    def measure_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), step):
-                yield measure(batch.slice(start, step))
-
-    schema = extended(hospitals.schema, squared_distance=NUMBER, oddest=INT, expected=NUMBER)
-    return hospitals.mapInArrow(measure_all, schema)

@@ -1,34 +1,20 @@
 """Model inputs: everything that a hospital reports, on one common scale."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.functions.aggregates import exact_mean
 from wardlens.functions.labels import case_labels
+from wardlens.functions.numeric import clamp
 from wardlens.operators.distribution import percentile, rank_values, value_counts
-from wardlens.operators.rows import filter_not_null, top_k
-from wardlens.runtime.small import small_table
-from wardlens.schemas import (
-    INT,
-    NUMBER,
-    OUTCOMES,
-    READMISSIONS,
-    SPENDING,
-    TEXT,
-    TIMELY_CARE,
-    columns,
-)
-
-# A profile has a place for this many measures: those with the most reports.
-PROFILE_WIDTH = 64
-
-# A measure with less than this share of the commonest one's reports is mostly a misspelling.
-MIN_COVERAGE = 0.05
+from wardlens.operators.joins import join_group_figures
+from wardlens.operators.rows import filter_not_null
+from wardlens.runtime.workspace import materialize
+from wardlens.schemas import OUTCOMES, READMISSIONS, SPENDING, TIMELY_CARE
 
-# A value this many deviations out is a filler such as 999, and says nothing about its hospital.
-# For a normal distribution it is three interquartile ranges beyond a quartile.
-SCORE_LIMIT = 4.72
+# A value further out than this many deviations counts as just that far, so that a filler such as
+# 999 cannot outweigh everything else that its hospital reports.
+SCORE_LIMIT = 2.5
 
 # The 10th and 90th percentiles of a normal distribution are this many deviations apart.
 _DECILE_SPAN = 2.563
@@ -40,16 +26,6 @@ _PREFIXES = {
     OUTCOMES: "outcomes/",
 }
 
-_SCALES = columns(measure=TEXT, place=INT, centre=NUMBER, spread=NUMBER)
-
-
-@dataclass(frozen=True)
-class Profiles:
-    """Per reporting hospital, ``scores``: a standard score or null for each of ``measures``."""
-
-    measures: list[str]
-    hospitals: DataFrame
-
 
 def plausible() -> Column:
     """Whether a master row has a rating, a readmission ratio and spending, all within range."""
@@ -66,30 +42,26 @@ def reported_values(filings: DataFrame) -> DataFrame:
     return filings.select("facility_id", name.alias("measure"), "value")
 
 
-def build_profiles(values: DataFrame, width: int = PROFILE_WIDTH) -> Profiles:
-    """Standardise :func:`reported_values` by median and decile range, which resist outliers.
+def standard_scores(values: DataFrame) -> DataFrame:
+    """One stored ``score`` per hospital and measure of :func:`reported_values`, for all measures.
 
-    The values are read twice and shuffled once, as a row per hospital. Repeated reports average.
+    Repeated reports are averaged first, so a hospital counts once however much it files. A score is
+    the distance from the measure's median, in deviations estimated from its decile range, or from
+    its whole range where most hospitals agree. A constant measure scores 0.
     """
-    values = filter_not_null(values, "facility_id", "measure")
-    ranked = rank_values(value_counts(values, ["measure"], "value"), ["measure"], "value")
-    spread = (percentile("value", 0.9) - percentile("value", 0.1)) / _DECILE_SPAN
-    measures = ranked.groupBy("measure").agg(
-        F.sum("ties").alias("reports"),
-        percentile("value", 0.5).alias("centre"),
-        spread.alias("spread"),
+    reports = materialize(
+        filter_not_null(values, "facility_id", "measure", "value")
+        .groupBy("facility_id", "measure")
+        .agg(exact_mean("value").alias("value"))
     )
-    common = top_k(measures.where(F.col("spread") > 0), width, "-reports", "measure").collect()
-    chosen = sorted(row for row in common if row.reports >= MIN_COVERAGE * common[0].reports)
-
-    rows = [(row.measure, place, row.centre, row.spread) for place, row in enumerate(chosen)]
-    scales = F.broadcast(small_table(values.sparkSession, rows, _SCALES))
-    score = (F.col("value") - F.col("centre")) / F.col("spread")
-    in_place = [F.avg(F.when(F.col("place") == i, F.col("score"))) for i in range(len(chosen))]
-    hospitals = (
-        values.join(scales, "measure")
-        .withColumn("score", F.when(F.abs(score) <= SCORE_LIMIT, score))
-        .groupBy("facility_id")
-        .agg(F.array(*in_place).cast("array<double>").alias("scores"))
+    ranked = rank_values(value_counts(reports, ["measure"], "value"), ["measure"], "value")
+    by_deciles = (percentile("value", 0.9) - percentile("value", 0.1)) / _DECILE_SPAN
+    by_range = (F.max("value") - F.min("value")) / SCORE_LIMIT
+    scales = ranked.groupBy("measure").agg(
+        percentile("value", 0.5).alias("centre"),
+        F.when(by_deciles > 0, by_deciles).otherwise(by_range).alias("spread"),
     )
-    return Profiles([row.measure for row in chosen], hospitals)
+    distance = F.try_divide(F.col("value") - F.col("centre"), "spread")
+    score = clamp(F.coalesce(F.nanvl(distance, F.lit(0.0)), F.lit(0.0)), -SCORE_LIMIT, SCORE_LIMIT)
+    scaled = join_group_figures(reports, scales, ["measure"])
+    return materialize(scaled.select("facility_id", "measure", score.alias("score")))

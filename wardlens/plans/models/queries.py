@@ -6,7 +6,7 @@ from wardlens.plans.history.records import standing_results
 from wardlens.plans.inputs import Inputs
 from wardlens.plans.models.anomalies import unusual_profiles
 from wardlens.plans.models.case_mix import adjusted_rates
-from wardlens.plans.models.features import build_profiles, reported_values
+from wardlens.plans.models.features import reported_values, standard_scores
 from wardlens.plans.models.forecast import forecast_penalties
 from wardlens.plans.models.peers import peer_groups
 from wardlens.plans.models.ratings import estimate_ratings
@@ -37,7 +37,7 @@ def penalty_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_rating_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimated rating for every hospital, rated or not. The held-out error is saved."""
     data = Inputs(spark, data_dir)
-    estimates = estimate_ratings(data.listed, build_profiles(reported_values(data.filings)))
+    estimates = estimate_ratings(data.listed, standard_scores(reported_values(data.filings)))
     estimates.report(fresh_dir(spark, "rating_estimates"))
     return estimates.predictions
 

@@ -5,11 +5,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.aggregates import indicator
+from wardlens.functions.aggregates import indicator, pearson
 from wardlens.functions.numeric import clamp
 from wardlens.lookups import CATEGORY_OWNERS
+from wardlens.operators.joins import join_group_figures, salted_join
 from wardlens.operators.rows import filter_not_null
-from wardlens.plans.models.features import Profiles
 from wardlens.plans.models.scoring import STABLE_PLACES, Evaluated, linear_score
 from wardlens.runtime.session import run_each
 from wardlens.runtime.workspace import materialize
@@ -18,31 +18,70 @@ LOWEST, HIGHEST = 1, 5
 MIN_RATED = 10
 
 # The ridge penalty weighs as much as this many hospitals, so it fades as the data grow.
-PRIOR_HOSPITALS = 40
+PRIOR_HOSPITALS = 10
 
+# A correlation counts in so far as it lies more than this many standard errors from none. Without
+# that, the chance correlations of many idle measures would drown a telling one.
+CHANCE_ERRORS = 2
 
-def estimate_ratings(listed: DataFrame, profiles: Profiles, folds: int = 5) -> Evaluated:
-    """Estimate every hospital's rating by ridge regression on its measures and ownership.
 
-    Hospitals fall into folds by id, and each fold's estimates come from a model of the other
-    folds. No estimate has seen its own rating, so the error over the rated ones is a held-out one.
+def estimate_ratings(listed: DataFrame, scores: DataFrame, folds: int = 5) -> Evaluated:
+    """Estimate every hospital's rating from its ownership and its standard scores.
+
+    A hospital's scores are pooled by how closely each measure follows the ratings, however many
+    measures there are. A ridge regression then turns the pooled score into stars.
+
+    Hospitals fall into folds by id, and both steps for a fold learn from the other folds only. No
+    estimate has seen its own rating, so the error over the rated ones is a held-out one.
     """
-    inputs = [F.coalesce(F.get("scores", i), F.lit(0.0)) for i in range(len(profiles.measures))]
-    inputs += [indicator("ownership_category", name).cast("double") for name in CATEGORY_OWNERS]
     rating = F.when(F.col("star_rating").between(LOWEST, HIGHEST), F.col("star_rating"))
+    fold = F.pmod(F.xxhash64("facility_id"), F.lit(folds)).cast("int")
+    known = materialize(
+        listed.select(
+            "facility_id", "ownership_category", rating.alias("star_rating"), fold.alias("fold")
+        )
+    )
+    owners = [indicator("ownership_category", name).cast("double") for name in CATEGORY_OWNERS]
+    inputs = [F.array(F.coalesce(F.get("pooled", n), F.lit(0.0)), *owners) for n in range(folds)]
     hospitals = materialize(
-        listed.join(profiles.hospitals, "facility_id", "left").select(
-            "facility_id",
-            rating.alias("star_rating"),
-            F.pmod(F.xxhash64("facility_id"), F.lit(folds)).cast("int").alias("fold"),
-            F.array(*inputs).alias("inputs"),
+        known.join(_pooled_scores(scores, known, folds), "facility_id", "left").select(
+            "facility_id", "star_rating", "fold", F.array(*inputs).alias("inputs_by_fold")
         )
     )
-    estimate = _cross_fitted(filter_not_null(hospitals, "star_rating"), folds, len(inputs))
-    estimates = hospitals.select("facility_id", "star_rating", estimate.alias("estimated_rating"))
+    estimate = _cross_fitted(filter_not_null(hospitals, "star_rating"), folds, 1 + len(owners))
+    estimates = hospitals.withColumn("inputs", F.get("inputs_by_fold", "fold")).select(
+        "facility_id", "star_rating", estimate.alias("estimated_rating")
+    )
     return Evaluated(estimates, _measure(estimates))
 
 
+def _pooled_scores(scores: DataFrame, hospitals: DataFrame, folds: int) -> DataFrame:
+    """Per fold left out, the standard rating to expect if each measure is a noisy copy of it."""
+
+    def correlation_without(fold: int) -> Column:
+        is_used = F.col("fold") != fold
+        pair = [F.when(is_used, F.col(name)) for name in ("score", "star_rating")]
+        seen, reports = pearson(*pair), F.count_if(is_used)
+        beyond_chance = 1 - F.try_divide(F.lit(CHANCE_ERRORS**2), reports * seen * seen)
+        trusted = seen * F.greatest(beyond_chance, F.lit(0.0))
+        return F.round(F.coalesce(trusted, F.lit(0.0)), STABLE_PLACES)
+
+    def pooled_without(fold: int) -> Column:
+        correlation = F.col("correlations")[fold]
+        weight = correlation / F.greatest(1 - correlation * correlation, F.lit(1e-6))
+        pooled = F.sum(weight * F.col("score")) / (1 + F.sum(weight * correlation))
+        return F.round(pooled, STABLE_PLACES)
+
+    rated = filter_not_null(hospitals, "star_rating")
+    measures = (
+        salted_join(scores, rated, on=["facility_id"], how="inner")
+        .groupBy("measure")
+        .agg(F.array(*map(correlation_without, range(folds))).alias("correlations"))
+    )
+    weighted = join_group_figures(scores, measures, ["measure"], how="inner").groupBy("facility_id")
+    return weighted.agg(F.array(*map(pooled_without, range(folds))).alias("pooled"))
+
+
 def _cross_fitted(rated: DataFrame, folds: int, width: int) -> Column:
     """A hospital's estimate by the model of its fold; null when too few are rated to learn from."""
     sizes = dict(rated.groupBy("fold").count().collect())
@@ -58,7 +97,8 @@ def _cross_fitted(rated: DataFrame, folds: int, width: int) -> Column:
         ridge = LinearRegression(
             labelCol="star_rating", solver="normal", regParam=PRIOR_HOSPITALS / training_rows
         )
-        model = ridge.fit(training.withColumn("features", array_to_vector(F.col("inputs"))))
+        features = array_to_vector(F.col("inputs_by_fold")[fold])
+        model = ridge.fit(training.withColumn("features", features))
         return [model.intercept, *model.coefficients.toArray().tolist()]
 
     weights = F.lit(run_each(rated.sparkSession, weights_without, range(folds)))
