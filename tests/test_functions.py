@@ -1,6 +1,9 @@
 """Column expressions at their edges."""
 
+import json
+import random
 from datetime import date, datetime, timezone
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +12,7 @@ from tests.compare import rows_of
 from wardlens import lookups
 from wardlens.functions import aggregates, labels, numeric, text
 from wardlens.functions.dates import parse_date, utc_date
-from wardlens.functions.documents import parse_json
+from wardlens.functions.documents import objects_in, parse_json
 
 
 @pytest.fixture
@@ -96,6 +99,8 @@ def test_division_by_zero_gives_null(check):
         ([1.1, 0.9], 1.0),
         ([0.1, 0.2, 0.3, None], 0.2),
         ([0.9871, 1.0377, 0.9752], 1.0),
+        ([1.2437747, 0.7562253], 1.0),
+        ([0.123456789012345, 1.876543210987655], 1.0),
         ([1e300, 3e300], 2e300),
         ([1e-30, 1e-30], 1e-30),
         ([None], None),
@@ -106,6 +111,17 @@ def test_the_exact_mean_has_no_binary_noise_and_never_overflows(table, values, m
     assert figures.agg(aggregates.exact_mean("x")).first()[0] == mean
 
 
+def test_means_of_long_figures_are_rounded_once(table):
+    rng = random.Random(4)
+    groups = [
+        [f"{rng.uniform(-3, 3):.{rng.randint(1, 14)}f}" for _ in range(rng.randint(1, 7))]
+        for _ in range(300)
+    ]
+    rows = table("n int, x double", *[(n, float(x)) for n, own in enumerate(groups) for x in own])
+    means = dict(rows_of(rows.groupBy("n").agg(aggregates.exact_mean("x"))))
+    assert means == {n: float(sum(map(Fraction, own)) / len(own)) for n, own in enumerate(groups)}
+
+
 def test_nulls_are_outside_a_true_share_and_inside_a_category_share(table):
     rows = table("flag boolean, kind string", (True, "a"), (False, "b"), (None, None), (None, None))
     shares = rows.agg(aggregates.true_share("flag"), aggregates.category_share("kind", "a"))
@@ -114,10 +130,34 @@ def test_nulls_are_outside_a_true_share_and_inside_a_category_share(table):
 
 def test_json_must_be_valid_to_its_end(check):
     invalid = [None, "", "null", "{}", "[1", "[1] x", "[1]]", "[],[]", "['a']", "[NaN]", "[1,]"]
+    invalid += ['[{"facility_id":"1"}],"count":1', '[1],"is_whole":true}', '1,"document":[2]']
     cases = {" [ ] ": 0, '[1, null, {"a": []}]': 3, **dict.fromkeys(invalid)}
     check(lambda x: F.array_size(parse_json(x, "array<string>")), "string", cases)
 
 
+def test_json_is_valid_exactly_when_python_reads_it(check):
+    rng = random.Random(2)
+    pieces = [*'[]{},:"\\\' \n', '"a"', ',"b":1', "1", "01", "null", "x", "\\u12", ""]
+    cases = {}
+    for _ in range(3_000):
+        characters = list(rng.choice(['[1,{"a":[null,"b"]}]', '["a\\n",[]]', "[]"]))
+        for _ in range(rng.randint(1, 3)):
+            place = rng.randint(0, len(characters))
+            characters[place : place + rng.randint(0, 1)] = rng.choice(pieces)
+        body = "".join(characters)
+        try:
+            document = json.loads(body)
+        except ValueError:
+            document = None
+        cases[body] = len(document) if isinstance(document, list) else None
+    check(lambda x: F.array_size(parse_json(x, "array<string>")), "string", cases)
+
+
+def test_a_string_that_looks_like_an_object_is_not_one(check):
+    body = json.dumps(['{"a":"9"}', {"a": '"}'}, 1, None], separators=(",", ":"))
+    check(objects_in, "string", {body: [None, '{"a":"\\"}"}', None, None], "{}": None})
+
+
 def test_dates_are_taken_in_utc(check):
     cases = {
         datetime(2025, 3, 1, 23, 59, 59, tzinfo=timezone.utc): date(2025, 3, 1),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wardlens.functions import ColumnOrName, column
 
 _UNITS_PER_ONE = 1e6
+_GRAINS_PER_UNIT = 10**12
 _LARGEST_SCALED = 1e9
 
 
@@ -21,21 +22,33 @@ def exact_mean(value: ColumnOrName, copies: ColumnOrName | None = None) -> Colum
 
 
 def mean_terms(value: ColumnOrName) -> list[Column]:
-    """What a figure adds to an exact mean: a count, its whole millionths and a remainder.
+    """What a figure adds to an exact mean: a count, millionths, grains of 1e-18 and a remainder.
 
-    Doubles add whole millionths without error up to a total of nine billion, and the remainder is
-    zero for figures of up to six places. Longer or huge figures fall back to floating point instead
-    of overflowing as a decimal sum would.
+    Doubles add such whole numbers without error, for totals up to nine billion, and much faster
+    than decimals would. Only a figure of more than six places has grains. Only a huge or tiny one
+    has a remainder, and so falls back to floating point instead of overflowing or vanishing.
     """
     value = column(value)
-    units = F.when(F.abs(value) < _LARGEST_SCALED, F.rint(value * _UNITS_PER_ONE)).otherwise(0.0)
-    return [value.isNotNull().cast("long"), units, value - units / _UNITS_PER_ONE]
-
-
-def mean_from_terms(count: ColumnOrName, units: ColumnOrName, remainder: ColumnOrName) -> Column:
-    """The mean from rows of :func:`mean_terms`, or from subtotals of them."""
-    figures = F.sum(count)
-    whole = F.try_divide(F.sum(units), figures * _UNITS_PER_ONE)
+    is_scaled = F.abs(value) < _LARGEST_SCALED
+    units = F.when(is_scaled, F.rint(value * _UNITS_PER_ONE)).otherwise(0.0)
+    is_long = is_scaled & (value != units / _UNITS_PER_ONE)
+    exact = value.try_cast("decimal(28, 18)")
+    beyond_units = exact * int(_UNITS_PER_ONE) - units.cast("decimal(16, 0)")
+    grains = F.when(is_long, F.rint(beyond_units.cast("double") * _GRAINS_PER_UNIT)).otherwise(0.0)
+    covered = F.when(is_long, exact.cast("double")).otherwise(units / _UNITS_PER_ONE)
+    return [value.isNotNull().cast("long"), units, grains, value - covered]
+
+
+def mean_from_terms(
+    count: ColumnOrName, units: ColumnOrName, grains: ColumnOrName, remainder: ColumnOrName
+) -> Column:
+    """The mean from rows of :func:`mean_terms`, or from subtotals of them. It is rounded once."""
+    figures, all_units, all_grains = F.sum(count), F.sum(units), F.sum(grains)
+    wide = "decimal(24, 0)"
+    total = all_units.try_cast(wide) * _GRAINS_PER_UNIT + all_grains.try_cast(wide)
+    precise = F.concat(F.try_divide(total, figures).cast("string"), F.lit("e-18")).cast("double")
+    plain = F.try_divide(all_units, figures * _UNITS_PER_ONE)
+    whole = F.coalesce(F.when(all_grains != 0, precise), plain)
     return whole + F.try_divide(F.sum(remainder), figures)
 
 

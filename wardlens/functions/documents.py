@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wardlens.functions import ColumnOrName
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
 def parse_json(text: ColumnOrName, schema: str) -> Column:
@@ -13,14 +14,31 @@ def parse_json(text: ColumnOrName, schema: str) -> Column:
 
     ``from_json`` on its own ignores what follows the first value and takes a lone object for an
     array of one. It does neither to a member, so the text is read inside an envelope, and counts
-    only if the parser gets to the member after it.
+    only if the parser gets to the member after it. Text that carries on with members of its own
+    would fit that envelope, so it must also be the only element when put in brackets.
     """
     envelope = F.concat(F.lit('{"document":'), text, F.lit(',"is_whole":true}'))
     parsed = F.from_json(envelope, f"document {schema}, is_whole boolean", _STANDARD_JSON)
-    return F.get(F.filter(F.array(parsed), lambda read: read["is_whole"]), 0)["document"]
+    whole = F.get(F.filter(F.array(parsed), lambda read: read["is_whole"]), 0)["document"]
+    return F.when(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, whole)
 
 
-def string_at(document: ColumnOrName, path: str) -> Column:
-    """The string at a JSON path of a variant; null if the path holds anything else."""
-    is_string = F.schema_of_variant(F.try_variant_get(document, path, "variant")) == "STRING"
-    return F.when(is_string, F.try_variant_get(document, path, "string"))
+def objects_in(text: ColumnOrName) -> Column:
+    """The text of each element of a JSON array that is an object, and null for any other.
+
+    A string can look like an object once it is decoded, but not once all strings are emptied.
+    """
+    elements = parse_json(text, "array<string>")
+    outlines = parse_json(F.regexp_replace(text, _STRING, '""'), "array<string>")
+    return F.zip_with(elements, outlines, lambda own, outline: F.when(outline.startswith("{"), own))
+
+
+def string_at(text: ColumnOrName, path: str, member: str) -> Column:
+    """A string ``member`` of the object at a JSON path; else null, as it is for invalid JSON.
+
+    Nothing off that path is interpreted, so repeated members elsewhere do no harm.
+    """
+    is_there = F.get_json_object(text, f"{path}.{member}").isNotNull()
+    value = F.from_json(F.get_json_object(text, path), f"`{member}` variant")[member]
+    is_string = is_there & (F.schema_of_variant(value) == "STRING")
+    return F.when(parse_json(text, "string").isNotNull() & is_string, value.cast("string"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from wardlens.functions.dates import utc_date
-from wardlens.functions.documents import parse_json
+from wardlens.functions.documents import objects_in, parse_json
 from wardlens.functions.labels import case_rules
 from wardlens.operators.distribution import describe_groups
 from wardlens.operators.joins import Join, join_for
@@ -162,13 +162,9 @@ def _succeeded() -> Column:
     return F.col("http_status") < 400
 
 
-def _body() -> Column:
-    return parse_json("response_body", "array<string>")
-
-
 def _elements() -> Column:
     """The length of a successful response that is a JSON array, else null."""
-    return F.when(_succeeded(), F.array_size(_body()))
+    return F.when(_succeeded(), F.array_size(parse_json("response_body", "array<string>")))
 
 
 def _measured(requests: DataFrame) -> DataFrame:
@@ -211,7 +207,7 @@ def _rows(requests: DataFrame, pages: DataFrame, join: Join, members: StructType
     chosen = join(answered, pages.select("request_id"), on=["request_id"], how="inner")
     # The declared schema fits the whole page unless an element is not an object.
     at_once = parse_json("response_body", ArrayType(members).simpleString())
-    one_by_one = F.transform(_body(), lambda element: F.from_json(element, members))
+    one_by_one = F.transform(objects_in("response_body"), lambda text: F.from_json(text, members))
     elements = F.posexplode(F.coalesce(at_once, one_by_one)).alias("index", "element")
     row_in_page = F.col("index").cast("long").alias("row_in_page")
     return chosen.select(*PAGE, elements).select(*PAGE, row_in_page, "element.*")
