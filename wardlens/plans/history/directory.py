@@ -5,16 +5,10 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.aggregates import exact_mean, sum_or_zero
 from wardlens.functions.labels import all_rules
-from wardlens.operators.rows import filter_not_null, sort_rows
+from wardlens.operators.joins import join_group_figures
+from wardlens.operators.rows import filter_not_null, global_row_number, sort_rows
 from wardlens.plans.history.records import ATTRIBUTES, standing_listings
-from wardlens.runtime.small import collect_small, small_table
 from wardlens.runtime.workspace import materialize
-from wardlens.schemas import DATE, columns
-
-# More than a thousand years of daily releases.
-MAX_RELEASES = 400_000
-
-CALENDAR = columns(previous_release_date=DATE, release_date=DATE, next_release_date=DATE)
 
 
 def versions(hospital_releases: DataFrame) -> DataFrame:
@@ -59,9 +53,7 @@ def release_changes(hospital_releases: DataFrame) -> DataFrame:
         F.when(was_listed & (differing != ""), _change("changed", this, previous, differing)),
         F.when(~stays_listed, _change("removed", following, this)),
     )
-    changes = records.join(_calendar(hospital_releases), "release_date").select(
-        "facility_id", F.inline(events)
-    )
+    changes = _with_neighbours(records, hospital_releases).select("facility_id", F.inline(events))
     return filter_not_null(changes, "previous_release_date").select(
         this, "facility_id", previous, "change_type", "changed_columns"
     )
@@ -78,7 +70,7 @@ def rating_drift(hospital_releases: DataFrame) -> DataFrame:
         (rating < earlier_rating).alias("fell"),
     )
     cells = materialize(moves.groupBy(*moves.columns).count())
-    cells = cells.join(_calendar(cells), "release_date")
+    cells = _with_neighbours(cells, cells)
 
     def moved(direction: str) -> Column:
         in_both = F.col("last_seen") == F.col("previous_release_date")
@@ -100,11 +92,14 @@ def _timeline() -> WindowSpec:
     return Window.partitionBy("facility_id").orderBy("release_date")
 
 
-def _calendar(rows: DataFrame) -> DataFrame:
-    """Each release date with the one before and the one after it."""
-    found = collect_small(rows.select("release_date").distinct(), MAX_RELEASES, "release dates")
-    dates = [None, *sorted(row.release_date for row in found), None]
-    return F.broadcast(small_table(rows.sparkSession, zip(dates, dates[1:], dates[2:]), CALENDAR))
+def _with_neighbours(rows: DataFrame, releases: DataFrame) -> DataFrame:
+    """Add the dates of the releases before and after each row's own."""
+    dates = materialize(releases.select("release_date").distinct())
+    numbered = global_row_number(dates, ["release_date"], "no")
+    earlier = numbered.selectExpr("no + 1 AS no", "release_date AS previous_release_date")
+    later = numbered.selectExpr("no - 1 AS no", "release_date AS next_release_date")
+    calendar = numbered.join(earlier, "no", "left").join(later, "no", "left").drop("no")
+    return join_group_figures(rows, calendar, ["release_date"], how="inner")
 
 
 def _change(kind: str, release: Column, previous: Column, changed: Column | None = None) -> Column:

@@ -16,12 +16,11 @@ from wardlens.plans.history.records import ATTRIBUTES, RESULT_KEY, standing
 from wardlens.plans.transform.cleaning import parse_hospitals, parse_readmissions
 from wardlens.runtime import files
 from wardlens.runtime.session import run_each
-from wardlens.runtime.small import collect_small, empty_table
+from wardlens.runtime.small import empty_table
+from wardlens.runtime.workspace import shared_dir
 from wardlens.schemas import BIGINT, INT, NUMBER, READMISSION_RELEASES, TEXT, columns, extended
 from wardlens.sources.stored import BatchLog, StoredTable
 
-MAX_FISCAL_YEARS = 10_000
-
 RESULTS = columns(
     facility_id=TEXT,
     fiscal_year=INT,
@@ -33,12 +32,6 @@ RESULTS = columns(
 )
 
 
-def fiscal_years(rows: DataFrame) -> list[int]:
-    """The fiscal years that occur in the rows."""
-    found = collect_small(rows.select("fiscal_year").distinct(), MAX_FISCAL_YEARS, "fiscal years")
-    return sorted(row.fiscal_year for row in found)
-
-
 @dataclass(frozen=True)
 class CurrentDirectory:
     """One row per hospital with its latest attributes, and how they compare with the start."""
@@ -89,20 +82,28 @@ class ReadmissionHistory:
     path: str
 
     def merge(self, readmission_releases: DataFrame, batch_id: int) -> None:
-        """Upsert a batch into the years that it touches, and quarantine records without a key."""
-        gaps = {"missing_id": F.isnull("facility_id"), "missing_measure": F.isnull("measure_name")}
-        checked = readmission_releases.withColumn("reasons", all_rules(gaps))
-        self._quarantine.write(checked.where(F.col("reasons") != ""), batch_id)
+        """Upsert a batch into the years that it touches, and quarantine records without a key.
 
-        keyed = filter_not_null(readmission_releases, *RESULT_KEY)
-        records = parse_readmissions(keyed).select(*RESULTS.names)
+        The batch is read once, and sorted onto a shelf per year and one for the rejects.
+        """
+        gaps = {"missing_id": F.isnull("facility_id"), "missing_measure": F.isnull("measure_name")}
+        year = F.concat(F.lit("year"), "fiscal_year")
+        shelved = readmission_releases.withColumn("reasons", all_rules(gaps)).withColumn(
+            "shelf", F.when(F.col("reasons") == "", year).otherwise("rejects")
+        )
+        with files.temporary_folder(self.spark, shared_dir(self.spark), "batch") as scratch:
+            shelved.write.mode("append").parquet(scratch, partitionBy="shelf")
+            staged = self.spark.read.schema(shelved.schema).parquet(scratch)
 
-        def merge_year(year: int) -> None:
-            table = self._year(str(year))
-            both = table.read_or_empty(RESULTS).union(records.where(F.col("fiscal_year") == year))
-            table.replace(standing(both, RESULT_KEY))
+            def store(shelf: str) -> None:
+                records = staged.where(F.col("shelf") == shelf).drop("shelf")
+                if shelf == "rejects":
+                    self._quarantine.write(records, batch_id)
+                else:
+                    self._merge_year(shelf.removeprefix("year"), records)
 
-        run_each(self.spark, merge_year, fiscal_years(keyed))
+            years = files.names_in(self.spark, scratch, "shelf=year*")
+            run_each(self.spark, store, ["rejects", *[y.removeprefix("shelf=") for y in years]])
 
     def read(self) -> DataFrame:
         """The standing results of all years."""
@@ -122,5 +123,9 @@ class ReadmissionHistory:
     def _years_dir(self) -> str:
         return files.child(self.path, "years")
 
+    def _merge_year(self, year: str, records: DataFrame) -> None:
+        table, parsed = self._year(year), parse_readmissions(records).select(*RESULTS.names)
+        table.replace(standing(table.read_or_empty(RESULTS).union(parsed), RESULT_KEY))
+
     def _year(self, year: str) -> StoredTable:
         return StoredTable(self.spark, files.child(self._years_dir, year))
