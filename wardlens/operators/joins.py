@@ -45,13 +45,18 @@ class HotKeys:
         is joined, whether or not its key is on the list.
         """
         fraction = min(1.0, _SAMPLED_PER_SLICE / ROWS_PER_SLICE)
-        needed = F.least(F.ceil(F.count("*") / (fraction * ROWS_PER_SLICE)), F.lit(MAX_SLICES))
-        sample = rows.select(*on).sample(fraction, seed=0)
-        keys = sample.groupBy(*on).agg(needed.cast("int").alias("_slices"))
+        sample = rows.select(*on).sample(fraction, seed=0).groupBy(*on).count()
+        return cls.from_counts(sample, on, F.col("count") / fraction)
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, on: Sequence[str], rows: Column) -> "HotKeys":
+        """Find them in a table that already has the number of ``rows`` of each key."""
+        needed = F.least(F.ceil(rows / ROWS_PER_SLICE), F.lit(MAX_SLICES))
+        keys = counts.select(*on, needed.cast("int").alias("_slices"))
         found = top_k(keys.where(F.col("_slices") > 1), MAX_HOT_KEYS, "-_slices").toArrow()
         if not found.num_rows:
             return cls(list(on), None)
-        return cls(list(on), F.broadcast(rows.sparkSession.createDataFrame(found, keys.schema)))
+        return cls(list(on), F.broadcast(counts.sparkSession.createDataFrame(found, keys.schema)))
 
     def join(self, rows: DataFrame, *lookups: DataFrame, how: str = "left") -> DataFrame:
         """Left- or inner-join lookups to that table, or to one that was made from it.

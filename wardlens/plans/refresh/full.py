@@ -60,10 +60,11 @@ class Refresh:
         self._finish("extract")
 
     def transform(self) -> None:
-        """Publish the tables from the landed datasets."""
+        """Publish the landed datasets. Their absent columns are for the gate to report."""
         if self._is_finished("transform"):
             return
-        publish(self.spark, self.raw_dir, self.processed_dir, keep_order=True, renames=self.renames)
+        options = {"keep_order": True, "renames": self.renames, "fill_absent": True}
+        publish(self.spark, self.raw_dir, self.processed_dir, **options)
         self._finish("transform")
 
     def _marker(self, stage: str) -> str:

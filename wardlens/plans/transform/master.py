@@ -23,17 +23,18 @@ def listed_hospitals(directory: DataFrame) -> DataFrame:
 
 def rollup_readmissions(readmissions: DataFrame) -> DataFrame:
     """One row per hospital. Suppressed rows count as reported, and add nothing to the totals."""
-    return (
-        filter_not_null(readmissions, "facility_id")
-        .groupBy("facility_id")
-        .agg(
-            exact_mean("excess_readmission_ratio").alias("avg_excess_readmission_ratio"),
-            F.max("excess_readmission_ratio").alias("max_excess_readmission_ratio"),
-            sum_or_zero("number_of_discharges").alias("total_discharges"),
-            sum_or_zero("number_of_readmissions").alias("total_readmissions"),
-            F.count("*").alias("diagnosis_groups_reported"),
-            group_any("has_excess_readmissions").alias("is_penalized"),
-        )
+    return readmissions_by_id(filter_not_null(readmissions, "facility_id"))
+
+
+def readmissions_by_id(readmissions: DataFrame) -> DataFrame:
+    """:func:`rollup_readmissions`, with one more row for all readmissions without an id."""
+    return readmissions.groupBy("facility_id").agg(
+        exact_mean("excess_readmission_ratio").alias("avg_excess_readmission_ratio"),
+        F.max("excess_readmission_ratio").alias("max_excess_readmission_ratio"),
+        sum_or_zero("number_of_discharges").alias("total_discharges"),
+        sum_or_zero("number_of_readmissions").alias("total_readmissions"),
+        F.count("*").alias("diagnosis_groups_reported"),
+        group_any("has_excess_readmissions").alias("is_penalized"),
     )
 
 
@@ -56,7 +57,11 @@ def build_master(
 
     A job that needs only one of the measure tables leaves out the other, and gets no columns of it.
     """
-    figures = _figures(readmissions, spending)
+    return join_figures(hospitals, *_figures(readmissions, spending))
+
+
+def join_figures(hospitals: DataFrame, *figures: DataFrame) -> DataFrame:
+    """:func:`build_master` from a rollup and first spending rows that are already at hand."""
     return _finish(salted_join(hospitals, *figures, on=["facility_id"]))
 
 

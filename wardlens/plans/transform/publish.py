@@ -1,26 +1,33 @@
 """The transform job: clean the raw datasets and publish the analysis-ready tables."""
 
 import logging
+from collections import ChainMap
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from functools import partial
+from operator import call
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens import schemas
 from wardlens.errors import ConfigurationError
 from wardlens.operators.columns import require_columns, stack
+from wardlens.operators.joins import HotKeys
 from wardlens.plans.transform import cleaning
-from wardlens.plans.transform.master import build_master
+from wardlens.plans.transform.master import first_spending, join_figures, readmissions_by_id
 from wardlens.plans.transform.summaries import summarise_states
 from wardlens.runtime import files
 from wardlens.runtime.session import run_each
+from wardlens.runtime.workspace import materialize
 from wardlens.sources.csv_files import read_raw_csv, write_csv
 from wardlens.sources.stored import StoredTable
 from wardlens.sources.tables import read_tables
 
 log = logging.getLogger(__name__)
 
+Tables = Mapping[str, DataFrame]
+
 MASTER = "hospital_master"
 STATES = "state_summary"
 DETAIL = "readmissions_detail"
@@ -102,10 +109,11 @@ class ProcessedZone:
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and its export, and return the rows as stored."""
-        stored = self._table(name).replace(rows)
-        write_csv(stored.drop("row_seq"), self.export_path(name))
+        stored, written = self._table(name).replace(rows), Observation()
+        counted = stored.drop("row_seq").observe(written, F.count("*").alias("rows"))
+        write_csv(counted, self.export_path(name))
         files.write_text(self.spark, self._export_marker(name), "")
-        log.info("Published %s: %d rows", name, stored.count())
+        log.info("Published %s: %d rows", name, written.get["rows"])
         return stored
 
     def export_path(self, name: str) -> str:
@@ -129,12 +137,14 @@ def publish(
     tables: Collection[str] = tuple(SOURCES),
     keep_order: bool = False,
     renames: Mapping[str, str] | None = None,
+    fill_absent: bool = False,
 ) -> dict[str, DataFrame]:
     """Build and replace the published tables, and return them as stored.
 
     Nothing is written unless all inputs and their required columns are there. With ``keep_order``
     the typed hospital table also has ``row_seq``, by which rankings order repeats of a hospital.
-    ``renames`` maps raw columns that the publisher has renamed to their usual names.
+    ``renames`` maps raw columns that the publisher has renamed to their usual names. With
+    ``fill_absent``, even a required column is read as null if no landed file has it.
     """
     unknown = sorted(set(tables) - set(SOURCES))
     if unknown:
@@ -142,22 +152,17 @@ def publish(
     if files.same_location(spark, raw_dir, processed_dir):
         raise ConfigurationError("Publishing into the raw folder would overwrite a raw dataset")
     needed = [name for name in REQUIRED_COLUMNS if any(name in SOURCES[t] for t in tables)]
-    raw = read_tables(spark, raw_dir, needed, renames)
+    raw = read_tables(spark, raw_dir, needed, renames, {} if fill_absent else REQUIRED_COLUMNS)
     for name, table in raw.items():
         require_columns(table, REQUIRED_COLUMNS[name], name)
 
     zone = ProcessedZone(spark, processed_dir)
     zone.mark_outdated(tables)
-    stored = {}
-
-    def write(name: str) -> None:
-        if name == STATES and MASTER in tables:
-            return
-        stored[name] = zone.write(name, _build(name, raw, keep_order))
-        if name == MASTER and STATES in tables:
-            stored[STATES] = zone.write(STATES, summarise_states(stored[MASTER]))
-
-    run_each(spark, write, tables)
+    jobs = [
+        partial(_publish_care, zone, raw, tables),
+        partial(_publish_readmissions, zone, raw, tables, keep_order),
+    ]
+    stored = ChainMap(*run_each(spark, call, jobs))
     return {name: stored[name] for name in tables}
 
 
@@ -166,17 +171,41 @@ def describe_published(tables: dict[str, DataFrame]) -> DataFrame:
     return stack({name: _describe(name, rows) for name, rows in tables.items()}, "table_name")
 
 
-def _build(name: str, raw: dict[str, DataFrame], keep_order: bool) -> DataFrame:
-    if name == CARE:
-        return cleaning.clean_timely_care(raw[schemas.TIMELY_CARE])
-    if name == DETAIL:
-        return cleaning.clean_readmissions(raw[schemas.READMISSIONS])
-    master = build_master(
-        cleaning.clean_hospitals(raw[schemas.DIRECTORY], keep_order),
-        cleaning.parse_readmissions(raw[schemas.READMISSIONS]),
-        cleaning.clean_spending(raw[schemas.SPENDING]),
-    )
-    return master if name == MASTER else summarise_states(master)
+def _publish_care(zone: ProcessedZone, raw: Tables, wanted: Collection[str]) -> Tables:
+    if CARE not in wanted:
+        return {}
+    return {CARE: zone.write(CARE, cleaning.clean_timely_care(raw[schemas.TIMELY_CARE]))}
+
+
+def _publish_readmissions(
+    zone: ProcessedZone, raw: Tables, wanted: Collection[str], keep_order: bool
+) -> Tables:
+    """The tables that rest on readmissions. One rollup gives their figures, flags and hot ids."""
+    if schemas.READMISSIONS not in raw:
+        return {}
+    parsed = cleaning.parse_readmissions(raw[schemas.READMISSIONS])
+    rollup = materialize(readmissions_by_id(parsed))
+
+    def detail() -> Tables:
+        if DETAIL not in wanted:
+            return {}
+        hot = HotKeys.from_counts(rollup, ["facility_id"], F.col("diagnosis_groups_reported"))
+        flagged = hot.join(parsed, rollup.select("facility_id", "is_penalized"))
+        return {DETAIL: zone.write(DETAIL, flagged)}
+
+    def hospitals_and_states() -> Tables:
+        if schemas.DIRECTORY not in raw:
+            return {}
+        hospitals = cleaning.clean_hospitals(raw[schemas.DIRECTORY], keep_order)
+        spending = first_spending(cleaning.clean_spending(raw[schemas.SPENDING]))
+        master, stored = join_figures(hospitals, rollup, spending), {}
+        if MASTER in wanted:
+            master = stored[MASTER] = zone.write(MASTER, master)
+        if STATES in wanted:
+            stored[STATES] = zone.write(STATES, summarise_states(master))
+        return stored
+
+    return ChainMap(*run_each(zone.spark, call, [hospitals_and_states, detail]))
 
 
 def _describe(name: str, rows: DataFrame) -> DataFrame:

@@ -43,9 +43,14 @@ def null_if_missing(field: Column) -> Column:
     return F.when(~field.isin(*MISSING_TOKENS), field)
 
 
+def can_split_files(spark: SparkSession) -> bool:
+    """Whether the session promises that no raw field holds a line break."""
+    return spark.conf.get(MULTI_LINE_SETTING, "true").lower() == "false"
+
+
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     """Files as text columns under their standard names. A file with another header is an error."""
-    multi_line = spark.conf.get(MULTI_LINE_SETTING, "true")
+    multi_line = not can_split_files(spark)
     text = normalize_columns(
         spark.read.csv(path, header=True, escape='"', multiLine=multi_line, enforceSchema=False)
     )
@@ -67,11 +72,11 @@ def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFr
     return text.select(*typed)
 
 
-def write_csv(table: DataFrame, path: str) -> None:
-    """Overwrite a folder of headed CSV files. Nulls are empty fields; nothing is trimmed."""
+def write_csv(table: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write a folder of headed CSV files. Nulls are empty fields; nothing is trimmed."""
     table.write.option("maxRecordsPerFile", RECORDS_PER_FILE).csv(
         path,
-        mode="overwrite",
+        mode=mode,
         header=True,
         escape='"',
         emptyValue="",

@@ -1,16 +1,16 @@
 """Finding an input table by name in a folder."""
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.errors import MissingInputError
-from wardlens.operators.columns import conform, with_stand_ins
+from wardlens.operators.columns import conform, require_columns, with_stand_ins
 from wardlens.runtime import files
 from wardlens.schemas import DIRECTORY, RAW_COLUMNS, SPENDING
-from wardlens.sources.csv_files import read_raw_csv
+from wardlens.sources.csv_files import can_split_files, read_raw_csv
 from wardlens.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
@@ -25,37 +25,55 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_tables(
-    spark: SparkSession, folder: str, names: Iterable[str], renames: Mapping[str, str] | None = None
+    spark: SparkSession,
+    folder: str,
+    names: Iterable[str],
+    renames: Mapping[str, str] | None = None,
+    required: Mapping[str, Collection[str]] | None = None,
 ) -> dict[str, DataFrame]:
     """Several tables by name. One error names all that are missing.
 
-    ``renames`` maps a column that the publisher has renamed to the one that the jobs expect.
+    ``renames`` maps a column that the publisher has renamed to the one that the jobs expect. A
+    column that no landed file has is read as null, unless it is ``required`` of its table.
     """
-    tables = {name: _find(spark, folder, name, renames or {}) for name in names}
+    renames, required = renames or {}, required or {}
+    tables = {name: _find(spark, folder, name, renames, required.get(name, ())) for name in names}
     missing = [name for name, table in tables.items() if table is None]
     if missing:
         raise MissingInputError(f"Missing in {folder}: {', '.join(missing)}")
     return tables
 
 
+def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether :func:`read_table` would find the table. Nothing is opened."""
+    plain = [files.child(folder, f"{name}.{ending}") for ending in ("parquet", "csv")]
+    landed = StoredTable(spark, files.child(folder, name))
+    return any(files.exists(spark, location) for location in plain) or landed.exists()
+
+
 def _find(
-    spark: SparkSession, folder: str, name: str, renames: Mapping[str, str]
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    renames: Mapping[str, str],
+    required: Collection[str],
 ) -> DataFrame | None:
     parquet = files.child(folder, f"{name}.parquet")
     if files.exists(spark, parquet):
         return with_stand_ins(spark.read.parquet(parquet), renames)
     landed = StoredTable(spark, files.child(folder, name))
     if landed.exists():
-        return _from_landing(with_stand_ins(landed.read(), renames), name)
+        return _from_landing(with_stand_ins(landed.read(), renames), name, required)
     csv = files.child(folder, f"{name}.csv")
     if files.exists(spark, csv):
         return _from_csv(with_stand_ins(read_raw_csv(spark, csv), renames), name)
     return None
 
 
-def _from_landing(records: DataFrame, name: str) -> DataFrame:
+def _from_landing(records: DataFrame, name: str, required: Collection[str]) -> DataFrame:
     if name not in RAW_COLUMNS:
         return records
+    require_columns(records, [column for column in RAW_COLUMNS[name] if column in required], name)
     if absent := [column for column in RAW_COLUMNS[name] if column not in records.columns]:
         log.warning("No landed file of %s has %s; they are read as null", name, ", ".join(absent))
     if name not in ORDERED_DATASETS:
@@ -65,11 +83,11 @@ def _from_landing(records: DataFrame, name: str) -> DataFrame:
 
 
 def _from_csv(records: DataFrame, name: str) -> DataFrame:
-    if name not in ORDERED_DATASETS:
-        return records
+    """A file that one task has to read is spread out at once, so that all later work is shared."""
     place = F.struct(
         F.input_file_name().alias("file"),
         F.input_file_block_start().alias("block"),
         F.monotonically_increasing_id().alias("record"),
     )
-    return records.withColumn("row_seq", place)
+    placed = records.withColumn("row_seq", place) if name in ORDERED_DATASETS else records
+    return placed if can_split_files(records.sparkSession) else placed.hint("rebalance")
