@@ -283,7 +283,15 @@ def test_published_tables_are_described(spark, messy_dir):
 
 
 def test_empty_tables_are_published_too(spark, empty_dir):
-    assert_rows(check_source_exists(spark, empty_dir).select("status"), [("PASS",)] * 4)
+    assert_rows(publish_tables(spark, empty_dir).select("row_count"), [(0,)] * 4)
+
+
+def test_a_missing_source_fails_its_check_and_nothing_is_written(spark, empty_dir, tmp_path):
+    assert_rows(check_source_exists(spark, empty_dir).select("status"), [("PASS",)] * 5)
+    (tmp_path / "readmissions.csv").write_text("Facility ID\n")
+    statuses = dict(rows_of(check_source_exists(spark, str(tmp_path)).drop("detail")))
+    assert statuses.pop("readmissions") == "PASS" and list(statuses.values()) == ["FAIL"] * 4
+    assert [path.name for path in tmp_path.iterdir()] == ["readmissions.csv"]
 
 
 def test_the_report_reads_back_as_the_checks_of_the_gate(spark, messy_dir):

@@ -6,6 +6,7 @@ from itertools import permutations
 
 import pytest
 
+from tests import made_up
 from tests.compare import assert_rows, rows_of, run_sql
 from wardlens.plans.explore import ungated
 from wardlens.plans.history.merges import CurrentDirectory, ReadmissionHistory
@@ -85,3 +86,15 @@ def test_the_ungated_checks_count_what_python_counts(spark, messy_dir):
     for query, observed in expected.items():
         found = query(spark, messy_dir).where(f"dataset = '{OUTCOMES}'")
         assert dict(rows_of(found.select("check_name", "observed"))) == pytest.approx(observed)
+
+
+def test_impossible_scores_warn_and_too_few_rows_fail(spark, tmp_path):
+    scores = [{"facility_id": str(n), "score": s} for n, s in enumerate(["-1", "0", "100", "101"])]
+    data_dir = made_up.write_tables(tmp_path, complications_deaths=scores)
+    ranges = ungated.check_range(spark, data_dir).where(f"dataset = '{OUTCOMES}'")
+    assert_rows(ranges.select("status", "observed"), [("WARN", 2.0)])
+    statuses = ungated.quality_status(spark, data_dir).where("check_name = 'range_score_numeric'")
+    assert_rows(
+        statuses.select("status", "dataset_status", "overall_status"),
+        [("PASS", "FAIL", "FAIL"), ("WARN", "FAIL", "FAIL")],
+    )

@@ -176,7 +176,7 @@ class KnownKeys(Rule):
 def run_checks(
     table: DataFrame, rules: Sequence[Rule], parents: Parents | None = None
 ) -> DataFrame:
-    """One row per finding, in rule order. ``parents`` holds the tables that rules name."""
+    """One partition of findings, in rule order. ``parents`` holds the tables that rules name."""
     parents = parents or {}
     passes: dict[DataFrame, list[Column]] = {}
     for rule_no, rule in enumerate(rules):
@@ -195,9 +195,12 @@ def run_checks(
 
 
 def with_statuses(checks: DataFrame) -> DataFrame:
-    """Add each dataset's worst status, and the overall one, which warnings never affect."""
+    """Add each dataset's worst status, and the overall one, which warnings never affect.
+
+    There are a few findings per rule, however large the tables are, so one task takes them all.
+    """
     failed, warned = F.bool_or(F.col("status") == FAIL), F.bool_or(F.col("status") == WARN)
     dataset = Window.partitionBy("dataset")
     worst = case_rules([(failed.over(dataset), FAIL), (warned.over(dataset), WARN)], default=PASS)
-    overall = checks.agg(case_rules([(failed, FAIL)], default=PASS)).scalar()
-    return checks.withColumn("dataset_status", worst).withColumn("overall_status", overall)
+    overall = case_rules([(failed.over(Window.partitionBy(F.lit(0))), FAIL)], default=PASS)
+    return checks.coalesce(1).withColumns({"dataset_status": worst, "overall_status": overall})

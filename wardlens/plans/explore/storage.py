@@ -7,15 +7,14 @@ from wardlens.operators.columns import stack, union_all
 from wardlens.plans.extract.landing import Delivery, land_all, read_audit_log
 from wardlens.plans.extract.pages import ResumableExtraction
 from wardlens.plans.inputs import Inputs
-from wardlens.plans.quality.gate import run_gate
-from wardlens.plans.transform.publish import publish
+from wardlens.plans.quality.gate import existence
 from wardlens.runtime import files
-from wardlens.runtime.small import empty_table
+from wardlens.runtime.small import empty_table, small_table
 from wardlens.runtime.workspace import fresh_dir
-from wardlens.schemas import BIGINT, REQUEST_LOG, TEXT, columns
+from wardlens.schemas import BIGINT, RAW_COLUMNS, REQUEST_LOG, TEXT, columns
 from wardlens.sources import csv_files
 from wardlens.sources.stored import StoredTable
-from wardlens.sources.tables import read_table
+from wardlens.sources.tables import has_table, read_table
 
 
 def scan_paged_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +51,7 @@ def write_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_source_exists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish, and check only that each of the four tables and its export is there."""
-    processed_dir = fresh_dir(spark, "processed")
-    no_rules = dict.fromkeys(publish(spark, data_dir, processed_dir), ())
-    return run_gate(spark, processed_dir, no_rules).checks.select("dataset", "status", "detail")
+    """``PASS`` for each of the five source datasets that the folder holds, and else ``FAIL``."""
+    findings = {name: existence(name, has_table(spark, data_dir, name)) for name in RAW_COLUMNS}
+    rows = [(name, status, detail) for name, (_, status, _, detail) in findings.items()]
+    return small_table(spark, rows, columns(dataset=TEXT, status=TEXT, detail=TEXT))

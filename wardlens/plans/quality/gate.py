@@ -5,9 +5,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardlens.errors import QualityGateError
 from wardlens.operators.checks import FAIL, PASS, Rule, run_checks, with_statuses
+from wardlens.operators.columns import union_all
 from wardlens.plans.quality.report import report_path, write_report
 from wardlens.plans.quality.suites import SUITES
 from wardlens.plans.transform.publish import ProcessedZone
@@ -48,13 +50,11 @@ def run_gate(
     """
     zone = ProcessedZone(spark, processed_dir)
     present = {name: zone.has(name) for name in suites}
-    findings = {name: [_existence(f"{name}.csv", found)] for name, found in present.items()}
+    found = [(name, 1, *existence(f"{name}.csv", is_there)) for name, is_there in present.items()]
     is_complete = all(present.values())
-    if is_complete:
-        for name, results in _run_suites(zone, suites).items():
-            findings[name] += results
+    results = _plan_suites(zone, suites) if is_complete else []
 
-    judged = with_statuses(small_table(spark, _numbered(findings), CHECKS))
+    judged = with_statuses(union_all([small_table(spark, found, CHECKS), *results]))
     order = list(suites)
     checks = sorted(judged.collect(), key=lambda row: (order.index(row.dataset), row.check_no))
     for check in checks:
@@ -66,28 +66,20 @@ def run_gate(
     return Verdict(status, small_table(spark, checks, judged.schema))
 
 
-def _existence(file_name: str, found: bool) -> Finding:
+def existence(file_name: str, found: bool) -> Finding:
+    """The finding for a file that must be there."""
     if found:
         return "file_exists", PASS, None, f"File found: {file_name}"
     return "file_exists", FAIL, None, f"File MISSING: {file_name}"
 
 
-def _run_suites(
-    zone: ProcessedZone, suites: Mapping[str, Sequence[Rule]]
-) -> dict[str, list[Finding]]:
+def _plan_suites(zone: ProcessedZone, suites: Mapping[str, Sequence[Rule]]) -> list[DataFrame]:
+    """Each suite's findings, numbered on from the check that its table exists."""
     tables = dict(zip(suites, run_each(zone.spark, zone.read, suites)))
 
-    def check(name: str) -> list[Finding]:
-        results = run_checks(tables[name], suites[name], tables)
-        return results.select("check_name", "status", "observed", "detail").collect()
-
-    checked = [name for name, rules in suites.items() if rules]
-    return dict(zip(checked, run_each(zone.spark, check, checked)))
-
+    def plan(name: str) -> DataFrame:
+        findings = run_checks(tables[name], suites[name], tables)
+        check_no = (F.monotonically_increasing_id() + 2).alias("check_no")
+        return findings.select(F.lit(name).alias("dataset"), check_no, *CHECKS.names[2:])
 
-def _numbered(findings: Mapping[str, Sequence[Finding]]) -> list[tuple]:
-    return [
-        (dataset, check_no, *finding)
-        for dataset, own in findings.items()
-        for check_no, finding in enumerate(own, start=1)
-    ]
+    return run_each(zone.spark, plan, [name for name, rules in suites.items() if rules])
