@@ -61,8 +61,9 @@ def test_one_dataset_is_landed_by_name(spark, messy_dir, tmp_path):
     assert sorted(path.name for path in tmp_path.iterdir()) == ["loads.audit", "readmissions"]
 
 
-def test_pages_are_landed(spark, messy_dir, tmp_path):
-    assert main(["extract-pages", messy_dir, str(tmp_path)]) == 0
+def test_pages_are_landed_and_incomplete_resources_reported(spark, messy_dir, tmp_path, caplog):
+    assert main(["extract-pages", messy_dir, str(tmp_path)]) == 1
+    assert "resource(s) are incomplete" in caplog.text
     progress = ResumableExtraction(spark, str(tmp_path / "paged")).progress()
     assert_matches_sql(progress, "paged_extract_resume", messy_dir)
 

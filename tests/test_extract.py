@@ -1,16 +1,19 @@
 """Landing datasets and paged resources: isolation of failures, reruns and restarts."""
 
+import json
 from pathlib import Path
 
 import pytest
 
 from tests import brute_force, made_up
 from tests.compare import assert_rows, rows_of, run_sql
-from wardlens.errors import ConfigurationError, ExtractionError
+from wardlens.cli import main
+from wardlens.errors import ConfigurationError, ExtractionError, SchemaError
 from wardlens.plans.explore import storage
-from wardlens.plans.extract import queries
+from wardlens.plans.extract import catalog, queries
 from wardlens.plans.extract.landing import Delivery, land_all, land_one, read_audit_log
 from wardlens.plans.extract.pages import ResumableExtraction, land_resources
+from wardlens.plans.transform.publish import DETAIL, publish
 from wardlens.schemas import RAW_COLUMNS, READMISSIONS
 from wardlens.sources.stored import StoredTable
 from wardlens.sources.tables import read_table
@@ -98,6 +101,55 @@ def test_landing_one_dataset_raises_after_auditing(spark, deliver, tmp_path):
     assert not (Path(raw_dir) / "beds").exists() and not (Path(raw_dir) / "staff").exists()
 
 
+def test_only_a_string_in_the_first_distribution_of_valid_json_is_a_url(table):
+    first = '{"data":{"downloadURL":" u\\/1"}}'
+    cases = {
+        f'{{"distribution":[{first}]}}': " u/1",
+        f'{{"distribution":[{first},{{"a":1,"a":2}}]}}': " u/1",
+        '{"distribution":[{"a":1,"a":2,"data":{"b":1,"b":2,"downloadURL":"null"}}]}': "null",
+        f'{{"distribution":[{first}]}},"title":"x"': None,
+        f'{{"distribution":[{{}},{first}]}}': None,
+        f'{{"distribution":{first}}}': None,
+        f'{{"distribution":[[{first}]]}}': None,
+        f'[{{"distribution":[{first}]}}]': None,
+        json.dumps({"distribution": [first]}): None,
+        json.dumps({"distribution": [{"data": '{"downloadURL":"u"}'}]}): None,
+        json.dumps({"distribution": [{"data": [{"downloadURL": "u"}]}]}): None,
+        json.dumps({"distribution": [{"data": {"downloadURL": 7}}]}): None,
+        json.dumps({"distribution": [{"data": {"downloadurl": "u"}}]}): None,
+    }
+    documents = table("dataset_id string, metadata_json string", *zip(cases, cases))
+    assert dict(rows_of(catalog.resolve_urls(documents))) == cases
+
+
+def test_any_number_of_datasets_lands_each_with_its_own_time(deliver, tmp_path, monkeypatch):
+    monkeypatch.setattr(catalog, "DATASETS_PER_BATCH", 2)
+    loads = land_all(deliver(a=["ID\n1"], b=[], c=["ID\n1\n2"], d=[]), str(tmp_path))
+    assert [load.row_count for load in loads] == [1, None, 2, None]
+    assert loads[1].elapsed_seconds < loads[0].elapsed_seconds / 2
+
+
+def test_a_landing_without_a_required_column_is_not_published(spark, deliver, tmp_path):
+    header = "Facility ID,Number of Discharges,Number of Readmissions,Excess Ratio"
+    raw_dir, processed = str(tmp_path / "raw"), tmp_path / "processed"
+    land_all(deliver(readmissions=[f"{header}\n1,100,20,1.2"]), raw_dir)
+    with pytest.raises(SchemaError, match="readmissions.*: excess_readmission_ratio$"):
+        publish(spark, raw_dir, str(processed), [DETAIL])
+    assert not processed.exists()
+
+    renames = {"excess_ratio": "excess_readmission_ratio"}
+    detail = publish(spark, raw_dir, str(processed), [DETAIL], renames=renames)[DETAIL]
+    assert_rows(detail.select("is_penalized", "footnote"), [(True, None)])
+
+
+def test_landed_datasets_are_exported_under_their_file_names(spark, deliver, tmp_path):
+    raw_dir, target = str(tmp_path / "raw"), tmp_path / "csv"
+    beds, _ = land_all(deliver(beds=['ID,Ward\n01,"a, b"'], staff=["ID\n1,2"]), raw_dir)
+    assert main(["export-raw", raw_dir, str(target)]) == 0
+    assert [path.name for path in target.iterdir()] == [beds.output_file]
+    assert_rows(read_table(spark, str(target), "beds"), [("01", "a, b")])
+
+
 def test_page_size_and_attempt_limit_decide_what_lands(requests, tmp_path):
     two, one = made_up.page(2), made_up.page(1)
     log = requests(

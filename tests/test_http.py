@@ -45,6 +45,14 @@ def test_requests_are_retried_with_doubling_waits():
     assert waits == [2, 4, 2, 4]
 
 
+def test_each_failed_attempt_logs_its_cause(caplog):
+    serving({"flaky": [404, None, "fine"]}).get("flaky")
+    assert caplog.messages == [
+        "Attempt 1 of 3 at flaky failed with HTTPError: HTTP Error 404: refused",
+        "Attempt 2 of 3 at flaky failed with TimeoutError: flaky",
+    ]
+
+
 def test_only_web_urls_are_opened():
     with pytest.raises(ValueError, match="Not a web URL"):
         open_web_url("file:///etc/hostname", 1)

@@ -11,7 +11,6 @@ from tests.compare import assert_rows
 from wardlens.errors import ConfigurationError, MissingInputError
 from wardlens.runtime import files, workspace
 from wardlens.runtime.session import default_settings
-from wardlens.runtime.small import collect_small
 from wardlens.sources.stored import BatchLog, KeyedTable, StoredTable
 
 
@@ -107,9 +106,3 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):
         workspace.shared_dir(SimpleNamespace(conf={}, sparkContext=context))
-
-
-def test_a_table_that_is_not_small_is_an_error_and_not_cut(spark):
-    assert len(collect_small(spark.range(3), 3, "rows")) == 3
-    with pytest.raises(ConfigurationError):
-        collect_small(spark.range(4), 3, "rows")

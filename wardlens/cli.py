@@ -7,10 +7,10 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.errors import ConfigurationError, WardlensError
+from wardlens.errors import ConfigurationError, ExtractionError, WardlensError
 from wardlens.plans.dashboards.exports import export_extracts, register_views
 from wardlens.plans.extract import publisher
-from wardlens.plans.extract.landing import Delivery, land_all, land_one
+from wardlens.plans.extract.landing import Delivery, export_landed, land_all, land_one
 from wardlens.plans.extract.pages import ResumableExtraction
 from wardlens.plans.history.merges import CurrentDirectory, ReadmissionHistory
 from wardlens.plans.identity.duplicates import deduplicate
@@ -81,10 +81,22 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
         land_all(delivery, args.raw_dir)
 
 
+def _export_raw(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write each landed dataset as CSV, under the file name that the registry gave it."""
+    export_landed(spark, args.raw_dir, args.target_dir)
+
+
 def _extract_pages(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Land the pages in a delivery's request log that earlier runs have not landed."""
+    """Land the pages in a delivery's request log that are new, and fail if any are missing."""
     extraction = ResumableExtraction(spark, files.child(args.raw_dir, "paged"))
-    extraction.run(read_table(spark, args.delivery_dir, REQUEST_LOG))
+    progress = extraction.run(read_table(spark, args.delivery_dir, REQUEST_LOG))
+    unfinished = progress.where(progress.status == "incomplete")
+    if count := unfinished.count():
+        first = unfinished.orderBy("resource_id").first()
+        raise ExtractionError(
+            f"{count} resource(s) are incomplete, such as {first.resource_id} from offset "
+            f"{first.next_offset}. Their pages so far are landed; run again when more have arrived"
+        )
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -192,6 +204,7 @@ def _parser() -> argparse.ArgumentParser:
     download.add_argument("--page-url", default=publisher.PAGE_URL)
     command("extract", _extract, "delivery_dir", "raw_dir").add_argument("--dataset")
     command("extract-pages", _extract_pages, "delivery_dir", "raw_dir")
+    command("export-raw", _export_raw, "raw_dir", "target_dir")
     command("screen", _screen, "raw_dir", "target_dir")
     _add_renames(command("publish", _publish, "raw_dir", "processed_dir"))
     _add_min_rows(command("validate", _validate, "processed_dir"))

@@ -1,14 +1,14 @@
 """From the dataset registry and the publisher's catalog to the URLs to download."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from wardlens.functions.documents import parse_json, string_at
-from wardlens.runtime.small import collect_small
+from wardlens.functions.documents import string_at
+from wardlens.operators.rows import top_k
 
-MAX_REGISTERED_DATASETS = 10_000
+DATASETS_PER_BATCH = 200
 
 
 @dataclass(frozen=True)
@@ -23,17 +23,18 @@ class Dataset:
 
 def resolve_urls(catalog: DataFrame) -> DataFrame:
     """The URL in each document's first distribution; null if it has none or is not valid JSON."""
-    document = parse_json("metadata_json", "struct<distribution: array<variant>>")
-    firsts = F.explode_outer(F.slice(document["distribution"], 1, 1)).alias("first")
-    return catalog.select("dataset_id", firsts).select(
-        "dataset_id", string_at("first", "$.data.downloadURL").alias("download_url")
-    )
+    url = string_at("metadata_json", "$.distribution[0].data", "downloadURL")
+    return catalog.select("dataset_id", url.alias("download_url"))
 
 
-def registered_datasets(registry: DataFrame, catalog: DataFrame) -> list[Dataset]:
-    """The work list of the extraction, in order of name."""
+def registered_datasets(registry: DataFrame, catalog: DataFrame) -> Iterator[list[Dataset]]:
+    """The work list of the extraction, in order of name and a bounded batch at a time."""
     entries = registry.join(resolve_urls(catalog), "dataset_id", "left").select(
         "dataset", "dataset_id", "output_file", "download_url"
     )
-    rows = collect_small(entries, MAX_REGISTERED_DATASETS, "registered datasets")
-    return sorted((Dataset(*row) for row in rows), key=lambda dataset: dataset.name)
+    waiting = entries
+    while rows := top_k(waiting, DATASETS_PER_BATCH, "dataset").collect():
+        yield [Dataset(*row) for row in rows]
+        if len(rows) < DATASETS_PER_BATCH:
+            break
+        waiting = entries.where(entries.dataset > rows[-1].dataset)

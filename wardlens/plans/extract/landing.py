@@ -1,7 +1,7 @@
 """The extract job: land the downloaded files of registered datasets, and audit every load.
 
 A dataset lands whole or not at all. One broken file fails it, and its earlier landing stays. The
-downloads are scanned and cut into records once, however many datasets there are.
+downloads are scanned and cut into records once for a whole batch of datasets.
 """
 
 import logging
@@ -19,21 +19,20 @@ from pyspark.sql import functions as F
 from wardlens.errors import ConfigurationError, ExtractionError, WardlensError
 from wardlens.functions.aggregates import sum_or_zero
 from wardlens.functions.labels import case_labels
-from wardlens.operators.rows import top_k_per_group
+from wardlens.operators.rows import keep_last
 from wardlens.plans.extract.catalog import Dataset, registered_datasets
 from wardlens.runtime import files
 from wardlens.runtime.session import run_each
-from wardlens.runtime.small import small_table
+from wardlens.runtime.small import empty_table, small_table
 from wardlens.runtime.workspace import shared_dir
 from wardlens.schemas import BIGINT, CATALOG, DOWNLOADS, NUMBER, REGISTRY, TEXT, TIMESTAMP, columns
+from wardlens.sources.csv_files import write_csv
 from wardlens.sources.csv_text import parse_files, read_records
 from wardlens.sources.stored import StoredTable
 from wardlens.sources.tables import read_tables
 
 log = logging.getLogger(__name__)
 
-MAX_COLUMNS = 10_000
-
 AUDIT = columns(
     dataset=TEXT,
     dataset_id=TEXT,
@@ -81,14 +80,14 @@ class Delivery:
 
 def land_all(delivery: Delivery, raw_dir: str) -> list[Load]:
     """Land every registered dataset, skipping those that fail."""
-    datasets = registered_datasets(delivery.registry, delivery.catalog)
-    return _land(datasets, delivery.downloads, raw_dir)
+    batches = registered_datasets(delivery.registry, delivery.catalog)
+    return [load for datasets in batches for load in _land(datasets, delivery.downloads, raw_dir)]
 
 
 def land_one(delivery: Delivery, name: str, raw_dir: str) -> DataFrame:
     """Land one registered dataset and return it as landed. A failure is audited, then raised."""
     chosen = delivery.registry.where(F.col("dataset") == name)
-    datasets = registered_datasets(chosen, delivery.catalog)
+    datasets = next(registered_datasets(chosen, delivery.catalog), None)
     if not datasets:
         raise ConfigurationError(f"{name} is not a registered dataset")
     (load,) = _land(datasets, delivery.downloads, raw_dir)
@@ -97,6 +96,16 @@ def land_one(delivery: Delivery, name: str, raw_dir: str) -> DataFrame:
     return StoredTable(chosen.sparkSession, files.child(raw_dir, name)).read()
 
 
+def export_landed(spark: SparkSession, raw_dir: str, folder: str) -> None:
+    """Write every landed dataset as CSV files under its ``output_file``, which must be new."""
+    landed = read_audit_log(spark, raw_dir).where(F.col("status") == "success")
+    latest = keep_last(landed, ["dataset"], "loaded_at").select("dataset", "output_file")
+    for dataset, output_file in latest.toLocalIterator():
+        records = StoredTable(spark, files.child(raw_dir, dataset)).read()
+        target = files.child(folder, output_file or f"{dataset}.csv")
+        write_csv(records.drop("_file_id", "_record_no"), target, mode="errorifexists")
+
+
 def audit_table(spark: SparkSession, loads: Sequence[Load]) -> DataFrame:
     """Audit records as a table."""
     return small_table(spark, map(astuple, loads), AUDIT)
@@ -104,6 +113,8 @@ def audit_table(spark: SparkSession, loads: Sequence[Load]) -> DataFrame:
 
 def read_audit_log(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Every load that was ever attempted into this raw zone."""
+    if not files.exists(spark, _audit_path(raw_dir)):
+        return empty_table(spark, AUDIT)
     return spark.read.schema(AUDIT).parquet(_audit_path(raw_dir))
 
 
@@ -119,12 +130,13 @@ def _land(datasets: Sequence[Dataset], downloads: DataFrame, raw_dir: str) -> li
     with files.temporary_folder(spark, shared_dir(spark), "parsed") as scratch:
         staged = _stage(downloads, url_numbers, files.child(scratch, "files"))
         headers = _inspect(staged)
+        log.info("Parsed the files of %d URLs in %.1f s", len(urls), time.monotonic() - started)
 
         def attempt(dataset: Dataset) -> Load:
-            number = url_numbers.get(dataset.download_url)
+            number, clock = url_numbers.get(dataset.download_url), time.monotonic()
             own = staged.where(F.col("url_no") == number)
             load = _try_to_land(dataset, own, headers.get(number, []), raw_dir)
-            elapsed = round(time.monotonic() - started, 2)
+            elapsed = round(time.monotonic() - clock, 2)
             return replace(load, elapsed_seconds=elapsed, loaded_at=datetime.now(timezone.utc))
 
         loads = run_each(spark, attempt, datasets)
@@ -139,7 +151,7 @@ def _stage(downloads: DataFrame, url_numbers: dict[str, str], folder: str) -> Da
         "file_id",
         "problem",
         "names",
-        "records",
+        F.when(F.isnull("problem"), F.col("records")).alias("records"),
         F.size("records").alias("record_count"),
         case_labels("download_url", url_numbers).alias("url_no"),
     )
@@ -150,7 +162,8 @@ def _stage(downloads: DataFrame, url_numbers: dict[str, str], folder: str) -> Da
 def _inspect(staged: DataFrame) -> dict[str, list[Row]]:
     """Each URL's column names in their usual order, without reading any record.
 
-    A file adds its ``records`` to its first column. A broken file stands under a null name.
+    These are the schemas of the tables to land, which Spark needs whole in order to plan them. A
+    file adds its ``records`` to its first column. A broken file stands under a null name.
     """
     readable = F.isnull("problem")
     places = F.posexplode_outer(F.when(readable, F.col("names"))).alias("place", "name")
@@ -164,10 +177,8 @@ def _inspect(staged: DataFrame) -> dict[str, list[Row]]:
             F.min(F.when(~readable, F.struct("file_id", "problem"))).alias("first_broken"),
         )
     )
-    # One name more than is allowed is enough to fail a dataset.
-    ordered = top_k_per_group(headers, ["url_no"], MAX_COLUMNS + 1, ["place", "name"], "no")
     by_url = defaultdict(list)
-    for header in sorted(ordered.collect(), key=lambda header: header.no):
+    for header in sorted(headers.collect(), key=lambda row: (row.place or 0, row.name or "")):
         by_url[header.url_no].append(header)
     return by_url
 
@@ -195,5 +206,3 @@ def _require_readable(dataset: Dataset, headers: list[Row]) -> None:
         if count := header.broken_files:
             file_id, problem = header.first_broken
             raise ExtractionError(f"{count} broken file(s); file {file_id}: {problem}")
-    if len(headers) > MAX_COLUMNS:
-        raise ExtractionError(f"the files have more than {MAX_COLUMNS:,} different columns")

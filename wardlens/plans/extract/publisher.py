@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlens import schemas
 from wardlens.errors import ExtractionError
-from wardlens.plans.extract.catalog import MAX_REGISTERED_DATASETS, resolve_urls
+from wardlens.plans.extract.catalog import resolve_urls
 from wardlens.plans.extract.landing import Delivery
 from wardlens.runtime import files
-from wardlens.runtime.small import collect_small, small_table
+from wardlens.runtime.small import small_table
 from wardlens.schemas import CATALOG, DOWNLOADS, REGISTRY, REQUEST_LOG
 from wardlens.sources.http import Client, fetch_catalog, fetch_files, fetch_pages
 from wardlens.sources.stored import StoredTable
@@ -50,7 +50,7 @@ def download(
 
     wanted = stored.join(resolve_urls(catalog), "dataset_id", "left")
     missed = wanted.join(downloads.select("download_url").distinct(), "download_url", "left_anti")
-    for row in collect_small(missed, MAX_REGISTERED_DATASETS, "registered datasets"):
+    for row in missed.select("dataset", "download_url").toLocalIterator():
         log.error("Could not download %s: %s", row.dataset, row.download_url or "no URL was found")
     if downloads.isEmpty():
         raise ExtractionError("No dataset could be downloaded")

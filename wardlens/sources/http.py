@@ -6,6 +6,7 @@ must be able to import this package.
 """
 
 import json
+import logging
 import re
 import time
 from collections.abc import Callable, Iterable, Iterator
@@ -28,6 +29,8 @@ from wardlens.operators.rows import global_row_number
 from wardlens.schemas import API_PAGES, CATALOG_DOCUMENTS, CSV_DOWNLOADS
 from wardlens.sources.csv_text import CLOSED_RECORD
 
+log = logging.getLogger(__name__)
+
 PAGE_SIZE = 500
 MAX_ATTEMPTS = 3
 PART_CHARACTERS = 32_000
@@ -37,12 +40,14 @@ _IDS_PER_ITEM = 2**36
 
 _FAILURES = (OSError, HTTPException, ValueError)
 
+_HEADERS = {"User-Agent": f"wardlens/{__version__}", "Accept": "application/json, */*;q=0.5"}
+
 
 def open_web_url(url: str, timeout: float) -> BinaryIO:
     """Open an HTTP(S) URL. URLs come from the publisher's data, so no other scheme is followed."""
     if not url.lower().startswith(("http://", "https://")):
         raise ValueError(f"Not a web URL: {url}")
-    request = Request(url.replace(" ", "%20"), headers={"User-Agent": f"wardlens/{__version__}"})
+    request = Request(url.replace(" ", "%20"), headers=_HEADERS)
     return urlopen(request, timeout=timeout)
 
 
@@ -78,15 +83,21 @@ class Client:
                 self.sleep(self.first_wait_seconds * 2 ** (failures - 1))
             yield failures
 
+    def report(self, url: str, earlier_failures: int, error: Exception) -> None:
+        """Put the cause of a failed attempt in the executor's log."""
+        attempt, cause = earlier_failures + 1, f"{type(error).__name__}: {error}"
+        log.warning("Attempt %d of %d at %s failed with %s", attempt, self.attempts, url, cause)
+
     def get(self, url: str) -> list[Attempt]:
         """The attempts at a URL, up to the first that succeeds."""
         made = []
-        for _ in self.tries():
+        for failures in self.tries():
             requested_at, clock = datetime.now(timezone.utc), time.monotonic()
             try:
                 with self.open_url(url, self.timeout_seconds) as response:
                     status, body = getattr(response, "status", 200), response.read().decode()
             except _FAILURES as error:
+                self.report(url, failures, error)
                 status, body = getattr(error, "code", None), None
             made.append(Attempt(requested_at, status, int((time.monotonic() - clock) * 1e3), body))
             if body is not None:
@@ -113,15 +124,15 @@ def fetch_files(urls: DataFrame, client: Client, part_size: int = PART_CHARACTER
 
     def parts_of(url: str) -> Iterator[str]:
         delivered = 0
-        for _ in client.tries():
+        for failures in client.tries():
             try:
                 with client.open_url(url, client.timeout_seconds) as response:
                     for part in islice(split_csv(_lines(response), part_size), delivered, None):
                         delivered += 1
                         yield part
                 return
-            except _FAILURES:
-                continue
+            except _FAILURES as error:
+                client.report(url, failures, error)
         if delivered:
             yield ""
 
