@@ -61,8 +61,10 @@ def cost_quality_correlation(master: DataFrame) -> DataFrame:
     )
     ranked = attach_ranks(pairs, [group], {"star_rating": "star_rank", "mspb_score": "cost_rank"})
     slope = F.try_divide(F.covar_pop("star_rating", "mspb_score"), F.var_pop("mspb_score"))
-    return ranked.groupBy(group).agg(
-        F.count("*").alias("hospitals"),
+    always_listed = master.sparkSession.range(1, numPartitions=1).select(F.lit("All").alias(group))
+    rows = ranked.unionByName(always_listed, allowMissingColumns=True)
+    return rows.groupBy(group).agg(
+        F.count("star_rating").alias("hospitals"),
         pearson("star_rating", "mspb_score").alias("pearson_r"),
         pearson("star_rank", "cost_rank").alias("spearman_r"),
         F.when(varies("mspb_score"), slope).alias("stars_per_unit_spending"),

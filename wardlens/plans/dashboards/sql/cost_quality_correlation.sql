@@ -22,3 +22,5 @@ SELECT
     if(min(cost) < max(cost), regr_slope(stars, cost), NULL) AS stars_per_unit_spending
 FROM ranked
 GROUP BY owner
+UNION ALL
+SELECT 'All', 0, NULL, NULL, NULL WHERE NOT EXISTS (FROM pairs)
