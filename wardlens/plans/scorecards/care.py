@@ -84,7 +84,8 @@ def percentile_ranks(care: DataFrame, listed: DataFrame) -> DataFrame:
 
     Ranks are worked out on the distinct scores, and joined back to the rows in a single join.
     """
-    reports = _with_state(care, listed, "left").select("facility_id", "state", "measure_id", SCORE)
+    placed = _with_state(care, listed, "left")
+    reports = materialize(placed.select("facility_id", "state", "measure_id", SCORE))
     keys = ["measure_id", "state"]
     by_state = rank_values(value_counts(reports, keys, SCORE), keys, SCORE)
     rank = F.col("below") / F.greatest(F.col("total") - 1, F.lit(1))
