@@ -1,5 +1,7 @@
 """Intermediate results, kept where they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 import threading
 from collections.abc import Iterator
@@ -19,7 +21,7 @@ _setup = threading.Lock()
 def shared_dir(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
 
-    Only a local session may go without one, and then gets a temporary folder.
+    Only a local session may go without one, and then gets a folder that ends with the process.
     """
     configured = spark.conf.get(SHARED_DIR_SETTING, None)
     context = spark.sparkContext
@@ -29,7 +31,7 @@ def shared_dir(spark: SparkSession) -> str:
                 raise ConfigurationError(
                     f"Set {SHARED_DIR_SETTING} to a folder that every executor can reach"
                 )
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="wardlens-"))
+            context.setCheckpointDir(configured or _folder_for_this_process())
     return configured or context.getCheckpointDir()
 
 
@@ -51,3 +53,9 @@ def cached(table: DataFrame) -> Iterator[DataFrame]:
         yield table.persist()
     finally:
         table.unpersist()
+
+
+def _folder_for_this_process() -> str:
+    folder = tempfile.mkdtemp(prefix="wardlens-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
