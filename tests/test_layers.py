@@ -10,6 +10,12 @@ import wardlens
 LOWEST_FIRST = ["runtime", "functions", "operators", "sources", "plans", "streaming"]
 
 
+def test_nothing_else_imports_the_corpus_operators():
+    root = Path(wardlens.__file__).parent
+    others = [module for module in root.rglob("*.py") if root / "llm" not in module.parents]
+    assert not [module for module in others if "wardlens.llm" in module.read_text(encoding="utf-8")]
+
+
 @pytest.mark.parametrize("layer", LOWEST_FIRST[:-1])
 def test_a_layer_imports_nothing_from_above(layer):
     modules = (Path(wardlens.__file__).parent / layer).rglob("*.py")

@@ -4,7 +4,11 @@ import re
 
 import pytest
 
+from wardlens.plans.history.merges import ReadmissionHistory
+from wardlens.plans.inputs import Inputs
+from wardlens.plans.transform import publish
 from wardlens.reports import all_reports
+from wardlens.sources.tables import read_table, read_tables
 
 SLOW_OPERATORS = ["EvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "collect_list"]
 
@@ -69,3 +73,45 @@ def test_filters_reach_the_scan(plan):
 def test_the_best_rows_are_chosen_before_the_shuffle(plan):
     assert count("TakeOrderedAndProject", plan("top_hospitals"))
     assert "row_number(), 5, Partial" in plan("state_leaders")
+
+
+@pytest.fixture
+def metered(spark):
+    """Wrap a table so that it tells how many times it was read, by eager steps too."""
+
+    def wrap(table):
+        size, rows = table.count(), spark.sparkContext.accumulator(0)
+
+        def counting(batches):
+            for batch in batches:
+                rows.add(len(batch))
+                yield batch
+
+        return table.mapInArrow(counting, table.schema), lambda: rows.value / size
+
+    return wrap
+
+
+def test_publishing_reads_the_readmissions_twice(spark, sample_dir, tmp_path, metered, monkeypatch):
+    raw = read_tables(spark, sample_dir, publish.REQUIRED_COLUMNS)
+    raw["readmissions"], scans = metered(raw["readmissions"])
+    monkeypatch.setattr(publish, "read_tables", lambda *_: raw)
+    publish.publish(spark, sample_dir, str(tmp_path))
+    assert scans() == 2
+
+
+def test_a_merge_reads_its_batch_once(spark, sample_dir, tmp_path, metered):
+    batch, scans = metered(read_table(spark, sample_dir, "readmission_releases"))
+    ReadmissionHistory(spark, str(tmp_path)).merge(batch, 0)
+    assert scans() == 1
+
+
+@pytest.mark.parametrize(
+    "name, scans",
+    [("score_outliers", 2), ("measure_percentile_ranks", 2), ("quality_composite", 1)],
+)
+def test_scans_of_the_largest_table(spark, sample_dir, metered, monkeypatch, name, scans):
+    care, scanned = metered(Inputs(spark, sample_dir).timely_care)
+    monkeypatch.setattr(Inputs, "timely_care", care)
+    all_reports()[name](spark, sample_dir).toArrow()
+    assert 1 <= scanned() <= scans
