@@ -15,7 +15,7 @@ def test_first_occurrences_stay_and_offsets_lead_back(documents, as_if_large):
     rng = random.Random(1)
     lines = [f"😀 {prose(n, 3)}\n" for n in range(150)] + ["Accept all cookies\n"] * 75
     texts = ["".join(rng.choices(lines, k=rng.randrange(8))) for _ in range(200)]
-    result = remove_repeated_units(documents(*enumerate(texts)).repartition(4), min_words=1)
+    result = remove_repeated_units(documents(*enumerate(texts)).repartition(4), min_chars=1)
     rows, seen = result.orderBy("doc_id").collect(), set()
     for row, text in zip(rows, texts, strict=True):
         own = text.splitlines(keepends=True)
@@ -29,7 +29,7 @@ def test_first_occurrences_stay_and_offsets_lead_back(documents, as_if_large):
 
 
 def test_short_lines_go_only_as_part_of_a_passage(documents):
-    verse = "one two three four\nfive six seven\neight nine ten\n"
+    verse = "one two three four\nfive six seven\neight nine ten eleven\n"
     rows = [(1, f"Yes.\n{verse}"), (2, LONG), (3, f"new\n{verse}also new\nYes.\n{LONG}")]
     result = remove_repeated_units(documents(*rows)).select("doc_id", "text", "n_removed")
     assert_rows(result, [(*rows[0], 0), (*rows[1], 0), (3, "new\nalso new\nYes.\n", 4)])
@@ -37,7 +37,7 @@ def test_short_lines_go_only_as_part_of_a_passage(documents):
 
 def test_paragraphs_compare_normalised_and_rank_comes_before_id(documents):
     docs = documents((1, "The  ﬁrst\r\nSTRASSE\r\n\r\nmine"), (2, "yours\n\nthe first straße"))
-    result = remove_repeated_units(docs, PARAGRAPH, min_words=3, rank=-F.col("doc_id"))
+    result = remove_repeated_units(docs, PARAGRAPH, min_chars=17, rank=-F.col("doc_id"))
     assert_rows(result.select("doc_id", "text"), [(1, "mine"), (2, "yours\n\nthe first straße")])
 
 

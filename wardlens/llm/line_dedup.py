@@ -17,20 +17,20 @@ from wardlens.runtime.workspace import materialize
 LINE = r"\n"
 PARAGRAPH = r"\n\s*\n"
 
-MIN_WORDS = 10
+MIN_CHARS = 50
 
-_UNITS = "array<struct<high long, low long, start int, end int, words int>>"
+_UNITS = "array<struct<high long, low long, start int, end int, chars int>>"
 
 
 def remove_repeated_units(
-    docs: DataFrame, unit: str = LINE, min_words: int = MIN_WORDS, rank: Column | None = None
+    docs: DataFrame, unit: str = LINE, min_chars: int = MIN_CHARS, rank: Column | None = None
 ) -> DataFrame:
     """Keep the first occurrence of every :data:`LINE` or :data:`PARAGRAPH`, and cut the others.
 
     Units compare after NFKC normalisation, case folding and collapsing of white space. The first
     is that in the document with the lowest ``rank``, then the lowest id, then at the lowest offset.
     Short units such as "Yes." repeat by chance, so a run of neighbouring repeats of one document
-    is cut only if it has ``min_words`` together.
+    is cut only if it has ``min_chars`` together.
 
     The result has ``doc_id``, the remaining ``text``, ``n_removed`` units, ``removed_chars``, and
     the ``removed`` spans. A span runs from ``start`` to before ``end``, in code points of the
@@ -50,7 +50,7 @@ def remove_repeated_units(
             F.posexplode(split(text)).alias("number", "unit"),
         ).select("rank", "key", "number", "unit.*")
     )
-    cuts = _cuts(_repeats(units), min_words)
+    cuts = _cuts(_repeats(units), min_chars)
     marked = join_group_figures(docs.select(document_key().alias("key"), "text"), cuts, ["key"])
     cut_out = F.arrow_udf(_without_spans, "string")
     return marked.select(
@@ -75,17 +75,17 @@ def _repeats(units: DataFrame) -> DataFrame:
     return repeated.where("key != kept_key OR start != kept_start").drop("high", "low").distinct()
 
 
-def _cuts(repeats: DataFrame, min_words: int) -> DataFrame:
+def _cuts(repeats: DataFrame, min_chars: int) -> DataFrame:
     """For each document, the repeats that lie in a long enough run."""
     from_one_document = Window.partitionBy("key", "kept_key").orderBy("number")
     in_runs = (
         repeats.repartition("key")
         .withColumn("run", F.col("number") - F.row_number().over(from_one_document))
-        .withColumn("words", F.sum("words").over(Window.partitionBy("key", "kept_key", "run")))
+        .withColumn("chars", F.sum("chars").over(Window.partitionBy("key", "kept_key", "run")))
     )
     span = F.struct("start", "end", F.col("kept_key.doc_id").alias("kept_doc_id"), "kept_start")
     return (
-        in_runs.where(F.col("words") >= min_words)
+        in_runs.where(F.col("chars") >= min_chars)
         .groupBy("key")
         .agg(
             F.count("*").alias("n_removed"),
@@ -96,9 +96,9 @@ def _cuts(repeats: DataFrame, min_words: int) -> DataFrame:
 
 
 def _units(texts: pa.Array, separator: str) -> pa.Array:
-    """For each text, the 128-bit digest, offsets and word count of every unit that is not blank."""
+    """For each text, the 128-bit digest, offsets and normal length of every unit but blank ones."""
     fields = [("high", pa.int64()), ("low", pa.int64())]
-    fields += [(name, pa.int32()) for name in ("start", "end", "words")]
+    fields += [(name, pa.int32()) for name in ("start", "end", "chars")]
     ending = re.compile(separator)
     units = [list(_units_of(text.as_py() or "", ending)) for text in texts]
     return pa.array(units, pa.list_(pa.struct(fields)))
@@ -107,9 +107,9 @@ def _units(texts: pa.Array, separator: str) -> pa.Array:
 def _units_of(text: str, ending: re.Pattern) -> Iterator[tuple[int, int, int, int, int]]:
     ends = [found.end() for found in ending.finditer(text)]
     for start, end in zip([0, *ends], [*ends, len(text)]):
-        if words := unicodedata.normalize("NFKC", text[start:end]).casefold().split():
-            high, low = divmod(xxhash.xxh3_128_intdigest(" ".join(words).encode()), 2**64)
-            yield high - 2**63, low - 2**63, start, end, len(words)
+        if normal := " ".join(unicodedata.normalize("NFKC", text[start:end]).casefold().split()):
+            high, low = divmod(xxhash.xxh3_128_intdigest(normal.encode()), 2**64)
+            yield high - 2**63, low - 2**63, start, end, len(normal)
 
 
 def _without_spans(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
