@@ -10,5 +10,5 @@ import sys
 
 from pyspark import cloudpickle
 
-# Task code travels with its task, so executors need NumPy and PyArrow but not this package.
+# Task code travels with its task, so executors need only NumPy, PyArrow and xxhash.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -36,11 +36,12 @@ def thread_messages(messages: DataFrame, follow_turns: bool = True) -> DataFrame
     replies = materialize(_replies(numbered, follow_turns))
     turns = numbered.select("message", "turn").toDF("parent", "reply_to")
     placed = salted_join(replies, turns, on=["parent"]).join(depth_first_order(replies), "message")
-    return numbered.join(placed, "message").select(
+    unquoted = numbered.withColumn("text", own_text(F.col("text")))
+    return unquoted.join(placed, "message").select(
         "scope.conv_id",
         "turn",
         "role",
-        own_text(F.col("text")).alias("text"),
+        "text",
         "reply_to",
         "by_quote",
         F.col("root").alias("thread"),
