@@ -4,6 +4,8 @@ Each stage takes what the one before it kept. Its result is written to the share
 back, so a lost executor costs at most part of one stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,9 @@ from wardlens.llm.jaccard_join import drop_near_duplicates
 from wardlens.llm.mixing import mix_sources
 from wardlens.llm.quality import drop_low_quality
 from wardlens.llm.queries import MIX, SHARDS, quality_model
-from wardlens.llm.sharding import assign_shards
+from wardlens.llm.sharding import assign_shards, write_shards
 from wardlens.runtime.files import child
+from wardlens.runtime.session import build_session
 from wardlens.runtime.workspace import fresh_dir
 from wardlens.sources.tables import read_table
 
@@ -60,3 +63,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(child(folder, name))
         docs = spark.read.parquet(child(folder, name))
     return docs
+
+
+def main() -> None:
+    """Prepare the corpus in one folder, and write its shards to a new one."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus_dir")
+    parser.add_argument("shards_dir")
+    args = parser.parse_args()
+    write_shards(run(build_session(), args.corpus_dir), args.shards_dir)
+
+
+if __name__ == "__main__":
+    main()
