@@ -13,7 +13,7 @@ from wardlens.plans.inputs import Inputs
 from wardlens.plans.transform.cleaning import clean_hospitals
 from wardlens.schemas import DIRECTORY
 from wardlens.sources.stored import KeyedTable
-from wardlens.streaming import checks, directory, penalties, queries
+from wardlens.streaming import checks, queries
 from wardlens.streaming.checks import DailyChecks
 from wardlens.streaming.directory import CurrentRatings
 from wardlens.streaming.downloads import LandDownloads
@@ -69,18 +69,28 @@ def test_a_repeated_batch_loses_and_doubles_nothing(spark, messy_dir, tmp_path,
     assert_matches_sql(job.result(), sql, messy_dir)
 
 
+def test_compaction_changes_no_result(spark, messy_dir, monkeypatch):
+    monkeypatch.setattr(checks, "KeyedTable", partial(KeyedTable, compact_every=1))
+    result = queries.stream_quality_windows(spark, messy_dir)
+    assert_matches_sql(result, "stream_quality_windows", messy_dir)
+
+
 @pytest.mark.parametrize(
-    "module, query",
-    [
-        (checks, queries.stream_quality_windows),
-        (directory, queries.stream_hospital_directory),
-        (penalties, queries.stream_penalty_by_state),
-        (penalties, queries.stream_chronic_alerts),
-    ],
+    "kind, name",
+    [(PenaltyRates, RESULTS), (ChronicAlerts, RESULTS), (CurrentRatings, "hospital_releases")],
 )
-def test_compaction_changes_no_result(spark, messy_dir, monkeypatch, module, query):
-    monkeypatch.setattr(module, "KeyedTable", partial(KeyedTable, compact_every=1))
-    assert_matches_sql(query(spark, messy_dir), query.__name__, messy_dir)
+def test_a_small_batch_touches_only_its_own_hospitals(spark, sample_dir, tmp_path, kind, name):
+    data, inbox = Inputs(spark, sample_dir), str(tmp_path / "inbox")
+    job = kind(spark, str(tmp_path / "job"), *([data.listed] if kind is PenaltyRates else []))
+    corrections = data.raw(name).limit(10).withColumn("record_id", F.col("record_id") + 10**12)
+    progress = []
+    for delivery in (data.raw(name), corrections):
+        delivery.write.mode("append").parquet(inbox)
+        query = job.start(job.feed(inbox))
+        query.awaitTermination()
+        progress.append(query.lastProgress)
+    touched = [batch.stateOperators[0].customMetrics["rocksdbGetCount"] for batch in progress]
+    assert progress[1].numInputRows == 10 and 0 < touched[1] <= 20 < 500 < touched[0]
 
 
 @pytest.mark.parametrize("kind", [DailyChecks, CleanReadmissions])

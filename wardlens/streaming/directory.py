@@ -1,59 +1,54 @@
 """Each hospital's current and previous rating, kept up to date from the release feed."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.plans.history.records import LISTING_KEY, standing
+from wardlens.operators.rows import filter_not_null, keep_last
+from wardlens.plans.history.records import LISTING_KEY
 from wardlens.plans.transform.cleaning import parse_hospitals
-from wardlens.schemas import BIGINT, DATE, HOSPITAL_RELEASES, NUMBER, TEXT, columns, extended
-from wardlens.sources.stored import KeyedTable
+from wardlens.schemas import BIGINT, DATE, HOSPITAL_RELEASES, NUMBER, TEXT, columns
 from wardlens.streaming.job import FeedJob
+from wardlens.streaming.state import standing_changes
 
-LISTING = columns(
+FIGURES = ("record_id", "hospital_name", "state", "star_rating")
+
+CURRENT = columns(
     facility_id=TEXT,
     release_date=DATE,
     record_id=BIGINT,
     hospital_name=TEXT,
     state=TEXT,
     star_rating=NUMBER,
+    previous_release_date=DATE,
+    previous_star_rating=NUMBER,
 )
-CURRENT = extended(LISTING, previous=LISTING)
 
 
 class CurrentRatings(FeedJob):
-    """Stores each hospital's two latest releases, which is all that a late record can displace.
+    """Remembers each hospital's two latest releases, which is all that a late record can displace.
 
-    A micro-batch writes new rows for the hospitals in it, and for no others.
+    A micro-batch writes new rows for the hospitals that it changes, and for no others.
     """
 
     schema = HOSPITAL_RELEASES
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        self._current = KeyedTable(spark, self.location("current"), CURRENT, ["facility_id"])
+    def plan(self, feed: DataFrame) -> DataFrame:
+        listings = filter_not_null(parse_hospitals(feed), *LISTING_KEY)
+        records = listings.select("facility_id", F.unix_date("release_date").alias("day"), *FIGURES)
+        return standing_changes(records, ["day"], latest=2)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = parse_hospitals(batch).select(*LISTING.names)
-        hospitals = arrived.select("facility_id").distinct()
-        stored = self._current.written_before(batch_id).join(hospitals, "facility_id", "left_semi")
-        known = stored.select(F.inline(F.array(F.struct(*LISTING.names), "previous")))
-        self._current.upsert(_two_latest(known.union(arrived)), batch_id)
+        latest, previous = F.get("after", 0), F.get("after", 1)
+        current = batch.select(
+            "facility_id",
+            F.date_from_unix_date(latest["day"]).alias("release_date"),
+            *[latest[name].alias(name) for name in FIGURES],
+            F.date_from_unix_date(previous["day"]).alias("previous_release_date"),
+            previous["star_rating"].alias("previous_star_rating"),
+        )
+        self.batch_log("current").write(current, batch_id)
 
     def result(self) -> DataFrame:
         """One row per hospital. The previous figures are null if it has only one release."""
-        return self._current.read().select(
-            *LISTING.names,
-            F.col("previous.release_date").alias("previous_release_date"),
-            F.col("previous.star_rating").alias("previous_star_rating"),
-        )
-
-
-def _two_latest(listings: DataFrame) -> DataFrame:
-    newest_first = Window.partitionBy("facility_id").orderBy(F.desc("release_date"))
-    return (
-        standing(listings, LISTING_KEY)
-        .withColumn("previous", F.lead(F.struct(*LISTING.names)).over(newest_first))
-        .withColumn("age", F.row_number().over(newest_first))
-        .where(F.col("age") == 1)
-        .drop("age")
-    )
+        written = self.batch_log("current").read(CURRENT)
+        return keep_last(written, ["facility_id"], "batch_id").drop("batch_id")

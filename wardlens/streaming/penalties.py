@@ -1,7 +1,7 @@
 """Penalty rates and chronic-readmission alerts that follow results and their corrections.
 
-Both jobs keep the standing results in a table. For just the hospital years that a micro-batch
-touches they work out the figures before and after it, and act on the difference.
+Both jobs keep each hospital's standing results in the state store. For just the hospitals that a
+micro-batch changes they work out the figures before and after it, and act on the difference.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,22 +12,18 @@ from wardlens.functions.labels import case_rules, flag_above
 from wardlens.functions.numeric import percent
 from wardlens.operators.rows import filter_not_null, keep_last
 from wardlens.plans.dashboards.analyses import CHRONIC_MIN_CONDITIONS, RATIO
-from wardlens.plans.history.merges import fiscal_years
-from wardlens.plans.history.records import RESULT_KEY, standing_results
-from wardlens.runtime.workspace import materialize
+from wardlens.plans.history.records import RESULT_KEY
+from wardlens.plans.transform.cleaning import parse_readmissions
+from wardlens.runtime import files
 from wardlens.schemas import BIGINT, INT, NUMBER, READMISSION_RELEASES, TEXT, columns
-from wardlens.sources.stored import KeyedTable, StoredTable
+from wardlens.sources.stored import StoredTable
 from wardlens.streaming.job import FeedJob
+from wardlens.streaming.state import standing_changes
 
 HOSPITAL_YEAR = ["facility_id", "fiscal_year"]
+YEAR_AND_GROUP = ["fiscal_year", "measure_name"]
 
-RATIOS = columns(
-    facility_id=TEXT,
-    fiscal_year=INT,
-    measure_name=TEXT,
-    record_id=BIGINT,
-    excess_readmission_ratio=NUMBER,
-)
+LISTINGS = columns(facility_id=TEXT, state=TEXT)
 
 RATES = columns(
     fiscal_year=INT,
@@ -48,26 +44,44 @@ ALERT_EVENTS = columns(
 
 
 class PenaltyRates(FeedJob):
-    """Keeps the penalised share of the listed hospitals per fiscal year and state."""
+    """Keeps the penalised share of the listed hospitals per fiscal year and state.
+
+    The directory that the job is first started with enters the stream once, as one record without
+    a year per hospital. After that no batch has to read it.
+    """
 
     schema = READMISSION_RELEASES
 
     def __init__(self, spark: SparkSession, path: str, listed: DataFrame):
         super().__init__(spark, path)
-        self._states = materialize(listed.select("facility_id", "state"))
-        self._results = _results_table(self)
+        self._listed = listed.select(*LISTINGS.names)
         self._rates = StoredTable(spark, self.location("rates"))
 
+    def plan(self, feed: DataFrame) -> DataFrame:
+        folder, marker = self.location("listings"), self.location("listings.complete")
+        if not files.exists(self.spark, marker):
+            self._listed.write.mode("append").parquet(folder)
+            files.write_text(self.spark, marker, "")
+        listings = self.spark.readStream.schema(LISTINGS).parquet(folder)
+        records = _results(feed).unionByName(
+            listings.withColumn("record_id", F.lit(0)), allowMissingColumns=True
+        )
+        return standing_changes(records, YEAR_AND_GROUP)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        was, now = (flag_above(f"{time}.worst_err").cast("long") for time in ("before", "after"))
+        listing = F.get(F.filter("records", lambda record: record["fiscal_year"].isNull()), 0)
+        sign = F.when(F.col("side") == "after", 1).otherwise(-1)
         changes = (
-            _before_and_after(self._results, batch, batch_id)
-            .join(self._states, "facility_id")
+            _sides(batch)
+            .select("facility_id", "side", listing.alias("listing"), F.inline("records"))
+            .where("listing IS NOT NULL AND fiscal_year IS NOT NULL")
+            .groupBy(*HOSPITAL_YEAR, "side", "listing.state")
+            .agg(flag_above(F.max(RATIO)).cast("long").alias("is_penalized"))
             .select(
                 "fiscal_year",
                 "state",
-                F.col("is_new").cast("long").alias("total_hospitals"),
-                (now - was).alias("penalized_count"),
+                sign.alias("total_hospitals"),
+                (sign * F.col("is_penalized")).alias("penalized_count"),
             )
         )
         self._rates.apply_batch(batch_id, RATES, lambda rates: self._updated(rates, changes))
@@ -97,7 +111,9 @@ class ChronicAlerts(FeedJob):
     ):
         super().__init__(spark, path)
         self.min_conditions = min_conditions
-        self._results = _results_table(self)
+
+    def plan(self, feed: DataFrame) -> DataFrame:
+        return standing_changes(_results(feed), YEAR_AND_GROUP)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         before, after = F.col("before"), F.col("after")
@@ -107,8 +123,12 @@ class ChronicAlerts(FeedJob):
             (was & ~now, "withdrawn"),
             (now & (before != after), "revised"),
         ]
-        events = _before_and_after(self._results, batch, batch_id).select(
-            *HOSPITAL_YEAR, case_rules(kinds).alias("event"), "after.*"
+        events = (
+            _sides(batch)
+            .select("facility_id", "side", F.inline("records"))
+            .groupBy(*HOSPITAL_YEAR)
+            .agg(_figures("before"), _figures("after"))
+            .select(*HOSPITAL_YEAR, case_rules(kinds).alias("event"), "after.*")
         )
         self.batch_log("events").write(filter_not_null(events, "event").drop("best_err"), batch_id)
 
@@ -126,36 +146,21 @@ class ChronicAlerts(FeedJob):
         return enough & flag_above(figures["best_err"])
 
 
-def _results_table(job: FeedJob) -> KeyedTable:
-    # The table is sorted by its key, so a scan can skip the years that a batch does not touch.
-    key = ["fiscal_year", "facility_id", "measure_name"]
-    return KeyedTable(job.spark, job.location("results"), RATIOS, key, order="record_id")
-
-
-def _before_and_after(results: KeyedTable, batch: DataFrame, batch_id: int) -> DataFrame:
-    """Store the batch; give its hospital years their figures ``before`` and ``after`` it."""
-    arrived = results.upsert(standing_results(batch), batch_id)
-    related = (
-        results.written_before(batch_id)
-        .where(F.col("fiscal_year").isin(fiscal_years(arrived)))
-        .join(arrived.select(*HOSPITAL_YEAR), HOSPITAL_YEAR, "left_semi")
-        .unionByName(arrived)
-    )
-    is_earlier = F.col("batch_id") < batch_id
-    groups = related.groupBy(*RESULT_KEY).agg(
-        F.max_by(RATIO, F.when(is_earlier, F.col("record_id"))).alias("before"),
-        F.max_by(RATIO, "record_id").alias("after"),
-        F.bool_and(~is_earlier).alias("is_new"),
-    )
-    return groups.groupBy(*HOSPITAL_YEAR).agg(
-        _figures("before"), _figures("after"), F.bool_and("is_new").alias("is_new")
-    )
-
-
-def _figures(ratio: str) -> Column:
+def _results(feed: DataFrame) -> DataFrame:
+    keyed = filter_not_null(parse_readmissions(feed), *RESULT_KEY)
+    return keyed.select(*RESULT_KEY, "record_id", RATIO)
+
+
+def _sides(changes: DataFrame) -> DataFrame:
+    """Two rows per hospital: its ``records`` on the ``side`` before the batch, and after it."""
+    return changes.unpivot("facility_id", ["before", "after"], "side", "records")
+
+
+def _figures(side: str) -> Column:
+    ratio = F.when(F.col("side") == side, F.col(RATIO))
     return F.struct(
         F.count(ratio).alias("conditions_reported"),
         exact_mean(ratio).alias("avg_err"),
         F.max(ratio).alias("worst_err"),
         F.min(ratio).alias("best_err"),
-    ).alias(ratio)
+    ).alias(side)
