@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.aggregates import exact_mean, mean_from_terms, mean_terms
 from wardlens.operators.joins import join_for
-from wardlens.runtime.workspace import materialize
+from wardlens.runtime.workspace import materialize, materialize_and_count
 
 # Up to this many distinct values, over all groups together, are ranked by a plain window.
 MAX_VALUES_PER_TASK = 250_000
@@ -29,8 +29,8 @@ def rank_values(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame
 
     A null key is a group like any other. The counts are computed now, and only once.
     """
-    stored = materialize(counts)
-    if stored.count() > MAX_VALUES_PER_TASK:
+    stored, values = materialize_and_count(counts)
+    if values > MAX_VALUES_PER_TASK:
         return _rank_in_ranges(stored, keys, value)
     return _count_up(stored, keys, value)
 

@@ -7,7 +7,8 @@ import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from wardlens.errors import ConfigurationError
 from wardlens.runtime.files import unique_child
@@ -46,6 +47,12 @@ def materialize(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def materialize_and_count(table: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`materialize`, with the rows counted while they are stored."""
+    seen = Observation()
+    return materialize(table.observe(seen, F.count("*").alias("rows"))), seen.get["rows"]
+
+
 @contextmanager
 def cached(table: DataFrame) -> Iterator[DataFrame]:
     """Cache a table within the block. Its lineage stays, so a lost part is computed again."""
