@@ -33,6 +33,10 @@ LAYOUTS = {
     "split": f"""{H1}<div class=text>{P[0]}{P[1]}{P[2]}</div><div>{MENU}</div>
         <div class=text>{P[3]}</div><div>Imprint</div>""",
     "in a form": f"<form><div>{MENU}</div><div>{H1}{BODY}</div></form><form>{NOTE}</form>",
+    "short section": f"""<nav>{MENU}</nav><div><section><h2>{LINES[0]}</h2>{"".join(P[:3])}
+        </section><section>{P[3]}</section></div>""",
+    "site name": f"""<div id=header><h1>Site</h1><p>{NOTE} {NOTE}</div>
+        <div class=x9ad2f><h2>{LINES[0]}</h2>{BODY}</div><div class=ad2>{NOTE}</div>""",
     "flat": f"<div>{MENU}</div>{H1}{BODY}",
     "unclosed": f"<article>{H1}{''.join(f'<p><b>{line}<br>' for line in LINES[1:])}<footer>{NOTE}",
 }

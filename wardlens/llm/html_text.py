@@ -8,6 +8,7 @@ the page itself marks as furniture, are left out before anything is measured.
 
 import math
 import re
+import string
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
@@ -27,10 +28,10 @@ FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
 )
 FURNITURE_NAMES = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent
-    cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pager
-    pagination popup promo related replies share sidebar social sponsor sponsored subscribe
-    widget""".split()
+    """ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment
+    comments consent cookie cookies copyright foot footer gdpr masthead menu modal nav navbar
+    navigation newsletter notice pager pagination popup promo recommended related replies reply
+    share side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 
 # A container or list with this much of its text in links is a menu, unless it is dense.
@@ -39,8 +40,12 @@ LINK_LIST_SHARE = 0.8
 # A main heading with less text than this around it may be just the name of the site.
 MIN_STORY_CHARS = 200
 
+# With the marked furniture gone, the path from the body is nearly as dense as the content. So a
+# further part of the content needs only this share of the threshold.
+CONTINUATION_SHARE = 0.25
+
 _LINK_HOLDERS = CONTAINERS | {"ul", "ol"}
-_NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_NAME_PARTS = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 _DESCRIBES_LAYOUT = re.compile(r"\b(has|with|no|tag|category)[-_]\S+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -124,8 +129,8 @@ def _select(peak: Element, threshold: float, measures: dict[Element, _Measure])
 
     The peak can be one section of a story, a wrapper around a short one, or a long thread of
     unmarked comments below one; then the story is kept. Otherwise the peak is kept with a headline
-    beside it, and with those of its siblings that carry it on: they reach the threshold, and have
-    its class or at least half its sum.
+    beside it, and with those of its siblings that carry it on: they are dense enough by the
+    threshold, and are sections like it, or have its class or at least half its sum.
     """
     lineage = _with_ancestors([peak])
     around = [e for e in lineage if e.tag == "article"] or [e for e in lineage if _has_headline(e)]
@@ -137,17 +142,21 @@ def _select(peak: Element, threshold: float, measures: dict[Element, _Measure])
     def carries_on(element: Element) -> bool:
         name, own = element.attributes.get("class"), measures[element]
         is_alike = (element.tag, name) == (peak.tag, peak.attributes.get("class"))
-        is_large = name or 2 * own.density_sum >= measures[peak].density_sum
-        return is_alike and is_large and own.density >= threshold
+        is_large = 2 * own.density_sum >= measures[peak].density_sum
+        belongs = is_alike and (name or element.tag == "section" or is_large)
+        return bool(belongs) and own.density >= CONTINUATION_SHARE * threshold
 
     siblings = [element for element in measures if element.parent is peak.parent]
-    return [element for element in siblings if element.tag == "h1" or carries_on(element)]
+    return [e for e in siblings if e.tag in ("h1", "header") or carries_on(e)]
 
 
 def _has_headline(element: Element) -> bool:
-    """Whether a container, other than the body, has a main heading among several children."""
+    """Whether a container, not the body or a header, has a main heading among several children."""
+    if element.tag not in CONTAINERS or not element.parent:
+        return False
     tags = [child.tag for child in element.children()]
-    return element.tag in CONTAINERS and bool(element.parent) and "h1" in tags and len(tags) > 1
+    is_header = {"header", "masthead"} & {element.tag, *_names(element)}
+    return "h1" in tags and len(tags) > 1 and not is_header
 
 
 def _stories_beside(peak: Element, measures: dict[Element, _Measure]) -> list[Element]:
@@ -222,7 +231,8 @@ def _names(element: Element) -> list[str]:
     if not element.attributes or element.tag in HEADINGS or element.parent.tag in ("pre", "code"):
         return []
     names = f"{element.attributes.get('class') or ''} {element.attributes.get('id') or ''}"
-    return [part.lower() for part in _NAME_PARTS.findall(_DESCRIBES_LAYOUT.sub("", names))]
+    parts = _NAME_PARTS.findall(_DESCRIBES_LAYOUT.sub("", names))
+    return [part.lower().rstrip(string.digits) for part in parts]
 
 
 def _subtree(
