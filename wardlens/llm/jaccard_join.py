@@ -15,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.llm.rows import digest, document_key, repeat_rows
+from wardlens.llm.rows import digest, document_key, look_up, repeat_rows
 from wardlens.llm.shingles import ranked_sets
 from wardlens.operators.components import connected_components
-from wardlens.operators.joins import HotKeys, join_for, join_group_figures
+from wardlens.operators.joins import HotKeys, salted_join
 from wardlens.runtime.workspace import materialize
 
 SHINGLE_WORDS = 5
@@ -47,8 +47,8 @@ def near_duplicate_groups(
     """
     members, roots = _group_texts(docs, width, percent)
     smallest = roots.groupBy("root").agg(F.min("first.key.doc_id").alias("component_id"))
-    named = join_group_figures(roots.select("digest", "size", "root"), smallest, ["root"])
-    return join_group_figures(members, named, ["digest"]).select(
+    named = look_up(roots.select("digest", "size", "root"), smallest, "root")
+    return look_up(members, named, "digest").select(
         "key.doc_id",
         F.coalesce("size", F.lit(0)).alias("n_shingles"),
         F.coalesce("component_id", "key.doc_id").alias("component_id"),
@@ -64,11 +64,10 @@ def drop_near_duplicates(
     """
     members, roots = _group_texts(docs, width, percent)
     winners = roots.groupBy("root").agg(F.min("first")["key"].alias("winner"))
-    decided = join_group_figures(roots.select("digest", "root"), winners, ["root"])
-    keys = members.groupBy("key", "digest").agg(F.count("*").alias("rows"))
-    counts = join_group_figures(keys, decided, ["digest"], how="inner")
-    is_winner = F.col("key") == F.col("winner")
-    return repeat_rows(docs, document_key(), counts.withColumn("wanted", is_winner.cast("int")))
+    decided = look_up(roots.select("digest", "root"), winners, "root")
+    wanted = (F.col("key") == F.col("winner")).cast("int").alias("wanted")
+    keys = look_up(members, decided, "digest", how="inner").groupBy("key", wanted)
+    return repeat_rows(docs, document_key(), keys.agg(F.count("*").alias("rows")))
 
 
 def _group_texts(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
@@ -84,7 +83,7 @@ def _group_texts(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame,
 
     ids_before_nulls = F.struct(F.col("key.doc_id").isNull(), "key")
     firsts = members.groupBy("digest").agg(F.min(ids_before_nulls).alias("first"))
-    return members, _with_roots(sets.drop("shared").join(firsts, "digest"), roots)
+    return members, materialize(_with_roots(sets.drop("shared").join(firsts, "digest"), roots))
 
 
 def _connect(sets: DataFrame, percent: int) -> DataFrame:
@@ -168,7 +167,7 @@ def _work_left(lists: DataFrame) -> tuple[float, int]:
 
 def _in_open_lists(postings: DataFrame, lists: DataFrame, percent: int) -> DataFrame:
     """Postings beside their lists, without those too late in their set for even the smallest."""
-    listed = join_for(lists)(postings, lists, on=["shingle"], how="inner")
+    listed = salted_join(postings, lists, on=["shingle"], how="inner")
     size, position = F.col("entry.size"), F.col("entry.position")
     return listed.where(_suffices(size - position, size + F.col("smallest"), percent))
 
@@ -264,4 +263,4 @@ def _suffices(overlap, sizes, percent: int):
 
 
 def _with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
-    return join_for(roots)(nodes, roots, on=["node"]).withColumn("root", F.coalesce("root", "node"))
+    return nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
