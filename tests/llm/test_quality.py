@@ -48,8 +48,8 @@ def test_a_score_is_the_softmax_of_the_mean_vector(documents, model):
     expected = []
     for n, text in enumerate(texts):
         features = quality._features(pa.array([text]), TRAINING.buckets, TRAINING.gram_lengths)
-        buckets, shares = features.bags()[0]
-        odds = np.exp(shares.astype(float) @ model.embeddings[buckets] @ model.output)
+        buckets, uses = features.bags()[0]
+        odds = np.exp(uses / uses.sum() @ model.embeddings[buckets] @ model.output)
         expected.append(odds[1] / odds.sum())
     scores = score_quality(documents(*enumerate(texts)).coalesce(1), model).orderBy("doc_id")
     assert [row.score for row in scores.collect()] == pytest.approx(expected, abs=1e-4)

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlens.llm.rows import use_small_batches
 from wardlens.llm.words import (
     Words,
     extend_hashes,
@@ -23,7 +24,7 @@ from wardlens.llm.words import (
 )
 from wardlens.runtime.workspace import materialize
 
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2**20
 
 # Every text ends once, so the share of this bucket tells the model its length.
 END_OF_TEXT = 0
@@ -66,6 +67,7 @@ class QualityModel:
         The output layer is linear, so it is applied to each bucket once and executors average the
         outcome. They get one number per bucket, however large the corpus is.
         """
+        use_small_batches(spark)
         log_odds = self.embeddings @ (self.output[:, 1] - self.output[:, 0])
         shared, gram_lengths = spark.sparkContext.broadcast(log_odds), self.gram_lengths
 
@@ -131,7 +133,7 @@ class _Features(NamedTuple):
         return (sums + values[END_OF_TEXT]) / (sizes + 1)
 
     def bags(self) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each text, its distinct buckets and the share of its features in each."""
+        """For each text, its distinct buckets and the number of its features in each."""
         offsets = np.append(0, np.cumsum(np.bincount(self.subword_codes)))
         in_order = self.subwords[np.argsort(self.subword_codes, kind="stable")]
         by_word = pa.LargeListArray.from_arrays(offsets, in_order)
@@ -139,7 +141,7 @@ class _Features(NamedTuple):
         for codes, pairs in zip(np.split(self.codes, cuts), np.split(self.pairs, cuts)):
             used = [by_word.take(codes).flatten().to_numpy(), pairs, [END_OF_TEXT]]
             buckets, uses = np.unique(np.concatenate(used, dtype=np.int32), return_counts=True)
-            bags.append((buckets, (uses / uses.sum()).astype(np.float32)))
+            bags.append((buckets, uses.astype(np.min_scalar_type(uses.max()))))
         return bags
 
 
@@ -153,7 +155,7 @@ def _features(texts: pa.Array, buckets: int, gram_lengths: tuple[int, ...]) -> _
     used = word_hashes[words.codes]
     following = np.where(remaining_in_group(words.counts) > 1, np.roll(used, -1), np.uint64(0))
     return _Features(
-        subwords=bucket_of(np.concatenate([word_hashes, *grams])),
+        subwords=np.concatenate([bucket_of(hashes) for hashes in [word_hashes, *grams]]),
         subword_codes=np.concatenate([np.arange(len(word_hashes)), *gram_codes]),
         codes=words.codes,
         pairs=bucket_of(extend_hashes(extend_hashes(used, np.uint64(0)), following)),
@@ -223,7 +225,8 @@ def _descend(bags: list, answers: np.ndarray, training: Training) -> QualityMode
     bucket_history, output_history = np.full(training.buckets, 1e-6, np.float32), 1.0
     epochs = -(-training.steps // len(bags)) if bags else 0
     for example in chain.from_iterable(random.permutation(len(bags)) for _ in range(epochs)):
-        buckets, shares = bags[example]
+        buckets, uses = bags[example]
+        shares = (uses / uses.sum()).astype(np.float32)
         vectors = embeddings.take(buckets, axis=0)
         mean = shares @ vectors
         logits = mean @ output

@@ -1,12 +1,21 @@
 """Telling documents apart, and carrying out decisions that were made on their keys alone."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions import ColumnOrName
 from wardlens.operators.joins import join_for, salted_join
 from wardlens.runtime.workspace import materialize
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * 2**20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send Python a few megabytes of text at a time, unless the session has its own limit."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
 
 def digest(text: ColumnOrName) -> Column:
     """Sixteen bytes that stand for a text among any number of others; null for null."""

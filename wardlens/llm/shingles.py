@@ -19,10 +19,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.llm.rows import use_small_batches
 from wardlens.llm.words import extend_hashes, remaining_in_group, split_words
 
 # Blocks grow with the root of the corpus's size, so that a message still holds several keys.
-MIN_BLOCK_BYTES = 6 * 2**20
+MIN_BLOCK_BYTES = 4 * 2**20
 MAX_BLOCK_BYTES = 64 * 2**20
 BLOCKS_PER_TASK = 4
 
@@ -37,6 +38,7 @@ def ranked_sets(texts: DataFrame, total_bytes: int, width: int, min_shared: int)
     other texts have too, rarest first. ``shared`` is null if it would hold under ``min_shared``
     percent of the set. ``total_bytes`` decides only how the work is divided.
     """
+    use_small_batches(texts.sparkSession)
     slots = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     block_bytes = min(max(math.isqrt(32 * total_bytes), MIN_BLOCK_BYTES), MAX_BLOCK_BYTES)
     count = max(math.ceil(total_bytes / block_bytes), min(slots, 1 + total_bytes // 2**17))
@@ -47,6 +49,7 @@ def ranked_sets(texts: DataFrame, total_bytes: int, width: int, min_shared: int)
         .mapInArrow(_without_copies, "digest binary, text string")
         .withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(count)).cast("int"))
         .repartitionById(tasks, "block")
+        .dropDuplicates(["block", "digest"])
     )
     sent = blocks.groupBy("block").applyInArrow(
         lambda block: work.send(block), "block int, counter int, keys binary"
@@ -118,7 +121,7 @@ class _Blocks:
         )
 
     def _sets(self, block: pa.Table) -> tuple[pa.ChunkedArray, list[np.ndarray]]:
-        texts = _first_copies(block).sort_by("digest")
+        texts = block.sort_by("digest")
         return texts["digest"], shingle_sets(texts["text"].combine_chunks(), self.width)
 
     def _cells(self, hashes: np.ndarray) -> np.ndarray:
@@ -157,14 +160,13 @@ def _unpack(message: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pass a text on once per batch, so that its copies cannot flood its block."""
+    """Pass a text on once per partition, so that its copies cannot flood its block."""
+    seen = set()
     for batch in batches:
-        yield from _first_copies(pa.Table.from_batches([batch])).to_batches()
-
-
-def _first_copies(texts: pa.Table) -> pa.Table:
-    codes = texts["digest"].combine_chunks().dictionary_encode().indices.to_numpy()
-    return texts.take(np.unique(codes, return_index=True)[1])
+        digests = batch["digest"].to_pylist()
+        new = {digest: row for row, digest in enumerate(digests) if digest not in seen}
+        seen.update(new)
+        yield batch.take(pa.array(new.values(), pa.int64()))
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
