@@ -21,8 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.llm.rows import look_up
+from wardlens.operators.columns import union_all
 from wardlens.operators.components import connected_components
-from wardlens.operators.joins import join_group_figures
+from wardlens.operators.joins import join_for, join_group_figures
 from wardlens.operators.rows import top_k
 from wardlens.runtime.session import default_settings
 from wardlens.runtime.workspace import materialize
@@ -116,16 +117,17 @@ def _find_links(points: DataFrame, hashing: SignHash, min_cosine: float) -> Data
     """Rows of a ``node``, a number of its ``links``, and an ``anchor`` that it is connected to."""
     signed = materialize(points.withColumn("signatures", _per_vector(hashing.signatures)))
     signed = _with_cores(signed, min_cosine)
-    found = _links_in_cores(signed)
+    crowded = materialize(_crowded_buckets(_in_tables(signed, 0, hashing.tables)))
+    join, found = join_for(crowded), [_links_in_cores(signed)]
     for first in range(0, hashing.tables, TABLES_PER_PASS):
-        tiles = _tiles(_in_tables(signed, first, TABLES_PER_PASS)).groupBy(*_BUCKET, "tile")
-        compared = tiles.applyInArrow(
-            lambda tile: _compare(tile, min_cosine), "node long, anchor long, links long"
-        )
-        merged = found.union(compared).groupBy("node", "anchor").agg(F.sum("links").alias("links"))
+        tiles = _tiles(join(_in_tables(signed, first, TABLES_PER_PASS), crowded, on=_BUCKET))
         with default_settings(points.sparkSession, _CLEAR_SHUFFLES):
-            found = materialize(merged)
-    return found
+            compared = tiles.groupBy(*_BUCKET, "tile").applyInArrow(
+                lambda tile: _compare(tile, min_cosine), "node long, anchor long, links long"
+            )
+            found.append(materialize(compared))
+    merged = union_all(found).groupBy("node", "anchor").agg(F.sum("links").alias("links"))
+    return materialize(merged)
 
 
 def _per_vector(describe: Callable[[np.ndarray], Sequence]) -> Column:
@@ -185,23 +187,27 @@ def _links_in_cores(signed: DataFrame) -> DataFrame:
     return joined.selectExpr("node", "anchor", "rows - copies AS links")
 
 
-def _tiles(hashed: DataFrame) -> DataFrame:
-    """Cut each crowded bucket into slices, with a tile for every two not both of its main core."""
+def _crowded_buckets(hashed: DataFrame) -> DataFrame:
+    """The buckets too large for a tile, with the slices inside and outside of their main core."""
     by_core = hashed.groupBy(*_BUCKET, "core").count()
     in_core = F.when(F.col("core").isNotNull(), F.col("count")).otherwise(0)
-    crowded = by_core.groupBy(*_BUCKET).agg(
+    buckets = by_core.groupBy(*_BUCKET).agg(
         F.sum("count").alias("rows"),
         F.max_by("core", in_core).alias("main_core"),
         F.ceil(F.max(in_core) / TILE_ROWS).cast("int").alias("inner"),
         F.ceil((F.sum("count") - F.max(in_core)) / TILE_ROWS).cast("int").alias("outer"),
     )
+    return buckets.where(F.col("rows") > TILE_ROWS)
+
+
+def _tiles(hashed: DataFrame) -> DataFrame:
+    """Give every two slices of a bucket a tile, unless both are inside its main core."""
     inner, outer = F.coalesce("inner", F.lit(0)), F.coalesce("outer", F.lit(1))
     is_inner, lot = F.col("core") == F.col("main_core"), F.hash("node")
     own = F.when(is_inner, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
     partners = F.when(is_inner, outer).otherwise(outer + inner)
     sliced = (
-        join_group_figures(hashed, crowded.where(F.col("rows") > TILE_ROWS), _BUCKET)
-        .where(partners > 0)
+        hashed.where(partners > 0)
         .withColumn("slice", own)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
     )
