@@ -22,7 +22,7 @@ def serving(site: dict[str, list], **settings) -> Client:
     An outcome is a body, an error status, None for a timeout, or a body and its missing bytes.
     """
 
-    def open_url(url, timeout):
+    def open_url(url, timeout, accept):
         outcomes = site.get(url, [404])
         outcome = outcomes.pop(0) if len(outcomes) > 1 else outcomes[0]
         if outcome is None:
@@ -53,6 +53,14 @@ def test_each_failed_attempt_logs_its_cause(caplog):
     ]
 
 
+def test_documents_and_pages_are_asked_for_as_json(monkeypatch):
+    def echo(request, timeout):
+        return io.BytesIO(request.get_header("Accept").encode())
+
+    monkeypatch.setattr("wardlens.sources.http.urlopen", echo)
+    assert Client().get("https://catalog.example/beds")[-1].body == "application/json"
+
+
 def test_only_web_urls_are_opened():
     with pytest.raises(ValueError, match="Not a web URL"):
         open_web_url("file:///etc/hostname", 1)

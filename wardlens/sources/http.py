@@ -40,14 +40,15 @@ _IDS_PER_ITEM = 2**36
 
 _FAILURES = (OSError, HTTPException, ValueError)
 
-_HEADERS = {"User-Agent": f"wardlens/{__version__}", "Accept": "application/json, */*;q=0.5"}
+_USER_AGENT = f"wardlens/{__version__}"
+_JSON, _CSV = "application/json", "text/csv, */*;q=0.5"
 
 
-def open_web_url(url: str, timeout: float) -> BinaryIO:
+def open_web_url(url: str, timeout: float, accept: str = _JSON) -> BinaryIO:
     """Open an HTTP(S) URL. URLs come from the publisher's data, so no other scheme is followed."""
     if not url.lower().startswith(("http://", "https://")):
         raise ValueError(f"Not a web URL: {url}")
-    request = Request(url.replace(" ", "%20"), headers=_HEADERS)
+    request = Request(url.replace(" ", "%20"), headers={"User-Agent": _USER_AGENT, "Accept": accept})
     return urlopen(request, timeout=timeout)
 
 
@@ -73,7 +74,7 @@ class Client:
     timeout_seconds: float = 30
     seconds_per_page: float = 0.5
     connections: int = 8
-    open_url: Callable[[str, float], BinaryIO] = open_web_url
+    open_url: Callable[[str, float, str], BinaryIO] = open_web_url
     sleep: Callable[[float], None] = time.sleep
 
     def tries(self) -> Iterator[int]:
@@ -89,12 +90,12 @@ class Client:
         log.warning("Attempt %d of %d at %s failed with %s", attempt, self.attempts, url, cause)
 
     def get(self, url: str) -> list[Attempt]:
-        """The attempts at a URL, up to the first that succeeds."""
+        """The attempts at getting JSON from a URL, up to the first that succeeds."""
         made = []
         for failures in self.tries():
             requested_at, clock = datetime.now(timezone.utc), time.monotonic()
             try:
-                with self.open_url(url, self.timeout_seconds) as response:
+                with self.open_url(url, self.timeout_seconds, _JSON) as response:
                     status, body = getattr(response, "status", 200), response.read().decode()
             except _FAILURES as error:
                 self.report(url, failures, error)
@@ -126,7 +127,7 @@ def fetch_files(urls: DataFrame, client: Client, part_size: int = PART_CHARACTER
         delivered = 0
         for failures in client.tries():
             try:
-                with client.open_url(url, client.timeout_seconds) as response:
+                with client.open_url(url, client.timeout_seconds, _CSV) as response:
                     for part in islice(split_csv(_lines(response), part_size), delivered, None):
                         delivered += 1
                         yield part
