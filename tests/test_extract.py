@@ -12,7 +12,7 @@ from wardlens.errors import ConfigurationError, ExtractionError, SchemaError
 from wardlens.plans.explore import storage
 from wardlens.plans.extract import catalog, queries
 from wardlens.plans.extract.landing import Delivery, land_all, land_one, read_audit_log
-from wardlens.plans.extract.pages import ResumableExtraction, land_resources
+from wardlens.plans.extract.pages import ResumableExtraction, failure_log, land_resources
 from wardlens.plans.transform.publish import DETAIL, publish
 from wardlens.schemas import RAW_COLUMNS, READMISSIONS
 from wardlens.sources.stored import StoredTable
@@ -146,7 +146,7 @@ def test_landed_datasets_are_exported_under_their_file_names(spark, deliver, tmp
     raw_dir, target = str(tmp_path / "raw"), tmp_path / "csv"
     beds, _ = land_all(deliver(beds=['ID,Ward\n01,"a, b"'], staff=["ID\n1,2"]), raw_dir)
     assert main(["export-raw", raw_dir, str(target)]) == 0
-    assert [path.name for path in target.iterdir()] == [beds.output_file]
+    assert [path.name for path in target.iterdir() if path.is_dir()] == [beds.output_file]
     assert_rows(read_table(spark, str(target), "beds"), [("01", "a, b")])
 
 
@@ -164,6 +164,36 @@ def test_page_size_and_attempt_limit_decide_what_lands(requests, tmp_path):
     assert_rows(failures, [("late", 0, "no answer"), ("html", 2, "not a JSON array")])
 
 
+def test_only_the_failed_attempts_that_a_reader_makes_are_logged(spark, requests, tmp_path):
+    two, one = made_up.page(2), made_up.page(1)
+    log = requests(
+        *[("whole", 0, 500, "[]"), ("whole", 0, 200, one), ("whole", 0, 500, None)],
+        *[("whole", 1, 500, None), ("whole", 2, 500, None)],
+        *[("lost", 0, None, one), ("lost", 0, 429, None), ("lost", 0, 503, None)],
+        ("lost", 0, 200, one),
+        *[("html", 0, 200, two), ("html", 2, 302, "[] []"), ("html", 2, 404, None)],
+        *[("cut", 0, 200, two), ("cut", 2, 400, None), ("stray", 2, 200, one)],
+    )
+    land_resources(log, str(tmp_path), page_size=2)
+    expected = [
+        ("whole", 0, 1, 1, 500, "server_error", False, 2),
+        ("lost", 0, 1, 6, None, "timeout", False, 2),
+        ("lost", 0, 2, 7, 429, "client_error", False, 4),
+        ("lost", 0, 3, 8, 503, "server_error", True, None),
+        ("html", 2, 1, 11, 302, "invalid_body", True, None),
+        ("cut", 2, 1, 14, 400, "client_error", False, 2),
+        ("cut", 2, 2, None, None, "not_recorded", True, None),
+        ("stray", 0, 1, None, None, "not_recorded", True, None),
+    ]
+    logged = failure_log(spark, str(tmp_path)).read()
+    assert_rows(logged.where("error != ''").drop("error"), expected)
+
+    resumable = ResumableExtraction(spark, str(tmp_path / "resumable"), page_size=2)
+    resumable.run(log)
+    causes = [("html", 2, "client_error"), ("cut", 2, "client_error"), ("stray", 0, "not_recorded")]
+    assert_rows(resumable.incomplete(log), causes)
+
+
 def test_a_resumed_extraction_holds_each_page_once(spark, requests, tmp_path, monkeypatch):
     def extraction():
         return ResumableExtraction(spark, str(tmp_path), page_size=2)

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlens.errors import ConfigurationError, ExtractionError, WardlensError
 from wardlens.plans.dashboards.exports import export_extracts, register_views
 from wardlens.plans.extract import publisher
-from wardlens.plans.extract.landing import Delivery, export_landed, land_all, land_one
-from wardlens.plans.extract.pages import ResumableExtraction
+from wardlens.plans.extract.landing import Delivery, land_all, land_one
+from wardlens.plans.extract.pages import ResumableExtraction, log_failures
+from wardlens.plans.extract.raw_exports import export_landed
 from wardlens.plans.history.merges import CurrentDirectory, ReadmissionHistory
+from wardlens.plans.history.snapshots import QuarterlySnapshots
 from wardlens.plans.identity.duplicates import deduplicate
 from wardlens.plans.inputs import Inputs
 from wardlens.plans.quality.gate import run_gate
@@ -89,13 +91,15 @@ def _export_raw(spark: SparkSession, args: argparse.Namespace) -> None:
 def _extract_pages(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land the pages in a delivery's request log that are new, and fail if any are missing."""
     extraction = ResumableExtraction(spark, files.child(args.raw_dir, "paged"))
-    progress = extraction.run(read_table(spark, args.delivery_dir, REQUEST_LOG))
-    unfinished = progress.where(progress.status == "incomplete")
-    if count := unfinished.count():
-        first = unfinished.orderBy("resource_id").first()
+    requests = read_table(spark, args.delivery_dir, REQUEST_LOG)
+    progress = extraction.run(requests)
+    log_failures(requests, args.raw_dir)
+    if count := progress.where(progress.status == "incomplete").count():
+        for page in extraction.incomplete(requests).orderBy("resource_id").toLocalIterator():
+            log.error("%s is incomplete from offset %d: %s", *page)
         raise ExtractionError(
-            f"{count} resource(s) are incomplete, such as {first.resource_id} from offset "
-            f"{first.next_offset}. Their pages so far are landed; run again when more have arrived"
+            f"{count} resource(s) are incomplete. Their pages so far are landed; run again when "
+            "more have arrived"
         )
 
 
@@ -151,6 +155,12 @@ def _merge_results(spark: SparkSession, args: argparse.Namespace) -> None:
     ReadmissionHistory(spark, args.table_dir).merge(batch, args.batch_id)
 
 
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild the snapshots of what was known about each hospital at the end of past quarters."""
+    feeds = [read_table(spark, args.feed_dir, name) for name in (LISTING_FEED, RESULT_FEED)]
+    QuarterlySnapshots(spark, args.table_dir).rebuild(*feeds, args.quarter)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job on the Parquet files that arrive in a folder."""
     if args.name in STREAMS:
@@ -218,6 +228,8 @@ def _parser() -> argparse.ArgumentParser:
     command("merge-directory", _merge_directory, "raw_dir", "feed_dir", "table_dir")
     merge = command("merge-results", _merge_results, "feed_dir", "table_dir")
     merge.add_argument("batch_id", type=int, help="give the same number when repeating a batch")
+    backfill = command("backfill", _backfill, "feed_dir", "table_dir")
+    backfill.add_argument("--quarter", action="append", help="such as 2025Q1; without any, all")
     streams = [*STREAMS, *STREAMS_WITH_DIRECTORY]
     stream = command("stream", _stream, "inbox_dir", "job_dir", names=streams)
     stream.add_argument("--raw-dir", help="where the directory is, for the jobs that need it")

@@ -25,6 +25,11 @@ def utc_date(timestamp: ColumnOrName) -> Column:
     return F.date_from_unix_date(days.cast("int"))
 
 
+def quarter_end(day: ColumnOrName) -> Column:
+    """The last day of a date's calendar quarter."""
+    return F.last_day(F.add_months(F.trunc(day, "quarter"), 2))
+
+
 def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """The time from one instant to another, in hours and their fractions."""
     return (F.unix_micros(end) - F.unix_micros(start)) / _MICROS_PER_HOUR

@@ -19,14 +19,12 @@ from pyspark.sql import functions as F
 from wardlens.errors import ConfigurationError, ExtractionError, WardlensError
 from wardlens.functions.aggregates import sum_or_zero
 from wardlens.functions.labels import case_labels
-from wardlens.operators.rows import keep_last
 from wardlens.plans.extract.catalog import Dataset, registered_datasets
 from wardlens.runtime import files
 from wardlens.runtime.session import run_each
 from wardlens.runtime.small import empty_table, small_table
 from wardlens.runtime.workspace import shared_dir
 from wardlens.schemas import BIGINT, CATALOG, DOWNLOADS, NUMBER, REGISTRY, TEXT, TIMESTAMP, columns
-from wardlens.sources.csv_files import write_csv
 from wardlens.sources.csv_text import parse_files, read_records
 from wardlens.sources.stored import StoredTable
 from wardlens.sources.tables import read_tables
@@ -96,16 +94,6 @@ def land_one(delivery: Delivery, name: str, raw_dir: str) -> DataFrame:
     return StoredTable(chosen.sparkSession, files.child(raw_dir, name)).read()
 
 
-def export_landed(spark: SparkSession, raw_dir: str, folder: str) -> None:
-    """Write every landed dataset as CSV files under its ``output_file``, which must be new."""
-    landed = read_audit_log(spark, raw_dir).where(F.col("status") == "success")
-    latest = keep_last(landed, ["dataset"], "loaded_at").select("dataset", "output_file")
-    for dataset, output_file in latest.toLocalIterator():
-        records = StoredTable(spark, files.child(raw_dir, dataset)).read()
-        target = files.child(folder, output_file or f"{dataset}.csv")
-        write_csv(records.drop("_file_id", "_record_no"), target, mode="errorifexists")
-
-
 def audit_table(spark: SparkSession, loads: Sequence[Load]) -> DataFrame:
     """Audit records as a table."""
     return small_table(spark, map(astuple, loads), AUDIT)

@@ -17,7 +17,8 @@ from wardlens.functions.documents import objects_in, parse_json
 from wardlens.functions.labels import case_rules
 from wardlens.operators.distribution import describe_groups
 from wardlens.operators.joins import Join, join_for
-from wardlens.operators.rows import filter_not_null, keep_first, top_k_per_group
+from wardlens.operators.rows import filter_not_null, keep_first, keep_last, top_k_per_group
+from wardlens.plans.extract.failures import PAGE, cause_of_failure, failed_attempts
 from wardlens.runtime import files
 from wardlens.runtime.workspace import materialize
 from wardlens.schemas import BIGINT, TEXT, columns
@@ -26,7 +27,6 @@ from wardlens.sources.stored import BatchLog, StoredTable
 
 log = logging.getLogger(__name__)
 
-PAGE = ["resource_id", "page_offset"]
 PLACE = columns(resource_id=TEXT, page_offset=BIGINT, row_in_page=BIGINT)
 MEMBERS = columns(facility_id=TEXT, measure_id=TEXT, score=TEXT, sample_size=TEXT)
 PROGRESS = columns(
@@ -44,16 +44,14 @@ def land_resources(
     """Land the resources that could be read to their end; return their rows and the failures.
 
     A page's answer is the first success among its first ``max_attempts`` requests. A resource
-    fails at the first page that has no answer, or whose answer is not a JSON array.
+    fails at the first page that has no answer, or whose answer is not a JSON array. Every failed
+    attempt goes to the :func:`failure_log`.
     """
     spark = requests.sparkSession
-    tried = top_k_per_group(_measured(requests), PAGE, max_attempts, ["request_id"], "attempt")
-    answers = keep_first(tried.where(_succeeded()), PAGE, "request_id")
-    pages = materialize(_due(answers, F.lit(0), page_size))
-    starts = requests.select("resource_id", F.lit(0).alias("page_offset")).distinct()
-    stops = materialize(_stops(pages, starts, page_size))
-
+    tried, pages, stops = _read_from_start(requests, page_size, max_attempts)
     join = join_for(pages)
+    failure_log(spark, raw_dir).replace(failed_attempts(tried, stops, max_attempts))
+
     read = _pages_read(pages, stops.where("is_complete"), join)
     landing = StoredTable(spark, files.child(raw_dir, "paged_rows"))
     rows = landing.replace(_rows(requests, read, join, members))
@@ -69,6 +67,20 @@ def land_resources(
     return rows, reported
 
 
+def failure_log(spark: SparkSession, raw_dir: str) -> StoredTable:
+    """The failed requests of the last paged extraction into a raw zone."""
+    return StoredTable(spark, files.child(raw_dir, "failed_requests"))
+
+
+def log_failures(
+    requests: DataFrame, raw_dir: str, page_size: int = PAGE_SIZE, max_attempts: int = MAX_ATTEMPTS
+) -> DataFrame:
+    """Write and return the :func:`failure_log` of a reading from the start, and land nothing."""
+    tried, _, stops = _read_from_start(requests, page_size, max_attempts)
+    stored = failure_log(requests.sparkSession, raw_dir)
+    return stored.replace(failed_attempts(tried, stops, max_attempts))
+
+
 @dataclass(frozen=True)
 class ResumableExtraction:
     """A paged extraction that keeps what it has, and carries on from there in its next run.
@@ -112,6 +124,14 @@ class ResumableExtraction:
         """Each resource's status, landed pages and rows, and the offset that it still needs."""
         return self._progress.read_or_empty(PROGRESS)
 
+    def incomplete(self, requests: DataFrame) -> DataFrame:
+        """The page that each unfinished resource needs, and the ``cause`` of its last failure."""
+        waiting = filter_not_null(self.progress(), "next_offset")
+        needed = waiting.select("resource_id", F.col("next_offset").alias("page_offset"))
+        last_tries = keep_last(_measured(requests), PAGE, "request_id")
+        explained = needed.join(last_tries, PAGE, "left")
+        return explained.select(*PAGE, cause_of_failure().alias("cause"))
+
     def rows(self) -> DataFrame:
         """All rows that finished runs have landed."""
         schema = StructType([*PLACE, *self.members])
@@ -172,11 +192,22 @@ def _measured(requests: DataFrame) -> DataFrame:
     return requests.select(*PAGE, "request_id", "http_status", _elements().alias("elements"))
 
 
+def _read_from_start(
+    requests: DataFrame, page_size: int, max_attempts: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The attempts that count for each page, each page's answer, and each resource's stop."""
+    in_step = _due(_measured(requests), F.lit(0), page_size)
+    tried = materialize(top_k_per_group(in_step, PAGE, max_attempts, ["request_id"], "attempt_no"))
+    pages = materialize(keep_first(tried.where(_succeeded()), PAGE, "request_id"))
+    starts = requests.select("resource_id", F.lit(0).alias("page_offset")).distinct()
+    return tried, pages, materialize(_stops(pages, starts, page_size))
+
+
 def _due(answers: DataFrame, first_offset: Column, page_size: int) -> DataFrame:
     """The answers at the offsets that a reader starting from ``first_offset`` would ask for."""
     offset = F.col("page_offset")
     in_step = answers.where((offset >= first_offset) & (offset % page_size == 0))
-    return in_step.select(*PAGE, "request_id", "elements")
+    return in_step.select(*PAGE, "request_id", "http_status", "elements")
 
 
 def _stops(pages: DataFrame, starts: DataFrame, page_size: int) -> DataFrame:

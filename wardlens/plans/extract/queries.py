@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.operators.columns import conform
-from wardlens.plans.extract import downloads, pages
+from wardlens.plans.extract import downloads, pages, raw_exports
 from wardlens.plans.extract.catalog import resolve_urls
 from wardlens.plans.extract.landing import Delivery, audit_table, land_all, land_one
 from wardlens.runtime.workspace import fresh_dir
@@ -23,6 +23,14 @@ def extract_one_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(landed, RAW_COLUMNS[READMISSIONS])
 
 
+def export_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land and export all datasets in the shared folder, and sum up each record as read back."""
+    raw_dir = fresh_dir(spark, "raw")
+    land_all(Delivery.read(spark, data_dir), raw_dir)
+    exports = raw_exports.export_landed(spark, raw_dir, fresh_dir(spark, "exports"))
+    return raw_exports.summarize_records(spark, exports)
+
+
 def extract_paged_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land and return the rows of every paged resource that could be read to its end."""
     requests = read_table(spark, data_dir, REQUEST_LOG)
@@ -30,6 +38,13 @@ def extract_paged_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows
 
 
+def request_failure_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the paged resources, and return each failed request with its cause and its cost."""
+    raw_dir = fresh_dir(spark, "raw")
+    pages.land_resources(read_table(spark, data_dir, REQUEST_LOG), raw_dir)
+    return pages.failure_log(spark, raw_dir).read()
+
+
 def paged_extract_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each resource's progress after a first run of two requests and a run that resumes it."""
     requests = read_table(spark, data_dir, REQUEST_LOG)

@@ -6,6 +6,7 @@ from wardlens.operators.rows import arrival_batches
 from wardlens.plans.history import arrivals, directory, penalties
 from wardlens.plans.history.merges import CurrentDirectory, ReadmissionHistory
 from wardlens.plans.history.records import standing_listings, standing_results
+from wardlens.plans.history.snapshots import QuarterlySnapshots
 from wardlens.plans.inputs import Inputs
 from wardlens.runtime.workspace import fresh_dir
 from wardlens.schemas import LISTING_FEED, RESULT_FEED
@@ -38,6 +39,12 @@ def hospital_history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.replace(directory.versions(read_table(spark, data_dir, LISTING_FEED)))
 
 
+def backfill_hospital_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return each hospital's rating and penalty as known at the end of every quarter."""
+    feeds = read_tables(spark, data_dir, [LISTING_FEED, RESULT_FEED])
+    return QuarterlySnapshots(spark, fresh_dir(spark, "snapshots")).rebuild(*feeds.values())
+
+
 def release_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hospitals that each release of the directory adds, removes or changes."""
     return directory.release_changes(read_table(spark, data_dir, LISTING_FEED))

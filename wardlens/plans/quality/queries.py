@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.operators.checks import run_checks
 from wardlens.plans.inputs import Inputs
-from wardlens.plans.quality import exports, filings, keys, values
+from wardlens.plans.quality import exports, filings, keys, suppression, values
 from wardlens.plans.quality.gate import run_gate
 from wardlens.plans.quality.quarantine import split_readmissions
 from wardlens.plans.quality.report import read_report, report_path
@@ -72,6 +72,11 @@ def unparsed_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return values.unparsed_values(read_tables(spark, data_dir, RAW_COLUMNS))
 
 
+def suppression_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each measure's suppressed figures, counted by the footnote code given for them."""
+    return suppression.suppression_reasons(read_tables(spark, data_dir, MEASURE_DATASETS))
+
+
 def unmapped_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """State codes and ownership descriptions that the lookups miss, with a likely correction."""
     return values.unmapped_codes(read_table(spark, data_dir, DIRECTORY))

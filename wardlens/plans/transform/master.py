@@ -4,7 +4,7 @@ Both measure tables are reduced to one row per hospital before they are joined,
 files a large share of the rows costs no more than any other.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.aggregates import exact_mean, group_any, sum_or_zero
@@ -28,14 +28,19 @@ def rollup_readmissions(readmissions: DataFrame) -> DataFrame:
 
 def readmissions_by_id(readmissions: DataFrame) -> DataFrame:
     """:func:`rollup_readmissions`, with one more row for all readmissions without an id."""
-    return readmissions.groupBy("facility_id").agg(
+    return readmissions.groupBy("facility_id").agg(*readmission_totals())
+
+
+def readmission_totals() -> list[Column]:
+    """The aggregates that sum up a group of parsed readmission rows."""
+    return [
         exact_mean("excess_readmission_ratio").alias("avg_excess_readmission_ratio"),
         F.max("excess_readmission_ratio").alias("max_excess_readmission_ratio"),
         sum_or_zero("number_of_discharges").alias("total_discharges"),
         sum_or_zero("number_of_readmissions").alias("total_readmissions"),
         F.count("*").alias("diagnosis_groups_reported"),
         group_any("has_excess_readmissions").alias("is_penalized"),
-    )
+    ]
 
 
 def first_spending(spending: DataFrame) -> DataFrame:

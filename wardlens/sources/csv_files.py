@@ -74,12 +74,16 @@ def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFr
 
 def write_csv(table: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a folder of headed CSV files. Nulls are empty fields; nothing is trimmed."""
+    # A lone empty field is quoted, since readers skip an empty line.
+    empty = '""' if len(table.columns) == 1 else ""
+    if empty:
+        table = table.fillna("")
     table.write.option("maxRecordsPerFile", RECORDS_PER_FILE).csv(
         path,
         mode=mode,
         header=True,
         escape='"',
-        emptyValue="",
+        emptyValue=empty,
         lineSep="\n",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
