@@ -48,8 +48,8 @@ def open_web_url(url: str, timeout: float, accept: str = _JSON) -> BinaryIO:
     """Open an HTTP(S) URL. URLs come from the publisher's data, so no other scheme is followed."""
     if not url.lower().startswith(("http://", "https://")):
         raise ValueError(f"Not a web URL: {url}")
-    request = Request(url.replace(" ", "%20"), headers={"User-Agent": _USER_AGENT, "Accept": accept})
-    return urlopen(request, timeout=timeout)
+    headers = {"User-Agent": _USER_AGENT, "Accept": accept}
+    return urlopen(Request(url.replace(" ", "%20"), headers=headers), timeout=timeout)
 
 
 class Attempt(NamedTuple):
