@@ -41,6 +41,43 @@ def test_paragraphs_compare_normalised_and_rank_comes_before_id(documents):
     assert_rows(result.select("doc_id", "text"), [(1, "mine"), (2, "yours\n\nthe first straße")])
 
 
+def test_a_long_passage_goes_from_the_middle_of_a_line(documents):
+    words = [f"wörd{n}" for n in range(50)]
+    passage, rewrapped = " ".join(words), "\n".join(words).upper()
+    rows = [(1, f"first {passage} one"), (2, f"😀 {rewrapped} two"), (3, " ".join(words[1:]))]
+    result = remove_repeated_units(documents(*rows)).orderBy("doc_id").collect()
+    assert [row.text for row in result] == [rows[0][1], "😀  two", rows[2][1]]
+    assert [row.removed for row in result] == [[], [(2, 2 + len(passage), 1, 6)], []]
+
+
+def test_lines_and_passages_together_match_a_plain_search(documents, as_if_large):
+    rng, width = random.Random(2), 12
+    stock = [f"w{n}" for n in range(120)] + ["again"] * 40 + ["to", "fro"] * 20
+
+    def line() -> str:
+        starts = rng.choices(range(len(stock)), k=rng.randint(1, 3))
+        return " ".join(word for at in starts for word in stock[at : at + rng.randint(1, 30)])
+
+    lines = [line() for _ in range(150)]
+    texts = ["echo " * 30] + ["\n".join(rng.choices(lines, k=rng.randrange(5))) for _ in range(90)]
+    seen_lines, first_runs, expected = set(), {}, []
+    for doc_id, text in enumerate(texts):
+        words, in_cut_line, in_repeat = text.split(), [], set()
+        for own in text.splitlines():
+            in_cut_line += [own in seen_lines] * len(own.split())
+            seen_lines.add(own)
+        for at in range(len(words) - width + 1):
+            if not all(in_cut_line[at : at + width]):
+                first = first_runs.setdefault(tuple(words[at : at + width]), (doc_id, at))
+                in_repeat.update(range(at, at + width) if first <= (doc_id, at - width) else ())
+        expected.append([w for n, w in enumerate(words) if not (in_cut_line[n] or n in in_repeat)])
+
+    docs = documents(*enumerate(texts)).repartition(4)
+    rows = remove_repeated_units(docs, min_chars=1, passage_words=width).orderBy("doc_id").collect()
+    assert [row.text.split() for row in rows] == expected
+    assert [len(row.text) + row.removed_chars for row in rows] == list(map(len, texts))
+
+
 def test_odd_rows(documents, cluttered):
     rows = [(1, None), (2, ""), (3, "\n \n\n"), (4, LONG), (4, LONG)]
     docs = documents(*rows, (None, f"\n{LONG}"), (5, f"{LONG}\n" * 20_000 + "end"))

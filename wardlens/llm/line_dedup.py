@@ -1,7 +1,6 @@
-"""Removing lines or paragraphs that the corpus has already had."""
+"""Removing lines, paragraphs and long passages that the corpus has already had."""
 
 import re
-import unicodedata
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -9,7 +8,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.llm.rows import document_key
+from wardlens.llm.passages import normalized, possible_repeats
+from wardlens.llm.rows import document_key, use_small_batches
 from wardlens.operators.joins import join_group_figures
 from wardlens.runtime.workspace import materialize
 
@@ -18,12 +18,17 @@ LINE = r"\n"
 PARAGRAPH = r"\n\s*\n"
 
 MIN_CHARS = 50
+PASSAGE_WORDS = 50
 
 _UNITS = "array<struct<high long, low long, start int, end int, chars int>>"
 
 
 def remove_repeated_units(
-    docs: DataFrame, unit: str = LINE, min_chars: int = MIN_CHARS, rank: Column | None = None
+    docs: DataFrame,
+    unit: str = LINE,
+    min_chars: int = MIN_CHARS,
+    rank: Column | None = None,
+    passage_words: int | None = PASSAGE_WORDS,
 ) -> DataFrame:
     """Keep the first occurrence of every :data:`LINE` or :data:`PARAGRAPH`, and cut the others.
 
@@ -32,30 +37,43 @@ def remove_repeated_units(
     Short units such as "Yes." repeat by chance, so a run of neighbouring repeats of one document
     is cut only if it has ``min_chars`` together.
 
-    The result has ``doc_id``, the remaining ``text``, ``n_removed`` units, ``removed_chars``, and
-    the ``removed`` spans. A span runs from ``start`` to before ``end``, in code points of the
-    original text, and names the ``kept_doc_id`` and ``kept_start`` of the occurrence that stays.
+    A copied passage need not fill its lines. So every run of ``passage_words`` that has a word left
+    after that is a unit too, and is cut unless it is or overlaps its first occurrence. With
+    ``None``, only whole lines or paragraphs go.
 
-    A null text stays null, and blank units are never cut. Null ranks and ids come last. Rows that
-    repeat an id and a text are one document, with the lowest of their ranks, and share its result.
+    The result has ``doc_id``, the remaining ``text``, the ``removed`` spans, their number in
+    ``n_removed``, and ``removed_chars``. A span runs from ``start`` to before ``end``, in code
+    points of the original text, and names the ``kept_doc_id`` and ``kept_start`` of the first
+    occurrence. Where two would overlap, both starts of the later one are moved on.
+
+    A null text stays null, and blank units go only within a passage. Null ranks and ids come last.
+    Rows that repeat an id and a text are one document, with the lowest of their ranks, and share
+    its result.
     """
-    text = F.make_valid_utf8("text")
+    if passage_words is not None and passage_words < 1:
+        raise ValueError("A passage has at least one word")
+    use_small_batches(docs.sparkSession)
     standing = F.lit(0) if rank is None else rank
     order = [standing.isNull(), standing, F.col("doc_id").isNull()]
-    split = F.arrow_udf(lambda texts: _units(texts, unit), _UNITS)
-    units = materialize(
-        docs.select(
-            F.struct(*[part.alias(f"by_{n}") for n, part in enumerate(order)]).alias("rank"),
-            document_key().alias("key"),
-            F.posexplode(split(text)).alias("number", "unit"),
-        ).select("rank", "key", "number", "unit.*")
+    keyed = docs.select(
+        F.struct(*[part.alias(f"by_{n}") for n, part in enumerate(order)]).alias("rank"),
+        document_key().alias("key"),
+        F.make_valid_utf8("text").alias("text"),
     )
-    cuts = _cuts(_repeats(units), min_chars)
-    marked = join_group_figures(docs.select(document_key().alias("key"), "text"), cuts, ["key"])
+    split = F.arrow_udf(lambda texts: _units(texts, unit), _UNITS)
+    stored = materialize(keyed.select("rank", "key", split("text").alias("units")))
+    units = stored.select("rank", "key", F.posexplode("units").alias("number", "unit"))
+    spans = _in_long_runs(_repeats(units.select("rank", "key", "number", "unit.*")), min_chars)
+    if passage_words is not None:
+        spans = materialize(spans)
+        cuts = _per_document(spans).select("key", "removed.start", "removed.end")
+        runs = possible_repeats(keyed, cuts.toDF("key", "starts", "ends"), passage_words)
+        spans = _without_overlaps(spans.unionByName(_as_passages(_repeats(runs))))
+
     cut_out = F.arrow_udf(_without_spans, "string")
-    return marked.select(
+    return join_group_figures(keyed, _per_document(spans), ["key"]).select(
         "key.doc_id",
-        cut_out(text, "removed.start", "removed.end").alias("text"),
+        cut_out("text", "removed.start", "removed.end").alias("text"),
         F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
         F.coalesce("removed_chars", F.lit(0)).alias("removed_chars"),
         F.coalesce("removed", F.array()).alias("removed"),
@@ -63,35 +81,57 @@ def remove_repeated_units(
 
 
 def _repeats(units: DataFrame) -> DataFrame:
-    """Every occurrence but the first. That is an aggregate, so no task gathers a common line."""
-    occurrence = F.struct("rank", "key", "start")
+    """Every occurrence after the first, with a ``run`` shared by neighbours from one document.
+
+    The first occurrence is an aggregate, so no task gathers a common unit.
+    """
+    occurrence = F.struct("rank", "key", "start", "end")
     firsts = (
         units.groupBy("high", "low")
         .agg(F.min(occurrence).alias("first"), F.count("*").alias("count"))
         .where("count > 1")
-        .selectExpr("high", "low", "first.key AS kept_key", "first.start AS kept_start")
+        .select("high", "low", "first.key", "first.start", "first.end")
+        .toDF("high", "low", "kept_key", "kept_start", "kept_end")
     )
     repeated = join_group_figures(units.drop("rank"), firsts, ["high", "low"], how="inner")
-    return repeated.where("key != kept_key OR start != kept_start").drop("high", "low").distinct()
+    later = repeated.where("key != kept_key OR start >= kept_end").drop("high", "low", "kept_end")
+    place = F.row_number().over(Window.partitionBy("key", "kept_key").orderBy("number"))
+    return later.distinct().repartition("key").withColumn("run", F.col("number") - place)
+
+
+def _in_long_runs(repeats: DataFrame, min_chars: int) -> DataFrame:
+    """The span of each repeat that lies in a long enough run."""
+    run_chars = F.sum("chars").over(Window.partitionBy("key", "kept_key", "run"))
+    long_enough = repeats.withColumn("chars", run_chars).where(F.col("chars") >= min_chars)
+    return long_enough.select("key", "kept_key", "start", "end", "kept_start")
 
 
-def _cuts(repeats: DataFrame, min_chars: int) -> DataFrame:
-    """For each document, the repeats that lie in a long enough run."""
-    from_one_document = Window.partitionBy("key", "kept_key").orderBy("number")
-    in_runs = (
-        repeats.repartition("key")
-        .withColumn("run", F.col("number") - F.row_number().over(from_one_document))
-        .withColumn("chars", F.sum("chars").over(Window.partitionBy("key", "kept_key", "run")))
+def _as_passages(repeats: DataFrame) -> DataFrame:
+    """One span for each run of repeats."""
+    passages = repeats.groupBy("key", "kept_key", "run").agg(
+        F.min("start").alias("start"),
+        F.max("end").alias("end"),
+        F.min_by("kept_start", "start").alias("kept_start"),
     )
-    span = F.struct("start", "end", F.col("kept_key.doc_id").alias("kept_doc_id"), "kept_start")
+    return passages.drop("run")
+
+
+def _without_overlaps(spans: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("key").orderBy("start", F.desc("end"), "kept_key", "kept_start")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        in_runs.where(F.col("chars") >= min_chars)
-        .groupBy("key")
-        .agg(
-            F.count("*").alias("n_removed"),
-            F.sum(F.col("end") - F.col("start")).alias("removed_chars"),
-            F.sort_array(F.collect_list(span)).alias("removed"),
-        )
+        spans.withColumn("covered", F.greatest(reached - F.col("start"), F.lit(0)))
+        .withColumns({name: F.col(name) + F.col("covered") for name in ("start", "kept_start")})
+        .where(F.col("start") < F.col("end"))
+    )
+
+
+def _per_document(spans: DataFrame) -> DataFrame:
+    span = F.struct("start", "end", F.col("kept_key.doc_id").alias("kept_doc_id"), "kept_start")
+    return spans.groupBy("key").agg(
+        F.count("*").alias("n_removed"),
+        F.sum(F.col("end") - F.col("start")).alias("removed_chars"),
+        F.sort_array(F.collect_list(span)).alias("removed"),
     )
 
 
@@ -107,7 +147,7 @@ def _units(texts: pa.Array, separator: str) -> pa.Array:
 def _units_of(text: str, ending: re.Pattern) -> Iterator[tuple[int, int, int, int, int]]:
     ends = [found.end() for found in ending.finditer(text)]
     for start, end in zip([0, *ends], [*ends, len(text)]):
-        if normal := " ".join(unicodedata.normalize("NFKC", text[start:end]).casefold().split()):
+        if normal := " ".join(normalized(text[start:end]).split()):
             high, low = divmod(xxhash.xxh3_128_intdigest(normal.encode()), 2**64)
             yield high - 2**63, low - 2**63, start, end, len(normal)
 
