@@ -20,12 +20,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.llm.rows import look_up
+from wardlens.llm.rows import clearing_shuffles, look_up
 from wardlens.operators.columns import union_all
 from wardlens.operators.components import connected_components
 from wardlens.operators.joins import join_for, join_group_figures
 from wardlens.operators.rows import top_k
-from wardlens.runtime.session import default_settings
 from wardlens.runtime.workspace import materialize
 
 MIN_COSINE = 0.93
@@ -40,7 +39,6 @@ MAX_CORES = 256
 
 # Each table needs a copy of the vectors, so only a few are shuffled at a time and then cleared.
 TABLES_PER_PASS = 3
-_CLEAR_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _BUCKET = ["space", "table", "signature"]
 
@@ -121,7 +119,7 @@ def _find_links(points: DataFrame, hashing: SignHash, min_cosine: float) -> Data
     join, found = join_for(crowded), [_links_in_cores(signed)]
     for first in range(0, hashing.tables, TABLES_PER_PASS):
         tiles = _tiles(join(_in_tables(signed, first, TABLES_PER_PASS), crowded, on=_BUCKET))
-        with default_settings(points.sparkSession, _CLEAR_SHUFFLES):
+        with clearing_shuffles(points.sparkSession):
             compared = tiles.groupBy(*_BUCKET, "tile").applyInArrow(
                 lambda tile: _compare(tile, min_cosine), "node long, anchor long, links long"
             )

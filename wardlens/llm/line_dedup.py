@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.llm.passages import normalized, possible_repeats
-from wardlens.llm.rows import document_key, use_small_batches
+from wardlens.llm.rows import clearing_shuffles, document_key, look_up, use_small_batches
 from wardlens.operators.joins import join_group_figures
 from wardlens.runtime.workspace import materialize
 
@@ -60,18 +60,13 @@ def remove_repeated_units(
         document_key().alias("key"),
         F.make_valid_utf8("text").alias("text"),
     )
-    split = F.arrow_udf(lambda texts: _units(texts, unit), _UNITS)
-    stored = materialize(keyed.select("rank", "key", split("text").alias("units")))
-    units = stored.select("rank", "key", F.posexplode("units").alias("number", "unit"))
-    spans = _in_long_runs(_repeats(units.select("rank", "key", "number", "unit.*")), min_chars)
-    if passage_words is not None:
-        spans = materialize(spans)
-        cuts = _per_document(spans).select("key", "removed.start", "removed.end")
-        runs = possible_repeats(keyed, cuts.toDF("key", "starts", "ends"), passage_words)
-        spans = _without_overlaps(spans.unionByName(_as_passages(_repeats(runs))))
-
+    with clearing_shuffles(docs.sparkSession):
+        spans = _in_long_runs(_repeats(_digested_units(keyed, unit)), min_chars)
+        if passage_words is not None:
+            spans = _with_passages(materialize(spans), keyed, passage_words)
+        marked = join_group_figures(keyed, _per_document(spans), ["key"])
     cut_out = F.arrow_udf(_without_spans, "string")
-    return join_group_figures(keyed, _per_document(spans), ["key"]).select(
+    return marked.select(
         "key.doc_id",
         cut_out("text", "removed.start", "removed.end").alias("text"),
         F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
@@ -80,6 +75,13 @@ def remove_repeated_units(
     )
 
 
+def _digested_units(keyed: DataFrame, unit: str) -> DataFrame:
+    split = F.arrow_udf(lambda texts: _units(texts, unit), _UNITS)
+    stored = materialize(keyed.select("rank", "key", split("text").alias("units")))
+    units = stored.select("rank", "key", F.posexplode("units").alias("number", "unit"))
+    return units.select("rank", "key", "number", "unit.*")
+
+
 def _repeats(units: DataFrame) -> DataFrame:
     """Every occurrence after the first, with a ``run`` shared by neighbours from one document.
 
@@ -93,7 +95,7 @@ def _repeats(units: DataFrame) -> DataFrame:
         .select("high", "low", "first.key", "first.start", "first.end")
         .toDF("high", "low", "kept_key", "kept_start", "kept_end")
     )
-    repeated = join_group_figures(units.drop("rank"), firsts, ["high", "low"], how="inner")
+    repeated = look_up(units.drop("rank"), firsts, "high", "low", how="inner")
     later = repeated.where("key != kept_key OR start >= kept_end").drop("high", "low", "kept_end")
     place = F.row_number().over(Window.partitionBy("key", "kept_key").orderBy("number"))
     return later.distinct().repartition("key").withColumn("run", F.col("number") - place)
@@ -106,14 +108,16 @@ def _in_long_runs(repeats: DataFrame, min_chars: int) -> DataFrame:
     return long_enough.select("key", "kept_key", "start", "end", "kept_start")
 
 
-def _as_passages(repeats: DataFrame) -> DataFrame:
-    """One span for each run of repeats."""
+def _with_passages(spans: DataFrame, keyed: DataFrame, width: int) -> DataFrame:
+    """Add a span for each stretch of repeated runs of ``width`` words."""
+    cuts = _per_document(spans).selectExpr("key", "removed.start AS starts", "removed.end AS ends")
+    repeats = _repeats(possible_repeats(keyed, cuts, width))
     passages = repeats.groupBy("key", "kept_key", "run").agg(
         F.min("start").alias("start"),
         F.max("end").alias("end"),
         F.min_by("kept_start", "start").alias("kept_start"),
     )
-    return passages.drop("run")
+    return _without_overlaps(spans.unionByName(passages.drop("run")))
 
 
 def _without_overlaps(spans: DataFrame) -> DataFrame:

@@ -5,22 +5,22 @@ only by its anchor, the smallest hash of the shorter grams in it, which its neig
 Equal runs have equal anchors, so only those whose anchor occurs again need a digest.
 """
 
-import re
 import unicodedata
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.llm.rows import look_up
 from wardlens.llm.words import extend_hashes
 from wardlens.operators.joins import join_for, join_group_figures
 from wardlens.runtime.workspace import materialize
 
-_WORD = re.compile(r"\S+")
+# By code point, up to one past the ideographic space, which is the last white space in Unicode.
+_IS_SPACE = np.array([chr(code).isspace() for code in range(0x3002)])
 _FIELDS = {"number": "int", "high": "long", "low": "long", "start": "int", "end": "int"}
 
 
@@ -55,7 +55,7 @@ def possible_repeats(docs: DataFrame, cuts: DataFrame, width: int) -> DataFrame:
     uses = anchored.select("key", F.explode("all").alias("anchor"))
     shared = uses.groupBy("anchor").count().where("count > 1").select("anchor")
     suspects = (
-        join_group_figures(uses, shared, ["anchor"], how="inner")
+        look_up(uses, shared, "anchor", how="inner")
         .groupBy("key")
         .agg(F.collect_set("anchor").alias("anchors"))
         .join(cuts, "key", "left")
@@ -70,7 +70,7 @@ class _Runs:
 
     def __init__(self, text: str | None, starts: list | None, ends: list | None, width: int):
         self.text, self.width = text or "", width
-        words = map(str.encode, map(normalized, self.text.split()))
+        words = map(str.encode, _normalized_words(self.text))
         self.words = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64)
         self.anchors = _smallest_grams(self.words, width).view(np.int64) | 1
         if starts and len(self.anchors):
@@ -83,20 +83,31 @@ class _Runs:
         """Each stretch of runs' anchor, and twice if the stretch has room for a repeat."""
         later = self.anchors[self.width :]
         lasting = np.unique(later[later == self.anchors[: len(later)]])
-        uses = np.append(self.anchors[np.diff(self.anchors, prepend=0) != 0], lasting)
+        changed = self.anchors[1:][self.anchors[1:] != self.anchors[:-1]]
+        uses = np.concatenate([self.anchors[:1], changed, lasting])
         return uses[uses != 0]
 
     def under(self, anchors: Sequence[int]) -> pa.StructArray:
         """The number, digest and offsets of each run that has one of the anchors."""
         numbers = np.flatnonzero(np.isin(self.anchors, anchors)).astype(np.int32)
-        digests = [xxhash.xxh3_128_digest(self.words[n : n + self.width]) for n in numbers.tolist()]
+        packed, size = self.words.tobytes(), 8 * self.width
+        digests = [xxhash.xxh3_128_digest(packed[8 * n : 8 * n + size]) for n in numbers.tolist()]
         high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
         offsets = self._offsets()
         start, end = offsets[numbers, 0], offsets[numbers + self.width - 1, 1]
         return pa.StructArray.from_arrays([numbers, high, low, start, end], list(_FIELDS))
 
     def _offsets(self) -> np.ndarray:
-        return np.fromiter(map(re.Match.span, _WORD.finditer(self.text)), (np.int32, 2))
+        codes = np.frombuffer(f" {self.text} ".encode("utf-32-le"), "<u4")
+        is_space = _IS_SPACE.take(codes, mode="clip")
+        return np.flatnonzero(is_space[1:] != is_space[:-1]).astype(np.int32).reshape(-1, 2)
+
+
+def _normalized_words(text: str) -> list[str]:
+    """NFKC can put a space into a word, so a text that it changes is split first."""
+    if unicodedata.is_normalized("NFKC", text):
+        return text.casefold().split()
+    return list(map(normalized, text.split()))
 
 
 def _smallest_grams(words: np.ndarray, width: int) -> np.ndarray:
@@ -107,4 +118,8 @@ def _smallest_grams(words: np.ndarray, width: int) -> np.ndarray:
     while 6 * length <= width:
         grams = extend_hashes(grams[:-length] * np.uint64(3), grams[length:])
         length *= 2
-    return sliding_window_view(grams, len(words) - width + 1).min(axis=0)
+    reach, per_run = 1, width - length + 1
+    while step := min(reach, per_run - reach):
+        grams = np.minimum(grams[:-step], grams[step:])
+        reach += step
+    return grams

@@ -1,14 +1,18 @@
 """Telling documents apart, and carrying out decisions that were made on their keys alone."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions import ColumnOrName
 from wardlens.operators.joins import join_for, salted_join
+from wardlens.runtime.session import default_settings
 from wardlens.runtime.workspace import materialize
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 * 2**20
+CLEAR_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def use_small_batches(spark: SparkSession) -> None:
@@ -17,6 +21,11 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
+def clearing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """A block in which Spark frees each step's shuffle files as soon as its result is stored."""
+    return default_settings(spark, {CLEAR_SHUFFLES_SETTING: "true"})
+
+
 def digest(text: ColumnOrName) -> Column:
     """Sixteen bytes that stand for a text among any number of others; null for null."""
     return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
@@ -27,9 +36,9 @@ def document_key(*others: str) -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"), *others)
 
 
-def look_up(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
+def look_up(rows: DataFrame, lookup: DataFrame, *key: str, how: str = "left") -> DataFrame:
     """Join narrow, stored rows to a lookup that grows with the corpus. Hot keys are salted."""
-    return salted_join(rows, materialize(lookup), on=[key], how=how)
+    return salted_join(rows, materialize(lookup), on=key, how=how)
 
 
 def repeat_rows(table: DataFrame, key: Column, counts: DataFrame) -> DataFrame:
