@@ -98,7 +98,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that an earlier one, or an earlier line, already has."""
+    """Every document without the lines and 50-word passages that the corpus has had before."""
     return remove_repeated_units(read_table(spark, data_dir, "documents"))
 
 
