@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows
 from tests.llm.prose import prose
 from wardlens.llm.chat_format import format_conversations, thread_messages
-from wardlens.llm.quotations import link_quotations, own_text, quoted_levels
+from wardlens.llm.quotations import hash_passages, link_quotations, split_quotes
 from wardlens.llm.reply_trees import depth_first_order
 
 MAILS = [
@@ -28,13 +28,14 @@ def chat(table):
 def test_levels_and_own_text(table):
     text = "A wrote:\n> a\n>> b\nmine > yours\n > c\nI wrote:\nthis"
     mail = table("scope int, message long, text string", (1, 1, text))
-    assert_rows(quoted_levels(mail).select("level", "text"), [(1, "a\nc\n"), (2, "b\n")])
-    assert_rows(mail.select(own_text(F.col("text"))), [("mine > yours\nI wrote:\nthis",)])
+    assert_rows(split_quotes(mail).select(F.inline("quotes")), [(1, "a\nc\n"), (2, "b\n")])
+    assert_rows(split_quotes(mail).select("text"), [("mine > yours\nI wrote:\nthis",)])
 
 
 def test_each_level_links_to_its_original(table):
     rows = [(1, n, text) for n, text in enumerate(MAILS)] + [(2, 9, MAILS[2])]
-    links = link_quotations(table("scope int, message long, text string", *rows))
+    mails = table("scope int, message long, text string", *rows)
+    links = link_quotations(hash_passages(split_quotes(mails)))
     assert_rows(links, [(1, 1, 0), (2, 1, 0), (3, 1, 1), (3, 2, 0)])
 
 

@@ -1,10 +1,14 @@
-"""Turning messages that quote each other into conversations for training."""
+"""Turning messages that quote each other into conversations for training.
+
+Every message is parsed once, where it is read. Quoted text goes no further than that, and threads
+are worked out on hashes and numbers alone.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.llm.prefix_sums import running_totals
-from wardlens.llm.quotations import link_quotations, own_text
+from wardlens.llm.quotations import hash_passages, link_quotations, split_quotes
 from wardlens.llm.reply_trees import depth_first_order
 from wardlens.operators.joins import salted_join
 from wardlens.runtime.workspace import materialize
@@ -30,15 +34,21 @@ def thread_messages(messages: DataFrame, follow_turns: bool = True) -> DataFrame
     empty, and keeps its place in the thread. Other columns are ignored.
     """
     given = messages.select("conv_id", "turn", "role", "text", F.xxhash64("text").alias("tie"))
-    numbered = running_totals(given, ["conv_id", "turn", "role", "tie"]).select(
-        F.col("rank").alias("message"), F.struct("conv_id").alias("scope"), "turn", "role", "text"
+    parsed = materialize(
+        hash_passages(split_quotes(given)).withColumn("row", F.monotonically_increasing_id())
+    )
+    numbered = running_totals(parsed.drop("text"), ["conv_id", "turn", "role", "tie"]).withColumns(
+        {"message": F.col("rank"), "scope": F.struct("conv_id")}
     )
     replies = materialize(_replies(numbered, follow_turns))
     turns = numbered.select("message", "turn").toDF("parent", "reply_to")
-    placed = salted_join(replies, turns, on=["parent"]).join(depth_first_order(replies), "message")
-    unquoted = numbered.withColumn("text", own_text(F.col("text")))
-    return unquoted.join(placed, "message").select(
-        "scope.conv_id",
+    placed = (
+        salted_join(replies, turns, on=["parent"])
+        .join(depth_first_order(replies), "message")
+        .join(numbered.select("message", "row"), "message")
+    )
+    return parsed.join(placed, "row").select(
+        "conv_id",
         "turn",
         "role",
         "text",

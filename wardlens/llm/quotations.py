@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.operators.joins import join_group_figures
-from wardlens.runtime.workspace import materialize
 
 _MARKS = r"^[ \t]*+>[> \t]*+"
 _QUOTED_LINE = r"(?md)^[ \t]*+>.*+\n?"
@@ -14,41 +13,56 @@ _SENTENCE_END = r"(?<=[.!?])\s+"
 _NOT_A_WORD = r"[^\p{L}\p{M}\p{N}]+"
 
 
-def own_text(text: Column) -> Column:
-    """A message without its quoted lines and the lines that introduce them. Null gives empty."""
-    unquoted = F.regexp_replace(_without_attributions(text), _QUOTED_LINE, "")
-    return F.btrim(unquoted, F.lit("\n"))
+def split_quotes(messages: DataFrame) -> DataFrame:
+    """Move what ``text`` quotes to ``quotes``: each ``level`` of quoting, with all its ``text``.
 
-
-def quoted_levels(messages: DataFrame) -> DataFrame:
-    """One row for each ``level`` of quoting that a message has, with all its ``text`` there."""
+    The lines that introduce a quote belong to neither. A null text becomes empty.
+    """
 
     def parse(line: Column) -> Column:
         level = F.regexp_count(F.regexp_extract(line, _MARKS, 0), F.lit(">"))
         return F.struct(level.alias("level"), F.regexp_replace(line, _MARKS, "").alias("text"))
 
-    lines = F.regexp_extract_all(_without_attributions(F.col("text")), F.lit(_QUOTED_LINE), 0)
-    at_level = F.filter("lines", lambda line: line["level"] == F.col("level"))
+    def gather(level: Column) -> Column:
+        lines = F.filter("quotes", lambda line: line["level"] == level)
+        return F.struct(level.alias("level"), F.array_join(lines["text"], "").alias("text"))
+
+    plain = F.regexp_replace(F.coalesce("text", F.lit("")), r"\r\n?", "\n")
+    quoted_lines = F.regexp_extract_all("text", F.lit(_QUOTED_LINE), 0)
     return (
-        messages.where(F.col("text").contains(">"))
-        .select("scope", "message", F.transform(lines, parse).alias("lines"))
-        .withColumn("level", F.explode(F.array_distinct("lines.level")))
-        .select("scope", "message", "level", F.array_join(at_level["text"], "").alias("text"))
+        messages.withColumn("text", F.regexp_replace(plain, _ATTRIBUTION, ""))
+        .withColumn("quotes", F.transform(quoted_lines, parse))
+        .withColumn("quotes", F.transform(F.array_distinct("quotes.level"), gather))
+        .withColumn("text", F.btrim(F.regexp_replace("text", _QUOTED_LINE, ""), F.lit("\n")))
     )
 
 
+def hash_passages(split: DataFrame) -> DataFrame:
+    """Add the passages ``written`` in ``text``, and reduce the ``quotes`` to their ``passages``.
+
+    Passages are sentences and lines without case, spacing or punctuation, so a quote may be
+    shortened or wrapped anew.
+    """
+
+    def hashed(quote: Column) -> Column:
+        return F.struct(quote["level"].alias("level"), _passages(quote["text"]).alias("passages"))
+
+    written = _passages(F.col("text"))["passage"]
+    return split.withColumns({"written": written, "quotes": F.transform("quotes", hashed)})
+
+
 def link_quotations(messages: DataFrame) -> DataFrame:
     """For each ``message`` and quote ``level``, the earlier message that is the ``source``.
 
-    ``messages`` has a ``scope`` to search in, a unique ``message`` number that grows with time, and
-    the ``text``. Quotes match by sentences and by lines, without case, spacing or punctuation, so
-    they may be shortened or wrapped anew. A passage belongs to the first message that has it as its
-    own text. The source is the message with the most matching characters, where a passage that
+    ``messages`` has the columns of :func:`hash_passages`, a ``scope`` to search in, and a unique
+    ``message`` number that grows with time. A passage belongs to the first message that has it as
+    its own text. The source is the message with the most matching characters, where a passage that
     several wrote counts for less; of equals, the latest. A level that matches nothing has no row.
     """
-    quotes = materialize(_passages(quoted_levels(messages), "level"))
+    levels = messages.select("scope", "message", F.inline("quotes"))
+    quotes = levels.select("scope", "message", "level", F.inline("passages"))
     quoted = quotes.select("scope", "passage").distinct()
-    written = _passages(messages.withColumn("text", own_text(F.col("text"))))
+    written = messages.select("scope", "message", F.explode("written").alias("passage"))
     originals = (
         join_group_figures(written, quoted, ["scope", "passage"], how="inner")
         .groupBy("scope", "passage")
@@ -64,20 +78,12 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     return votes.groupBy("message", "level").agg(best.alias("source"))
 
 
-def _without_attributions(text: Column) -> Column:
-    lines = F.regexp_replace(F.coalesce(text, F.lit("")), r"\r\n?", "\n")
-    return F.regexp_replace(lines, _ATTRIBUTION, "")
+def _passages(text: Column) -> Column:
+    """The hash and the length of each distinct normalised sentence and line of a text."""
 
+    def measured(words: Column) -> Column:
+        return F.struct(F.xxhash64(words).alias("passage"), F.length(words).alias("chars"))
 
-def _passages(texts: DataFrame, *kept: str) -> DataFrame:
-    """The hash and the length of each distinct normalised sentence and line of each text."""
-    pieces = F.concat(F.split("text", _SENTENCE_END), F.split("text", "\n"))
-    normalised = F.transform(pieces, lambda text: F.lower(F.regexp_replace(text, _NOT_A_WORD, "")))
-    words = F.explode(F.array_remove(F.array_distinct(normalised), "")).alias("words")
-    return texts.select("scope", "message", *kept, words).select(
-        "scope",
-        "message",
-        *kept,
-        F.xxhash64("words").alias("passage"),
-        F.length("words").alias("chars"),
-    )
+    pieces = F.array_union(F.split(text, _SENTENCE_END), F.split(text, "\n"))
+    normalised = F.transform(pieces, lambda part: F.lower(F.regexp_replace(part, _NOT_A_WORD, "")))
+    return F.transform(F.array_remove(F.array_distinct(normalised), ""), measured)
