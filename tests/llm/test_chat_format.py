@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tests.llm.prose import prose
+from wardlens.llm import reply_trees
 from wardlens.llm.chat_format import format_conversations, thread_messages
 from wardlens.llm.quotations import hash_passages, link_quotations, split_quotes
-from wardlens.llm.reply_trees import depth_first_order
+from wardlens.llm.reply_trees import depth_first_order, order_conversations
 
 MAILS = [
     "Which pump should we buy? It has to lift water ten metres.",
@@ -25,6 +26,18 @@ def chat(table):
     return lambda *rows: table("conv_id long, turn long, role string, text string", *rows)
 
 
+def walked(parents: list[int | None]) -> list[tuple]:
+    """Each message's root, depth and position, by recursion."""
+
+    def walk(message: int, depth: int = 0):
+        yield message, depth
+        for reply in (n for n, parent in enumerate(parents) if parent == message):
+            yield from walk(reply, depth + 1)
+
+    roots = [n for n, parent in enumerate(parents) if parent is None]
+    return [(n, root, depth, at) for root in roots for at, (n, depth) in enumerate(walk(root))]
+
+
 def test_levels_and_own_text(table):
     text = "A wrote:\n> a\n>> b\nmine > yours\n > c\nI wrote:\nthis"
     mail = table("scope int, message long, text string", (1, 1, text))
@@ -54,16 +67,22 @@ def test_depth_first_order_of_bushy_and_deep_trees(table):
     rng = random.Random(1)
     parents = [None] + [rng.choice([None, 0, 0, 0, rng.randrange(n), n - 1]) for n in range(1, 150)]
     parents += range(149, 250)
-
-    def walk(message: int, depth: int = 0):
-        yield message, depth
-        for reply in (n for n, parent in enumerate(parents) if parent == message):
-            yield from walk(reply, depth + 1)
-
-    roots = [n for n, parent in enumerate(parents) if parent is None]
-    expected = [(n, root, depth, at) for root in roots for at, (n, depth) in enumerate(walk(root))]
     replies = table("message long, parent long", *enumerate(parents))
-    assert_rows(depth_first_order(replies), expected)
+    assert_rows(depth_first_order(replies), walked(parents))
+
+
+@pytest.mark.parametrize("short", [12, reply_trees.SHORT_CONVERSATION])
+def test_short_and_long_conversations_get_the_same_order(table, monkeypatch, short):
+    monkeypatch.setattr(reply_trees, "SHORT_CONVERSATION", short)
+    rng, rows = random.Random(2), []
+    for size in (1, 12, 13, 2, 90, 7):
+        opener = len(rows)
+        rows.append((opener, None, opener, size))
+        for n in range(opener + 1, opener + size):
+            parent = rng.choice([None, opener, rng.randrange(opener, n), n - 1, n - 1])
+            rows.append((n, parent, opener, size))
+    replies = table("message long, parent long, opener long, messages long", *rows)
+    assert_rows(order_conversations(replies), walked([parent for _, parent, *_ in rows]))
 
 
 def test_odd_rows(chat, cluttered):

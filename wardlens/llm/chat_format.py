@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from wardlens.llm.prefix_sums import running_totals
 from wardlens.llm.quotations import hash_passages, link_quotations, split_quotes
-from wardlens.llm.reply_trees import depth_first_order
-from wardlens.operators.joins import salted_join
+from wardlens.llm.reply_trees import order_conversations
+from wardlens.llm.rows import clearing_shuffles
+from wardlens.operators.joins import join_group_figures, salted_join
 from wardlens.runtime.workspace import materialize
 
 TURN_TEMPLATE = "<|%s|>\n%s<|end|>"
@@ -34,19 +35,16 @@ def thread_messages(messages: DataFrame, follow_turns: bool = True) -> DataFrame
     empty, and keeps its place in the thread. Other columns are ignored.
     """
     given = messages.select("conv_id", "turn", "role", "text", F.xxhash64("text").alias("tie"))
-    parsed = materialize(
-        hash_passages(split_quotes(given)).withColumn("row", F.monotonically_increasing_id())
-    )
-    numbered = running_totals(parsed.drop("text"), ["conv_id", "turn", "role", "tie"]).withColumns(
-        {"message": F.col("rank"), "scope": F.struct("conv_id")}
-    )
-    replies = materialize(_replies(numbered, follow_turns))
-    turns = numbered.select("message", "turn").toDF("parent", "reply_to")
-    placed = (
-        salted_join(replies, turns, on=["parent"])
-        .join(depth_first_order(replies), "message")
-        .join(numbered.select("message", "row"), "message")
-    )
+    with clearing_shuffles(messages.sparkSession):
+        parsed = materialize(
+            hash_passages(split_quotes(given)).withColumn("row", F.monotonically_increasing_id())
+        )
+        ranked = running_totals(parsed.drop("text"), ["conv_id", "turn", "role", "tie"])
+        numbered = ranked.withColumns({"message": F.col("rank"), "scope": F.struct("conv_id")})
+        replies = materialize(_replies(numbered, follow_turns))
+        order = order_conversations(replies)
+    turns = replies.select("message", "turn").toDF("parent", "reply_to")
+    placed = salted_join(replies.drop("turn"), turns, on=["parent"]).join(order, "message")
     return parsed.join(placed, "row").select(
         "conv_id",
         "turn",
@@ -88,11 +86,14 @@ def format_conversations(
 def _replies(numbered: DataFrame, follow_turns: bool) -> DataFrame:
     sources = link_quotations(numbered).groupBy("message")
     quoted = sources.agg(F.min_by("source", "level").alias("quoted"))
-    openers = numbered.groupBy("scope").agg(F.min("message").alias("message"))
-    linked = numbered.join(quoted, "message", "left").select("message", "quoted")
-    previous = F.when(F.lit(follow_turns) & F.col("scope").isNull(), F.col("message") - 1)
-    return linked.join(openers, "message", "left").select(
-        "message",
-        F.coalesce("quoted", previous).alias("parent"),
+    own = numbered.select("scope", "message", "turn", "row")
+    extents = own.groupBy("scope").agg(
+        F.min("message").alias("opener"), F.count("*").alias("messages")
+    )
+    linked = join_group_figures(own, extents, ["scope"]).join(quoted, "message", "left")
+    follows = F.lit(follow_turns) & (F.col("message") > F.col("opener"))
+    return linked.select(
+        *["message", "turn", "row", "opener", "messages"],
+        F.coalesce("quoted", F.when(follows, F.col("message") - 1)).alias("parent"),
         F.col("quoted").isNotNull().alias("by_quote"),
     )

@@ -4,14 +4,31 @@ The tour of a tree enters every node and later leaves it; see Tarjan and Vishkin
 Parallel Biconnectivity Algorithm" (1985). Each step has one step before it, so the joins that rank
 the tour have unique keys however many replies a message has. Every join doubles how far back a
 step has counted, so their number grows with the logarithm of the largest tree.
+
+Most conversations are far too short to need that. They get the same order from one shuffle, by
+sorting their messages on the path from the root.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.llm.prefix_sums import running_totals
 from wardlens.runtime.workspace import materialize
 
+# The most messages whose numbers are gathered in one row. It changes the plan, not the result.
+SHORT_CONVERSATION = 256
+
+
+def order_conversations(replies: DataFrame) -> DataFrame:
+    """:func:`depth_first_order`, with a tour only of the conversations that are long.
+
+    ``replies`` also has each conversation's number of ``messages``. They are numbered without gaps
+    from its ``opener``, and reply only to each other.
+    """
+    is_short = F.col("messages") <= SHORT_CONVERSATION
+    by_paths, long = _order_by_paths(replies.where(is_short)), replies.where(~is_short)
+    return by_paths if long.isEmpty() else by_paths.unionByName(depth_first_order(long))
+
 
 def depth_first_order(replies: DataFrame) -> DataFrame:
     """Each ``message``'s ``root``, its ``depth``, and its ``position`` in its tree, both from 0.
@@ -30,6 +47,31 @@ def depth_first_order(replies: DataFrame) -> DataFrame:
     )
 
 
+def _order_by_paths(replies: DataFrame) -> DataFrame:
+    """A parent comes before its replies, so one pass over a conversation finds every path."""
+
+    def add_path(paths: Column, reply: Column) -> Column:
+        above = F.get(paths, (reply["parent"] - F.col("opener")).cast("int"))
+        own = F.coalesce(F.array_append(above, reply["message"]), F.array(reply["message"]))
+        return F.array_append(paths, own)
+
+    in_order = F.sort_array(F.collect_list(F.struct("message", "parent")))
+    paths = F.aggregate("in_order", F.array().cast("array<array<long>>"), add_path)
+    placed = (
+        replies.groupBy("opener")
+        .agg(in_order.alias("in_order"))
+        .select("opener", F.explode(paths).alias("path"))
+        .withColumn("root", F.element_at("path", 1))
+    )
+    place = F.row_number().over(Window.partitionBy("opener", "root").orderBy("path"))
+    return placed.select(
+        F.element_at("path", -1).alias("message"),
+        "root",
+        (F.size("path") - 1).cast("long").alias("depth"),
+        (place - 1).cast("long").alias("position"),
+    )
+
+
 def _tour(replies: DataFrame) -> DataFrame:
     """Every step and the one ``before`` it. A negative one marks a tour's start, and its root."""
 
