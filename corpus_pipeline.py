@@ -2,6 +2,9 @@
 
 Each stage takes what the one before it kept. Its result is written to the shared folder and read
 back, so a lost executor costs at most part of one stage.
+
+Every stage turns an empty table into an empty one, and hands on further columns unchanged, whatever
+their names and nulls. Texts of any length are read whole.
 """
 
 import argparse
@@ -22,27 +25,43 @@ from wardlens.sources.tables import read_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects.
+
+    Only the text decides, so repeated rows share their fate. A null text is scored as an empty one.
+    """
     return drop_low_quality(docs, quality_model(spark, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of documents linked by 80% of their five-word shingles."""
+    """Keep one of each group of documents linked by 80% of their five-word shingles.
+
+    One row with the smallest id stays, null ids coming last. Rows without words all stay.
+    """
     return drop_near_duplicates(docs, width=5, percent=80)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have a twentieth of their words or more from the benchmark."""
+    """Drop the documents that have a twentieth of their words or more from the benchmark.
+
+    Each row goes by its own text, whatever its id. Rows without words stay.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights. A document that is taken twice becomes two rows."""
+    """Bring the sources to their weights. A document that is taken twice becomes two rows.
+
+    The null source is one more source, a null text has no words, and repeated rows each count.
+    """
     return mix_sources(docs, MIX)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``shard`` and ``slot``. Going by a hash of the text gives every shard the same mix."""
+    """Add ``shard`` and ``slot``. Going by a hash of the text gives every shard the same mix.
+
+    Every row gets a slot of its own, also a repeated or a null one. Columns that already have
+    those two names are replaced.
+    """
     return assign_shards(docs, SHARDS, group=F.xxhash64("text"))
 
 
