@@ -52,6 +52,12 @@ def test_each_level_links_to_its_original(table):
     assert_rows(links, [(1, 1, 0), (2, 1, 0), (3, 1, 1), (3, 2, 0)])
 
 
+def test_a_quote_links_whatever_its_case_and_wrapping(table):
+    texts = ["Η οδός είναι κλειστή! Wait… why?", ">\tΗ ΟΔΌΣ\n> ΕΊΝΑΙ, ΚΛΕΙΣΤΉ", "> wait: WHY"]
+    mails = table("scope int, message long, text string", *[(1, *row) for row in enumerate(texts)])
+    assert_rows(link_quotations(hash_passages(split_quotes(mails))), [(1, 1, 0), (2, 1, 0)])
+
+
 def test_a_reply_follows_what_it_quotes(chat, as_if_large):
     mails = chat(*[(1, n, "user", text) for n, text in enumerate(MAILS)])
     threads = format_conversations(thread_messages(mails, follow_turns=False), "%s: %s", 3)

@@ -9,8 +9,8 @@ _MARKS = r"^[ \t]*+>[> \t]*+"
 _QUOTED_LINE = r"(?md)^[ \t]*+>.*+\n?"
 # A line such as "On Monday, Kim wrote:", in English, German, French or Spanish, before a quote.
 _ATTRIBUTION = r"(?mdi)^(?=.*:[ \t]*+\n\s*+>).*(?:wrote|writes|schrieb|écrit|escribió).*\n"
-_SENTENCE_END = r"(?<=[.!?])\s+"
-_NOT_A_WORD = r"[^\p{L}\p{M}\p{N}]+"
+_SENTENCE_END = r"[.!?](?=\s)"
+_NOT_A_WORD_OR_BREAK = r"[^\p{L}\p{M}\p{N}\n\r]+"
 
 
 def split_quotes(messages: DataFrame) -> DataFrame:
@@ -79,11 +79,20 @@ def link_quotations(messages: DataFrame) -> DataFrame:
 
 
 def _passages(text: Column) -> Column:
-    """The hash and the length of each distinct normalised sentence and line of a text."""
+    """The hash and the length of each distinct normalised sentence and line of a text.
+
+    The text has no carriage returns left, so one can mark the end of each sentence. It is then
+    normalised once as a whole, and cut at either kind of break.
+    """
+
+    def cut(bare: Column) -> Column:
+        sentences = F.split(F.replace(bare, F.lit("\n")), "\r")
+        lines = F.split(F.replace(bare, F.lit("\r")), "\n")
+        return F.array_remove(F.array_union(sentences, lines), "")
 
     def measured(words: Column) -> Column:
         return F.struct(F.xxhash64(words).alias("passage"), F.length(words).alias("chars"))
 
-    pieces = F.array_union(F.split(text, _SENTENCE_END), F.split(text, "\n"))
-    normalised = F.transform(pieces, lambda part: F.lower(F.regexp_replace(part, _NOT_A_WORD, "")))
-    return F.transform(F.array_remove(F.array_distinct(normalised), ""), measured)
+    marked = F.regexp_replace(F.lower(text), _SENTENCE_END, "\r")
+    normalised = F.regexp_replace(F.replace(marked, F.lit(" ")), _NOT_A_WORD_OR_BREAK, "")
+    return F.transform(F.flatten(F.transform(F.array(normalised), cut)), measured)
