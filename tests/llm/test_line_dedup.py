@@ -28,11 +28,31 @@ def test_first_occurrences_stay_and_offsets_lead_back(documents, as_if_large):
         assert restored == text and row.removed_chars == len(text) - len(row.text)
 
 
-def test_short_lines_go_only_as_part_of_a_passage(documents):
+def test_rare_short_lines_go_only_as_part_of_a_passage(documents):
     verse = "one two three four\nfive six seven\neight nine ten eleven\n"
     rows = [(1, f"Yes.\n{verse}"), (2, LONG), (3, f"new\n{verse}also new\nYes.\n{LONG}")]
-    result = remove_repeated_units(documents(*rows)).select("doc_id", "text", "n_removed")
-    assert_rows(result, [(*rows[0], 0), (*rows[1], 0), (3, "new\nalso new\nYes.\n", 4)])
+    alone = (4, "Really?\nYes.\nGood.")
+    result = remove_repeated_units(documents(*rows, alone)).select("doc_id", "text", "n_removed")
+    assert_rows(result, [(*rows[0], 0), (*rows[1], 0), (3, "new\nalso new\n", 5), (*alone, 0)])
+
+
+def test_a_common_short_line_goes_even_where_it_stands_alone(documents, as_if_large):
+    rows = [(n, f"above {n}\nAll rights reserved.\nbelow {n}") for n in range(4)]
+    result = remove_repeated_units(documents(*rows).repartition(4)).orderBy("doc_id").collect()
+    shortened = [f"above {n}\nbelow {n}" for n in range(1, 4)]
+    assert [row.text for row in result] == [rows[0][1], *shortened]
+    assert [row.removed for row in result] == [[], *[[(8, 29, 0, 8)]] * 3]
+
+
+def test_neighbouring_repeats_add_up_whatever_their_origin(documents):
+    left, right = "a line from the first text", "a line from the second text"
+    result = remove_repeated_units(documents((1, left), (2, right), (3, f"{left}\n{right}\nown")))
+    assert_rows(result.select("doc_id", "text"), [(1, left), (2, right), (3, "own")])
+
+
+def test_repeated_rows_do_not_make_a_short_line_common(documents):
+    rows = [(1, "Yes.\none"), (2, "Yes.\ntwo")] * 20
+    assert_rows(remove_repeated_units(documents(*rows)).select("doc_id", "text"), rows)
 
 
 def test_paragraphs_compare_normalised_and_rank_comes_before_id(documents):

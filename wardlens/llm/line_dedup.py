@@ -34,8 +34,9 @@ def remove_repeated_units(
 
     Units compare after NFKC normalisation, case folding and collapsing of white space. The first
     is that in the document with the lowest ``rank``, then the lowest id, then at the lowest offset.
-    Short units such as "Yes." repeat by chance, so a run of neighbouring repeats of one document
-    is cut only if it has ``min_chars`` together.
+    Short units such as "Yes." repeat by chance, so a repeat stays if it is both rare and alone: all
+    repeats of that unit in the corpus have fewer than ``min_chars`` together, and so has the run of
+    neighbouring repeats that it lies in, wherever those first occurred.
 
     A copied passage need not fill its lines. So every run of ``passage_words`` that has a word left
     after that is a unit too, and is cut unless it is or overlaps its first occurrence. With
@@ -61,7 +62,7 @@ def remove_repeated_units(
         F.make_valid_utf8("text").alias("text"),
     )
     with clearing_shuffles(docs.sparkSession):
-        spans = _in_long_runs(_repeats(_digested_units(keyed, unit)), min_chars)
+        spans = _beyond_chance(_digested_units(keyed, unit), min_chars)
         if passage_words is not None:
             spans = _with_passages(materialize(spans), keyed, passage_words)
         marked = join_group_figures(keyed, _per_document(spans), ["key"])
@@ -82,36 +83,44 @@ def _digested_units(keyed: DataFrame, unit: str) -> DataFrame:
     return units.select("rank", "key", "number", "unit.*")
 
 
-def _repeats(units: DataFrame) -> DataFrame:
-    """Every occurrence after the first, with a ``run`` shared by neighbours from one document.
-
-    The first occurrence is an aggregate, so no task gathers a common unit.
-    """
+def _firsts(units: DataFrame) -> DataFrame:
+    """Each repeated unit's first occurrence, aggregated so that no task gathers a common unit."""
     occurrence = F.struct("rank", "key", "start", "end")
-    firsts = (
+    return (
         units.groupBy("high", "low")
         .agg(F.min(occurrence).alias("first"), F.count("*").alias("count"))
         .where("count > 1")
         .select("high", "low", "first.key", "first.start", "first.end")
         .toDF("high", "low", "kept_key", "kept_start", "kept_end")
     )
+
+
+def _repeats(units: DataFrame, firsts: DataFrame, *alike: str) -> DataFrame:
+    """Every occurrence after the first, with a ``run`` shared by neighbours that are ``alike``."""
     repeated = look_up(units.drop("rank"), firsts, "high", "low", how="inner")
     later = repeated.where("key != kept_key OR start >= kept_end").drop("high", "low", "kept_end")
-    place = F.row_number().over(Window.partitionBy("key", "kept_key").orderBy("number"))
+    place = F.row_number().over(Window.partitionBy("key", *alike).orderBy("number"))
     return later.distinct().repartition("key").withColumn("run", F.col("number") - place)
 
 
-def _in_long_runs(repeats: DataFrame, min_chars: int) -> DataFrame:
-    """The span of each repeat that lies in a long enough run."""
-    run_chars = F.sum("chars").over(Window.partitionBy("key", "kept_key", "run"))
-    long_enough = repeats.withColumn("chars", run_chars).where(F.col("chars") >= min_chars)
+def _beyond_chance(units: DataFrame, min_chars: int) -> DataFrame:
+    """The span of each repeat that reaches ``min_chars`` with its neighbours or with its copies."""
+    # Distinct places, since a repeated row must not make its units look common.
+    short = units.where(F.col("chars") < min_chars).select("high", "low", "key", "start", "chars")
+    copied_chars = (F.sum("chars") - F.max("chars")).alias("copied_chars")
+    copies = short.distinct().groupBy("high", "low").agg(copied_chars).where("copied_chars > 0")
+    repeats = _repeats(units, _firsts(units).join(copies, ["high", "low"], "left"))
+    run_chars = F.sum("chars").over(Window.partitionBy("key", "run"))
+    weighed = repeats.withColumn("chars", F.greatest(run_chars, "copied_chars"))
+    long_enough = weighed.where(F.col("chars") >= min_chars)
     return long_enough.select("key", "kept_key", "start", "end", "kept_start")
 
 
 def _with_passages(spans: DataFrame, keyed: DataFrame, width: int) -> DataFrame:
     """Add a span for each stretch of repeated runs of ``width`` words."""
     cuts = _per_document(spans).selectExpr("key", "removed.start AS starts", "removed.end AS ends")
-    repeats = _repeats(possible_repeats(keyed, cuts, width))
+    runs = possible_repeats(keyed, cuts, width)
+    repeats = _repeats(runs, _firsts(runs), "kept_key")
     passages = repeats.groupBy("key", "kept_key", "run").agg(
         F.min("start").alias("start"),
         F.max("end").alias("end"),
