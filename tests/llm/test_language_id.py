@@ -36,10 +36,32 @@ def test_code_lengths_equal_those_of_a_bytewise_coder(examples, order, monkeypat
     assert model.code_lengths(pa.array(texts)) == pytest.approx(np.array(expected))
 
 
-def test_a_pruned_tree_is_bounded_and_keeps_whole_counts(labelled):
+def test_a_model_too_large_to_broadcast_scores_with_every_count(labelled, documents):
+    training = {"aa": ["hei"], "ab": ["hoi"], "de": TRAINING["de"], "twin": TRAINING["de"]}
+    examples = labelled(*[(lang, text) for lang, texts in training.items() for text in texts])
+    model = fit_language_model(examples, max_grams=120)
+    rows = [(1, " ".join(TRAINING["de"])), (2, "hei"), *[(None, "die Straße 猫\x00 und")] * 2]
+    found = identify_language(documents(*rows, (3, None)), model).collect()
+    assert len(found) == 5 and (3, "und", 0.0, None) in found
+    for row in (row for row in found if row.doc_id != 3):
+        text = dict(rows)[row.doc_id]
+        bits = {lang: ppm_bits(texts, text, 4) for lang, texts in training.items()}
+        best = min(bits, key=bits.get)
+        assert row.lang_pred == best
+        assert row.bits_per_byte == pytest.approx(bits[best] / len(text.encode()))
+        assert row.score == pytest.approx(1 / sum(2 ** (bits[best] - b) for b in bits.values()))
+    assert [list(paths) for paths in model.passes] == [["aa", "ab"], *[["de"]] * 2, *[["twin"]] * 2]
+
+
+def test_a_branch_is_bounded_and_keeps_whole_counts(labelled):
     text = prose(1, 5_000)
-    tree = fit_language_model(labelled(("xx", text)), max_grams=500).trees["xx"]
-    assert 100 < len(tree.grams) <= 500 and tree.totals[0] == len(text)
+    model = fit_language_model(labelled(("xx", text)), max_grams=500)
+    paths = next(paths for paths in model.passes if int.from_bytes(b"21w ") in paths["xx"])
+    tree = model.load(paths).trees["xx"]
+    first_context = paths["xx"].start.to_bytes(4, "little")
+    way_there = [int.from_bytes(b"\x01" + first_context[n:]) for n in range(5)]
+    assert 100 < np.isin(tree.grams >> 8, way_there, invert=True).sum() <= 500
+    assert tree.totals[0] == len(text)
     after_one_context = int.from_bytes(b"\x01 w12\x00") + np.arange(256)
     assert 0.9 < np.exp2(-tree.bits(after_one_context, 4)).sum() <= 1 + 1e-9
 

@@ -6,22 +6,26 @@ data compression scheme" (1990). The counts stay frozen while a text is scored,
 with the shortest code wins.
 
 A gram is a context and the byte after it, packed into one integer behind a leading 1 bit. Shifting
-the byte out gives the context, and the empty context is 1.
+the byte out gives the context, and the empty context is 1. A context's path is its bytes from the
+latest to the earliest, as one integer. A range of paths is a branch of the tree.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, field
+from functools import partial, reduce
+from itertools import pairwise
+from operator import or_
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.errors import ConfigurationError
-from wardlens.operators.joins import join_group_figures
+from wardlens.llm.prefix_sums import running_totals
+from wardlens.llm.rows import document_key
 from wardlens.runtime.workspace import materialize
 
 UNDETERMINED = "und"
@@ -31,6 +35,7 @@ CHUNK_BYTES = 2**21
 
 # Stands before the first byte of every text. UTF-8 never uses it.
 _START = b"\xff" * 7
+_BEST = "lang string, score double, bits double"
 
 
 class ContextTree(NamedTuple):
@@ -68,10 +73,14 @@ class ContextTree(NamedTuple):
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A context tree for each language, in the order of their names."""
+    """A context tree for each language, in the order of their names.
+
+    A tree with a range of ``paths`` is only that branch, and codes only the bytes that fall in it.
+    """
 
     order: int
     trees: dict[str, ContextTree]
+    paths: dict[str, range] = field(default_factory=dict)
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The bits that each whole text takes, in one column per language."""
@@ -79,25 +88,52 @@ class LanguageModel:
         for owners, starts, grams in _gram_chunks(texts, self.order):
             coded = pa.array(grams).dictionary_encode()
             distinct = coded.dictionary.to_numpy()
-            ascending, bits = np.argsort(distinct), np.empty(len(distinct))
-            for column, tree in enumerate(self.trees.values()):
-                bits[ascending] = tree.bits(distinct[ascending], self.order)
+            ascending = np.argsort(distinct)
+            paths = (distinct[ascending] >> 8).astype(np.uint64).byteswap() >> 8 * (8 - self.order)
+            for column, (name, tree) in enumerate(self.trees.items()):
+                own, bits = ascending, np.zeros(len(distinct))
+                if branch := self.paths.get(name):
+                    own = ascending[(branch.start <= paths) & (paths < branch.stop)]
+                bits[own] = tree.bits(distinct[own], self.order)
                 per_byte = pa.array(bits).take(coded.indices).to_numpy()
                 np.add.at(lengths[:, column], owners, np.add.reduceat(per_byte, starts))
         return lengths
 
 
+@dataclass(frozen=True)
+class StoredLanguageModel:
+    """``counts`` that are too many to broadcast, and the branches to load in each of ``passes``."""
+
+    order: int
+    counts: DataFrame
+    passes: list[dict[str, range]]
+
+    def load(self, paths: dict[str, range]) -> LanguageModel:
+        """Those branches, each with the shorter contexts that lead to it."""
+        first, last = _path(self.order, 0), _path(self.order, 255)
+        wanted = [
+            (F.col("lang") == name) & (last >= branch.start) & (first < branch.stop)
+            for name, branch in paths.items()
+            if len(branch) < 256**self.order
+        ]
+        whole = [name for name, branch in paths.items() if len(branch) == 256**self.order]
+        rows = self.counts.where(reduce(or_, wanted, F.col("lang").isin(whole)))
+        return LanguageModel(self.order, _trees(rows), paths)
+
+
 def fit_language_model(
     docs: DataFrame, order: int = ORDER, max_grams: int = MAX_GRAMS
-) -> LanguageModel:
+) -> LanguageModel | StoredLanguageModel:
     """Count the contexts of up to ``order`` bytes in every row that has a ``text`` and a ``lang``.
 
-    All rows are counted, repeats included. The model is broadcast, so its trees hold ``max_grams``
-    counts at most. A language that outgrows its equal share of them keeps its commoner contexts,
-    and codes the bytes after the others in a shorter context.
+    All rows are counted, repeats included, and every count is kept. Beyond ``max_grams`` the counts
+    stay in Spark, and texts are scored in several passes, with the same result. A pass holds that
+    many counts at most, and those of the contexts on the way to a branch.
     """
     if not 0 <= order <= 6:
         raise ValueError("A context has 0 to 6 bytes")
+    if max_grams < 1:
+        raise ValueError("A pass holds at least one count")
     longest = (
         docs.select("lang", "text")
         .dropna()
@@ -107,45 +143,38 @@ def fit_language_model(
     )
     flags = [1 << 8 * (length + 1) for length in range(order + 1)]
     suffixes = F.explode(F.array(*[F.col("gram") % flag + flag for flag in flags]))
-    same_context = Window.partitionBy("lang", F.shiftright("gram", 8))
     counts = materialize(
         longest.select("lang", suffixes.alias("gram"), "count")
         .groupBy("lang", "gram")
         .agg(F.sum("count").alias("count"))
-        .withColumn("total", F.sum("count").over(same_context))
     )
-    kept = _prune(counts, max_grams).toArrow().sort_by("gram")
-    languages = sorted(kept["lang"].unique().to_pylist())
-    trees = {name: _tree(kept.filter(pc.field("lang") == name)) for name in languages}
-    return LanguageModel(order, trees)
-
-
-def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    sizes = dict(counts.groupBy("lang").count().collect())
+    if sum(sizes.values()) <= max_grams:
+        return LanguageModel(order, _trees(counts))
+    passes, room = [], 0
+    for name, size in sorted(sizes.items()):
+        if size > max_grams:
+            own = counts.where(F.col("lang") == name)
+            passes += [{name: branch} for branch in _branches(own, order, max_grams)]
+            room = 0
+            continue
+        if size > room:
+            passes.append({})
+            room = max_grams
+        passes[-1][name] = range(256**order)
+        room -= size
+    return StoredLanguageModel(order, counts, passes)
+
+
+def identify_language(docs: DataFrame, model: LanguageModel | StoredLanguageModel) -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` and ``bits_per_byte`` for every whole text.
 
     The score is the chance of that language if all were equally likely beforehand. Of languages
     that tie, the first by name wins. A text that is null or has no letter is ``und`` with score 0
     and null bits, and so is every text under a model without languages.
     """
-    arrays = {name: tuple(tree) for name, tree in model.trees.items()}
-    shared, order = docs.sparkSession.sparkContext.broadcast(arrays), model.order
-
-    @F.arrow_udf("lang string, score double, bits double")
-    def likeliest(texts: pa.Array) -> pa.Array:
-        trees = {name: ContextTree(*tree) for name, tree in shared.value.items()}
-        lengths = LanguageModel(order, trees).code_lengths(texts)
-        shortest = lengths.min(axis=1)
-        names = pa.array(list(trees)).take(lengths.argmin(axis=1))
-        scores = 1 / np.exp2(shortest[:, None] - lengths).sum(axis=1)
-        return pa.StructArray.from_arrays([names, scores, shortest], ["lang", "score", "bits"])
-
-    lettered = F.when(F.col("text").rlike(r"\p{L}"), F.col("text"))
-    unknown = F.lit(None).cast(likeliest.returnType)
-    judged = docs.select(
-        "doc_id",
-        F.octet_length("text").alias("bytes"),
-        (likeliest(lettered) if model.trees else unknown).alias("best"),
-    )
+    judge = _judge_in_passes if isinstance(model, StoredLanguageModel) else _judge_at_once
+    judged = judge(docs.select("doc_id", "text", F.octet_length("text").alias("bytes")), model)
     was_coded = F.col("best.bits") > 0
     return judged.select(
         "doc_id",
@@ -155,6 +184,77 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _judge_at_once(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    shared, order, names = _broadcast(docs, model), model.order, list(model.trees)
+
+    @F.arrow_udf(_BEST)
+    def likeliest(texts: pa.Array) -> pa.Array:
+        return _likeliest(LanguageModel(order, _received(shared)).code_lengths(texts), names)
+
+    best = likeliest(_lettered()) if names else F.lit(None).cast(likeliest.returnType)
+    return docs.select("doc_id", "bytes", best.alias("best"))
+
+
+def _judge_in_passes(docs: DataFrame, model: StoredLanguageModel) -> DataFrame:
+    """Each pass reads the texts where they are. Only keys and code lengths are shuffled."""
+    names, totals = sorted({name for paths in model.passes for name in paths}), None
+    for paths in model.passes:
+        totals = _add_pass(totals, docs, model.load(paths), names)
+
+    @F.arrow_udf(_BEST)
+    def likeliest(lengths: pa.Array) -> pa.Array:
+        return _likeliest(lengths.flatten().to_numpy().reshape(-1, len(names)), names)
+
+    judged = totals.select("key.doc_id", "key.bytes", "rows", likeliest("lengths").alias("best"))
+    return judged.withColumn("copy", F.explode(F.array_repeat(F.lit(True), F.col("rows"))))
+
+
+def _add_pass(
+    totals: DataFrame | None, docs: DataFrame, part: LanguageModel, names: list[str]
+) -> DataFrame:
+    """Each key's number of ``rows``, and its code ``lengths`` with those of one more part."""
+    shared, order, paths = _broadcast(docs, part), part.order, part.paths
+    columns = [names.index(name) for name in part.trees]
+
+    @F.arrow_udf("array<double>")
+    def lengths_of(texts: pa.Array) -> pa.Array:
+        lengths = np.zeros((len(texts), len(names)))
+        lengths[:, columns] = LanguageModel(order, _received(shared), paths).code_lengths(texts)
+        return pa.array(list(lengths), pa.list_(pa.float64()))
+
+    coded = (
+        docs.select(document_key("bytes").alias("key"), lengths_of(_lettered()).alias("lengths"))
+        .groupBy("key")
+        .agg(F.count("*").cast("int").alias("rows"), F.min("lengths").alias("lengths"))
+    )
+    if totals is not None:
+        both = coded.join(totals.selectExpr("key", "lengths AS before"), "key")
+        coded = both.selectExpr("key", "rows", "zip_with(before, lengths, (a, b) -> a + b) lengths")
+    stored = materialize(coded)
+    shared.destroy()
+    return stored
+
+
+def _broadcast(docs: DataFrame, model: LanguageModel) -> Broadcast:
+    arrays = {name: tuple(tree) for name, tree in model.trees.items()}
+    return docs.sparkSession.sparkContext.broadcast(arrays)
+
+
+def _received(shared: Broadcast) -> dict[str, ContextTree]:
+    return {name: ContextTree(*tree) for name, tree in shared.value.items()}
+
+
+def _lettered() -> Column:
+    return F.when(F.col("text").rlike(r"\p{L}"), F.col("text"))
+
+
+def _likeliest(lengths: np.ndarray, names: list[str]) -> pa.StructArray:
+    shortest = lengths.min(axis=1)
+    winners = pa.array(names).take(lengths.argmin(axis=1))
+    scores = 1 / np.exp2(shortest[:, None] - lengths).sum(axis=1)
+    return pa.StructArray.from_arrays([winners, scores, shortest], ["lang", "score", "bits"])
+
+
 def _gram_chunks(texts: pa.Array, order: int) -> Iterator[tuple[list, list, np.ndarray]]:
     """The gram of every byte, in chunks of bounded size, and where each text's piece starts."""
     owners, starts, pieces, size = [], [], [], 0
@@ -183,23 +283,27 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
                 yield pa.record_batch({"lang": languages, "gram": distinct, "count": counts})
 
 
-def _prune(counts: DataFrame, max_grams: int) -> DataFrame:
-    """Keep whole contexts, by classes of their frequency, while a language's share has room.
+def _path(order: int, filler: int) -> Column:
+    """The path of each ``gram``'s context, with ``filler`` for the bytes that a short one lacks."""
+    path = F.lit(0).cast("long")
+    for back in range(1, order + 1):
+        rest = F.shiftright("gram", 8 * back)
+        path = path * 256 + F.when(rest > 1, rest % 256).otherwise(filler)
+    return path
 
-    A context is never commoner than its suffixes, so what is kept is still a tree.
-    """
-    languages = counts.select("lang").distinct().count()
-    share = max_grams // max(languages, 1)
-    if share < 256:
-        raise ConfigurationError(f"{languages} languages need max_grams of {256 * languages}")
-    is_root = F.shiftright("gram", 8) == 1
-    rarity = F.when(is_root, -1000).otherwise(-F.floor(4 * F.log2("total")))
-    classed = counts.withColumn("rarity", rarity)
-    classes = classed.groupBy("lang", "rarity").agg(F.count("*").alias("grams"))
-    used = F.sum("grams").over(Window.partitionBy("lang").orderBy("rarity"))
-    fitting = classes.withColumn("used", used).where(F.col("used") <= share)
-    kept = join_group_figures(classed, fitting, ["lang", "rarity"], how="inner")
-    return kept.select("lang", "gram", "count")
+
+def _branches(counts: DataFrame, order: int, max_grams: int) -> list[range]:
+    """Ranges that cover all paths, with a new one after every ``max_grams`` of a tree's counts."""
+    ranked = running_totals(counts.select(_path(order, 0).alias("path")), ["path"])
+    starts = ranked.where(F.col("rank") % max_grams == 0).select("path").collect()
+    edges = sorted({0, *(row.path for row in starts), 256**order})
+    return [range(*pair) for pair in pairwise(edges)]
+
+
+def _trees(counts: DataFrame) -> dict[str, ContextTree]:
+    rows = counts.toArrow().sort_by("gram")
+    languages = sorted(rows["lang"].unique().to_pylist())
+    return {name: _tree(rows.filter(pc.field("lang") == name)) for name in languages}
 
 
 def _tree(rows: pa.Table) -> ContextTree:
