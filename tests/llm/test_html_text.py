@@ -37,6 +37,8 @@ LAYOUTS = {
         </section><section>{P[3]}</section></div>""",
     "site name": f"""<div id=header><h1>Site</h1><p>{NOTE} {NOTE}</div>
         <div class=x9ad2f><h2>{LINES[0]}</h2>{BODY}</div><div class=ad2>{NOTE}</div>""",
+    "unlike parts": f"""<main><header>{H1}</header><div class=lead>{P[0]}</div><div class=body>
+        {P[1]}{P[2]}</div>{P[3]}</main><div class=end>{NOTE}</div>""",
     "flat": f"<div>{MENU}</div>{H1}{BODY}",
     "unclosed": f"<article>{H1}{''.join(f'<p><b>{line}<br>' for line in LINES[1:])}<footer>{NOTE}",
 }
@@ -48,6 +50,22 @@ def test_the_article_and_nothing_else(layout):
     assert main_text(f"{head}<body>{LAYOUTS[layout]}").split("\n") == LINES
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class=lead>{lead}</div><div class=body>{body}</div>{menu}<p>{closing}</p>",
+        "<section><p>{lead}</section><div><div>{body}</div>{menu}</div><div>{closing}</div>",
+        "{lead}<div class=body>{body}</div>{menu}<i>{closing}</i>",
+    ],
+)
+def test_dense_parts_beside_the_densest_stay_whatever_their_markup(layout):
+    lead, *middle, closing = [prose(n, 40) for n in range(12)]
+    body = "".join(f"<p>{line}</p>" for line in middle)
+    parts = layout.format(lead=lead, body=body, menu=MENU, closing=closing)
+    html = f"<main><header>{H1}</header>{parts}</main><p>{NOTE}</p>"
+    assert main_text(html).split("\n") == [LINES[0], lead, *middle, closing]
+
+
 def test_references_white_space_and_inline_markup():
     html = """<article><p> caf&eacute;&nbsp;&amp;\n\t&#x1F600; <i>un</i>done &lt;b&gt;<!-- no -->
         </p><p><a href=x>All link</a></p><ul><li>one<li>two</ul><p hidden>no</p>tail</article>"""

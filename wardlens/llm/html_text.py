@@ -10,7 +10,8 @@ import math
 import re
 import string
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -71,7 +72,8 @@ def main_text(html: str) -> str:
     peak = max((e for e in measures if e.tag in CONTAINERS), key=lambda e: measures[e].density_sum)
     threshold = min(measures[element].density for element in _with_ancestors([peak]))
     shown = {e for e, measure in measures.items() if not _is_link_list(e, measure, threshold)}
-    blocks = [text for part in _select(peak, threshold, measures) for text in _blocks(part, shown)]
+    article = _select(peak, threshold, measures)
+    blocks = _blocks(article, shown if article in measures else shown | {article})
     return "\n".join(filter(None, (" ".join(text.split()) for text in blocks)))
 
 
@@ -97,6 +99,7 @@ class _Measure:
     link_chars: int = 0
     links: int = 0
     density: float = 0.0
+    loose_density: float = 0.0
     density_sum: float = 0.0
 
 
@@ -118,36 +121,67 @@ def _measure(elements: list[Element]) -> dict[Element, _Measure]:
     page_share = page.link_chars / max(page.chars, 1)
     for element, own in measures.items():
         own.density = composite_density(own.chars, own.tags, own.link_chars, own.links, page_share)
-        own.density_sum += composite_density(own.loose_chars, 1, 0, 0, page_share)
+        own.loose_density = composite_density(own.loose_chars, 1, 0, 0, page_share)
+        own.density_sum += own.loose_density
         if element.parent:
             measures[element.parent].density_sum += own.density
     return measures
 
 
-def _select(peak: Element, threshold: float, measures: dict[Element, _Measure]) -> list[Element]:
-    """The subtrees to keep, given the one with the largest sum and the lowest density above it.
+def _select(peak: Element, threshold: float, measures: dict[Element, _Measure]) -> Element:
+    """The subtree to keep, given the one with the largest sum and the lowest density above it.
 
     The peak can be one section of a story, a wrapper around a short one, or a long thread of
-    unmarked comments below one; then the story is kept. Otherwise the peak is kept with a headline
-    beside it, and with those of its siblings that carry it on: they are dense enough by the
-    threshold, and are sections like it, or have its class or at least half its sum.
+    unmarked comments below one; then the story is kept. Otherwise the peak is kept with all that
+    carries it on.
     """
     lineage = _with_ancestors([peak])
     around = [e for e in lineage if e.tag == "article"] or [e for e in lineage if _has_headline(e)]
     if around:
-        return around[:1]
+        return around[0]
     if stories := _stories_beside(peak, measures):
-        return [max(stories, key=lambda element: measures[element].density_sum)]
+        return max(stories, key=lambda element: measures[element].density_sum)
+    return _with_parts_beside(peak, threshold, measures)
 
-    def carries_on(element: Element) -> bool:
-        name, own = element.attributes.get("class"), measures[element]
-        is_alike = (element.tag, name) == (peak.tag, peak.attributes.get("class"))
-        is_large = 2 * own.density_sum >= measures[peak].density_sum
-        belongs = is_alike and (name or element.tag == "section" or is_large)
-        return bool(belongs) and own.density >= CONTINUATION_SHARE * threshold
 
-    siblings = [element for element in measures if element.parent is peak.parent]
-    return [e for e in siblings if e.tag in ("h1", "header") or carries_on(e)]
+def _with_parts_beside(
+    peak: Element, threshold: float, measures: dict[Element, _Measure]
+) -> Element:
+    """The peak with the headlines, dense elements and dense text beside it and its ancestors.
+
+    The search ends at a ``main`` around the peak. A container right under the body may be another
+    region of the page: unless it is like the peak it needs the whole threshold, and a ``div`` with
+    no class there needs half the peak's sum.
+    """
+    least = CONTINUATION_SHARE * threshold
+
+    def carries_on(item: Element | str, parent: Element) -> bool:
+        is_in_dense_text = measures[parent].loose_density >= least
+        if isinstance(item, str) or (item.tag not in BLOCKS and is_in_dense_text):
+            return is_in_dense_text
+        if item not in measures or item.tag in ("h1", "header"):
+            return item in measures
+        name, own = item.attributes.get("class"), measures[item]
+        if {"header", "masthead"}.intersection(_names(item)) and not is_in_main:
+            return False
+        if not parent.parent and item.tag in CONTAINERS:
+            if item.tag == "div" and not name and 2 * own.density_sum < measures[peak].density_sum:
+                return False
+            if (item.tag, name) != (peak.tag, peak.attributes.get("class")):
+                return own.density >= threshold
+        return own.density >= least
+
+    lineage = _with_ancestors([peak])
+    is_in_main = any(element.tag == "main" for element in lineage if element is not peak)
+    before, after, gap = [], [], Element("br", {}, None)
+    for inner, outer in pairwise(lineage):
+        place = outer.content.index(inner)
+        parts = [item if carries_on(item, outer) else gap for item in outer.content]
+        before += [*reversed(parts[:place]), gap]
+        after += [*parts[place + 1 :], gap]
+        if outer.tag == "main":
+            break
+    return replace(peak, content=[*reversed(before), peak, *after])
 
 
 def _has_headline(element: Element) -> bool:
