@@ -1,5 +1,6 @@
 """Streaming jobs under corrections, late records and failures between write and commit."""
 
+from datetime import date
 from functools import partial
 
 import pytest
@@ -23,6 +24,9 @@ from wardlens.streaming.records import CleanReadmissions
 RESULTS = "readmission_releases"
 RATIO = "excess_readmission_ratio"
 
+# Made up for the tests.
+MANY_IDS = [f"{n:06}" for n in range(3000)]
+
 
 def run_with_a_crash(make_job, feed, inbox):
     """Deliver the feed out of order, and fail between the second batch's writes and its commit."""
@@ -154,3 +158,43 @@ def test_alerts_open_change_and_are_withdrawn(spark, raw, tmp_path):
     events = job.events().select("batch_id", "event", "avg_err")
     assert_rows(events, [(0, "opened", 1.2), (1, "revised", 1.3), (2, "withdrawn", 1.2)])
     assert job.result().isEmpty()
+
+
+def deliver(job, rows):
+    """Run one batch, and give the number of state entries that it read, each a call of Python."""
+    inbox = job.location("inbox")
+    rows.write.mode("append").parquet(inbox)
+    query = job.start(job.feed(inbox))
+    query.awaitTermination()
+    return query.lastProgress.stateOperators[0].customMetrics["rocksdbGetCount"]
+
+
+def test_ratings_are_merged_for_many_hospitals_at_a_time(spark, raw, tmp_path):
+    days = [date(2025, month, 1) for month in (1, 4, 7)]
+    names = ["facility_id", "record_id", "release_date", "hospital_overall_rating"]
+    serials = {key: 2**62 + 10 * n + 1 for n, key in enumerate(MANY_IDS)}
+    first = [(key, n + at, days[at], f"{at + 1}") for key, n in serials.items() for at in (0, 2)]
+    late, corrected, outdated = MANY_IDS[:3]
+    second = [
+        (late, -(2**63), days[1], "2"),
+        (corrected, 2**63 - 1, days[2], None),
+        (outdated, 0, days[2], "5"),
+    ]
+    job = CurrentRatings(spark, str(tmp_path))
+    for rows in (first, first + second):
+        delivery = raw("hospital_releases", *[dict(zip(names, row)) for row in rows])
+        assert deliver(job, delivery) < len(MANY_IDS) / 2
+
+    expected = {key: (days[2], n + 2, 3.0, days[0], 1.0) for key, n in serials.items()}
+    expected[late] = (days[2], serials[late] + 2, 3.0, days[1], 2.0)
+    expected[corrected] = (days[2], 2**63 - 1, None, days[0], 1.0)
+    result = job.result().drop("hospital_name", "state")
+    assert_rows(result, [(key, *figures) for key, figures in expected.items()])
+
+
+def test_state_buckets_follow_the_partitions_of_the_first_start(spark, tmp_path):
+    larger = spark.newSession()
+    larger.conf.set("spark.sql.shuffle.partitions", "1000")
+    at_first = CurrentRatings(spark, str(tmp_path / "old")).state_buckets()
+    assert CurrentRatings(larger, str(tmp_path / "old")).state_buckets() == at_first
+    assert CurrentRatings(larger, str(tmp_path / "new")).state_buckets() > at_first

@@ -35,11 +35,19 @@ class CurrentRatings(FeedJob):
     def plan(self, feed: DataFrame) -> DataFrame:
         listings = filter_not_null(parse_hospitals(feed), *LISTING_KEY)
         records = listings.select("facility_id", F.unix_date("release_date").alias("day"), *FIGURES)
-        return standing_changes(records, ["day"], latest=2)
+        return standing_changes(records, ["facility_id"], ["day"], self.state_buckets(), latest=2)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        latest, previous = F.get("after", 0), F.get("after", 1)
-        current = batch.select(
+        hospitals = (
+            batch.where("after")
+            .groupBy("facility_id")
+            .agg(
+                F.max(F.struct("day", *FIGURES)).alias("latest"),
+                F.when(F.count("*") > 1, F.min(F.struct("day", "star_rating"))).alias("previous"),
+            )
+        )
+        latest, previous = F.col("latest"), F.col("previous")
+        current = hospitals.select(
             "facility_id",
             F.date_from_unix_date(latest["day"]).alias("release_date"),
             *[latest[name].alias(name) for name in FIGURES],

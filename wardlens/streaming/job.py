@@ -18,6 +18,10 @@ log = logging.getLogger(__name__)
 
 MAX_BYTES_PER_BATCH = 256 * 2**30
 
+MIN_STATE_BUCKETS = 1024
+STATE_BUCKETS_PER_PARTITION = 32
+_BUCKETS_MARKER = "state-buckets="
+
 # State outgrows the heap, so it goes to RocksDB, and a batch checkpoints only what it changed.
 STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -98,6 +102,20 @@ class FeedJob(ABC):
         """One of the job's append-only tables."""
         return BatchLog(self.spark, self.location(name))
 
+    def state_buckets(self) -> int:
+        """Into how many buckets the job cuts its standing records.
+
+        The number follows the shuffle partitions, so a bucket is a small part of a task's share.
+        Like them it is fixed at the first start, since it decides where a key's records are.
+        """
+        if markers := files.names_in(self.spark, self.path, f"{_BUCKETS_MARKER}*"):
+            return int(markers[0].removeprefix(_BUCKETS_MARKER))
+        with default_settings(self.spark, self._state_settings()):
+            partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = max(MIN_STATE_BUCKETS, STATE_BUCKETS_PER_PARTITION * partitions)
+        files.write_text(self.spark, self.location(f"{_BUCKETS_MARKER}{buckets}"), "")
+        return buckets
+
     def _process_and_report(self, batch: DataFrame, batch_id: int) -> None:
         started = time.monotonic()
         self.process(batch, batch_id)

@@ -4,10 +4,10 @@ Both jobs keep each hospital's standing results in the state store. For just the
 micro-batch changes they work out the figures before and after it, and act on the difference.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardlens.functions.aggregates import exact_mean
+from wardlens.functions.aggregates import exact_mean, group_any
 from wardlens.functions.labels import case_rules, flag_above
 from wardlens.functions.numeric import percent
 from wardlens.operators.rows import filter_not_null, keep_last
@@ -66,23 +66,21 @@ class PenaltyRates(FeedJob):
         records = _results(feed).unionByName(
             listings.withColumn("record_id", F.lit(0)), allowMissingColumns=True
         )
-        return standing_changes(records, YEAR_AND_GROUP)
+        return standing_changes(records, ["facility_id"], YEAR_AND_GROUP, self.state_buckets())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        listing = F.get(F.filter("records", lambda record: record["fiscal_year"].isNull()), 0)
-        sign = F.when(F.col("side") == "after", 1).otherwise(-1)
+        # The listing is the hospital's one group without a year.
+        listing = F.when(F.col("fiscal_year").isNull(), F.struct("state"))
+        listing_first = Window.partitionBy("facility_id").orderBy(F.asc_nulls_first("fiscal_year"))
         changes = (
-            _sides(batch)
-            .select("facility_id", "side", listing.alias("listing"), F.inline("records"))
-            .where("listing IS NOT NULL AND fiscal_year IS NOT NULL")
-            .groupBy(*HOSPITAL_YEAR, "side", "listing.state")
-            .agg(flag_above(F.max(RATIO)).cast("long").alias("is_penalized"))
-            .select(
-                "fiscal_year",
-                "state",
-                sign.alias("total_hospitals"),
-                (sign * F.col("is_penalized")).alias("penalized_count"),
+            batch.groupBy(*HOSPITAL_YEAR, "state")
+            .agg(
+                _change_in_any(F.lit(True)).alias("total_hospitals"),
+                _change_in_any(flag_above(RATIO)).alias("penalized_count"),
             )
+            .withColumn("listing", F.first(listing).over(listing_first))
+            .where("listing IS NOT NULL AND fiscal_year IS NOT NULL")
+            .select("fiscal_year", "listing.state", "total_hospitals", "penalized_count")
         )
         self._rates.apply_batch(batch_id, RATES, lambda rates: self._updated(rates, changes))
 
@@ -113,7 +111,8 @@ class ChronicAlerts(FeedJob):
         self.min_conditions = min_conditions
 
     def plan(self, feed: DataFrame) -> DataFrame:
-        return standing_changes(_results(feed), YEAR_AND_GROUP)
+        buckets = self.state_buckets()
+        return standing_changes(_results(feed), HOSPITAL_YEAR, ["measure_name"], buckets)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         before, after = F.col("before"), F.col("after")
@@ -124,9 +123,7 @@ class ChronicAlerts(FeedJob):
             (now & (before != after), "revised"),
         ]
         events = (
-            _sides(batch)
-            .select("facility_id", "side", F.inline("records"))
-            .groupBy(*HOSPITAL_YEAR)
+            batch.groupBy(*HOSPITAL_YEAR)
             .agg(_figures("before"), _figures("after"))
             .select(*HOSPITAL_YEAR, case_rules(kinds).alias("event"), "after.*")
         )
@@ -151,13 +148,14 @@ def _results(feed: DataFrame) -> DataFrame:
     return keyed.select(*RESULT_KEY, "record_id", RATIO)
 
 
-def _sides(changes: DataFrame) -> DataFrame:
-    """Two rows per hospital: its ``records`` on the ``side`` before the batch, and after it."""
-    return changes.unpivot("facility_id", ["before", "after"], "side", "records")
+def _change_in_any(condition: Column) -> Column:
+    """1 if the group has come to have a standing record that meets it, -1 if it has ceased to."""
+    was, now = (group_any(condition & F.col(side)).cast("long") for side in ("before", "after"))
+    return now - was
 
 
 def _figures(side: str) -> Column:
-    ratio = F.when(F.col("side") == side, F.col(RATIO))
+    ratio = F.when(F.col(side), F.col(RATIO))
     return F.struct(
         F.count(ratio).alias("conditions_reported"),
         exact_mean(ratio).alias("avg_err"),

@@ -1,77 +1,123 @@
-"""Each hospital's standing records, kept in Spark's state store.
+"""The standing records of a feed, kept in Spark's state store.
 
-A micro-batch reads and writes the state of the hospitals in it and of no others, and passes on only
-those whose records changed. Nothing expires, so a record takes its place however late it comes.
+Spark calls Python once per entry of the store, and a call costs far more than a hospital's few
+records do. So keys share entries by a hash, and each such bucket is merged as one Arrow table. A
+micro-batch reads and writes only the buckets of its own keys, and passes on only the keys whose
+records changed. Nothing expires, so a record takes its place however late it comes.
 """
 
-import json
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType
+
+from wardlens.schemas import FLAG, TEXT, columns, extended
 
 
 def standing_changes(
-    records: DataFrame, slot: Sequence[str], latest: int | None = None
+    records: DataFrame,
+    key: Sequence[str],
+    slot: Sequence[str],
+    buckets: int,
+    latest: int | None = None,
 ) -> DataFrame:
-    """A stream of ``facility_id`` with its standing records ``before`` and ``after`` a batch.
+    """For each ``key`` that a batch changes, the records that stood ``before`` or ``after`` it.
 
-    Per hospital and value of the ``slot`` columns, the record with the highest ``record_id``
-    stands. With ``latest``, the slots are numbers and only so many of the greatest are kept, the
-    greatest first. The stream needs update mode.
+    Per key and value of the ``slot`` columns, the record with the highest ``record_id`` stands.
+    With ``latest``, only so many of a key's greatest slots are kept. A record comes once, with both
+    flags. Columns hold text or numbers, and NaN is read as null. The stream needs update mode, and
+    the same number of ``buckets`` at every start.
     """
-    names = ["facility_id", "before", "after"]
+    fields = columns(**{field.name: field.dataType for field in records.schema})
+    standing = _Standing(to_arrow_schema(fields), tuple(key), tuple(slot), latest)
+    texts = [field.name for field in fields if field.dataType == TEXT]
+    return (
+        records.withColumns({name: F.make_valid_utf8(name) for name in texts})
+        .mapInArrow(standing.thin_out, fields)
+        .withColumn("_bucket", F.pmod(F.xxhash64(*key), F.lit(buckets)))
+        .groupBy("_bucket")
+        .applyInPandasWithState(
+            standing.update,
+            extended(fields, before=FLAG, after=FLAG),
+            "records binary",
+            "update",
+            GroupStateTimeout.NoTimeout,
+        )
+    )
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+@dataclass(frozen=True)
+class _Standing:
+    """Which records stand, decided within a task for many keys at once."""
+
+    schema: pa.Schema
+    key: tuple[str, ...]
+    slot: tuple[str, ...]
+    latest: int | None
+
+    def thin_out(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Drop superseded records before the shuffle, so that a refiling chain floods no task."""
         for batch in batches:
-            ordered = pa.Table.from_batches([batch]).sort_by("record_id")
-            numbered = ordered.append_column("row", pa.array(np.arange(len(ordered))))
-            newest = numbered.group_by(["facility_id", "slot"]).aggregate([("row", "max")])
-            yield from ordered.take(newest["row_max"]).to_batches()
+            yield batch.take(self._rows(batch, _codes(batch, self.key)))
 
     def update(
-        key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
+        self, bucket: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        before = json.loads(state.get[0]) if state.exists else {}
-        after = dict(before)
-        for frame in arrivals:
-            for place, serial, record in zip(frame["slot"], frame["record_id"], frame["record"]):
-                if place not in after or serial > after[place][0]:
-                    after[place] = [serial, record]
-        if latest:
-            greatest = sorted(after, key=json.loads, reverse=True)[:latest]
-            after = {place: after[place] for place in greatest}
-        if after != before:
-            state.update((json.dumps(after),))
-            texts = [",".join(record for _, record in side.values()) for side in (before, after)]
-            yield pd.DataFrame(np.array([[key[0], *texts]], object), columns=names)
-
-    record = records.drop("facility_id")
-    packed = records.select(
-        "facility_id",
-        F.to_json(F.array(*slot) if latest else F.struct(*slot)).alias("slot"),
-        "record_id",
-        F.to_json(F.struct(*record.columns)).alias("record"),
-    )
-    changes = (
-        packed.mapInArrow(thin_out, packed.schema)
-        .groupBy("facility_id")
-        .applyInPandasWithState(
-            update,
-            "facility_id string, before string, after string",
-            "records string",
-            "update",
-            GroupStateTimeout.NoTimeout,
-        )
-    )
-    sides = {
-        side: F.from_json(F.format_string("[%s]", side), ArrayType(record.schema))
-        for side in ("before", "after")
-    }
-    return changes.withColumns(sides)
+        """Merge arrivals into a bucket, and give the records of the keys that they change."""
+        stored = list(pa.ipc.open_stream(state.get[0])) if state.exists else []
+        records = pa.concat_batches([*stored, *self.thin_out(map(self._from_pandas, arrivals))])
+        keys = _codes(records, self.key)
+        before = np.arange(len(records)) < sum(map(len, stored))
+        after = np.zeros_like(before)
+        after[self._rows(records, keys)] = True
+        changed = np.isin(keys, keys[before != after]) & (before | after)
+        if changed.any():
+            state.update((_packed(records.filter(after)),))
+            told = records.filter(changed)
+            values = {name: told[name].to_numpy(zero_copy_only=False) for name in told.schema.names}
+            flags = {"before": before[changed], "after": after[changed]}
+            yield pd.DataFrame(values | flags, copy=False)
+
+    def _rows(self, records: pa.RecordBatch, keys: np.ndarray) -> np.ndarray:
+        """The positions of the standing records. Of copies, the first stands."""
+        rivals = records.select([*self.slot, "record_id"])
+        order = [("_key", "ascending"), *[(name, "descending") for name in rivals.schema.names]]
+        rows = pc.sort_indices(rivals.append_column("_key", pa.array(keys)), order).to_numpy()
+        new_key = np.diff(keys[rows], prepend=-1) != 0
+        new_slot = np.diff(_codes(records, self.slot)[rows], prepend=-1) != 0
+        rows = rows[new_key | new_slot]
+        if not self.latest:
+            return rows
+        place = np.arange(len(rows)) - np.searchsorted(keys[rows], keys[rows])
+        return rows[place < self.latest]
+
+    def _from_pandas(self, frame: pd.DataFrame) -> pa.RecordBatch:
+        values = [
+            pa.array(frame[field.name].to_numpy(), field.type, from_pandas=True)
+            for field in self.schema
+        ]
+        return pa.record_batch(values, schema=self.schema)
+
+
+def _codes(records: pa.RecordBatch, names: Sequence[str]) -> np.ndarray:
+    """A number that rows share if they are equal in the named columns, nulls included."""
+    codes = np.zeros(len(records), np.int64)
+    for name in names:
+        own = records[name].dictionary_encode(null_encoding="encode")
+        codes = pd.factorize(codes * len(own.dictionary) + own.indices.to_numpy())[0]
+    return codes
+
+
+def _packed(records: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, records.schema, options=options) as writer:
+        writer.write_batch(records)
+    return sink.getvalue().to_pybytes()
