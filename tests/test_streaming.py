@@ -198,3 +198,24 @@ def test_state_buckets_follow_the_partitions_of_the_first_start(spark, tmp_path)
     at_first = CurrentRatings(spark, str(tmp_path / "old")).state_buckets()
     assert CurrentRatings(larger, str(tmp_path / "old")).state_buckets() == at_first
     assert CurrentRatings(larger, str(tmp_path / "new")).state_buckets() > at_first
+
+
+def results(raw, rows):
+    names = ["record_id", "facility_id", "fiscal_year", "measure_name", RATIO]
+    return raw(RESULTS, *[dict(zip(names, row)) for row in rows])
+
+
+def test_penalties_are_merged_for_many_hospitals_at_a_time(spark, raw, table, tmp_path):
+    unlisted, stateless, cleared, *others = MANY_IDS
+    states = [(stateless, None), (cleared, "TX"), *[(key, "TX") for key in others]]
+    job = PenaltyRates(spark, str(tmp_path), table("facility_id string, state string", *states))
+    first = [(n, key, 2025, "HF", "1.1") for n, key in enumerate(MANY_IDS)]
+    second = [
+        (10_000, cleared, 2025, "HF", "0.9"),
+        (10_001, cleared, 2024, "HF", None),
+        (10_002, unlisted, 2024, "HF", "1.2"),
+    ]
+    for rows in (first, first + second):
+        assert deliver(job, results(raw, rows)) < len(MANY_IDS) / 2
+    expected = [(2025, None, 1, 1), (2025, "TX", len(others) + 1, len(others)), (2024, "TX", 1, 0)]
+    assert_rows(job.result().drop("penalty_rate_pct"), expected)
