@@ -219,3 +219,14 @@ def test_penalties_are_merged_for_many_hospitals_at_a_time(spark, raw, table, tm
         assert deliver(job, results(raw, rows)) < len(MANY_IDS) / 2
     expected = [(2025, None, 1, 1), (2025, "TX", len(others) + 1, len(others)), (2024, "TX", 1, 0)]
     assert_rows(job.result().drop("penalty_rate_pct"), expected)
+
+
+def test_alerts_are_merged_for_many_hospital_years_at_a_time(spark, raw, tmp_path):
+    job = ChronicAlerts(spark, str(tmp_path), 1)
+    years = [(key, year) for key in MANY_IDS for year in (2024, 2025)]
+    first = [(n, *year, "HF", "1.1") for n, year in enumerate(years)]
+    for rows in (first, [*first, (10_000, *years[0], "HF", None)]):
+        assert deliver(job, results(raw, rows)) < len(MANY_IDS) / 2
+    later = job.events().where("batch_id = 1").select("facility_id", "fiscal_year", "event")
+    assert_rows(later, [(*years[0], "withdrawn")])
+    assert_rows(job.result(), [(*year, 1, 1.1, 1.1) for year in years[1:]])
