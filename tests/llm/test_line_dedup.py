@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tests.llm.prose import prose
+from wardlens.llm import line_dedup
 from wardlens.llm.line_dedup import PARAGRAPH, remove_repeated_units
+from wardlens.llm.rows import look_up
 
 LONG = prose(1, 12)
 
@@ -55,6 +57,26 @@ def test_repeated_rows_do_not_make_a_short_line_common(documents):
     assert_rows(remove_repeated_units(documents(*rows)).select("doc_id", "text"), rows)
 
 
+def test_first_occurrences_and_copies_come_from_one_shuffle(documents, monkeypatch, capsys):
+    def explaining(rows, lookup, *key, how):
+        lookup.explain()
+        return look_up(rows, lookup, *key, how=how)
+
+    monkeypatch.setattr(line_dedup, "look_up", explaining)
+    rows = [(n, "ten chars.") for n in range(6)] + [(n, "just rare.") for n in range(6, 11)]
+    result = remove_repeated_units(documents(*rows, *rows), passage_words=None)
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+    expected = [(n, "" if 1 <= n <= 5 else text) for n, text in rows]
+    assert_rows(result.select("doc_id", "text"), expected * 2)
+
+
+def test_a_repeated_row_counts_with_its_lowest_rank(table):
+    docs = table("doc_id long, text string, tier int", (1, LONG, 2), (2, LONG, 3), (2, LONG, 1))
+    result = remove_repeated_units(docs, rank=F.col("tier"), passage_words=None)
+    assert_rows(result.select("doc_id", "text"), [(1, ""), (2, LONG), (2, LONG)])
+
+
 def test_paragraphs_compare_normalised_and_rank_comes_before_id(documents):
     docs = documents((1, "The  ﬁrst\r\nSTRASSE\r\n\r\nmine"), (2, "yours\n\nthe first straße"))
     result = remove_repeated_units(docs, PARAGRAPH, min_chars=17, rank=-F.col("doc_id"))

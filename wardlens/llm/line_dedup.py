@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from wardlens.llm.passages import normalized, possible_repeats
 from wardlens.llm.rows import clearing_shuffles, document_key, look_up, use_small_batches
 from wardlens.operators.joins import join_group_figures
+from wardlens.operators.rows import keep_first
 from wardlens.runtime.workspace import materialize
 
 # What ends a unit. It belongs to the unit before it, and goes with it.
@@ -77,21 +78,27 @@ def remove_repeated_units(
 
 
 def _digested_units(keyed: DataFrame, unit: str) -> DataFrame:
+    """Each document's units once, since a repeated row must not make them look common."""
     split = F.arrow_udf(lambda texts: _units(texts, unit), _UNITS)
     stored = materialize(keyed.select("rank", "key", split("text").alias("units")))
+    if not stored.groupBy("key").count().where("count > 1").isEmpty():
+        stored = materialize(keep_first(stored, ["key"], "rank"))
     units = stored.select("rank", "key", F.posexplode("units").alias("number", "unit"))
     return units.select("rank", "key", "number", "unit.*")
 
 
 def _firsts(units: DataFrame) -> DataFrame:
-    """Each repeated unit's first occurrence, aggregated so that no task gathers a common unit."""
+    """Each repeated unit's first occurrence, and the number of its further ``copies``.
+
+    Both are aggregated, so that no task gathers a common unit.
+    """
     occurrence = F.struct("rank", "key", "start", "end")
     return (
         units.groupBy("high", "low")
-        .agg(F.min(occurrence).alias("first"), F.count("*").alias("count"))
-        .where("count > 1")
-        .select("high", "low", "first.key", "first.start", "first.end")
-        .toDF("high", "low", "kept_key", "kept_start", "kept_end")
+        .agg(F.min(occurrence).alias("first"), (F.count("*") - 1).alias("copies"))
+        .where("copies > 0")
+        .select("high", "low", "first.key", "first.start", "first.end", "copies")
+        .toDF("high", "low", "kept_key", "kept_start", "kept_end", "copies")
     )
 
 
@@ -105,13 +112,9 @@ def _repeats(units: DataFrame, firsts: DataFrame, *alike: str) -> DataFrame:
 
 def _beyond_chance(units: DataFrame, min_chars: int) -> DataFrame:
     """The span of each repeat that reaches ``min_chars`` with its neighbours or with its copies."""
-    # Distinct places, since a repeated row must not make its units look common.
-    short = units.where(F.col("chars") < min_chars).select("high", "low", "key", "start", "chars")
-    copied_chars = (F.sum("chars") - F.max("chars")).alias("copied_chars")
-    copies = short.distinct().groupBy("high", "low").agg(copied_chars).where("copied_chars > 0")
-    repeats = _repeats(units, _firsts(units).join(copies, ["high", "low"], "left"))
+    repeats = _repeats(units, _firsts(units))
     run_chars = F.sum("chars").over(Window.partitionBy("key", "run"))
-    weighed = repeats.withColumn("chars", F.greatest(run_chars, "copied_chars"))
+    weighed = repeats.withColumn("chars", F.greatest(run_chars, F.col("copies") * F.col("chars")))
     long_enough = weighed.where(F.col("chars") >= min_chars)
     return long_enough.select("key", "kept_key", "start", "end", "kept_start")
 
@@ -120,7 +123,7 @@ def _with_passages(spans: DataFrame, keyed: DataFrame, width: int) -> DataFrame:
     """Add a span for each stretch of repeated runs of ``width`` words."""
     cuts = _per_document(spans).selectExpr("key", "removed.start AS starts", "removed.end AS ends")
     runs = possible_repeats(keyed, cuts, width)
-    repeats = _repeats(runs, _firsts(runs), "kept_key")
+    repeats = _repeats(runs, _firsts(runs).drop("copies"), "kept_key")
     passages = repeats.groupBy("key", "kept_key", "run").agg(
         F.min("start").alias("start"),
         F.max("end").alias("end"),
