@@ -230,3 +230,21 @@ def test_alerts_are_merged_for_many_hospital_years_at_a_time(spark, raw, tmp_pat
     later = job.events().where("batch_id = 1").select("facility_id", "fiscal_year", "event")
     assert_rows(later, [(*years[0], "withdrawn")])
     assert_rows(job.result(), [(*year, 1, 1.1, 1.1) for year in years[1:]])
+
+
+def test_a_correction_recounts_only_its_own_year(spark, raw, table, tmp_path):
+    listed = table("facility_id string, state string", ("000007", "TX"))
+    job = PenaltyRates(spark, str(tmp_path), listed)
+    process, recounted = job.process, {}
+
+    def watch(batch, batch_id):
+        rows = batch.collect()
+        recounted[batch_id] = {row.fiscal_year for row in rows}
+        process(spark.createDataFrame(rows, batch.schema), batch_id)
+
+    job.process = watch
+    deliver(job, results(raw, [(year, "7", year, "HF", "1.1") for year in (2023, 2024, 2025)]))
+    deliver(job, results(raw, [(10_000, "7", 2024, "HF", "0.9"), (1, "7", 2025, "HF", "0.9")]))
+    assert recounted == {0: {None, 2023, 2024, 2025}, 1: {None, 2024}}
+    expected = [(2023, "TX", 1, 1), (2024, "TX", 1, 0), (2025, "TX", 1, 1)]
+    assert_rows(job.result().drop("penalty_rate_pct"), expected)

@@ -1,7 +1,7 @@
 """Penalty rates and chronic-readmission alerts that follow results and their corrections.
 
-Both jobs keep each hospital's standing results in the state store. For just the hospitals that a
-micro-batch changes they work out the figures before and after it, and act on the difference.
+Both jobs keep each hospital's standing results in the state store. For just the hospital years that
+a micro-batch changes they work out the figures before and after it, and act on the difference.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -66,7 +66,9 @@ class PenaltyRates(FeedJob):
         records = _results(feed).unionByName(
             listings.withColumn("record_id", F.lit(0)), allowMissingColumns=True
         )
-        return standing_changes(records, ["facility_id"], YEAR_AND_GROUP, self.state_buckets())
+        return standing_changes(
+            records, ["facility_id"], YEAR_AND_GROUP, self.state_buckets(), section="fiscal_year"
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # The listing is the hospital's one group without a year.

@@ -4,10 +4,14 @@ Spark calls Python once per entry of the store, and a call costs far more than a
 records do. So keys share entries by a hash, and each such bucket is merged as one Arrow table. A
 micro-batch reads and writes only the buckets of its own keys, and passes on only the keys whose
 records changed. Nothing expires, so a record takes its place however late it comes.
+
+Spark also takes every row into and out of that call through pandas, which costs more than merging
+it. So records travel in parcels: rows that each hold many records of one bucket, in Arrow's format.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -18,7 +22,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from wardlens.schemas import FLAG, TEXT, columns, extended
+from wardlens.schemas import FLAG, NUMBER, TEXT, columns, extended
+
+# A task gathers about this much before it cuts parcels, so that each bucket gets many records.
+GATHERED_BYTES = 32 * 2**20
+
+# Spark holds back 10,000 rows of output at a time, so the parcels on the way out must be small.
+CHANGES_PER_PARCEL = 64
+
+_PARCEL = "records binary"
 
 
 def standing_changes(
@@ -27,6 +39,7 @@ def standing_changes(
     slot: Sequence[str],
     buckets: int,
     latest: int | None = None,
+    section: str | None = None,
 ) -> DataFrame:
     """For each ``key`` that a batch changes, the records that stood ``before`` or ``after`` it.
 
@@ -34,22 +47,25 @@ def standing_changes(
     With ``latest``, only so many of a key's greatest slots are kept. A record comes once, with both
     flags. Columns hold text or numbers, and NaN is read as null. The stream needs update mode, and
     the same number of ``buckets`` at every start.
+
+    ``section`` names a slot column. A changed key then gives only the sections that changed, and
+    the records that belong to no section.
     """
     fields = columns(**{field.name: field.dataType for field in records.schema})
-    standing = _Standing(to_arrow_schema(fields), tuple(key), tuple(slot), latest)
+    standing = _Standing(to_arrow_schema(fields), tuple(key), tuple(slot), latest, section)
+    changes = extended(fields, before=FLAG, after=FLAG)
     texts = [field.name for field in fields if field.dataType == TEXT]
+    numbers = [field.name for field in fields if field.dataType == NUMBER]
     return (
         records.withColumns({name: F.make_valid_utf8(name) for name in texts})
-        .mapInArrow(standing.thin_out, fields)
+        .withColumns({name: F.nanvl(name, F.lit(None)) for name in numbers})
         .withColumn("_bucket", F.pmod(F.xxhash64(*key), F.lit(buckets)))
+        .mapInArrow(standing.parcels, f"_bucket long, {_PARCEL}")
         .groupBy("_bucket")
         .applyInPandasWithState(
-            standing.update,
-            extended(fields, before=FLAG, after=FLAG),
-            "records binary",
-            "update",
-            GroupStateTimeout.NoTimeout,
+            standing.update, _PARCEL, _PARCEL, "update", GroupStateTimeout.NoTimeout
         )
+        .mapInArrow(partial(_opened, schema=to_arrow_schema(changes)), changes)
     )
 
 
@@ -61,6 +77,18 @@ class _Standing:
     key: tuple[str, ...]
     slot: tuple[str, ...]
     latest: int | None
+    section: str | None
+
+    def parcels(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pack a task's records by bucket."""
+        for gathered in _gathered(self.thin_out(batches)):
+            ordered = gathered.sort_by("_bucket")
+            records = ordered.select(self.schema.names).cast(self.schema)
+            buckets, starts, sizes = np.unique(
+                ordered["_bucket"].to_numpy(), return_index=True, return_counts=True
+            )
+            parcels = [_parcel(records, start, size) for start, size in zip(starts, sizes)]
+            yield pa.record_batch({"_bucket": buckets, "records": pa.array(parcels, pa.binary())})
 
     def thin_out(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Drop superseded records before the shuffle, so that a refiling chain floods no task."""
@@ -72,18 +100,23 @@ class _Standing:
     ) -> Iterator[pd.DataFrame]:
         """Merge arrivals into a bucket, and give the records of the keys that they change."""
         stored = list(pa.ipc.open_stream(state.get[0])) if state.exists else []
-        records = pa.concat_batches([*stored, *self.thin_out(map(self._from_pandas, arrivals))])
+        records = pa.concat_batches([*stored, *self.thin_out(_opened(arrivals, self.schema))])
         keys = _codes(records, self.key)
         before = np.arange(len(records)) < sum(map(len, stored))
         after = np.zeros_like(before)
         after[self._rows(records, keys)] = True
         changed = np.isin(keys, keys[before != after]) & (before | after)
+        if self.section:
+            sections = _codes(records, [*self.key, self.section])
+            shared = records[self.section].is_null().to_numpy(zero_copy_only=False)
+            changed &= np.isin(sections, sections[before != after]) | shared
         if changed.any():
             state.update((_packed(records.filter(after)),))
-            told = records.filter(changed)
-            values = {name: told[name].to_numpy(zero_copy_only=False) for name in told.schema.names}
-            flags = {"before": before[changed], "after": after[changed]}
-            yield pd.DataFrame(values | flags, copy=False)
+            flagged = records.append_column("before", before).append_column("after", after)
+            told = flagged.filter(changed)
+            starts = range(0, len(told), CHANGES_PER_PARCEL)
+            parcels = [_parcel(told, start, CHANGES_PER_PARCEL) for start in starts]
+            yield pd.DataFrame({"records": parcels})
 
     def _rows(self, records: pa.RecordBatch, keys: np.ndarray) -> np.ndarray:
         """The positions of the standing records. Of copies, the first stands."""
@@ -98,12 +131,30 @@ class _Standing:
         place = np.arange(len(rows)) - np.searchsorted(keys[rows], keys[rows])
         return rows[place < self.latest]
 
-    def _from_pandas(self, frame: pd.DataFrame) -> pa.RecordBatch:
-        values = [
-            pa.array(frame[field.name].to_numpy(), field.type, from_pandas=True)
-            for field in self.schema
-        ]
-        return pa.record_batch(values, schema=self.schema)
+
+def _parcel(records: pa.RecordBatch, start: int, size: int) -> bytes:
+    return records.slice(start, size).serialize().to_pybytes()
+
+
+def _opened(
+    tables: Iterable[pd.DataFrame | pa.RecordBatch], schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    """The records in tables of parcels."""
+    parcels = (parcel for table in tables for parcel in table["records"].tolist())
+    return _gathered(pa.ipc.read_record_batch(parcel, schema) for parcel in parcels)
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in the same order, in batches of about ``GATHERED_BYTES``."""
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        size += batch.get_total_buffer_size()
+        if size >= GATHERED_BYTES:
+            yield pa.concat_batches(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
 
 
 def _codes(records: pa.RecordBatch, names: Sequence[str]) -> np.ndarray:
