@@ -248,3 +248,27 @@ def test_a_correction_recounts_only_its_own_year(spark, raw, table, tmp_path):
     assert recounted == {0: {None, 2023, 2024, 2025}, 1: {None, 2024}}
     expected = [(2023, "TX", 1, 1), (2024, "TX", 1, 0), (2025, "TX", 1, 1)]
     assert_rows(job.result().drop("penalty_rate_pct"), expected)
+
+
+def rows_through_the_state(query):
+    """How many rows the last batch shuffled to the stateful function, and how many came back."""
+    node = query._jsq.streamingQuery().lastExecution().executedPlan()
+    counts = []
+    for name, metric in [("WithState", "numOutputRows"), ("Exchange", "shuffleRecordsWritten")]:
+        while not node.nodeName().endswith(name):
+            node = node.children().head()
+        counts.append(node.metrics().apply(metric).value())
+    return counts[::-1]
+
+
+def test_the_results_of_an_alert_reach_and_leave_the_state_together(spark, raw, tmp_path):
+    job, inbox = ChronicAlerts(spark, str(tmp_path / "job")), str(tmp_path / "inbox")
+    groups = [(key, 2025, f"group {n}") for key in ("7", "8") for n in range(1000)]
+    rows = [(2**62 + n, *group, "1.25") for n, group in enumerate(groups)]
+    rows += [(2**62 + 2000, *groups[-1], "1.0"), (2**62 + 2001, *groups[0], None)]
+    results(raw, rows).coalesce(1).write.parquet(inbox)
+    query = job.start(job.feed(inbox))
+    query.awaitTermination()
+    assert_rows(job.result(), [("000007", 2025, 999, 1.25, 1.25)])
+    sent, returned = rows_through_the_state(query)
+    assert 0 < sent <= 2 and 0 < returned < len(rows) / 20
