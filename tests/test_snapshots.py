@@ -1,16 +1,19 @@
 """Quarterly snapshots know only what had arrived, and are rebuilt one at a time."""
 
 from datetime import date, datetime
+from itertools import product
 
 import pytest
 
 from tests.compare import assert_matches_sql, assert_rows, run_sql
+from tests.executed import executed
 from wardlens.cli import main
 from wardlens.errors import ConfigurationError
-from wardlens.plans.history.snapshots import QuarterlySnapshots
+from wardlens.plans.history.snapshots import QuarterlySnapshots, known_on
 
 JANUARY, APRIL = date(2025, 1, 1), date(2025, 4, 1)
 FIRST, SECOND, FOURTH = date(2025, 3, 31), date(2025, 6, 30), date(2025, 12, 31)
+THIRD = date(2025, 9, 30)
 
 
 def record(serial, received, facility_id="7", **fields):
@@ -22,9 +25,9 @@ def listing(serial, received, release, stars, **fields):
     return record(serial, received, release_date=release, hospital_overall_rating=stars, **fields)
 
 
-def result(serial, received, year, group, ratio):
+def result(serial, received, year, group, ratio, **fields):
     figures = {"excess_readmission_ratio": ratio, "number_of_discharges": "10"}
-    return record(serial, received, fiscal_year=year, measure_name=group, **figures)
+    return record(serial, received, fiscal_year=year, measure_name=group, **figures, **fields)
 
 
 def test_a_snapshot_has_what_stood_among_the_records_received_by_then(spark, raw, tmp_path):
@@ -54,6 +57,48 @@ def test_a_snapshot_has_what_stood_among_the_records_received_by_then(spark, raw
     assert_rows(table.drop("state", "ownership_category"), expected)
 
 
+def test_a_year_is_summed_only_when_it_changes(raw):
+    years, groups = (2022, 2023, 2024), ("AMI", "HF", "PN")
+    filed = [result(n, "02-01T00:00", *key, "1") for n, key in enumerate(product(years, groups))]
+    listings = raw("hospital_releases", listing(1, "02-01T00:00", JANUARY, "3"))
+    results = raw("readmission_releases", *filed)
+    run = executed(known_on(listings, results, [FIRST, SECOND, THIRD, FOURTH]))
+    assert max(run.counts("Generate", "numOutputRows")) == len(filed)
+
+
+def test_totals_follow_late_repeated_and_incomplete_records(raw, as_if_large):
+    listings = raw(
+        "hospital_releases",
+        *[listing(1, "02-01T00:00", JANUARY, "3")] * 2,
+        listing(2, "05-01T00:00", APRIL, "3", facility_id=""),
+        listing(3, "02-01T00:00", JANUARY, "3", facility_id=None),
+    )
+    results = raw(
+        "readmission_releases",
+        *[result(5, "02-01T00:00", 2024, "HF", "1.2")] * 2,
+        result(6, "05-01T00:00", 2024, "PN", "0.6", facility_id="000007"),
+        result(7, "08-01T00:00", 2023, "HF", "3"),
+        result(4, "08-01T00:00", 2024, "HF", "3"),
+        result(8, "11-01T00:00", 2024, "HF", None),
+        result(9, "11-01T00:00", 2023, "PN", "3"),
+        result(10, "02-01T00:00", 2024, "", "0.9", facility_id=""),
+        result(11, "08-01T00:00", 2025, "HF", "1.1", facility_id=""),
+        result(12, "11-01T00:00", 2024, "", "3", facility_id=""),
+        result(13, "02-01T00:00", 2026, "HF", "3", facility_id=None),
+    )
+    table = known_on(listings, results, [FIRST, SECOND, THIRD, FOURTH])
+    expected = [
+        (FIRST, "000007", 2024, 1.2, 10.0, True),
+        (SECOND, "000007", 2024, 0.9, 20.0, True),
+        (THIRD, "000007", 2024, 0.9, 20.0, True),
+        (FOURTH, "000007", 2024, 0.6, 20.0, False),
+        (SECOND, "000000", 2024, 0.9, 10.0, False),
+        (THIRD, "000000", 2025, 1.1, 10.0, True),
+        (FOURTH, "000000", 2025, 1.1, 10.0, True),
+    ]
+    assert_rows(table.drop("release_date", "state", "ownership_category", "star_rating"), expected)
+
+
 def test_rebuilding_a_quarter_replaces_only_that_one(spark, raw, tmp_path):
     def rebuild(stars, quarters, **fields):
         first = listing(1, "02-01T00:00", JANUARY, stars, **fields)

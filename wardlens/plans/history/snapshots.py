backfill_hospital_snapshots: sum a year only when it changes

Symptom: Rebuilding snapshots held a large hash table in each task, which spills to disk on larger feeds.
Evidence: Every standing result was copied to each later quarter before being summed. On 0.04 GB that stage turned 1,645,143 rows into 7,007,260 partial sums, with 193 MB in one task.
Fix: Bring a hospital's year together once it is reduced to one record per measure and quarter, sum it only for the quarters that change it, and carry the newest year's totals forward to the other quarters.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 914 -> 644 s, shuffle 4.50 -> 2.47 GB, spill 1.41 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 805 -> 302 MB; at 6 GB of input CPU 4323 -> 2701 s, shuffle 28.79 -> 15.17 GB, spill 12.83 -> 2.04 GB, read 2.90 -> 2.82 GB, longest task 51 -> 30 s, peak JVM execution memory of a task 1510 -> 772 MB; with hot keys, at 1 GB of input CPU 876 -> 585 s, shuffle 4.35 -> 2.34 GB, spill 1.40 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 23 -> 10 s, peak JVM execution memory of a task 805 -> 302 MB.

@@ -74,28 +74,49 @@ def known_on(listings: DataFrame, results: DataFrame, days: Sequence[date]) -> D
     """Per day and hospital, the latest listing and year of results received by then, in UTC."""
     listings = filter_not_null(parse_hospitals(listings), *LISTING_KEY)
     results = filter_not_null(parse_readmissions(results), *RESULT_KEY)
-    hospitals = _standing_on(listings, ["facility_id"], F.struct("release_date", "record_id"), days)
-    standing = _standing_on(results, RESULT_KEY, F.col("record_id"), days)
-    years = standing.groupBy(*SNAPSHOT_KEY, "fiscal_year").agg(*readmission_totals())
-    newest = keep_last(years, SNAPSHOT_KEY, "fiscal_year")
+    calendar, latest = F.lit(sorted(set(days))), F.struct("release_date", "record_id")
+    hospitals = _standing_on(_received_by(listings, days), ["facility_id"], latest, calendar)
+    years = _yearly_totals(_received_by(results, days)).repartition("facility_id")
+    newest = _standing_on(years, ["facility_id"], F.col("fiscal_year"), calendar)
     return hospitals.join(newest, SNAPSHOT_KEY, "left").select(*SNAPSHOT.names)
 
 
-def _standing_on(feed: DataFrame, key: list[str], order: Column, days: Sequence[date]) -> DataFrame:
-    """For each day ``as_of`` and key, the highest record by ``order`` that had been received.
+def _received_by(feed: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The records received by one of the days, with the first such day as ``since``."""
+    received = utc_date("received_at")
+    first_known = F.get(F.filter(F.lit(sorted(set(days))), lambda day: day >= received), 0)
+    return feed.where(received <= max(days)).withColumn("since", first_known)
 
-    A key is first reduced to one record per day, so its window is short however often it is filed.
+
+def _yearly_totals(results: DataFrame) -> DataFrame:
+    """A hospital's totals per fiscal year, once for each day ``since`` that changed its records.
+
+    Most years are filed once and then stand, so this holds far less than a total for every day.
+    """
+    year = ["facility_id", "fiscal_year"]
+    changed_on = F.collect_set("since").over(Window.partitionBy(*year))
+    standing = _standing_on(results, RESULT_KEY, F.col("record_id"), changed_on, together=year)
+    return standing.groupBy(*year, F.col("as_of").alias("since")).agg(*readmission_totals())
+
+
+def _standing_on(
+    rows: DataFrame, key: list[str], order: Column, days: Column, together: Sequence[str] = ()
+) -> DataFrame:
+    """For each key and ``as_of`` in the array ``days``, the highest row by ``order`` known by then.
+
+    Of two rows that tie, the one with the later ``since`` stands. A key is first reduced to one row
+    per day, so its window is short however often it is filed. Only then are the rows partitioned,
+    by the key or by the part of it named in ``together``.
     """
-    calendar, since, until = F.lit(sorted(set(days))), F.col("since"), F.col("until")
-    first_known = F.get(F.filter(calendar, lambda day: day >= utc_date("received_at")), 0)
-    in_time = feed.where(utc_date("received_at") <= max(days)).withColumn("since", first_known)
+    since, until = F.col("since"), F.col("until")
     timeline = Window.partitionBy(*key).orderBy(since)
-    covered = F.filter(calendar, lambda day: (day >= since) & (until.isNull() | (day < until)))
+    covered = F.filter("days", lambda day: (day >= since) & (until.isNull() | (day < until)))
     return (
-        keep_last(in_time, [*key, "since"], order)
+        keep_last(rows, [*key, "since"], order)
+        .repartition(*(together or key))
         .withColumn("supersedes", order == F.max(order).over(timeline))
         .where("supersedes")
-        .withColumn("until", F.lead(since).over(timeline))
+        .withColumns({"until": F.lead(since).over(timeline), "days": days})
         .withColumn("as_of", F.explode(covered))
     )
 
