hospital_history_versions: shuffle the feed once, by hospital

Symptom: Building the hospital history shuffled more than six times the bytes of its input.
Evidence: On 0.023 GB the records were shuffled by hospital and release to find those that stand (78 MB), and then again by hospital for the version windows (73 MB).
Fix: Partition by hospital once, so that both steps share one shuffle and one sort. Hospitals that file too much for one task are found first and reduced to their standing records ahead of that shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 265 -> 239 s, shuffle 1.52 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.29 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 302 -> 201 MB; at 6 GB of input CPU 850 -> 694 s, shuffle 9.89 -> 3.27 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.74 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 503 -> 201 MB; with hot keys, at 1 GB of input CPU 283 -> 265 s, shuffle 1.27 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.46 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 252 -> 151 MB.

@@ -18,7 +18,8 @@ def versions(hospital_releases: DataFrame) -> DataFrame:
     """
     attributes = F.struct(*ATTRIBUTES)
     unchanged = attributes.eqNullSafe(F.lag(attributes).over(_timeline()))
-    openings = standing_listings(hospital_releases).withColumn("opens", ~unchanged).where("opens")
+    listings = standing_listings(hospital_releases, by_hospital=True)
+    openings = listings.withColumn("opens", ~unchanged).where("opens")
     valid_to = F.lead("release_date").over(_timeline())
     return openings.select(
         "facility_id",

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.aggregates import group_any
 from wardlens.functions.dates import hours_between
+from wardlens.operators.joins import HotKeys
 from wardlens.operators.rows import filter_not_null, keep_last
 from wardlens.plans.transform.cleaning import parse_hospitals, parse_readmissions
 
@@ -39,9 +40,14 @@ def standing(records: DataFrame, key: list[str]) -> DataFrame:
     return keep_last(filter_not_null(records, *key), key, "record_id")
 
 
-def standing_listings(hospital_releases: DataFrame) -> DataFrame:
-    """One parsed directory record per hospital and release."""
-    return standing(parse_hospitals(hospital_releases), LISTING_KEY)
+def standing_listings(hospital_releases: DataFrame, by_hospital: bool = False) -> DataFrame:
+    """One parsed directory record per hospital and release.
+
+    With ``by_hospital``, the one shuffle that finds them also serves a window over each hospital.
+    The ids are then scanned at once, to find hospitals that file too much for one task.
+    """
+    listings = parse_hospitals(hospital_releases)
+    return standing(_partition_by_hospital(listings) if by_hospital else listings, LISTING_KEY)
 
 
 def standing_results(readmission_releases: DataFrame) -> DataFrame:
@@ -53,3 +59,13 @@ def hospital_years(results: DataFrame, *figures: Column) -> DataFrame:
     """One row per hospital and fiscal year, penalised if any group has excess readmissions."""
     penalized = group_any(F.col("excess_readmission_ratio") > 1).alias("is_penalized")
     return results.groupBy("facility_id", "fiscal_year").agg(penalized, *figures)
+
+
+def _partition_by_hospital(listings: DataFrame) -> DataFrame:
+    """Bring each hospital's records together; those of a hot one only once they are reduced."""
+    listings = filter_not_null(listings, *LISTING_KEY)
+    hot = HotKeys.of(listings, ["facility_id"]).slices
+    if hot is not None:
+        reduced = standing(listings.join(hot, "facility_id", "left_semi"), LISTING_KEY)
+        listings = listings.join(hot, "facility_id", "left_anti").unionByName(reduced)
+    return listings.repartition("facility_id")
