@@ -7,11 +7,11 @@ import pytest
 from tests.compare import assert_rows
 from tests.executed import executed
 from wardlens.operators import joins
-from wardlens.plans.history.directory import versions
+from wardlens.plans.history.directory import release_changes, versions
 
 RELEASES = JANUARY, APRIL, JULY, OCTOBER = [date(2025, month, 1) for month in (1, 4, 7, 10)]
 
-every_history = pytest.mark.parametrize("history", [versions])
+every_history = pytest.mark.parametrize("history", [versions, release_changes])
 
 
 def listing(serial, facility_id, release, stars=None, name=None):
@@ -70,6 +70,16 @@ def test_versions_of_odd_records(odd_feed):
     assert_rows(versions(odd_feed).drop(*unset), expected)
 
 
+def test_changes_of_odd_records(odd_feed):
+    expected = [
+        (APRIL, "000000", JANUARY, "changed", "hospital_name"),
+        (JULY, "000000", APRIL, "removed", None),
+        (JULY, "000007", APRIL, "removed", None),
+        (OCTOBER, "000007", JULY, "added", None),
+    ]
+    assert_rows(release_changes(odd_feed), expected)
+
+
 @every_history
 def test_an_empty_feed_has_no_history(raw, history):
     assert_rows(history(raw("hospital_releases")), [])

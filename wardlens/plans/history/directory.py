release_changes: shuffle the feed once, by hospital

Symptom: Listing what each release changed shuffled about five times the bytes of its input.
Evidence: On 0.023 GB the records were shuffled by hospital and release to find those that stand (78 MB), and then again by hospital to compare neighbouring releases (42 MB).
Fix: Take the standing records partitioned by hospital, with hot hospitals reduced first, so that the comparison needs no shuffle or sort of its own.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 259 -> 234 s, shuffle 1.21 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.26 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 774 -> 657 s, shuffle 7.68 -> 3.27 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 1.54 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 503 -> 235 MB; with hot keys, at 1 GB of input CPU 262 -> 253 s, shuffle 0.99 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.41 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 201 -> 185 MB.

@@ -39,7 +39,7 @@ def release_changes(hospital_releases: DataFrame) -> DataFrame:
     this, previous = F.col("release_date"), F.col("previous_release_date")
     following = F.col("next_release_date")
     earlier = {name: F.lag(name).over(_timeline()) for name in ATTRIBUTES}
-    records = standing_listings(hospital_releases).select(
+    records = standing_listings(hospital_releases, by_hospital=True).select(
         "facility_id",
         this,
         F.lag(this).over(_timeline()).alias("last_seen"),
